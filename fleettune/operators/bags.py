@@ -6,6 +6,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleettune.functions import ColumnOrName
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. A column that a frame lacks is null."""
@@ -39,3 +41,13 @@ def differing(counts: DataFrame) -> DataFrame:
     """Keep the counted rows that differ, and name the ``side`` that has more of each."""
     surplus = F.col("before_count") - F.col("after_count")
     return counts.where(surplus != 0).withColumn("side", F.when(surplus > 0, "before").otherwise("after"))
+
+
+def without_copies(rows: DataFrame, key: Sequence[str], *columns: ColumnOrName) -> DataFrame:
+    """The key and the given columns, once per key, where rows with equal keys are equal throughout.
+
+    In batch a plain DISTINCT over the few columns needed folds copies in a hash aggregate before the shuffle,
+    where picking a row per key would have to sort. In a stream only the key is remembered.
+    """
+    narrow = rows.select(*key, *columns)
+    return narrow.dropDuplicates(list(key)) if rows.isStreaming else narrow.distinct()

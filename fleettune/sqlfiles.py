@@ -1,8 +1,10 @@
 """Plain SQL statements of what the queries return.
 
-A query may have a file ``sql/<query name>.sql`` beside its module, written for DuckDB over views named
-like the input tables. It is a second, naive statement of the result, and the tests compare the two.
-``{{package/name}}`` in a file stands for the text of ``package/sql/name.sql``.
+A query may have a file ``sql/<query name>.sql`` beside its module, written for DuckDB over views named like
+the input tables. It is a second, naive statement of the result, and the tests compare the two.
+
+In a file, ``{{package/name}}`` stands for the text of ``package/sql/name.sql``, and
+``{{package/name | a | b}}`` for that text with ``$1`` and ``$2`` filled in.
 """
 
 import inspect
@@ -11,7 +13,7 @@ from collections.abc import Callable
 from pathlib import Path
 
 _PACKAGE_ROOT = Path(__file__).parent
-_INCLUDE = re.compile(r"\{\{(\w+)/(\w+)\}\}")
+_INCLUDE = re.compile(r"\{\{(\w+)/(\w+)(.*?)\}\}")
 
 
 def equivalent_sql(query: Callable) -> str | None:
@@ -20,6 +22,13 @@ def equivalent_sql(query: Callable) -> str | None:
     return _expand(path) if path.exists() else None
 
 
-def _expand(path: Path) -> str:
-    text = path.read_text(encoding="utf-8")
-    return _INCLUDE.sub(lambda match: _expand(_PACKAGE_ROOT / match[1] / "sql" / f"{match[2]}.sql"), text)
+def _expand(path: Path, *arguments: str) -> str:
+    text = path.read_text(encoding="utf-8").strip()
+    for number, argument in enumerate(arguments, start=1):
+        text = text.replace(f"${number}", argument.strip())
+    return _INCLUDE.sub(_included_text, text)
+
+
+def _included_text(include: re.Match) -> str:
+    package, name, arguments = include.groups()
+    return _expand(_PACKAGE_ROOT / package / "sql" / f"{name}.sql", *arguments.split("|")[1:])
