@@ -16,6 +16,9 @@ SECONDS_PER_DAY = 24 * 60 * 60
 
 Moment = datetime | str
 
+# What "now" is for a report that is given no as_of. Results never depend on the clock.
+REPORTING_TIME = datetime(2025, 4, 1)
+
 
 def moment(value: Moment) -> Column:
     """A literal ``timestamp_ntz`` from a naive datetime or its ISO text."""

@@ -1,5 +1,6 @@
 """Raw system-view exports: one JSON payload per line, judged against its view's field list."""
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -75,27 +76,38 @@ _JSON_NULL = "VOID"
 _SEAL = "_seal"
 
 
-def judge_view(exports: DataFrame, view: str) -> DataFrame:
-    """The lines of one view with their typed fields and an ``outcome``.
+def judge_lines(exports: DataFrame, views: Sequence[str] = tuple(VIEWS)) -> DataFrame:
+    """The lines with a typed column for each field of the given views, and an ``outcome``.
 
-    The outcome is the first that applies of ``malformed`` (not one whole JSON object), ``missing_field``,
-    ``wrong_type`` and ``loaded``. Only the fields of loaded lines are meaningful.
+    The outcome is the first that applies of ``unknown_view``, ``malformed`` (not one whole JSON object),
+    ``missing_field``, ``wrong_type`` and ``loaded``. Only a loaded line's own fields are meaningful. Unlisted
+    fields are ignored, and of a repeated field the last counts.
     """
-    fields = VIEWS[view]
-    lines = exports.where(F.col("view_name") == view).withColumn("_values", _parse_payload(fields))
-    lines = lines.withColumn("_kinds", F.struct(*[_json_kind(field).alias(field.name) for field in fields]))
+    types = {field.name: field.type for view in views for field in VIEWS[view]}
+    values = F.col("_values")
     verdict = F.struct(
-        *[F.col("_values")[field.name].try_cast(field.type).alias(field.name) for field in fields],
-        _outcome(fields).alias("outcome"),
+        *[values[name].try_cast(field_type).alias(name) for name, field_type in types.items()],
+        _outcome(views, values, F.col("_kinds")).alias("outcome"),
     )
-    # Filters are not pushed below a generator. Below a projection, each would parse the payload again.
-    return lines.withColumn("_verdict", verdict).select(*exports.columns, F.inline(F.array("_verdict")))
+    return (
+        _with_payload_values(exports, types)
+        .withColumn("_texts", _nested_payload_texts(types))
+        .withColumn("_kinds", _json_kinds(types, values, F.col("_texts")))
+        .withColumn("_verdict", verdict)
+        # Filters are not pushed below a generator. Below a projection, each would parse the payload again.
+        .select(*exports.columns, F.inline(F.array("_verdict")))
+    )
+
+
+def view_columns(view: str) -> list[str]:
+    """The columns of a view's typed table."""
+    return [*LINE_COLUMNS, *[field.name for field in VIEWS[view]]]
 
 
 def good_lines(exports: DataFrame, view: str) -> DataFrame:
     """The valid lines of one view as a typed table, each ``export_id`` once."""
-    loaded = judge_view(exports, view).where(F.col("outcome") == LOADED)
-    return loaded.select(*LINE_COLUMNS, *[field.name for field in VIEWS[view]]).distinct()
+    judged = judge_lines(exports.where(F.col("view_name") == view), [view])
+    return judged.where(F.col("outcome") == LOADED).select(*view_columns(view)).distinct()
 
 
 def latest_capture(exports: DataFrame) -> DataFrame:
@@ -103,8 +115,8 @@ def latest_capture(exports: DataFrame) -> DataFrame:
     return rows_at_greatest(exports, ["instance_id"], "captured_at")
 
 
-def _parse_payload(fields: tuple[Field, ...]) -> Column:
-    """The listed fields as variants, or null unless the payload is exactly one JSON object.
+def _with_payload_values(lines: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Add ``_values``: the named fields as variants, or null unless the payload is exactly one JSON object.
 
     ``from_json`` ignores whatever follows the first value. The payload is therefore parsed as the first of
     two array elements, the second being a seal made from its hash: the seal arrives in second place only if
@@ -112,29 +124,35 @@ def _parse_payload(fields: tuple[Field, ...]) -> Column:
     """
     seal = F.xxhash64("payload").cast("string")
     sealed = F.concat(F.lit("["), F.col("payload"), F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
-    listed = ", ".join(f"{field.name}: variant" for field in fields)
+    listed = ", ".join(f"{name}: variant" for name in names)
     parsed = F.from_json(sealed, f"array<struct<{listed}, {_SEAL}: string>>", _STRICT_JSON)
-    return F.when(F.get(parsed, 1)[_SEAL] == seal, F.get(parsed, 0))
+    is_whole = F.get("_parsed", 1)[_SEAL] == seal
+    return lines.withColumn("_parsed", parsed).withColumn("_values", F.when(is_whole, F.get("_parsed", 0)))
 
 
-def _json_kind(field: Field) -> Column:
-    # A variant cannot hold an object that repeats a key. Such a value looks absent, but reads as text.
-    has_nested_object = F.locate("{", "payload", 2) > 0
-    as_text = F.from_json("payload", f"{field.name} string")[field.name]
-    unreadable = F.when(has_nested_object & as_text.isNotNull(), "OBJECT")
-    return F.coalesce(F.schema_of_variant(F.col("_values")[field.name]), unreadable, F.lit(_JSON_NULL))
+def _nested_payload_texts(names: Iterable[str]) -> Column:
+    """The named fields as text, for the rare payload that may hold a nested object."""
+    as_text = F.from_json("payload", ", ".join(f"{name} string" for name in names), _STRICT_JSON)
+    return F.when(F.locate("{", "payload", 2) > 0, as_text)
 
 
-def _outcome(fields: tuple[Field, ...]) -> Column:
-    kinds = F.col("_kinds")
-    missing = reduce(or_, [kinds[field.name] == _JSON_NULL for field in fields if field.required])
-    mistyped = reduce(or_, [~_fits(kinds[field.name], field.type) for field in fields])
-    return (
-        F.when(F.col("_values").isNull(), "malformed")
-        .when(missing, "missing_field")
-        .when(or_false(mistyped), "wrong_type")
-        .otherwise(LOADED)
-    )
+def _json_kinds(names: Iterable[str], values: Column, texts: Column) -> Column:
+    def kind(name: str) -> Column:
+        # A variant cannot hold an object that repeats a key. Such a value looks absent, but has a text.
+        fallback = F.when(texts[name].isNotNull(), "OBJECT").otherwise(_JSON_NULL)
+        return F.coalesce(F.schema_of_variant(values[name]), fallback)
+
+    return F.struct(*[kind(name).alias(name) for name in names])
+
+
+def _outcome(views: Sequence[str], values: Column, kinds: Column) -> Column:
+    outcome = F.when(~or_false(F.col("view_name").isin(*views)), "unknown_view").when(values.isNull(), "malformed")
+    for view in views:
+        missing = reduce(or_, [kinds[field.name] == _JSON_NULL for field in VIEWS[view] if field.required])
+        mistyped = reduce(or_, [~_fits(kinds[field.name], field.type) for field in VIEWS[view]])
+        verdict = F.when(missing, "missing_field").when(mistyped, "wrong_type").otherwise(LOADED)
+        outcome = outcome.when(F.col("view_name") == view, verdict)
+    return outcome
 
 
 def _fits(kind: Column, field_type: str) -> Column:

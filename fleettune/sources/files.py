@@ -1,6 +1,8 @@
 """Small control files on whichever file system Spark is configured for."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,3 +40,15 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(pending, target):
             self._fs.delete(pending, False)
             raise FileExistsError(f"{target.toString()} was created by another writer")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder below ``parent``, and remove that folder when the block ends."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    folder = Folder(spark, path)
+    folder._fs.mkdirs(folder._path)
+    try:
+        yield path
+    finally:
+        folder._fs.delete(folder._path, True)

@@ -99,3 +99,4 @@ POLL_KEY = ["instance_id", "sampled_at"]
 SNAPSHOT_KEY = ["instance_id", "snap_id"]
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "status", "total_amount"]
+COMPANY_TABLES = ("employees", "departments", "customers", "customer_orders")

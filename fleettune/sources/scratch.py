@@ -5,9 +5,13 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleettune.sources.files import temporary_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
@@ -40,6 +44,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """The rows as a Parquet table in the shared space, which exists until the block ends.
+
+    Unlike with ``materialize``, readers get pruning and a true size for choosing joins, and a job that runs for
+    months leaves nothing behind.
+    """
+    with temporary_folder(spark, shared_root(spark)) as folder:
+        rows.write.partitionBy(list(partition_by)).parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def _local_root(master: str) -> str:
     if master != "local" and not master.startswith("local["):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors of {master} share")

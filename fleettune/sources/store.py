@@ -8,11 +8,12 @@ numbered release file then says which folders make up each table::
 
 Readers follow the newest release file. They keep the old copy until the new one is whole, and a job that
 stops early publishes nothing. A release also carries marks, such as the last load applied, so data and
-progress move together. A store has one writer at a time. It never deletes data: folders that no wanted
+progress move together. One application writes a store at a time. It never deletes data: folders that no wanted
 release lists are left to the retention policy of the storage.
 """
 
 import json
+import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -21,7 +22,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from fleettune.concurrency import run_together
 from fleettune.operators.joins import null_safe_match
@@ -85,20 +86,25 @@ class Release:
 class Draft(Release):
     """The next release, while it is being written. It reads its own writes; nobody else sees them."""
 
-    def replace(self, name: str, rows: DataFrame, keep: Sequence[str] = (), **options) -> None:
+    def replace(
+        self, name: str, rows: DataFrame, keep: Sequence[str] = (), folder_by: str | None = None, **options
+    ) -> None:
         """Make ``rows`` the table's content, along with the existing files ``keep``, which are not copied.
 
-        ``options`` go to the Parquet writer.
+        Rows that differ in the column ``folder_by`` go to separate subfolders, and the column is not part of the
+        table. ``options`` go to the Parquet writer.
         """
-        self._tables[name] = _Table(rows.schema.jsonValue(), [*keep, self._write(name, rows, **options)])
+        schema = (rows.drop(folder_by) if folder_by else rows).schema
+        path = self._write(name, rows, partitionBy=folder_by, **options)
+        self._tables[name] = _Table(schema.jsonValue(), [*keep, path])
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, writing them side by side."""
         run_together(self.spark, [partial(self.replace, name, rows) for name, rows in tables.items()])
 
-    def link(self, name: str, paths: Sequence[str], schema: StructType) -> None:
+    def link(self, name: str, paths: Sequence[str], schema: StructType, key: Sequence[str] = ()) -> None:
         """Make existing Parquet files or folders the table's content, without copying them."""
-        self._tables[name] = _Table(schema.jsonValue(), list(paths))
+        self._tables[name] = _Table(schema.jsonValue(), list(paths), list(key))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if it is missing."""
@@ -152,6 +158,7 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark, "output")
         self._releases = Folder(spark, f"{self.root}/_releases")
+        self._publishing = threading.Lock()
 
     def current(self) -> Release:
         """The newest release; an empty one, numbered 0, if nothing was ever published."""
@@ -161,15 +168,26 @@ class Store:
         """A table as of the newest release."""
         return self.current().read(name)
 
+    def declare(self, name: str, schema: StructType, key: Sequence[str]) -> None:
+        """Create an empty table for upserts by ``key``, unless the store has it. No data file is written."""
+        with self.publish() as draft:
+            if name not in draft:
+                bookkeeping = [StructField(REMOVED, BooleanType()), StructField(_WRITE_NO, IntegerType())]
+                draft.link(name, [], StructType([*schema, *bookkeeping]), key)
+
     @contextmanager
     def publish(self) -> Iterator[Draft]:
-        """Draft the next release, and publish it if the block ends without an error."""
-        number, content = self._newest()
-        draft = Draft(self.spark, self.root, number + 1, content)
-        unchanged = draft.content() | {"marks": dict(draft.marks)}
+        """Draft the next release, and publish it if the block ends without an error.
+
+        Threads may draft side by side, provided that they change different tables and marks.
+        """
+        number, base = self._newest()
+        draft = Draft(self.spark, self.root, number + 1, base)
         yield draft
-        if draft.content() != unchanged:
-            self._releases.create(f"{draft.number:012d}.json", json.dumps(draft.content()))
+        if draft.content() != base:
+            with self._publishing:
+                number, newest = self._newest()
+                self._releases.create(f"{number + 1:012d}.json", json.dumps(_merged(base, draft.content(), newest)))
 
     def _newest(self) -> tuple[int, dict]:
         name = self._releases.newest("*.json")
@@ -180,7 +198,19 @@ class Store:
 
 def read_files(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
     """The Parquet files at or below the paths. Folder names add no columns."""
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+    rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+    return rows if paths else rows.limit(0)
+
+
+def _merged(base: Mapping, drafted: Mapping, newest: Mapping) -> dict:
+    """The newest content with the changes that lead from ``base`` to ``drafted``."""
+    merged = {}
+    for section, entries in drafted.items():
+        changed = {name: entry for name, entry in entries.items() if entry != base[section].get(name)}
+        if clashes := [name for name in changed if newest[section].get(name) != base[section].get(name)]:
+            raise RuntimeError(f"Another writer changed {clashes} meanwhile; nothing was published")
+        merged[section] = newest[section] | changed
+    return merged
 
 
 def _key_order(key: Sequence[str]) -> list:

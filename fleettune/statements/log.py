@@ -15,13 +15,16 @@ from fleettune.operators.ranking import RANK, top_per_group
 
 SLOW_ABOVE_US = MICROS_PER_SECOND
 
+# A streamed log may have this column, with a watermark, to let old statement ids be forgotten.
+ARRIVAL = "_arrival"
+
 PATTERN_KEY = ["instance_id", "schema_name", "digest_text"]
 DAILY_KEY = ["instance_id", "log_date", "schema_name", "digest_text"]
 
 
 def distinct_statements(log: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """``statement_id`` and the given columns, each statement once."""
-    return without_copies(log, ["statement_id"], *columns)
+    return without_copies(log, [name for name in ("statement_id", ARRIVAL) if name in log.columns], *columns)
 
 
 def is_slow(above_us: int = SLOW_ABOVE_US, unindexed: bool = True) -> Column:
