@@ -15,6 +15,11 @@ class Folder:
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full path, with its file system."""
+        return self._fs.makeQualified(self._path).toString()
+
     def newest(self, pattern: str) -> str | None:
         """The last name, in sorted order, that matches the glob pattern; None if none does."""
         matches = self._fs.globStatus(self._new_path(self._path, pattern))

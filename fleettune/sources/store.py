@@ -95,8 +95,7 @@ class Draft(Release):
         table. ``options`` go to the Parquet writer.
         """
         schema = (rows.drop(folder_by) if folder_by else rows).schema
-        path = self._write(name, rows, partitionBy=folder_by, **options)
-        self._tables[name] = _Table(schema.jsonValue(), [*keep, path])
+        self.link(name, [*keep, self._write(name, rows, partitionBy=folder_by, **options)], schema)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, writing them side by side."""
@@ -104,7 +103,9 @@ class Draft(Release):
 
     def link(self, name: str, paths: Sequence[str], schema: StructType, key: Sequence[str] = ()) -> None:
         """Make existing Parquet files or folders the table's content, without copying them."""
-        self._tables[name] = _Table(schema.jsonValue(), list(paths), list(key))
+        # Paths within the store are kept relative, so that it can be moved.
+        relative = [path.removeprefix(f"{self._root}/") for path in paths]
+        self._tables[name] = _Table(schema.jsonValue(), relative, list(key))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if it is missing."""
@@ -135,7 +136,7 @@ class Draft(Release):
         rows = changes.withColumns({REMOVED: removed, _WRITE_NO: F.lit(len(earlier))})
         self._check_columns(name, rows, key)
         path = self._write(name, rows.sortWithinPartitions(*_key_order(key)))
-        self._tables[name] = _Table(rows.schema.jsonValue(), [*earlier, path], key)
+        self.link(name, [*earlier, path], rows.schema, key)
 
     def _check_columns(self, name: str, rows: DataFrame, key: list[str]) -> None:
         if name not in self:
@@ -156,7 +157,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root).rstrip("/") if root else scratch_folder(spark, "output")
+        self.root = Folder(spark, str(root or scratch_folder(spark, "output"))).uri
         self._releases = Folder(spark, f"{self.root}/_releases")
         self._publishing = threading.Lock()
 

@@ -1,12 +1,13 @@
 import os
+import random
 from pathlib import Path
 
 import pytest
 
 from fleettune.session import build_session
+from fleettune.sources.schemas import TABLES
 from fleettune.sources.store import Store
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import land, roughened, stored_rows
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +41,25 @@ def small_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def rough_dir(spark, small_dir, tmp_path_factory) -> str:
+    """The small tables with extra nulls and copies, each as a folder of two files."""
+    folder, rng = tmp_path_factory.mktemp("rough"), random.Random(7)
+    for name in TABLES:
+        rows = roughened(name, stored_rows(small_dir, name), rng)
+        land(folder, name, rows[::2])
+        land(folder, name, rows[1::2])
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLES:
+        land(folder, name, [])
+    return str(folder)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "out put"))

@@ -1,11 +1,14 @@
 """Building small inputs, and comparing results with plain SQL."""
 
+import json
 import math
+import random
 import re
 from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 from functools import cache
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -48,6 +51,7 @@ _REQUIRED = {
     },
     "view_exports": {"instance_id": 1, "captured_at": NOON, "received_at": NOON},
 }
+_TABLES_WITH_COPIES = ("order_versions", "statement_log", "session_samples", "wait_history", "view_exports")
 
 
 @cache
@@ -78,7 +82,32 @@ def land(data_dir: Path, name: str, rows: Iterable[Mapping]) -> None:
     """Add one more file with the given rows to a table's folder."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow_table(name, rows), folder / f"load-{len(list(folder.iterdir())):04d}.parquet")
+    target = folder / f"load-{len(list(folder.iterdir())):04d}.parquet"
+    # A running stream must not see the file before it is whole.
+    pq.write_table(_arrow_table(name, rows), folder / ".landing")
+    (folder / ".landing").rename(target)
+
+
+def roughened(name: str, rows: list[dict], rng: random.Random) -> list[dict]:
+    """The rows shuffled, with made-up nulls wherever the table allows them, and copies where it may have any."""
+    never_null = {*TABLES[name].key, *_REQUIRED.get(name, ()), "order_id"}
+
+    def damaged(value, may_be_null: bool):
+        if may_be_null and rng.random() < 0.04:
+            return None
+        if isinstance(value, dict):
+            return {field: damaged(part, True) for field, part in value.items()}
+        if isinstance(value, list):
+            # An entry's first field identifies it.
+            return [{field: damaged(entry[field], place > 0) for place, field in enumerate(entry)} for entry in value]
+        return value
+
+    rough = [{column: damaged(value, column not in never_null) for column, value in row.items()} for row in rows]
+    if name in _TABLES_WITH_COPIES:
+        rough = list({tuple(row[column] for column in TABLES[name].key): row for row in rough}.values())
+        rough += rng.choices(rough, k=len(rough) // 10)
+    rng.shuffle(rough)
+    return rough
 
 
 def stored_rows(data_dir: str, name: str) -> list[dict]:
@@ -86,6 +115,20 @@ def stored_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def export_lines(view: str, payloads: Iterable[Mapping], first_id: int = 1, **columns) -> list[dict]:
+    """Rows of ``view_exports`` with the given payloads and consecutive ids."""
+    return [
+        {"export_id": export_id, "view_name": view, "payload": json.dumps(payload), **columns}
+        for export_id, payload in enumerate(payloads, start=first_id)
+    ]
+
+
+def file_contents(stored: DataFrame) -> list[list[dict]]:
+    """The rows of each non-empty file of a stored table, in their order on disk, read without Spark."""
+    paths = [unquote(urlparse(uri).path) for uri in stored.inputFiles()]
+    return [rows for path in paths if (rows := pq.ParquetFile(path).read().to_pylist())]
+
+
 def listed(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows in the order returned."""
     return [tuple(row) for row in (result.select(*columns) if columns else result).collect()]
@@ -112,14 +155,14 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return relation.columns, relation.fetchall()
 
 
-def assert_matches_sql(result: DataFrame, query: Callable, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, query: Callable, data_dir: str, any_order: bool = False) -> None:
     """The result has the columns and rows of the query's SQL, and its order if that ends in ORDER BY."""
     sql = equivalent_sql(query)
     columns, expected = run_sql(sql, data_dir)
     actual = listed(result)
     assert result.columns == columns
     assert len(actual) == len(expected)
-    if not re.search(r"^ORDER BY.*(\n .*)*\s*\Z", sql, re.MULTILINE):
+    if any_order or not re.search(r"^ORDER BY.*(\n .*)*\s*\Z", sql, re.MULTILINE):
         actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for actual_row, expected_row in zip(actual, expected, strict=True):
         assert all(map(_same, actual_row, expected_row)), f"{actual_row} != {expected_row}"
