@@ -5,6 +5,7 @@ import inspect
 import json
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from fleettune.commands import commands, stores_output
@@ -17,7 +18,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments and carry out the action that they name."""
     parser = _parser()
     arguments = parser.parse_args(argv)
-    arguments.action(arguments, parser)
+    try:
+        arguments.action(arguments, parser)
+    except (AnalysisException, ValueError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -38,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="an option")
     run.set_defaults(action=_run)
 
-    show = actions.add_parser("show", parents=[delivery], help="list a store's tables, or show one")
+    show = actions.add_parser("show", parents=[delivery], help="list a store's tables and their folders, or show one")
     show.add_argument("store", help="the --output folder of an earlier run")
     show.add_argument("table", nargs="?")
     show.set_defaults(action=_show)
@@ -77,7 +81,8 @@ def _show(arguments: argparse.Namespace, parser: argparse.ArgumentParser) -> Non
     if not release.number:
         parser.error(f"nothing was published in {arguments.store}")
     if arguments.table is None:
-        print("\n".join(release.table_names()))
+        for name in release.table_names():
+            print(name, *release.paths(name), sep="\n    ")
     elif arguments.table in release:
         _deliver(release.read(arguments.table), arguments)
     else:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettune.functions.numeric import rounded_ratio, whole_quotient
-from fleettune.functions.text import full_name
+from fleettune.functions.text import full_name, unicode_lower, unicode_upper
 from fleettune.operators.bags import union_all
 from fleettune.operators.joins import join_summary
 from fleettune.operators.ranking import RANK, page
@@ -84,7 +84,7 @@ def hires_in_year(employees: DataFrame, year: int = 2020) -> DataFrame:
 
 def email_lookup(employees: DataFrame, email: str) -> DataFrame:
     """Employees with this address in any case. ``found_by_lower`` marks those stored in lower case."""
-    return employees.where(F.upper("email") == F.upper(F.lit(email))).select(
+    return employees.where(unicode_upper("email") == unicode_upper(F.lit(email))).select(
         "employee_id", "first_name", "last_name", "email", _stored_in_lower_case(email).alias("found_by_lower")
     )
 
@@ -192,7 +192,7 @@ def _roster_columns() -> list:
 
 
 def _stored_in_lower_case(email: str) -> Column:
-    return F.col("email") == F.lower(F.lit(email))
+    return F.col("email") == unicode_lower(F.lit(email))
 
 
 def _mean_salary() -> Column:

@@ -56,8 +56,8 @@ def statement_pattern(text: ColumnOrName) -> Column:
     """
     # One pass must take literals and comments together, as each can hide the start of the other. It leaves
     # a quote and a space for a literal and a bare space for a comment; no other quote survives it.
-    marked = F.regexp_replace(text, f"('){_LITERAL_BODY}|{_COMMENT}", "$1 ")
+    marked = F.regexp_replace(ascii_upper(text), f"('){_LITERAL_BODY}|{_COMMENT}", "$1 ")
     unquoted = F.replace(marked, F.lit("' "), F.lit("?"))
     valueless = F.regexp_replace(unquoted, f"{_BIND_VARIABLE}|{_NUMBER}", "?")
     folded = F.regexp_replace(valueless, _PLACEHOLDER_LIST, "?")
-    return ascii_upper(F.trim(F.regexp_replace(folded, r"\s++", " ")))
+    return F.trim(F.regexp_replace(folded, r"\s++", " "))

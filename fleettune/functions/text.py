@@ -24,9 +24,21 @@ def full_name(
     return F.concat_ws("", *parts) if null_as_empty else F.concat(*parts)
 
 
+def unicode_upper(text: ColumnOrName) -> Column:
+    """Upper case by Unicode's own rules. Plain ``upper`` follows the locale of whichever JVM runs it."""
+    return F.upper(F.collate(text, "UNICODE")).cast("string")
+
+
+def unicode_lower(text: ColumnOrName) -> Column:
+    """Lower case by Unicode's own rules, whatever the locale."""
+    return F.lower(F.collate(text, "UNICODE")).cast("string")
+
+
 def ascii_upper(text: ColumnOrName) -> Column:
     """Upper-case the letters a to z only, as SQL does with keywords and unquoted names."""
-    return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+    letter_by_letter = F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+    # For text that is all ASCII, upper() gives the same and is many times faster.
+    return F.when(F.length(text) == F.octet_length(text), F.upper(text)).otherwise(letter_by_letter)
 
 
 def readable_size(size: ColumnOrName) -> Column:

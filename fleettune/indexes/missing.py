@@ -20,7 +20,7 @@ def suggestions(exports: DataFrame, best: int | None = None) -> DataFrame:
     """
     uses = (widen("user_seeks") + F.col("user_scans")).cast("double")
     groups = good_lines(exports, "missing_groups").select(
-        *CAPTURE_KEY, F.col("index_group_handle").alias("group_handle"), "index_handle"
+        *CAPTURE_KEY, F.col("index_group_handle").alias("group_handle"), "index_handle", "export_id"
     )
     stats = (
         good_lines(exports, "missing_stats")
@@ -32,9 +32,10 @@ def suggestions(exports: DataFrame, best: int | None = None) -> DataFrame:
 
     by_group, by_index = [*CAPTURE_KEY, "group_handle"], [*CAPTURE_KEY, "index_handle"]
     if best is not None:
+        groups = top_per_group(groups, [*by_group, "index_handle"], ["export_id"], best).drop(RANK)
         stats = top_per_group(stats, by_group, [F.desc("improvement_measure"), "stats_id"], best).drop(RANK)
         details = top_per_group(details, by_index, ["details_id"], best).drop(RANK)
-    return groups.join(stats, by_group).join(details, by_index)
+    return groups.drop("export_id").join(stats, by_group).join(details, by_index)
 
 
 def missing_index_advice(exports: DataFrame, tables: DataFrame, k: int = 20) -> DataFrame:

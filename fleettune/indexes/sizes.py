@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleettune.functions.numeric import BYTES_PER_MB, megabytes, one_if_zero, or_zero, percent, widen
+from fleettune.operators.joins import join_summary
 from fleettune.sources.schemas import INDEX_KEY, TABLE_KEY
 
 _SCHEMA_KEY = ["instance_id", "schema_name"]
@@ -38,12 +39,10 @@ def index_sizes(indexes: DataFrame, segments: DataFrame) -> DataFrame:
     return report.orderBy("instance_id", F.desc_nulls_first("size_mb"), "object_id", "index_id", "export_id")
 
 
-def with_segment_totals(objects: DataFrame, segments: DataFrame, kind: str) -> DataFrame:
-    """Add ``<kind>_segments`` and ``<kind>_bytes`` for the object named in ``<kind>_name``; null if none."""
-    totals = segments.groupBy(*_SCHEMA_KEY, F.col("segment_name").alias(f"{kind}_name")).agg(
-        F.count("*").alias(f"{kind}_segments"), F.sum("bytes").alias(f"{kind}_bytes")
-    )
-    return objects.join(totals, [*_SCHEMA_KEY, f"{kind}_name"], "left")
+def with_total_bytes(objects: DataFrame, segments: DataFrame, kind: str) -> DataFrame:
+    """Add ``<kind>_bytes``, the sum over the segments of the object named in ``<kind>_name``; null if it has none."""
+    totals = _segment_totals(segments, kind).drop(f"{kind}_segments")
+    return join_summary(objects, totals, [*_SCHEMA_KEY, f"{kind}_name"], "left")
 
 
 def index_table_ratio(indexes: DataFrame, tables: DataFrame, segments: DataFrame) -> DataFrame:
@@ -52,7 +51,8 @@ def index_table_ratio(indexes: DataFrame, tables: DataFrame, segments: DataFrame
     The figures are those of joining every table segment to every segment of the table's indexes, so an index
     counts once per pair of segments. Those pairs are never formed: each side is summed, then multiplied.
     """
-    sized_indexes = with_segment_totals(indexes.where(F.col("index_name").isNotNull()), segments, "index")
+    named = indexes.where(F.col("index_name").isNotNull())
+    sized_indexes = named.join(_segment_totals(segments, "index"), [*_SCHEMA_KEY, "index_name"], "left")
     per_table = sized_indexes.groupBy(*TABLE_KEY).agg(
         F.sum(F.coalesce("index_segments", F.lit(1))).alias("index_parts"),
         F.sum("index_bytes").alias("index_bytes"),
@@ -73,3 +73,9 @@ def index_table_ratio(indexes: DataFrame, tables: DataFrame, segments: DataFrame
         percent(index_bytes, one_if_zero("table_bytes")).alias("index_to_table_pct"),
     )
     return report.orderBy("instance_id", F.desc_nulls_first("total_index_size_mb"), "object_id", "table_bytes")
+
+
+def _segment_totals(segments: DataFrame, kind: str) -> DataFrame:
+    return segments.groupBy(*_SCHEMA_KEY, F.col("segment_name").alias(f"{kind}_name")).agg(
+        F.count("*").alias(f"{kind}_segments"), F.sum("bytes").alias(f"{kind}_bytes")
+    )

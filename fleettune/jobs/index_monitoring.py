@@ -33,7 +33,7 @@ def index_monitoring_run(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def _worklist(sweep: DataFrame, indexes: DataFrame, segments: DataFrame) -> DataFrame:
     due = sweep.where(F.col("action") == health.REBUILD).select(*INDEX_KEY, "pct_deleted").join(indexes, INDEX_KEY)
-    sized = sizes.with_segment_totals(sizes.with_segment_totals(due, segments, "index"), segments, "table")
+    sized = sizes.with_total_bytes(sizes.with_total_bytes(due, segments, "index"), segments, "table")
     return sized.select(
         *INDEX_KEY, "schema_name", "table_name", "index_name", "pct_deleted", "index_bytes", "table_bytes"
     )

@@ -41,8 +41,9 @@ def build_layout(store: Store, layout: Layout, tables: Mapping[str, DataFrame])
     rows = layout.source_rows(tables)
     stored = rows.columns if layout.include is None else [*layout.keys, *layout.include]
     row_key = TABLES[layout.table].key if layout.table in TABLES else stored
+    filters = {f"parquet.bloom.filter.enabled#{name}": True for name in layout.bloom_filters}
     with store.publish() as draft:
-        draft.replace(layout.name, in_key_order(rows, layout.order(), row_key).select(*stored))
+        draft.replace(layout.name, in_key_order(rows, layout.order(), row_key).select(*stored), **filters)
         draft.marks[layout.name] = layout.as_json()
     return draft.read(layout.name)
 

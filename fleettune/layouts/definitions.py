@@ -28,6 +28,8 @@ class Layout:
     where: str | None = None
     # Function-based: keys that are computed, as SQL expressions by name.
     computed: Mapping[str, str] = field(default_factory=dict)
+    # Other columns that are looked up by equality; Parquet keeps a Bloom filter of each in every row group.
+    bloom_filters: tuple[str, ...] = ()
     # Maintenance passes over layouts that are unusable or temporary.
     is_usable: bool = True
     is_temporary: bool = False
@@ -51,7 +53,8 @@ class Layout:
             rows = rows.withColumns({name: F.expr(expression) for name, expression in self.computed.items()})
         except AnalysisException as error:
             raise LayoutError(f"{self.name}: {error.getMessage()}") from error
-        if unknown := [name for name in (*self.keys, *(self.include or ())) if name not in rows.columns]:
+        named = (*self.keys, *(self.include or ()), *self.bloom_filters)
+        if unknown := [name for name in named if name not in rows.columns]:
             raise LayoutError(f"{self.name}: {self.table} has no column {', '.join(unknown)}")
         return rows
 
@@ -60,7 +63,10 @@ EMP_EMAIL = Layout("emp_email", "employees", ("email",))
 EMP_DEPT = Layout("emp_dept", "employees", ("department_id",))
 EMP_STATUS = Layout("emp_status", "employees", ("status",))
 EMP_DEPT_STATUS = Layout("emp_dept_status", "employees", ("department_id", "status"))
-EMP_EMAIL_UPPER = Layout("emp_email_upper", "employees", ("email_upper",), computed={"email_upper": "upper(email)"})
+# The collation keeps the stored key from depending on the locale of the machine that computes it.
+EMP_EMAIL_UPPER = Layout(
+    "emp_email_upper", "employees", ("email_upper",), computed={"email_upper": "upper(email COLLATE UNICODE)::string"}
+)
 EMP_LASTNAME = Layout("emp_lastname", "employees", ("last_name",))
 EMP_ACTIVE = Layout("emp_active", "employees", ("department_id", "salary"), where="status = 'Active'")
 ORD_DATE_STATUS = Layout("ord_date_status", "customer_orders", ("order_date", "status"))

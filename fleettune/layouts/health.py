@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleettune.functions import ColumnOrName, as_column
 from fleettune.functions.numeric import one_if_zero, or_false, percent
 from fleettune.indexes.health import fragmentation_action
+from fleettune.operators.bags import union_all
 from fleettune.operators.ordered import with_earlier
 
 # A folder named like this holds one file of the source system, written in several parts if it is large.
@@ -83,3 +84,40 @@ def measure_fragmentation(stored: DataFrame, key: str) -> Fragmentation:
     measured = files.agg(fragmentation_pct().alias("share"))
     share, action = measured.select("share", fragmentation_action("share")).first()
     return Fragmentation(share, action, files)
+
+
+def lookup_cost(rows: DataFrame, key: str, file: ColumnOrName = "file_id") -> DataFrame:
+    """One row on what a search for a typical row's key must read: the files that it opens, and their share of rows.
+
+    A search opens every file whose key range holds the value. Measured before and after a rebuild, this shows what
+    the order gains without timing anything. Values and the ends of the ranges are swept once in key order, so values
+    are never paired with files.
+    """
+    placed = rows.select(as_column(file).alias("file"), F.col(key).alias("value"))
+    files = placed.groupBy("file").agg(
+        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+
+    def range_end(end: str, change: int) -> Column:
+        return F.struct(F.col(end).alias("value"), F.lit(change).alias("opens"), "size")
+
+    ends = files.select(F.inline(F.array(range_end("low", 1), range_end("high", -1))))
+    searches = placed.dropna().groupBy("value").agg(F.lit(0).alias("opens"), F.count("*").alias("searches"))
+    opens, size = F.col("opens"), F.col("size")
+    swept = with_earlier(
+        union_all([ends, searches]).withColumn("key_name", F.lit(key)),
+        ["key_name"],
+        ["value", opens.desc()],
+        open_files=(F.sum, opens),
+        open_rows=(F.sum, opens * size),
+    )
+
+    def per_search(figure: str) -> Column:
+        return F.sum(F.col(figure).cast("double") * F.col("searches")) / F.sum("searches")
+
+    return swept.select(
+        F.lit(key).alias("key_name"),
+        F.count_if(opens > 0).alias("file_count"),
+        per_search("open_files").alias("files_per_lookup"),
+        (per_search("open_rows") * 100 / F.sum(F.when(opens > 0, size))).alias("rows_read_pct"),
+    )

@@ -3,9 +3,11 @@
 Both write a new folder into a draft, so readers keep the old copy until the draft is published.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from fractions import Fraction
 from functools import partial
 from urllib.parse import unquote
 
@@ -26,6 +28,9 @@ from fleettune.sources.store import Draft, read_files
 
 FILL_FACTOR_PCT = 80
 
+_TASK_SHARE_OF_LIMIT = 0.85
+_GAP = "key_gap"
+
 
 class RowsChangedError(RuntimeError):
     """A rewritten table does not hold the rows of its source."""
@@ -87,27 +92,10 @@ def reorganize(draft: Draft, name: str, key: str, files: DataFrame | None = None
     # These are file names only: the list that Spark holds anyway in order to scan the table.
     listing = plan.select("file", "chosen").collect()
     chosen_paths = [unquote(file) for file, is_chosen in listing if is_chosen]
-    kept_paths = [unquote(file) for file, is_chosen in listing if not is_chosen]
-    if not chosen_paths:
-        return
-
-    chosen = plan.where("chosen")
-    gaps = chosen.groupBy("gap").agg(
-        F.least(F.count("*"), F.ceil(F.sum("row_count") / F.max("mean_rows"))).alias("new_files")
-    )
-    targets = join_summary(chosen, gaps, ["gap"]).select(F.col("file").alias("_file"), "gap", "new_files")
-    rows = read_files(draft.spark, chosen_paths, stored.schema).withColumn("_file", stored_file())
-    rows = join_summary(rows, targets, ["_file"]).drop("_file")
-
-    # A gap that fits one file goes to one task. The others share a range partitioning, each boundary of which
-    # adds one file, so their spare files bound the number of partitions.
-    order = [F.asc("gap"), F.asc_nulls_last(key)]
-    fits_one_file = F.col("new_files") == 1
-    spare_files = gaps.agg(F.sum(F.col("new_files") - 1)).first()[0]
-    merged = rows.where(fits_one_file).repartition("gap")
-    split = in_key_order(rows.where(~fits_one_file), order, partitions=spare_files + 1)
-    rewritten = merged.unionByName(split).drop("new_files").sortWithinPartitions(*order)
-    draft.replace(name, rewritten, keep=kept_paths, folder_by="gap")
+    if chosen_paths:
+        rows = read_files(draft.spark, chosen_paths, stored.schema)
+        kept_paths = [unquote(file) for file, is_chosen in listing if not is_chosen]
+        draft.replace(name, _sorted_within_gaps(rows, key, plan.where("chosen")), keep=kept_paths, folder_by=_GAP)
 
 
 def rebuild(
@@ -115,14 +103,15 @@ def rebuild(
 ) -> None:
     """Store all the rows anew in key order, in files of at most ``fill_pct`` percent of the largest old ``file``.
 
-    There are as many tasks as that limit needs files. A task that gets a little more than its share starts a
-    second file, so the limit always holds and the files are fewer than twice the minimum.
+    Range bounds come from a sample, so a task aims at somewhat fewer rows than the limit. One that gets too many
+    all the same starts a second file; the limit always holds.
     """
     sizes = rows.select(as_column(file).alias("file")).groupBy("file").count()
     total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-    limit = _divide_up((largest or 1) * fill_pct, 100)
-    order = [F.asc_nulls_last(key) for key in keys]
-    draft.replace(name, in_key_order(rows, order, partitions=_divide_up(total or 1, limit)), maxRecordsPerFile=limit)
+    limit = math.ceil((largest or 1) * Fraction(fill_pct, 100))
+    tasks = math.ceil((total or 1) / (limit * _TASK_SHARE_OF_LIMIT))
+    ordered = in_key_order(rows, [F.asc_nulls_last(key) for key in keys], partitions=tasks)
+    draft.replace(name, ordered, maxRecordsPerFile=limit)
 
 
 def with_file_numbers(stored: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -135,7 +124,7 @@ def with_file_numbers(stored: DataFrame, keys: Sequence[str], column: str) -> Da
 
 
 def _plan_reorganization(files: DataFrame) -> DataFrame:
-    """Mark the files ``chosen`` for rewriting, and number the ``gap`` between kept files in which each lies.
+    """Mark the files ``chosen`` for rewriting, and number the gap between kept files in which each lies.
 
     New files stay within their gap, so they cannot overlap a kept file.
     """
@@ -144,9 +133,22 @@ def _plan_reorganization(files: DataFrame) -> DataFrame:
     overlaps = F.col("misplaced") | or_false(F.col("next_low") < F.col("high_key"))
     sized = later.withColumn("mean_rows", later.agg(F.avg("row_count")).scalar())
     judged = sized.withColumn("chosen", is_small | overlaps)
-    numbered = with_earlier(judged, ["key_name"], FILE_ORDER, gap=(F.sum, (~F.col("chosen")).cast("int")))
-    return materialize(numbered.withColumn("gap", or_zero("gap")))
+    numbered = with_earlier(judged, ["key_name"], FILE_ORDER, kept_before=(F.sum, (~F.col("chosen")).cast("int")))
+    return materialize(numbered.withColumn(_GAP, or_zero("kept_before")))
+
 
+def _sorted_within_gaps(rows: DataFrame, key: str, chosen: DataFrame) -> DataFrame:
+    """The chosen files' rows with their gap, partitioned so that writing them by gap gives no more files than before.
 
-def _divide_up(dividend: int, divisor: int) -> int:
-    return -(-dividend // divisor)
+    A gap that fits one file goes to one task. The others share a range partitioning, each boundary of which adds one
+    file, so the files that they have to spare set the number of partitions.
+    """
+    new_files = F.least(F.count("*"), F.ceil(F.sum("row_count") / F.max("mean_rows")))
+    gaps = chosen.groupBy(_GAP).agg((new_files - 1).alias("_spare"))
+    targets = join_summary(chosen, gaps, [_GAP]).select(F.col("file").alias("_file"), _GAP, "_spare")
+    placed = join_summary(rows.withColumn("_file", stored_file()), targets, ["_file"]).drop("_file")
+
+    order, spare = [F.asc(_GAP), F.asc_nulls_last(key)], F.col("_spare")
+    merged = placed.where(spare == 0).repartition(_GAP)
+    split = in_key_order(placed.where(spare > 0), order, partitions=gaps.agg(F.sum(spare)).first()[0] + 1)
+    return merged.unionByName(split).drop("_spare").sortWithinPartitions(*order)

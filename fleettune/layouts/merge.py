@@ -1,4 +1,4 @@
-"""Keeping a layout current from row versions, writing only what changes.
+"""Keeping a layout current from row versions, with each load writing only what it changes.
 
 As in an index, an entry is identified by the layout's keys and the row's own key, so a row whose key changes
 leaves one entry and enters another. Beside the layout the store remembers the newest version applied to each
@@ -23,9 +23,18 @@ from fleettune.sources.store import REMOVED, Draft, Store
 
 
 def keep_layout_current(
-    store: Store, layout: Layout, tables: Mapping[str, DataFrame], versions: DataFrame, loads: int = 3
+    store: Store,
+    layout: Layout,
+    tables: Mapping[str, DataFrame],
+    versions: DataFrame,
+    loads: int = 3,
+    consolidate: bool = True,
 ) -> DataFrame:
-    """Build the layout if the store lacks it, merge the versions not yet applied, and return it as stored."""
+    """Build the layout if the store lacks it, merge the versions not yet applied, and return it as stored.
+
+    With ``consolidate``, the loads' changes are finally folded into one ordered copy, which is read without a shuffle.
+    Turn it off if the layout is merged more often than it is read.
+    """
     if layout.descending or layout.include is None:
         raise LayoutError(f"{layout.name}: merging needs ascending keys and a list of included columns")
     if layout.name not in store.current():
@@ -33,7 +42,13 @@ def keep_layout_current(
         entries = rows.select(*_entry_columns(layout))
         with store.publish() as draft:
             draft.upsert(layout.name, in_key_order(entries, layout.order()), _entry_key(layout))
+            draft.marks[layout.name] = layout.as_json()
+    if store.current().marks[layout.name] != layout.as_json():
+        raise LayoutError(f"{layout.name}: the store holds it under another definition")
     apply_in_loads(store, f"{layout.name}_loads", versions, partial(merge_versions, layout), loads)
+    if consolidate:
+        with store.publish() as draft:
+            draft.consolidate(layout.name)
     return store.read(layout.name)
 
 

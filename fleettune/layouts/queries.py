@@ -6,12 +6,15 @@ Each entry point stores its layout in ``output_dir`` and answers from the stored
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleettune.concurrency import run_together
 from fleettune.layouts import bitmap, build, definitions, health, maintenance, merge
 from fleettune.layouts.definitions import Layout
+from fleettune.operators.bags import union_all
 from fleettune.sources.schemas import ORDER_COLUMNS
 from fleettune.sources.store import Store
 from fleettune.sources.tables import read_table, read_tables
@@ -94,6 +97,14 @@ def layout_health(spark: SparkSession, data_dir: str, keys: Sequence[str] = ("or
     return health.layout_health(read_table(spark, data_dir, "customer_orders"), keys)
 
 
+def layout_lookup_cost(
+    spark: SparkSession, data_dir: str, keys: Sequence[str] = ("order_id", "order_date", "customer_id")
+) -> DataFrame:
+    """How much of the orders table a lookup by each key has to read, which tells what a layout would save."""
+    orders = read_table(spark, data_dir, "customer_orders")
+    return union_all(run_together(spark, [partial(health.lookup_cost, orders, key) for key in keys]))
+
+
 def compact_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the orders in their source files, then merge and re-sort only the small or overlapping ones."""
     store = Store(spark, output_dir)

@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleettune.functions.numeric import or_zero
+from fleettune.functions.numeric import or_zero, widen
+from fleettune.operators.bags import union_all
 from fleettune.operators.joins import join_summary
 from fleettune.sources.scratch import materialize
 
@@ -81,35 +82,39 @@ def _resolve_gathered(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
     first = F.transform("entry", lambda entry: _first_hop(entry, or_zero(F.array_position("ids", entry.pointer))))
     passes = F.sequence(F.lit(0), F.floor(F.log2(F.size("entry"))))
     resolved = F.arrays_zip("entry", F.aggregate(passes, first, jump).alias("hop"))
-    rows = _finished(groups.select(*by, F.inline(resolved)).select(*by, "entry.node", "entry.value", "hop"), by)
+    rows = _finished(groups.select(*by, F.inline(resolved)).select(*by, "entry.node", "entry.value", "hop.*"))
     return rows.withColumn("followers", F.count("*").over(Window.partitionBy(*by, "reached")))
 
 
 def _resolve_joined(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
     """Here a hop's link is 1 while the node reached may have a hop of its own."""
-    hop, onward = F.col("hop"), F.col("onward")
     first = _first_hop(F.struct("node", "pointer", "value"), F.col("pointer").isNotNull())
-    state = materialize(nodes.select(*by, "node", "value", first.alias("hop")))
-
-    path_length, is_settled = 1, False
-    while not is_settled:
-        moving = state.where(hop.link > 0).withColumn("reached", hop.reached)
-        # A chain over twice as long as the paths, or a longer ring, would leave more distinct nodes reached
-        # than the paths are long. Otherwise this pass completes every chain and goes round every ring.
-        frontiers = moving.groupBy(*by).agg(F.count_distinct("reached").alias("width"))
-        is_settled = frontiers.where(F.col("width") > path_length).isEmpty()
-
-        targets = state.select(*by, F.col("node").alias("reached"), hop.alias("onward"))
+    latest = materialize(_with_hop(nodes, by, first))
+    hop, onward, link = F.struct(*latest.drop(*by, "node", "value").columns), F.col("onward"), F.col("link")
+
+    ended, progress = [], None
+    while True:
+        ended.append(latest.where(link == 0))
+        moving = latest.where(link > 0)
+        # Until every moving path has reached a ring, each pass leaves fewer distinct nodes reached. Until the paths
+        # have gone all the way around, each pass finds some lesser id farther ahead.
+        measured = moving.agg(F.count_distinct(*by, "reached"), F.sum(widen("to_least"))).first()
+        if measured == progress or measured[0] == 0:
+            break
+        progress = measured
+
+        targets = union_all([*ended, moving]).select(*by, hop.alias("onward"), F.col("node").alias("reached"))
         extended = F.when(onward.isNull(), hop.withField("link", F.lit(0))).otherwise(_joined_hop(hop, onward))
-        moved = moving.join(targets, [*by, "reached"], "left").select(*by, "node", "value", extended.alias("hop"))
-        state = materialize(state.where(hop.link == 0).unionByName(moved))
-        path_length *= 2
+        latest = materialize(_with_hop(moving.join(targets, [*by, "reached"], "left"), by, extended))
 
-    rows = _finished(state, by)
+    rows = _finished(union_all([*ended, moving]))
     followers = rows.groupBy(*by, "reached").agg(F.count("*").alias("followers"))
     return join_summary(rows, followers, [*by, "reached"])
 
 
-def _finished(state: DataFrame, by: Sequence[str]) -> DataFrame:
-    rows = state.select(*by, "node", "value", "hop.*").where(F.col("depth") > 0)
-    return rows.withColumn("in_ring", F.col("link") > 0).drop("link")
+def _with_hop(nodes: DataFrame, by: Sequence[str], hop: Column) -> DataFrame:
+    return nodes.withColumn("hop", hop).select(*by, "node", "value", "hop.*")
+
+
+def _finished(hops: DataFrame) -> DataFrame:
+    return hops.where(F.col("depth") > 0).withColumn("in_ring", F.col("link") > 0).drop("link")

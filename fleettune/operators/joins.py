@@ -9,7 +9,9 @@ from fleettune.sources.scratch import materialize
 
 # A summary is broadcast only if it measures at most this many bytes as JSON.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-SALT_VALUES = 32
+# Otherwise this many of the most frequent keys are salted, each with this many values.
+HOT_KEYS = 512
+SALT_VALUES = 512
 
 
 def join_summary(
@@ -21,19 +23,15 @@ def join_summary(
 ) -> DataFrame:
     """Join rows to an aggregate that has one row per key; ``how`` is inner, left, left_semi or left_anti.
 
-    Left alone, Spark shuffles all the rows before it learns that the aggregate is small, and it cannot split
-    a hot key when one side comes straight from an aggregation. So the summary is computed and measured
-    first. A small one is broadcast. A large one is joined on the key and a salt, which spreads every key
-    over many tasks and lets adaptive execution split those further.
+    Left alone, Spark shuffles all the rows before it learns that the aggregate is small, and it cannot split a hot
+    key when one side comes straight from an aggregation. So the summary is computed and measured first. A small one
+    is broadcast, and a large one is joined with the hot keys salted.
     """
     summary = materialize(summary)
     size = summary.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= broadcast_limit:
         return rows.join(F.broadcast(summary), list(on), how)
-    # The salt depends on the row alone, so a retried task sends it to the same place.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALT_VALUES)))
-    repeated = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_VALUES - 1))))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    return _salted_join(rows, summary, list(on), how)
 
 
 def rows_at_greatest(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
@@ -42,10 +40,10 @@ def rows_at_greatest(rows: DataFrame, by: Sequence[str], column: str) -> DataFra
     return join_summary(rows, greatest, [*by, column], "left_semi").select(*rows.columns)
 
 
-def null_safe_match(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Semi or anti join on all columns of ``wanted``, with null equal to null."""
-    renamed = wanted.toDF(*[f"_wanted_{name}" for name in wanted.columns])
-    return rows.join(renamed, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in wanted.columns], how)
+def null_safe_match(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``wanted`` in all of its columns, with null equal to null."""
+    keys = wanted.distinct().toDF(*[f"_wanted_{name}" for name in wanted.columns])
+    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in wanted.columns], "left_semi")
 
 
 def not_in(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
@@ -59,3 +57,13 @@ def not_in(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
     has_null = values.agg(F.bool_or(F.col(column).isNull())).scalar()
     decidable = F.when(F.col(column).isNull(), has_null.isNull()).otherwise(~has_null.eqNullSafe(True))
     return rows.where(decidable).join(values, column, "left_anti").select(*rows.columns)
+
+
+def _salted_join(rows: DataFrame, summary: DataFrame, on: list[str], how: str) -> DataFrame:
+    most_frequent = rows.groupBy(*on).agg(F.count("*").alias("_hot")).orderBy(F.desc("_hot")).limit(HOT_KEYS)
+    hot = F.broadcast(materialize(most_frequent))
+    salts = F.when(F.col("_hot").isNull(), 1).otherwise(SALT_VALUES)
+    # The salt depends on the row alone, so a retried task sends it to the same place.
+    salted = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    repeated = summary.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("_hot").join(repeated.drop("_hot"), [*on, "_salt"], how).drop("_salt")

@@ -7,41 +7,43 @@ small window that links them.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleettune.functions import ColumnOrName, as_column
+from fleettune.functions.numeric import whole_quotient
 from fleettune.sources.scratch import materialize
 
 PREVIOUS = "previous"
+ROWS_PER_SLICE = 2**18
 
 _SLICE = "_slice"
+_PLACE = "_place"
 
 # F.sum, F.min or F.max, and the value that it is taken of.
 Measure = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
 
 
-def with_earlier(
-    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], **measures: Measure
-) -> DataFrame:
+def with_earlier(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], **measures: Measure) -> DataFrame:
     """Add a column per measure, taken over the rows that come strictly earlier in the row's group.
 
-    It is null for the first row. ``order`` must not tie within a group.
+    It is null for the first row. Rows that tie in ``order`` are taken in any order.
     """
-    sliced = _range_slices(rows, [*by, *order])
-    valued = sliced.withColumns({name: as_column(value) for name, (_, value) in measures.items()})
+    valued = _in_slices(rows, [*by, *order]).withColumns(
+        {name: as_column(value) for name, (_, value) in measures.items()}
+    )
     aggregates = {name: aggregate(name) for name, (aggregate, _) in measures.items()}
 
-    def over_earlier(frame: DataFrame, window: Window) -> DataFrame:
+    def over_earlier(frame: DataFrame, window: WindowSpec) -> DataFrame:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return frame.withColumns({name: total.over(earlier) for name, total in aggregates.items()})
 
-    # Each slice is led by one extra row that stands for all the slices before it.
+    # Each slice is led by one extra row, without a place, that stands for all the slices before it.
     per_slice = valued.groupBy(*by, _SLICE).agg(*[total.alias(name) for name, total in aggregates.items()])
     leaders = over_earlier(per_slice, Window.partitionBy(*by).orderBy(_SLICE))
-    led = valued.unionByName(leaders.withColumn("_leads", F.lit(True)), allowMissingColumns=True)
-    within = Window.partitionBy(*by, _SLICE).orderBy(F.asc_nulls_last("_leads"), *order)
-    return over_earlier(led, within).where(F.col("_leads").isNull()).drop("_leads", _SLICE)
+    led = valued.unionByName(leaders, allowMissingColumns=True)
+    within = Window.partitionBy(_SLICE, *by).orderBy(F.asc_nulls_first(_PLACE))
+    return over_earlier(led, within).where(F.col(_PLACE).isNotNull()).drop(_PLACE, _SLICE)
 
 
 def with_previous(
@@ -54,10 +56,13 @@ def with_previous(
     """Add ``previous``, a struct of the given columns from the row before; null for a group's first row.
 
     ``order`` must not tie within a group. If the order is that of a counter, pass ``slice_of``: a number
-    that never falls along the order and that a bounded number of a group's rows share. It saves the pass
-    that finds slices by sampling.
+    that never falls along the order and that a bounded number of a group's rows share. It saves sorting the rows
+    beforehand.
     """
-    sliced = _range_slices(rows, [*by, *order]) if slice_of is None else rows.withColumn(_SLICE, slice_of)
+    if slice_of is None:
+        sliced, order = _in_slices(rows, [*by, *order]), [_PLACE]
+    else:
+        sliced = rows.withColumn(_SLICE, slice_of)
     previous = F.lag(F.struct(*columns))
     within = Window.partitionBy(*by, _SLICE).orderBy(*order)
     linked = sliced.withColumns({PREVIOUS: previous.over(within), "_next": F.lead(_SLICE).over(within)})
@@ -69,7 +74,11 @@ def with_previous(
     return linked.where(~opens_slice).select(*rows.columns, PREVIOUS).unionByName(openers)
 
 
-def _range_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    # Range bounds come from a sample and differ from run to run, so the slices are fixed before they are
-    # read twice.
-    return materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
+def _in_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """The rows with a place that rises along the order, and their slice.
+
+    Range bounds come from a sample and differ from run to run, so the places are fixed before they are read twice.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = materialize(ranged.withColumn(_PLACE, F.monotonically_increasing_id()))
+    return placed.withColumn(_SLICE, whole_quotient(_PLACE, ROWS_PER_SLICE))

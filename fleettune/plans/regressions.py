@@ -32,9 +32,9 @@ def plan_regressions(cursors: DataFrame, slowdown: int = 2) -> DataFrame:
         return F.col(f"{name}.elapsed") / F.col(f"{name}.runs")
 
     # Cross-multiplied, so that "exactly twice" does not hang on the rounding of two quotients.
-    regressed = widen("current.elapsed") * F.col("best.runs") >= widen("best.elapsed") * F.col("current.runs") * slowdown
+    current, best = widen("current.elapsed") * F.col("best.runs"), widen("best.elapsed") * F.col("current.runs")
     is_other_plan = F.col("current.plan_hash") != F.col("best.plan_hash")
-    return rivals.where(is_other_plan & (F.col("best.elapsed") > 0) & regressed).select(
+    return rivals.where(is_other_plan & (best > 0) & (current >= best * slowdown)).select(
         *STATEMENT_KEY,
         F.col("current.plan_hash").alias("current_plan_hash"),
         F.col("best.plan_hash").alias("best_plan_hash"),

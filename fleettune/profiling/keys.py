@@ -1,14 +1,16 @@
 """Statistics of candidate keys: how many values they have, and how scattered those are over the files."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleettune.concurrency import run_together
 from fleettune.functions.numeric import or_zero
 from fleettune.operators.bags import union_all
 from fleettune.operators.ordered import PREVIOUS, with_previous
-from fleettune.sources.tables import records_frame
 
 # The keys by which orders are commonly looked up.
 ORDER_KEYS = (("order_id",), ("customer_id",), ("order_date", "status"), ("customer_id", "order_date", "status"))
@@ -21,32 +23,23 @@ def key_statistics(rows: DataFrame, keys: Sequence[Sequence[str]], file: str = "
     the table is stored in that order; near ``num_rows`` an index on the key would jump between files. The walk
     is over distinct pairs of key and file, and is split over tasks by range.
     """
-    parts = {",".join(key): [f"part_{number}_{name}" for name in key] for number, key in enumerate(keys)}
-    pairs = union_all(
-        rows.dropna("all", subset=list(key))
-        .groupBy(*key, file)
-        .count()
-        .toDF(*own_parts, "file", "row_count")
-        .withColumn("key_name", F.lit(key_name))
-        for key, (key_name, own_parts) in zip(keys, parts.items(), strict=True)
-    )
-    all_parts = [part for own_parts in parts.values() for part in own_parts]
-    walk = with_previous(pairs, ["key_name"], [*map(F.asc_nulls_last, all_parts), "file"], [*all_parts, "file"])
+    return union_all(run_together(rows.sparkSession, [partial(_walk, rows, list(key), file) for key in keys]))
+
+
+def _walk(rows: DataFrame, key: list[str], file: str) -> DataFrame:
+    pairs = rows.dropna("all", subset=key).groupBy(*key, file).agg(F.count("*").alias("_rows"))
+    walk = with_previous(pairs, [], [*map(F.asc_nulls_last, key), file], [*key, file])
 
     def changes(names: Sequence[str]) -> Column:
-        return F.count_if(~F.struct(*names).eqNullSafe(F.struct(*[f"{PREVIOUS}.{name}" for name in names])))
+        return F.count_if(~reduce(and_, [F.col(name).eqNullSafe(F.col(PREVIOUS)[name]) for name in names]))
 
-    per_file = walk.groupBy("key_name", "file").agg(
-        F.sum("row_count").alias("rows"), changes(all_parts).alias("new_keys"), changes(["file"]).alias("runs")
+    per_file = walk.groupBy(file).agg(
+        F.sum("_rows").alias("rows"), changes(key).alias("new_keys"), changes([file]).alias("runs")
     )
-    every_key = records_frame(rows.sparkSession, [{"key_name": name} for name in parts], "key_name string")
-    return (
-        union_all([per_file, every_key])
-        .groupBy("key_name")
-        .agg(
-            or_zero(F.sum("rows")).alias("num_rows"),
-            or_zero(F.sum("new_keys")).alias("distinct_keys"),
-            F.count("file").alias("file_count"),
-            or_zero(F.sum("runs")).alias("clustering_factor"),
-        )
+    return per_file.select(
+        F.lit(",".join(key)).alias("key_name"),
+        or_zero(F.sum("rows")).alias("num_rows"),
+        or_zero(F.sum("new_keys")).alias("distinct_keys"),
+        F.count("*").alias("file_count"),
+        or_zero(F.sum("runs")).alias("clustering_factor"),
     )

@@ -72,7 +72,9 @@ LINE_COLUMNS = ["export_id", "instance_id", "captured_at", "object_id", "index_i
 LOADED = "loaded"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_NULL = "VOID"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+# No JSON value other than a marked string starts like this.
+_STRING_MARK = "s_"
 _SEAL = "_seal"
 
 
@@ -83,31 +85,23 @@ def judge_lines(exports: DataFrame, views: Sequence[str] = tuple(VIEWS)) -> Data
     ``missing_field``, ``wrong_type`` and ``loaded``. Only a loaded line's own fields are meaningful. Unlisted
     fields are ignored, and of a repeated field the last counts.
     """
-    types = {field.name: field.type for view in views for field in VIEWS[view]}
-    values = F.col("_values")
-    verdict = F.struct(
-        *[values[name].try_cast(field_type).alias(name) for name, field_type in types.items()],
-        _outcome(views, values, F.col("_kinds")).alias("outcome"),
-    )
-    return (
-        _with_payload_values(exports, types)
-        .withColumn("_texts", _nested_payload_texts(types))
-        .withColumn("_kinds", _json_kinds(types, values, F.col("_texts")))
-        .withColumn("_verdict", verdict)
-        # Filters are not pushed below a generator. Below a projection, each would parse the payload again.
-        .select(*exports.columns, F.inline(F.array("_verdict")))
-    )
-
-
-def view_columns(view: str) -> list[str]:
-    """The columns of a view's typed table."""
-    return [*LINE_COLUMNS, *[field.name for field in VIEWS[view]]]
+    fields = {field.name: field for view in views for field in VIEWS[view]}
+
+    def verdict(parsed: Column) -> Column:
+        tokens = F.get(parsed, 0)
+        is_whole = tokens.isNotNull() & F.get(parsed, 1)[_SEAL].eqNullSafe(_seal())
+        values = [_typed_value(tokens, field).alias(name) for name, field in fields.items()]
+        return F.struct(*values, _outcome(views, tokens, is_whole).alias("outcome"))
+
+    # Filters are not pushed below a generator. Below a projection, each would parse the payload again.
+    return exports.select("*", F.inline(F.transform(F.array(_parse_payload(fields)), verdict)))
 
 
 def good_lines(exports: DataFrame, view: str) -> DataFrame:
     """The valid lines of one view as a typed table, each ``export_id`` once."""
     judged = judge_lines(exports.where(F.col("view_name") == view), [view])
-    return judged.where(F.col("outcome") == LOADED).select(*view_columns(view)).distinct()
+    fields = [field.name for field in VIEWS[view]]
+    return judged.where(F.col("outcome") == LOADED).select(*LINE_COLUMNS, *fields).distinct()
 
 
 def latest_capture(exports: DataFrame) -> DataFrame:
@@ -115,47 +109,42 @@ def latest_capture(exports: DataFrame) -> DataFrame:
     return rows_at_greatest(exports, ["instance_id"], "captured_at")
 
 
-def _with_payload_values(lines: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Add ``_values``: the named fields as variants, or null unless the payload is exactly one JSON object.
+def _parse_payload(names: Iterable[str]) -> Column:
+    """An array whose first element holds the text of the named fields' values, and whose second is the seal.
 
-    ``from_json`` ignores whatever follows the first value. The payload is therefore parsed as the first of
-    two array elements, the second being a seal made from its hash: the seal arrives in second place only if
-    the payload ended where its object did.
+    ``from_json`` is lenient in two ways. It reads ``5`` and ``"5"`` as the same text, so every string, field names
+    included, first gets a mark at its start. And it ignores whatever follows the first value, so the payload is
+    parsed as an array element followed by a seal made from its hash. The seal arrives in second place only if the
+    payload ended where its object did.
     """
-    seal = F.xxhash64("payload").cast("string")
-    sealed = F.concat(F.lit("["), F.col("payload"), F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
-    listed = ", ".join(f"{name}: variant" for name in names)
-    parsed = F.from_json(sealed, f"array<struct<{listed}, {_SEAL}: string>>", _STRICT_JSON)
-    is_whole = F.get("_parsed", 1)[_SEAL] == seal
-    return lines.withColumn("_parsed", parsed).withColumn("_values", F.when(is_whole, F.get("_parsed", 0)))
+    marked = F.regexp_replace("payload", _JSON_STRING, f'"{_STRING_MARK}$1')
+    sealed = F.concat(F.lit("["), marked, F.lit(f',{{"{_SEAL}":'), _seal().cast("string"), F.lit("}]"))
+    listed = ", ".join(f"{_STRING_MARK}{name}: string" for name in names)
+    return F.from_json(sealed, f"array<struct<{listed}, {_SEAL}: bigint>>", _STRICT_JSON)
+
 
+def _seal() -> Column:
+    return F.xxhash64("payload")
 
-def _nested_payload_texts(names: Iterable[str]) -> Column:
-    """The named fields as text, for the rare payload that may hold a nested object."""
-    as_text = F.from_json("payload", ", ".join(f"{name} string" for name in names), _STRICT_JSON)
-    return F.when(F.locate("{", "payload", 2) > 0, as_text)
 
+def _token(tokens: Column, field: Field) -> Column:
+    return tokens[_STRING_MARK + field.name]
 
-def _json_kinds(names: Iterable[str], values: Column, texts: Column) -> Column:
-    def kind(name: str) -> Column:
-        # A variant cannot hold an object that repeats a key. Such a value looks absent, but has a text.
-        fallback = F.when(texts[name].isNotNull(), "OBJECT").otherwise(_JSON_NULL)
-        return F.coalesce(F.schema_of_variant(values[name]), fallback)
 
-    return F.struct(*[kind(name).alias(name) for name in names])
+def _typed_value(tokens: Column, field: Field) -> Column:
+    """The field's value; null if it is absent, null or of another type."""
+    token = _token(tokens, field)
+    if field.type == "string":
+        return F.when(token.startswith(_STRING_MARK), F.substr(token, F.lit(len(_STRING_MARK) + 1)))
+    return token.try_cast(field.type)
 
 
-def _outcome(views: Sequence[str], values: Column, kinds: Column) -> Column:
-    outcome = F.when(~or_false(F.col("view_name").isin(*views)), "unknown_view").when(values.isNull(), "malformed")
+def _outcome(views: Sequence[str], tokens: Column, is_whole: Column) -> Column:
+    view_name = F.col("view_name")
+    outcome = F.when(~or_false(view_name.isin(*views)), "unknown_view").when(~is_whole, "malformed")
     for view in views:
-        missing = reduce(or_, [kinds[field.name] == _JSON_NULL for field in VIEWS[view] if field.required])
-        mistyped = reduce(or_, [~_fits(kinds[field.name], field.type) for field in VIEWS[view]])
-        verdict = F.when(missing, "missing_field").when(mistyped, "wrong_type").otherwise(LOADED)
-        outcome = outcome.when(F.col("view_name") == view, verdict)
+        missing = [_token(tokens, field).isNull() for field in VIEWS[view] if field.required]
+        mistyped = [_token(tokens, field).isNotNull() & _typed_value(tokens, field).isNull() for field in VIEWS[view]]
+        verdict = F.when(reduce(or_, missing), "missing_field").when(reduce(or_, mistyped), "wrong_type")
+        outcome = outcome.when(view_name == view, verdict.otherwise(LOADED))
     return outcome
-
-
-def _fits(kind: Column, field_type: str) -> Column:
-    if field_type == "double":
-        return kind.isin(_JSON_NULL, "BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
-    return kind.isin(_JSON_NULL, field_type.upper())

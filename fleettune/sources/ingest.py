@@ -7,43 +7,47 @@ from pyspark.sql import functions as F
 
 from fleettune.concurrency import run_together
 from fleettune.operators.bags import union_all
-from fleettune.sources.exports import LINE_COLUMNS, LOADED, VIEWS, judge_lines, view_columns
+from fleettune.sources.exports import LINE_COLUMNS, LOADED, VIEWS, good_lines, judge_lines
 from fleettune.sources.scratch import staged
-from fleettune.sources.store import Release, Store
+from fleettune.sources.store import Draft, Release, Store
 
 QUARANTINE = "quarantine"
 
+_IDENTITY = ["export_id", "instance_id", "captured_at"]
+
 
 def ingest_exports(store: Store, exports: DataFrame) -> None:
     """Append the lines that the store does not hold yet, each to its view's table or to the quarantine.
 
-    Each new line is parsed once. All tables grow in one release, so neither a rerun nor a restart after a failure
-    can store a line twice.
+    The input is read once and set down by view, so that each view is parsed under its own narrow schema. Whatever
+    did not reach a view's table is then quarantined with the reason. All tables grow in one release, so neither a
+    rerun nor a restart after a failure can store a line twice.
     """
-    columns = {view: view_columns(view) for view in VIEWS}
-    columns[QUARANTINE] = [*LINE_COLUMNS, "view_name", "payload", "outcome"]
-    destination = F.when(F.col("outcome") == LOADED, F.col("view_name")).otherwise(QUARANTINE)
-
     with store.publish() as draft:
         lines = exports.select(*LINE_COLUMNS, "view_name", "payload")
         if QUARANTINE in draft:
             lines = lines.join(stored_lines(draft), "export_id", "left_anti")
-            if lines.isEmpty():
+        known_view = F.when(F.col("view_name").isin(*VIEWS), F.col("view_name"))
+
+        with staged(store.spark, lines.withColumn("known_view", known_view), ["known_view"]) as new_lines:
+            if QUARANTINE in draft and new_lines.isEmpty():
                 return
-        sorted_out = judge_lines(lines.distinct()).withColumn("destination", destination)
-        with staged(store.spark, sorted_out, ["destination"]) as judged:
-            appends = [
-                partial(draft.append, name, judged.where(F.col("destination") == name).select(*kept))
-                for name, kept in columns.items()
-            ]
-            run_together(store.spark, appends)
+            run_together(store.spark, [partial(_load_view, draft, new_lines, view) for view in VIEWS])
+            rejected = new_lines.join(_loaded_lines(draft), "export_id", "left_anti").distinct()
+            draft.append(QUARANTINE, judge_lines(rejected).select(*lines.columns, "outcome"))
 
 
 def stored_lines(release: Release) -> DataFrame:
     """Every stored line's id, capture, view and outcome, gathered from the tables that hold them."""
-    identity = ["export_id", "instance_id", "captured_at"]
-    loaded = [
-        release.read(view).select(*identity, F.lit(view).alias("view_name"), F.lit(LOADED).alias("outcome"))
+    return _loaded_lines(release).unionByName(release.read(QUARANTINE).select(*_IDENTITY, "view_name", "outcome"))
+
+
+def _load_view(draft: Draft, lines: DataFrame, view: str) -> None:
+    draft.append(view, good_lines(lines.where(F.col("known_view") == view), view))
+
+
+def _loaded_lines(release: Release) -> DataFrame:
+    return union_all(
+        release.read(view).select(*_IDENTITY, F.lit(view).alias("view_name"), F.lit(LOADED).alias("outcome"))
         for view in VIEWS
-    ]
-    return union_all([*loaded, release.read(QUARANTINE).select(*identity, "view_name", "outcome")])
+    )

@@ -18,6 +18,8 @@ def apply_in_loads(
     resumes after its last finished load. More rows may have landed at that very instant, so it is read again:
     ``apply_load`` must ignore rows that it has seen.
     """
+    if loads < 1:
+        raise ValueError(f"loads must be at least 1, not {loads}")
     received = F.col("received_at")
     progress = store.current().marks.get(name, {"loads": 0})
     pending = rows.where(received >= moment(progress["received_through"])) if progress["loads"] else rows

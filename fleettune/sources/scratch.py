@@ -10,6 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleettune.session import is_single_machine
 from fleettune.sources.files import temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -27,7 +28,7 @@ def shared_root(spark: SparkSession) -> str:
     with _setup_lock:
         root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not root:
-            root = _local_root(context.master)
+            root = _local_root(spark)
         if not context.getCheckpointDir():
             context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -56,9 +57,9 @@ def staged(spark: SparkSession, rows: DataFrame, partition_by: Sequence[str] = (
         yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
-def _local_root(master: str) -> str:
-    if master != "local" and not master.startswith("local["):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors of {master} share")
+def _local_root(spark: SparkSession) -> str:
+    if not is_single_machine(spark):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     root = tempfile.mkdtemp(prefix="fleettune-")
     atexit.register(shutil.rmtree, root, ignore_errors=True)
     return root

@@ -6,10 +6,12 @@ numbered release file then says which folders make up each table::
     <root>/<table>/<release no>-<random>/part-*.parquet
     <root>/_releases/<release no>.json
 
-Readers follow the newest release file. They keep the old copy until the new one is whole, and a job that
-stops early publishes nothing. A release also carries marks, such as the last load applied, so data and
-progress move together. One application writes a store at a time. It never deletes data: folders that no wanted
-release lists are left to the retention policy of the storage.
+Readers follow the newest release file. They keep the old copy until the new one is whole, and a job that stops
+early publishes nothing. A release also carries marks, such as the last load applied, so data and progress move
+together. Spark reads and writes all the data; this module only keeps the list of folders.
+
+One application writes a store at a time. Nothing here deletes data: folders that no wanted release lists are left to
+the retention policy of the storage.
 """
 
 import json
@@ -199,8 +201,9 @@ class Store:
 
 def read_files(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
     """The Parquet files at or below the paths. Folder names add no columns."""
-    rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
-    return rows if paths else rows.limit(0)
+    if not paths:
+        return spark.range(1).limit(0).select([F.lit(None).cast(part.dataType).alias(part.name) for part in schema])
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
 
 def _merged(base: Mapping, drafted: Mapping, newest: Mapping) -> dict:

@@ -24,7 +24,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The table as a stream of its files, including those that land in its folder later."""
-    reader = spark.readStream.schema(TABLES[name].ddl)
+    # By default a file that lands with a week-old modification time would be ignored.
+    reader = spark.readStream.schema(TABLES[name].ddl).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses a plain path to a single file, but takes a pattern that matches it.

@@ -7,6 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleettune.sources.store import Draft, Store
 
+# Spark sets this for every micro-batch. The id lasts as long as the query's checkpoint.
+_QUERY_ID_PROPERTY = "sql.streaming.queryId"
+
 
 def follow(
     stream: DataFrame,
@@ -23,10 +26,14 @@ def follow(
     mark = f"{name}_batch"
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
+        query_id = store.spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
         with store.publish() as draft:
-            if draft.marks.get(mark, -1) < batch_id:
+            applied = draft.marks.get(mark, {"query_id": query_id, "batch_id": -1})
+            if applied["query_id"] != query_id:
+                raise RuntimeError(f"The checkpoint of {name} is not the one that built it; use a new output folder")
+            if batch_id > applied["batch_id"]:
                 apply_batch(draft, batch)
-                draft.marks[mark] = batch_id
+                draft.marks[mark] = {"query_id": query_id, "batch_id": batch_id}
             else:
                 # The batch must still run, or the query's state would miss its rows.
                 batch.write.format("noop").mode("append").save()

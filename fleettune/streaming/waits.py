@@ -14,10 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fleettune.concurrency import run_together
+from fleettune.operators.joins import join_summary
 from fleettune.operators.ranking import first_per_group
 from fleettune.sources.schemas import SNAPSHOT_KEY
 from fleettune.sources.scratch import staged
-from fleettune.sources.store import Draft, Store
+from fleettune.sources.store import MAX_CHANGE_FOLDERS, Draft, Store
 from fleettune.streaming.sink import follow
 from fleettune.waits.deltas import GAINS, SERIES_KEY, complete_readings, real_wait_gains
 
@@ -50,7 +51,7 @@ def _neighbours(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     spans = arrived.groupBy(*SERIES_KEY).agg(F.min("snap_id").alias("first_id"), F.max("snap_id").alias("last_id"))
     snap_id = F.col("snap_id")
     place = F.least(F.greatest(snap_id, F.col("first_id") - 1), F.col("last_id") + 1)
-    placed = stored.join(spans, SERIES_KEY).withColumns({"place": place, "distance": F.abs(snap_id - place)})
+    placed = join_summary(stored, spans, SERIES_KEY).withColumns({"place": place, "distance": F.abs(snap_id - place)})
     return first_per_group(placed, [*SERIES_KEY, "place"], ["distance"]).select(*stored.columns)
 
 
@@ -70,3 +71,5 @@ def _add_readings(draft: Draft, unseen: DataFrame, neighbours: DataFrame) -> Non
         draft.spark,
         [partial(draft.upsert, SNAPSHOT_GAINS, totals, SNAPSHOT_KEY), partial(draft.append, READINGS, unseen)],
     )
+    if len(draft.paths(READINGS)) >= MAX_CHANGE_FOLDERS:
+        draft.replace(READINGS, draft.read(READINGS))

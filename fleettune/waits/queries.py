@@ -55,6 +55,11 @@ def blocking_roots(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return sessions.blocking_roots(read_table(spark, data_dir, "session_samples"), **options)
 
 
+def worst_blockers(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The sessions that held up most others on each server, with the statement that would end each."""
+    return sessions.worst_blockers(blocking_roots(spark, data_dir), **options)
+
+
 def deadlock_cycles(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The rings of sessions that wait for one another, and how many more are stuck behind them."""
     return sessions.deadlock_cycles(read_table(spark, data_dir, "session_samples"), **options)

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from fleettune.operators.bags import without_copies
 from fleettune.operators.chains import MAX_GATHERED_NODES, follow_pointers
-from fleettune.operators.ranking import first_per_group
+from fleettune.operators.ranking import RANK, first_per_group, top_per_group
 from fleettune.sources.schemas import POLL_KEY, STATEMENT_KEY, TABLES
 from fleettune.waits.events import is_real_wait
 
+# The server's command for ending a session, given its sid and serial number.
+_KILL_STATEMENT = "ALTER SYSTEM KILL SESSION '%s,%s' IMMEDIATE"
+
 
 def distinct_samples(samples: DataFrame, *columns: str) -> DataFrame:
     """Server, poll time, sid and the given columns, each sample once."""
@@ -95,6 +98,28 @@ def blocking_roots(samples: DataFrame, gather_limit: int = MAX_GATHERED_NODES) -
     )
 
 
+def worst_blockers(roots: DataFrame, k: int = 10) -> DataFrame:
+    """From ``blocking_roots``, each server's ``k`` sessions that held up most others, directly or not.
+
+    ``kill_statement`` is text for an administrator to review. Its serial number keeps it from hitting a later session
+    that reuses the sid.
+    """
+    heads = (
+        roots.where(F.col("outcome") == "ROOT")
+        .groupBy("instance_id", "root_sid", "root_serial_no")
+        .agg(
+            F.count("*").alias("blocked_samples"),
+            F.max("root_waiters").alias("most_waiters"),
+            F.max("depth").alias("longest_chain"),
+            F.min("sampled_at").alias("first_seen"),
+            F.max("sampled_at").alias("last_seen"),
+        )
+    )
+    kill = F.format_string(_KILL_STATEMENT, "root_sid", "root_serial_no")
+    ranked = top_per_group(heads, ["instance_id"], [F.desc("blocked_samples"), "root_sid", "root_serial_no"], k)
+    return ranked.select("instance_id", RANK, *heads.drop("instance_id").columns, kill.alias("kill_statement"))
+
+
 def deadlock_cycles(samples: DataFrame, gather_limit: int = MAX_GATHERED_NODES) -> DataFrame:
     """Every ring of sessions that block one another, with the number of other sessions stuck behind it.
 

@@ -13,14 +13,16 @@ from tests.support import land, roughened, stored_rows
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
+        "spark.buffer.pageSize": "2m",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Clocks there change inside the period of the sample data, which exposes any use of the zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    session = build_session(settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

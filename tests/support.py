@@ -123,10 +123,14 @@ def export_lines(view: str, payloads: Iterable[Mapping], first_id: int = 1, **co
     ]
 
 
+def local_files(stored: DataFrame) -> list[str]:
+    """The paths of a stored table's files."""
+    return [unquote(urlparse(uri).path) for uri in stored.inputFiles()]
+
+
 def file_contents(stored: DataFrame) -> list[list[dict]]:
     """The rows of each non-empty file of a stored table, in their order on disk, read without Spark."""
-    paths = [unquote(urlparse(uri).path) for uri in stored.inputFiles()]
-    return [rows for path in paths if (rows := pq.ParquetFile(path).read().to_pylist())]
+    return [rows for path in local_files(stored) if (rows := pq.ParquetFile(path).read().to_pylist())]
 
 
 def listed(result: DataFrame, *columns: str) -> list[tuple]:

@@ -24,7 +24,8 @@ def test_show_finds_what_a_run_stored(tiny_dir, tmp_path, capsys):
     cli.main(["run", "profile_tables", tiny_dir, "--output", str(tmp_path), "--set", 'names=["customers"]'])
     capsys.readouterr()
     cli.main(["show", str(tmp_path)])
-    assert capsys.readouterr().out == "table_statistics\n"
+    name, folder = capsys.readouterr().out.split()
+    assert name == "table_statistics" and f"{tmp_path}/table_statistics/" in folder
     cli.main(["show", str(tmp_path), "table_statistics"])
     assert "customers" in capsys.readouterr().out
 

@@ -28,7 +28,8 @@ def test_pages_of_tied_salaries_share_nobody(spark):
 
 
 def test_only_the_year_filter_keeps_the_whole_last_day_of_a_timestamp(spark):
-    late_hire = frame(spark, "employee_id long, email string, hire_date timestamp_ntz", [(1, None, datetime(2020, 12, 31, 9))])
+    ddl = "employee_id long, email string, hire_date timestamp_ntz"
+    late_hire = frame(spark, ddl, [(1, None, datetime(2020, 12, 31, 9))])
     assert staff.hires_in_year(late_hire, 2020).count() == 1
     assert staff.hired_between(late_hire, date(2020, 1, 1), date(2020, 12, 31)).count() == 0
 
@@ -37,7 +38,8 @@ def test_email_lookup_ignores_case_but_not_spaces(spark):
     # Addresses made up for the test.
     addresses = ["jörg@example.com", "JÖRG@example.com", " jörg@example.com", None]
     employees = employees_with(spark, *[{"email": address} for address in addresses])
-    assert bag(staff.email_lookup(employees, "Jörg@Example.com"), "employee_id", "found_by_lower") == [(1, True), (2, False)]
+    found = staff.email_lookup(employees, "Jörg@Example.com")
+    assert bag(found, "employee_id", "found_by_lower") == [(1, True), (2, False)]
     assert bag(staff.lower_case_email_lookup(employees, "Jörg@Example.com"), "employee_id") == [(1,)]
 
 

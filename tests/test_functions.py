@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 
 from fleettune.functions.numeric import megabytes, one_if_zero, percent, rounded_ratio, whole_quotient
-from fleettune.functions.text import ascii_upper, full_name, readable_size
+from fleettune.functions.text import ascii_upper, full_name, readable_size, unicode_lower, unicode_upper
 from fleettune.functions.times import days_since, minute_start, seconds_between, week_start
 from tests.support import frame, listed
 
@@ -77,6 +77,17 @@ def test_ascii_upper_leaves_other_letters_alone(spark):
     assert evaluate(spark, "t string", [("straße_é1",)], ascii_upper("t")) == ["STRAßE_é1"]
 
 
+def test_unicode_case_is_the_same_in_every_locale(spark):
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr-TR"))
+    try:
+        cased = frame(spark, "t string", [("iIäß",)]).select(unicode_upper("t"), unicode_lower("t"))
+        assert listed(cased) == [("IIÄSS", "iiäß")]
+    finally:
+        locale.setDefault(usual)
+
+
 def test_days_since_rounds_elapsed_time(spark):
     times = [datetime(2025, 3, 30, 12), datetime(2025, 3, 30, 12, 0, 0, 1), datetime(2025, 4, 1, 12), None]
     ages = evaluate(spark, "t timestamp_ntz", [(time,) for time in times], days_since("t", datetime(2025, 4, 1)))

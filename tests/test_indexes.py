@@ -72,12 +72,15 @@ def test_create_statements_leave_out_what_is_absent(spark):
 def test_advice_stays_exact_when_handles_repeat(spark, tmp_path):
     rng = random.Random(2)
     stats = [
-        {"group_handle": n % 3, "avg_total_user_cost": rng.randrange(5), "avg_user_impact": 0.5, "user_seeks": 3, "user_scans": 0}
+        {"group_handle": n % 3, "avg_total_user_cost": rng.randrange(5), "avg_user_impact": 0.5}
+        | {"user_seeks": 3, "user_scans": 0}
         for n in range(90)
     ]
     lines = export_lines("missing_stats", stats)
-    lines += export_lines("missing_details", [{"index_handle": min(n, 3), "statement": f"t{n}"} for n in range(30)], 100, object_id=1)
-    lines += export_lines("missing_groups", [{"index_group_handle": n % 3, "index_handle": 3 - n % 2} for n in range(3)], 200)
+    details = [{"index_handle": min(n, 3), "statement": f"t{n}"} for n in range(30)]
+    lines += export_lines("missing_details", details, 100, object_id=1)
+    groups = [{"index_group_handle": n % 3, "index_handle": 3 - n % 2} for n in [1, 2, *[0] * 25]]
+    lines += export_lines("missing_groups", groups, 200)
     land(tmp_path, "view_exports", lines)
     land(tmp_path, "table_catalog", [{}])
     assert_matches_sql(queries.missing_index_advice(spark, str(tmp_path)), queries.missing_index_advice, str(tmp_path))
@@ -90,7 +93,8 @@ def test_ratio_counts_every_pair_of_segments(spark, tmp_path):
     land(tmp_path, "table_catalog", [{}, {"object_id": 2, "table_name": "Unsized"}])
     land(tmp_path, "index_catalog", [{"index_id": n, "index_name": name} for n, name in enumerate(["a", "b", None])])
     ratios = queries.index_table_ratio(spark, str(tmp_path))
-    assert bag(ratios, "table_bytes", "num_indexes", "index_to_table_pct") == [(None, 4, None), (0, 4, 1500), (100, 8, 30)]
+    expected = [(None, 4, None), (0, 4, 1500), (100, 8, 30)]
+    assert bag(ratios, "table_bytes", "num_indexes", "index_to_table_pct") == expected
     assert_matches_sql(ratios, queries.index_table_ratio, str(tmp_path))
 
 
@@ -125,7 +129,8 @@ def test_monthly_usage_starts_over_after_a_restart(spark):
     lines = []
     for month, (seeks, updates) in enumerate([(5, 1), (5, 4), (2, 9)]):
         counters = {"database_id": 1, "user_seeks": seeks, "user_updates": updates}
-        lines += export_lines("index_usage", [counters], month, object_id=1, index_id=1, captured_at=NOON + timedelta(30 * month))
+        when = NOON + timedelta(30 * month)
+        lines += export_lines("index_usage", [counters], month, object_id=1, index_id=1, captured_at=when)
     usage = good_lines(table(spark, "view_exports", lines), "index_usage")
     report = unused.monthly_index_usage(table(spark, "index_catalog", [{"index_id": 1}]), usage)
     gains = bag(report, "reads_gained", "updates_gained", "was_reset", "drop_candidate")
@@ -156,7 +161,8 @@ def selected(spark) -> list:
     wishes = [("[A]", 900), ("[e]", 300), ("[E]", 200), ("[f]", 20), ("[g]", 100), ("[h]", 9), ("[nope]", 900)]
     lines = [line for handle, (names, cost) in enumerate(wishes, start=1) for line in wish(handle, names, cost)]
     scan = {"step_id": 0, "operation": "TABLE ACCESS FULL", "table_name": "Orders"}
-    cursor = {"sql_id": "q", "schema_name": "public", "sql_text": "x WHERE f = 1", "disk_reads": 10**6, "plan_steps": [scan]}
+    cursor = {"sql_id": "q", "schema_name": "public", "sql_text": "x WHERE f = 1", "disk_reads": 10**6}
+    cursor["plan_steps"] = [scan]
     return select_indexes(
         table(spark, "index_catalog", indexes),
         table(spark, "table_catalog", tables),

@@ -5,13 +5,14 @@ from dataclasses import replace
 from datetime import date, timedelta
 from itertools import pairwise
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from fleettune.layouts import bitmap, build, definitions, health, maintenance, merge, queries
 from fleettune.layouts.definitions import Layout, LayoutError
 from fleettune.sources.tables import read_tables
-from tests.support import NOON, assert_matches_sql, bag, file_contents, frame, land, listed, physical_plan, table
+from tests.support import NOON, bag, file_contents, frame, land, listed, local_files, physical_plan, table
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +45,7 @@ def orders_in_files(spark, files: dict[int, list[int]]):
         (queries.layout_partial, ["department_id", "salary"], []),
         (queries.layout_expression, ["email_upper"], []),
         (queries.layout_prefix, ["last_name"], []),
+        (queries.layout_merge_changes, ["order_date"], []),
     ],
 )
 def test_layouts_are_stored_in_key_order(spark, many_partitions, rough_dir, store, query, keys, descending):
@@ -58,6 +60,12 @@ def test_searches_are_pushed_into_the_stored_copy(spark, tiny_dir):
     assert "EqualTo(email_upper,A@B)" in physical_plan(by_upper_case)
 
 
+def test_bloom_filters_are_written_for_the_named_columns(store, tables):
+    stored = build.build_layout(store, replace(definitions.EMP_DEPT, bloom_filters=("email",)), tables)
+    sql = "SELECT DISTINCT path_in_schema FROM parquet_metadata(?) WHERE bloom_filter_offset IS NOT NULL"
+    assert duckdb.execute(sql, [local_files(stored)]).fetchall() == [("email",)]
+
+
 def test_a_frequent_key_spreads_over_files(many_partitions, store, tables):
     sizes = [len(rows) for rows in file_contents(build.build_layout(store, definitions.EMP_STATUS, tables))]
     assert max(sizes) < sum(sizes) / 4
@@ -119,7 +127,8 @@ def test_bitmaps_count_any_64_bit_id(spark):
     ids = {-(2**63), 2**63 - 1, *range(-130, 130), *[rng.randrange(-(2**63), 2**63) for _ in range(50)]}
     rows = [(row_id, rng.choice(["x", "X", None]), rng.choice([1, 2, None])) for row_id in ids]
     people = frame(spark, "id long, a string, b long", rows)
-    counts = bitmap.combination_counts(bitmap.bitmap_of(people, "a", "id"), "a", bitmap.bitmap_of(people, "b", "id"), "b")
+    by_a, by_b = bitmap.bitmap_of(people, "a", "id"), bitmap.bitmap_of(people, "b", "id")
+    counts = bitmap.combination_counts(by_a, "a", by_b, "b")
     pairs, firsts = Counter(row[1:] for row in rows), Counter(row[1] for row in rows)
     assert Counter(listed(counts)) == Counter((a, b, count, firsts[a]) for (a, b), count in pairs.items())
 
@@ -180,6 +189,16 @@ def test_a_rebuild_keeps_to_the_fill_factor_even_for_a_huge_customer(spark, tmp_
     assert max(map(len, files)) <= limit and len(files) < 2 * math.ceil(len(rows) / limit)
 
 
+def test_a_rebuild_cuts_what_a_lookup_must_read(spark, store):
+    orders = orders_in_files(spark, {file: range(file, 400, 4) for file in range(4)})
+    with store.publish() as draft:
+        maintenance.rebuild(draft, "t", orders, ["order_id"], "file_id")
+    before = health.lookup_cost(orders, "order_id").first()
+    after = health.lookup_cost(store.read("t"), "order_id", health.stored_file()).first()
+    assert (before.files_per_lookup, before.rows_read_pct) == pytest.approx((3.97, 99.25))
+    assert after.files_per_lookup == 1 and after.rows_read_pct <= 20
+
+
 def test_maintenance_leaves_an_ordered_table_alone(spark, store):
     with store.publish() as draft:
         maintenance.mirror_source_files(draft, "t", orders_in_files(spark, {1: [1, 2], 2: [3, 4]}))
@@ -215,7 +234,8 @@ def test_orders_enter_move_within_and_leave_a_merged_layout(spark, store):
     ]
     sources = {"customer_orders": table(spark, "customer_orders", orders)}
     for arrived in (versions[:3], versions + versions):
-        pending = merge.keep_layout_current(store, definitions.ORD_PENDING, sources, table(spark, "order_versions", arrived))
+        log = table(spark, "order_versions", arrived)
+        pending = merge.keep_layout_current(store, definitions.ORD_PENDING, sources, log, consolidate=False)
     assert bag(pending, "order_id", "order_date", "version_no") == [(1, first, None), (2, second, 10), (5, None, 13)]
     assert "EqualTo(order_date,2025-01-02)" in physical_plan(pending.where(F.col("order_date") == second))
 

@@ -1,10 +1,12 @@
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from fleettune.operators import joins, ordered
 from fleettune.operators.audit import DIFFERENCES_TABLE, RewritePair, audit_rewrites
 from fleettune.operators.bags import bag_difference
 from fleettune.operators.joins import join_summary, not_in
@@ -20,14 +22,15 @@ def series() -> list[tuple]:
     """Rows of (group, position, value), in which one group holds most rows and one is null."""
     rng = random.Random(5)
     positions = rng.sample(range(-500, 500), 300)
-    return [(rng.choice(["hot"] * 6 + ["b", None]), at, rng.choice([None, *range(-9, 9)])) for at in positions]
+    return [(rng.choice(["hot"] * 6 + ["a", "b", None]), at, rng.choice([None, *range(-9, 9)])) for at in positions]
 
 
 def before(series, row) -> list[tuple]:
     return sorted((other for other in series if other[0] == row[0] and other[1] < row[1]), key=lambda r: r[1])
 
 
-def test_running_measures_carry_across_slices(spark, many_partitions, series):
+def test_running_measures_carry_across_slices(spark, many_partitions, monkeypatch, series):
+    monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 16)
     rows = frame(spark, "g string, at long, v long", series)
     actual = with_earlier(rows, ["g"], ["at"], total=(F.sum, "v"), most=(F.max, "v"), least=(F.min, "v"))
 
@@ -47,14 +50,15 @@ def test_previous_row_is_found_across_slices_and_gaps(spark, many_partitions, se
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_summary_gives_the_same_rows_broadcast_or_salted(spark, configure, series, how):
+def test_a_summary_gives_the_same_rows_broadcast_or_salted(spark, configure, monkeypatch, series, how):
+    monkeypatch.setattr(joins, "HOT_KEYS", 1)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = frame(spark, "g string, at long, v long", series + series[:20])
     summary = rows.where("g IS DISTINCT FROM 'b'").groupBy("g").count()
     small, large = (join_summary(rows, summary, ["g"], how, broadcast_limit=limit) for limit in (10_000, 10))
     assert bag(small) == bag(large) == bag(rows.join(summary, "g", how))
-    assert "BroadcastHashJoin" in physical_plan(small)
-    assert "Broadcast" not in physical_plan(large)
+    assert "SortMergeJoin" not in physical_plan(small)
+    assert re.search(r"SortMergeJoin \[g#\d+, _salt#", physical_plan(large))
 
 
 @pytest.mark.parametrize(

@@ -52,7 +52,8 @@ def test_a_regression_needs_the_newest_plan_to_be_twice_as_slow(spark):
         "same_plan_again": [(2, 900, 1), (1, 100, 1), (2, 100, 1)],
     }
     rows = [
-        {"sql_id": name, "child_number": n, "loaded_at": NOON + timedelta(n), "plan_hash": plan, "elapsed_time": time, "executions": runs}
+        {"sql_id": name, "child_number": n, "loaded_at": NOON + timedelta(n)}
+        | {"plan_hash": plan, "elapsed_time": time, "executions": runs}
         for name, history in histories.items()
         for n, (plan, time, runs) in enumerate(history)
     ]

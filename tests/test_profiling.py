@@ -56,7 +56,8 @@ def test_a_frequent_value_stays_whole_and_skips_buckets(spark):
 
 def test_clustering_factor_matches_walking_every_row(spark, many_partitions):
     rng = random.Random(3)
-    rows = [(rng.choice([None, 1, 1, *range(20)]), rng.choice([None, "a", "B"]), rng.choice([1, 1, 1, 2])) for _ in range(90)]
+    choices = ([None, 1, 1, *range(20)], [None, "a", "B"], [1, 1, 1, 2])
+    rows = [tuple(map(rng.choice, choices)) for _ in range(90)]
     walk = sorted((row for row in rows if row[:2] != (None, None)), key=lambda row: [(v is None, v) for v in row])
     runs = len(list(groupby(file for _, _, file in walk)))
     actual = keys.key_statistics(frame(spark, "a long, b string, file_id long", rows), [("a", "b")])

@@ -57,7 +57,7 @@ PAYLOADS = {
 # Made-up values that CSV and JSON writers tend to mangle.
 AWKWARD_TEXTS = [
     *[None, "", " ", " a ", '"', '""', 'a""b', '",', "a,b", "\\", '\\"', "a\\", "\\N", "null", "#x", "\t"],
-    *["\n", "\r", "\r\n", "a\r\nb", "\x00", "﻿a", " ", "é𝒳", "x" * 70_000],
+    *["\n", "\r", "\r\n", "a\r\nb", "\x00", "\ufeffa", "\u2028", "é𝒳", "x" * 70_000],
 ]
 
 

@@ -28,7 +28,8 @@ def test_the_total_is_added_before_it_is_rounded(spark):
 
 
 def test_a_full_tablespace_shows_only_on_request(spark):
-    lines = views(spark, [(0, "FULL", 100, []), (0, "HALF", 100, [25, 25]), (0, "ODD", 100, [None]), (0, "ZERO", 0, [1])])
+    captures = [(0, "FULL", 100, []), (0, "HALF", 100, [25, 25]), (0, "ODD", 100, [None]), (0, "ZERO", 0, [1])]
+    lines = views(spark, captures)
     usual = [("HALF", 50), ("ODD", None), ("ZERO", None)]
     assert bag(tablespace_usage(*lines), "tablespace_name", "pct_used") == usual
     assert bag(tablespace_usage(*lines, keep_full=True), "tablespace_name", "pct_used") == [("FULL", 100), *usual]

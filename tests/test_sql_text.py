@@ -15,7 +15,7 @@ from tests.support import bag, listed, stored_rows, table
 PIECES = [
     *["SELECT", "select", "Not", "IN", "where", "WHERE", "or", "HAVING", "upper", "Year", "ſelect", "x", "é", "𝒳", "_"],
     *["'", "''", "/*", "*/", "/", "--", "-", "*", "(", ")", ",", ".", ":", "?", "1", "23", "٣", "\\", "$1"],
-    *[" ", " ", " ", " ", "\n", "\t", "\r", "\x0b", " ", "not in (select", " where ", "upper(", "select *"],
+    *[" ", " ", " ", " ", "\n", "\t", "\r", "\x0b", "\u00a0", "not in (select", " where ", "upper(", "select *"],
 ]
 TO_UPPER = str.maketrans(string.ascii_lowercase, string.ascii_uppercase)
 
@@ -109,7 +109,11 @@ def test_habits_in_random_text(spark, texts):
 
 
 def test_statements_that_differ_only_in_values_share_a_pattern(spark):
-    alike = ["select a from t where b in (1, 2.5,'x''y') -- note", "SELECT a\nFROM t /* hint */ WHERE b IN (:list)", None]
+    alike = [
+        "select a from t where b in (1, 2.5,'x''y') -- note",
+        "SELECT a\nFROM t /* hint */ WHERE b IN (:list)",
+        None,
+    ]
     assert listed(statement_patterns(cursors_with(spark, alike))) == [(1, "SELECT A FROM T WHERE B IN (?)", 2, 2, 2)]
 
 

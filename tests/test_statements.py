@@ -22,15 +22,18 @@ def test_a_null_fails_only_its_own_slow_test(spark):
     cases = [(1_000_000, True), (1_000_001, None), (None, False), (1_000_001, False), (None, None)]
     rows = [{"statement_id": n, "duration_us": time, "used_index": used} for n, (time, used) in enumerate(cases)]
     statements = table(spark, "statement_log", rows + rows)
-    assert bag(log.slow_statements(statements), "statement_id", "reason") == [(1, "duration"), (2, "no_index"), (3, "both")]
+    reasons = bag(log.slow_statements(statements), "statement_id", "reason")
+    assert reasons == [(1, "duration"), (2, "no_index"), (3, "both")]
     assert bag(log.slow_statements(statements, unindexed=False), "statement_id") == [(1,), (3,)]
 
 
 def test_statements_rank_by_their_rounded_mean_then_by_id(spark):
     elapsed = {"b": 10_049_999, "a": 9_950_000, "c": 10_050_000}
-    rows = [{"sql_id": name, "executions": 10, "elapsed_time": time, "sql_text": "𝒳" * 150} for name, time in elapsed.items()]
+    common = {"executions": 10, "sql_text": "𝒳" * 150}
+    rows = [{"sql_id": name, "elapsed_time": time, **common} for name, time in elapsed.items()]
     ranked = cache.expensive_statements(table(spark, "sql_cursors", [*rows, {"sql_id": "rare", "executions": 5}]))
-    assert bag(ranked, "rank_no", "sql_id", "sql_text") == [(n, name, "𝒳" * 100) for n, name in enumerate("cab", start=1)]
+    expected = [(rank, name, "𝒳" * 100) for rank, name in enumerate("cab", start=1)]
+    assert bag(ranked, "rank_no", "sql_id", "sql_text") == expected
 
 
 def test_percentiles_lie_near_their_exact_ranks(spark, rough_dir):
@@ -51,7 +54,9 @@ def test_percentiles_lie_near_their_exact_ranks(spark, rough_dir):
 def test_percentiles_hold_when_many_sketches_merge(spark):
     count = 200_003
     one_pattern = spark.range(count, numPartitions=16).select(
-        F.col("id").alias("statement_id"), F.lit("hot").alias("digest_text"), (F.col("id") * 7919 % count).alias("duration_us")
+        F.col("id").alias("statement_id"),
+        F.lit("hot").alias("digest_text"),
+        (F.col("id") * 7919 % count).alias("duration_us"),
     )
     ((*estimates,),) = listed(log.digest_latency_percentiles(one_pattern), "p50_us", "p95_us", "p99_us")
     assert estimates == pytest.approx([0.5 * count, 0.95 * count, 0.99 * count], abs=0.002 * count)
@@ -75,7 +80,8 @@ def test_later_runs_never_affect_the_model(spark):
         timing = {"started_at": NOON + timedelta(day), "duration_us": duration, "rows_examined": 5}
         return {"statement_id": statement_id, "instance_id": instance_id, **timing}
 
-    runs = table(spark, "statement_log", [run(1, -1, 99), run(2, -1, 99), run(3, 0, 99), run(4, 1, 5000, 2), run(5, 1, -1)])
+    earlier, later = [run(1, -1, 99), run(2, -1, 99)], [run(3, 0, 99), run(4, 1, 5000, 2), run(5, 1, -1)]
+    runs = table(spark, "statement_log", earlier + later)
     scored = bag(unusually_slow_runs(runs, NOON), "statement_id", "predicted_log", "unusually_slow")
     assert scored == [(3, pytest.approx(math.log(100)), False), (4, pytest.approx(math.log(100)), True)]
     assert unusually_slow_runs(runs, NOON - timedelta(2)).isEmpty()

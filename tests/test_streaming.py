@@ -1,4 +1,5 @@
 import random
+import shutil
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -45,13 +46,22 @@ def test_shuffled_arrivals_and_a_crash_end_in_the_batch_result(spark, tiny_dir,
     assert_matches_sql(query(spark, str(data_dir), store.root), query, str(data_dir))
 
 
+def test_a_result_without_its_checkpoint_is_not_continued(spark, tmp_path):
+    land(tmp_path, "statement_log", [{"statement_id": 1}])
+    queries.stream_digest_rollup(spark, str(tmp_path), str(tmp_path / "out"))
+    restored = shutil.copytree(tmp_path / "out", tmp_path / "restored", ignore=shutil.ignore_patterns("_checkpoints"))
+    with pytest.raises(StreamingQueryException, match="not the one that built it"):
+        queries.stream_digest_rollup(spark, str(tmp_path), str(restored))
+
+
 def test_a_late_sample_unites_two_episodes(spark, tmp_path, store):
     def blocked_at(second, blocker):
         return {"sid": 1, "sampled_at": NOON + timedelta(seconds=second), "blocking_session": blocker}
 
     def episodes():
         found = queries.stream_blocking_episodes(spark, str(tmp_path), store.root)
-        return [((start - NOON).seconds, *rest) for start, *rest in bag(found, "first_seen", "sample_count", "first_blocker")]
+        rows = bag(found, "first_seen", "sample_count", "first_blocker")
+        return [((start - NOON).seconds, *rest) for start, *rest in rows]
 
     land(tmp_path, "session_samples", [blocked_at(10, 7), blocked_at(40, 8), blocked_at(55.000001, 9)])
     assert episodes() == [(10, 1, 7), (40, 1, 8), (55, 1, 9)]
@@ -76,7 +86,8 @@ def test_months_empty_out_and_lose_their_last_amount(spark, tmp_path, store):
 
     land(tmp_path, "customer_orders", [order(1, 1, Decimal(5)), order(2, 2, Decimal(7)), order(3, 2, None)])
     land(tmp_path, "order_versions", [{"version_no": 5, **order(1, 3, Decimal(0))}])
-    land(tmp_path, "order_versions", [{"version_no": 4, **order(1, 4, None)}, {"version_no": 6, "order_id": 2, "is_deleted": True}])
+    late, delete = {"version_no": 4, **order(1, 4, None)}, {"version_no": 6, "order_id": 2, "is_deleted": True}
+    land(tmp_path, "order_versions", [late, delete])
     revenue = queries.stream_revenue_upkeep(spark, str(tmp_path), store.root, files_per_batch=1)
     assert listed(revenue) == [(2024, 2, 1, None), (2024, 3, 1, 0)]
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from fleettune.waits import deltas, queries, sessions
-from tests.support import NOON, assert_matches_sql, bag, land, listed, stored_rows, table
+from tests.support import NOON, assert_matches_sql, bag, land, listed, physical_plan, stored_rows, table
 
 
 def poll(pointers: dict, **columns) -> list[dict]:
@@ -57,6 +57,21 @@ def test_a_blocker_shows_every_cursor_or_only_its_first(spark):
     assert bag(sessions.blocking_pairs(samples, cursors, one_cursor=True), "waiting_sid", "child_number") == [(2, 0)]
 
 
+def test_a_session_that_blocks_everyone_is_split_over_tasks(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    samples = table(spark, "session_samples", poll(dict.fromkeys(range(20_000), 0), sql_id="q"))
+    pairs = sessions.blocking_pairs(samples, table(spark, "sql_cursors", [{"sql_id": "q"}]))
+    assert len(pairs.collect()) == 20_000
+    assert physical_plan(pairs).count("skew=true") == 2
+
+
 def test_deltas_bridge_gaps_and_restarts(spark):
     readings = [(1, 100, 1000), (2, None, 1500), (10**12, 250, 3000), (10**12 + 1, 300, 40)]
     rows = [{"snap_id": snap, "total_waits": waits, "time_waited_micro": time} for snap, waits, time in readings]
@@ -95,10 +110,12 @@ def wait_profiles(data_dir: str) -> tuple[list[str], dict[int, np.ndarray]]:
     rows = {(r["instance_id"], r["snap_id"], r["event_name"]): r for r in stored_rows(data_dir, "wait_history")}
     newest, waited = dict(sorted(key[:2] for key in rows)), defaultdict(Counter)
     for (server, snap_id, _), row in rows.items():
-        if snap_id == newest[server] and row["wait_class"] not in (None, "Idle") and (row["time_waited_micro"] or 0) > 0:
+        is_real = row["wait_class"] not in (None, "Idle") and (row["time_waited_micro"] or 0) > 0
+        if snap_id == newest[server] and is_real:
             waited[server][row["wait_class"]] += row["time_waited_micro"]
     classes = sorted({name for times in waited.values() for name in times})
-    return classes, {server: np.array([times[name] for name in classes]) / times.total() for server, times in waited.items()}
+    shares = {server: np.array([times[name] for name in classes]) / times.total() for server, times in waited.items()}
+    return classes, shares
 
 
 def test_clusters_are_stable_and_no_worse_than_grouping_by_top_class(spark, data_root):
@@ -109,7 +126,10 @@ def test_clusters_are_stable_and_no_worse_than_grouping_by_top_class(spark, data
     assert {row.cluster_no for row in result} <= {1, 2, 3, 4}
 
     def means(group_of):
-        return {group_of(row): np.mean([profiles[r.instance_id] for r in result if group_of(r) == group_of(row)], axis=0) for row in result}
+        groups = defaultdict(list)
+        for row in result:
+            groups[group_of(row)].append(profiles[row.instance_id])
+        return {group: np.mean(members, axis=0) for group, members in groups.items()}
 
     centres = means(lambda row: row.cluster_no)
     for row in result:
