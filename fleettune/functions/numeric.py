@@ -17,6 +17,11 @@ def widen(counter: ColumnOrName) -> Column:
     return as_column(counter).cast("decimal(20,0)")
 
 
+def wide_sum(counter: ColumnOrName) -> Column:
+    """The exact sum of a counter, for totals that only feed a mean or a ratio and may not fit 64 bits."""
+    return F.sum(as_column(counter).cast("decimal(38,0)"))
+
+
 def or_zero(value: ColumnOrName) -> Column:
     """The value, with null counting as 0."""
     return F.coalesce(value, F.lit(0))

@@ -7,28 +7,28 @@ from fleettune.functions.numeric import whole_quotient, widen
 from fleettune.functions.sql_text import after_first_where, words
 from fleettune.functions.text import ascii_upper, readable_size
 from fleettune.operators.ranking import RANK, top_per_group
-from fleettune.plans.checklist import is_full_scan
-from fleettune.sources.exports import good_lines
+from fleettune.plans.checklist import is_full_scan, steps_with
+from fleettune.sources.exports import ViewReader
 from fleettune.sources.schemas import CAPTURE_KEY, TABLE_KEY
 
 
-def suggestions(exports: DataFrame, best: int | None = None) -> DataFrame:
+def suggestions(read_view: ViewReader, best: int | None = None) -> DataFrame:
     """The servers' missing-index suggestions: each capture's matching group, statistics and details lines.
 
     With ``best``, lines that cannot be among a capture's ``best`` top suggestions are left out before the
     joins, as that many better lines share their handle. Repeated handles then cannot multiply without bound.
     """
     uses = (widen("user_seeks") + F.col("user_scans")).cast("double")
-    groups = good_lines(exports, "missing_groups").select(
+    groups = read_view("missing_groups").select(
         *CAPTURE_KEY, F.col("index_group_handle").alias("group_handle"), "index_handle", "export_id"
     )
     stats = (
-        good_lines(exports, "missing_stats")
+        read_view("missing_stats")
         .drop("object_id", "index_id")
         .withColumnRenamed("export_id", "stats_id")
         .withColumn("improvement_measure", F.round(F.col("avg_total_user_cost") * F.col("avg_user_impact") * uses))
     )
-    details = good_lines(exports, "missing_details").drop("index_id").withColumnRenamed("export_id", "details_id")
+    details = read_view("missing_details").drop("index_id").withColumnRenamed("export_id", "details_id")
 
     by_group, by_index = [*CAPTURE_KEY, "group_handle"], [*CAPTURE_KEY, "index_handle"]
     if best is not None:
@@ -38,13 +38,13 @@ def suggestions(exports: DataFrame, best: int | None = None) -> DataFrame:
     return groups.drop("export_id").join(stats, by_group).join(details, by_index)
 
 
-def missing_index_advice(exports: DataFrame, tables: DataFrame, k: int = 20) -> DataFrame:
+def missing_index_advice(read_view: ViewReader, tables: DataFrame, k: int = 20) -> DataFrame:
     """Each capture's ``k`` suggestions of greatest expected gain, with the statement that would create each.
 
     The gain is cost per run times the percentage saved times the number of runs.
     """
     order = [F.desc_nulls_last("improvement_measure"), "index_handle", "stats_id", "details_id"]
-    ranked = top_per_group(suggestions(exports, best=k), CAPTURE_KEY, order, k)
+    ranked = top_per_group(suggestions(read_view, best=k), CAPTURE_KEY, order, k)
     return ranked.join(tables.select(*TABLE_KEY, "table_name"), TABLE_KEY, "left").select(
         *CAPTURE_KEY,
         RANK,
@@ -103,7 +103,7 @@ def unindexed_filter_columns(cursors: DataFrame, indexes: DataFrame, tables: Dat
 
 def full_scan_filter_columns(cursors: DataFrame, tables: DataFrame) -> DataFrame:
     """Every column named after WHERE by statements that scan its table in full, with those cursors' load."""
-    scanned = F.array_distinct(F.filter("plan_steps", is_full_scan)["table_name"])
+    scanned = F.array_distinct(F.filter(steps_with("operation", "table_name"), is_full_scan)["table_name"])
     scans = cursors.withColumn("table_name", F.explode(scanned)).select(
         "instance_id",
         "schema_name",

@@ -1,5 +1,7 @@
 """The index reports over a folder of tables. ``options`` go to the report's own function."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleettune.indexes import catalog, health, missing, redundant, selection, sizes, unused
@@ -40,8 +42,8 @@ def index_table_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_index_advice(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each capture's most promising missing indexes, with the statements that would create them."""
-    exports = read_table(spark, data_dir, "view_exports")
-    return missing.missing_index_advice(exports, read_table(spark, data_dir, "table_catalog"), **options)
+    read_view = partial(good_lines, read_table(spark, data_dir, "view_exports"))
+    return missing.missing_index_advice(read_view, read_table(spark, data_dir, "table_catalog"), **options)
 
 
 def scan_heavy_tables(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -112,7 +114,7 @@ def workload_index_selection(spark: SparkSession, data_dir: str, **costs) -> Dat
     """Each server's plan of indexes to drop and create within a space budget; ``costs`` tune the model."""
     return selection.select_indexes(
         *_catalogs(spark, data_dir),
-        read_table(spark, data_dir, "view_exports"),
+        partial(good_lines, latest_capture(read_table(spark, data_dir, "view_exports"))),
         read_table(spark, data_dir, "sql_cursors"),
         selection.CostModel(**costs),
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleettune.indexes.catalog import enforces_constraint, is_valid, key_list
 from fleettune.sources.schemas import INDEX_KEY, TABLE_KEY
+from fleettune.sources.scratch import materialize
 
 _SHAPE = [*TABLE_KEY, "keys", "columns"]
 _PROBE = [*TABLE_KEY, "keys", "column_id"]
@@ -31,7 +32,7 @@ def redundant_indexes(indexes: DataFrame) -> DataFrame:
 
     equal_id = F.when(F.col("oldest_id") < F.col("index_id"), F.col("oldest_id")).otherwise(F.col("constraint_id"))
     droppable = shaped.where((F.col("index_type") == "NONCLUSTERED") & ~enforces_constraint())
-    report = droppable.join(_with_wider_shape(shapes), _SHAPE).select(
+    report = droppable.join(_with_wider_shape(materialize(shapes)), _SHAPE).select(
         *INDEX_KEY, "table_name", "index_name", "size_bytes", F.least(equal_id, "wider_id").alias("covered_by_index_id")
     )
     return report.where(F.col("covered_by_index_id").isNotNull())

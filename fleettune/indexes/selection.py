@@ -23,7 +23,7 @@ from fleettune.operators.bags import union_all
 from fleettune.operators.joins import join_summary
 from fleettune.operators.ordered import with_earlier
 from fleettune.operators.ranking import first_per_group
-from fleettune.sources.exports import good_lines, latest_capture
+from fleettune.sources.exports import ViewReader
 from fleettune.sources.schemas import INDEX_KEY, TABLE_KEY
 from fleettune.sources.scratch import materialize
 
@@ -46,18 +46,18 @@ class CostModel:
 
 
 def select_indexes(
-    indexes: DataFrame, tables: DataFrame, exports: DataFrame, cursors: DataFrame, model: CostModel | None = None
+    indexes: DataFrame, tables: DataFrame, read_view: ViewReader, cursors: DataFrame, model: CostModel
 ) -> DataFrame:
     """One row per ``DROP`` or ``CREATE``, with its reason, its effects and its statement.
 
+    The views must hold one capture per server.
+
     ``read_gain`` is the read cost saved. ``write_cost`` and ``size_bytes`` are what the step adds, so they are
     negative for a drop. ``net_gain`` is the read gain less the write cost.
     """
-    model = model or CostModel()
-    latest = latest_capture(exports)
-    activity = materialize(_with_activity(indexes, good_lines(latest, "index_usage")))
+    activity = materialize(_with_activity(indexes, read_view("index_usage")))
     drops = materialize(_drops(activity, redundant_indexes(indexes), model))
-    candidates = _candidates(suggestions(latest, best=1), activity, tables, cursors, model)
+    candidates = _candidates(suggestions(read_view, best=1), activity, tables, cursors, model)
     creates = _within_budget(candidates, drops, tables, model)
     return union_all([drops, creates]).select(
         *TABLE_KEY,

@@ -7,9 +7,10 @@ several segments.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleettune.functions.numeric import BYTES_PER_MB, megabytes, one_if_zero, or_zero, percent, widen
+from fleettune.functions.numeric import BYTES_PER_MB, megabytes, one_if_zero, or_zero, percent, wide_sum
 from fleettune.operators.joins import join_summary
 from fleettune.sources.schemas import INDEX_KEY, TABLE_KEY
+from fleettune.sources.scratch import materialize
 
 _SCHEMA_KEY = ["instance_id", "schema_name"]
 
@@ -41,8 +42,9 @@ def index_sizes(indexes: DataFrame, segments: DataFrame) -> DataFrame:
 
 def with_total_bytes(objects: DataFrame, segments: DataFrame, kind: str) -> DataFrame:
     """Add ``<kind>_bytes``, the sum over the segments of the object named in ``<kind>_name``; null if it has none."""
-    totals = _segment_totals(segments, kind).drop(f"{kind}_segments")
-    return join_summary(objects, totals, [*_SCHEMA_KEY, f"{kind}_name"], "left")
+    by_name = [*_SCHEMA_KEY, f"{kind}_name"]
+    totals = _segment_totals(segments, kind).select(*by_name, F.col(f"{kind}_bytes").cast("long"))
+    return join_summary(objects, totals, by_name, "left")
 
 
 def index_table_ratio(indexes: DataFrame, tables: DataFrame, segments: DataFrame) -> DataFrame:
@@ -51,6 +53,8 @@ def index_table_ratio(indexes: DataFrame, tables: DataFrame, segments: DataFrame
     The figures are those of joining every table segment to every segment of the table's indexes, so an index
     counts once per pair of segments. Those pairs are never formed: each side is summed, then multiplied.
     """
+    # Both sides need the segments, which may come from parsing raw exports.
+    segments = materialize(segments.select(*_SCHEMA_KEY, "segment_name", "bytes"))
     named = indexes.where(F.col("index_name").isNotNull())
     sized_indexes = named.join(_segment_totals(segments, "index"), [*_SCHEMA_KEY, "index_name"], "left")
     per_table = sized_indexes.groupBy(*TABLE_KEY).agg(
@@ -61,7 +65,7 @@ def index_table_ratio(indexes: DataFrame, tables: DataFrame, segments: DataFrame
         *_SCHEMA_KEY, F.col("segment_name").alias("table_name"), F.col("bytes").alias("table_bytes")
     ).agg(F.count("*").alias("table_parts"))
 
-    index_bytes = widen("index_bytes") * F.col("table_parts")
+    index_bytes = F.col("index_bytes") * F.col("table_parts")
     sized_tables = tables.join(table_sizes, [*_SCHEMA_KEY, "table_name"])
     report = sized_tables.join(per_table, TABLE_KEY, "left").select(
         *TABLE_KEY,
@@ -77,5 +81,5 @@ def index_table_ratio(indexes: DataFrame, tables: DataFrame, segments: DataFrame
 
 def _segment_totals(segments: DataFrame, kind: str) -> DataFrame:
     return segments.groupBy(*_SCHEMA_KEY, F.col("segment_name").alias(f"{kind}_name")).agg(
-        F.count("*").alias(f"{kind}_segments"), F.sum("bytes").alias(f"{kind}_bytes")
+        F.count("*").alias(f"{kind}_segments"), wide_sum("bytes").alias(f"{kind}_bytes")
     )

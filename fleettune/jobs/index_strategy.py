@@ -1,5 +1,7 @@
 """The index review of every server."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def index_strategy_run(spark: SparkSession, data_dir: str, output_dir: str | Non
         draft.replace_all(
             {
                 SCORECARD: _scorecard(tables, indexes, good_lines(latest, "missing_details")),
-                "missing_index_advice": missing.missing_index_advice(exports, tables),
+                "missing_index_advice": missing.missing_index_advice(partial(good_lines, exports), tables),
                 "index_inventory": catalog.index_inventory(indexes, tables),
                 "disk_heavy_statements": disk_heavy_statements(read_table(spark, data_dir, "sql_cursors")),
                 "scan_heavy_tables": missing.scan_heavy_tables(tables),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettune.concurrency import run_together
+from fleettune.functions.numeric import wide_sum
 from fleettune.functions.times import moment
 from fleettune.operators.ranking import RANK, top_per_group
 from fleettune.sources.loads import apply_in_loads
@@ -83,5 +84,5 @@ def _summarize(statements: DataFrame) -> DataFrame:
     return statements.groupBy(*DAILY_KEY).agg(
         F.count("*").alias("slow_count"),
         F.count("duration_us").alias("timed_count"),
-        F.sum("duration_us").alias("total_us"),
+        wide_sum("duration_us").alias("total_us"),
     )

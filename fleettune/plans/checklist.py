@@ -23,6 +23,11 @@ MISESTIMATE_FACTOR = 10
 _WARNINGS = ("full_scans", "high_cost_steps", "cartesian_joins", "sorts", "misestimates")
 
 
+def steps_with(*fields: str) -> Column:
+    """``plan_steps`` with only the given fields. A function of whole steps would make Spark read all of them."""
+    return F.arrays_zip(*[F.col("plan_steps")[name].alias(name) for name in fields])
+
+
 def is_full_scan(step: Column) -> Column:
     """Whether the step reads a whole table, the sign of a missing index."""
     return step.operation == FULL_SCAN
@@ -36,7 +41,7 @@ def is_misestimate(step: Column) -> Column:
     return whole_quotient(larger, smaller) >= MISESTIMATE_FACTOR
 
 
-def count_steps(test: Callable[[Column], Column], steps: Column | str = "plan_steps") -> Column:
+def count_steps(test: Callable[[Column], Column], steps: Column) -> Column:
     """How many steps pass the test; 0 for a null plan."""
     return or_zero(F.array_size(F.filter(steps, test))).cast("long")
 
@@ -52,13 +57,14 @@ def step_counts(high_cost: int = HIGH_COST) -> dict[str, Column]:
         "misestimates": is_misestimate,
         "good_steps": lambda step: step.operation.isin(*GOOD_OPERATIONS),
     }
-    return {name: count_steps(test) for name, test in tests.items()}
+    steps = steps_with("operation", "step_cost", "est_rows", "actual_rows")
+    return {name: count_steps(test, steps) for name, test in tests.items()}
 
 
 def plan_warnings(cursors: DataFrame, high_cost: int = HIGH_COST) -> DataFrame:
     """The checklist's counts for every cursor that has a plan, and whether any warning sign showed."""
     counts = step_counts(high_cost)
-    checked = cursors.where(F.size("plan_steps") > 0).withColumns(counts)
+    checked = cursors.where(F.size("plan_steps.operation") > 0).withColumns(counts)
     return checked.select(*CURSOR_KEY, *counts, (F.greatest(*_WARNINGS) > 0).alias("has_warning"))
 
 
@@ -70,9 +76,9 @@ def plan_step_listing(cursors: DataFrame) -> DataFrame:
 
 def plan_trouble_by_table(cursors: DataFrame, tables: DataFrame) -> DataFrame:
     """Full scans and bad row estimates per table, with the cursors and time affected and what to look at."""
-    troubled = cursors.withColumn(
-        "trouble", F.filter("plan_steps", lambda step: is_full_scan(step) | is_misestimate(step))
-    ).withColumn("table_name", F.explode(F.array_distinct("trouble.table_name")))
+    steps = steps_with("operation", "table_name", "est_rows", "actual_rows")
+    troubled = cursors.withColumn("trouble", F.filter(steps, lambda step: is_full_scan(step) | is_misestimate(step)))
+    troubled = troubled.withColumn("table_name", F.explode(F.array_distinct("trouble.table_name")))
     own_steps = F.filter("trouble", lambda step: step.table_name == F.col("table_name"))
     by_name = ["instance_id", "schema_name", "table_name"]
     totals = troubled.groupBy(*by_name).agg(

@@ -1,6 +1,6 @@
 """Raw system-view exports: one JSON payload per line, judged against its view's field list."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -71,6 +71,9 @@ VIEWS = {
 LINE_COLUMNS = ["export_id", "instance_id", "captured_at", "object_id", "index_id"]
 LOADED = "loaded"
 
+# Gives a view's typed table by name: ``partial(good_lines, exports)``, or ``store.read`` after an ingest.
+ViewReader = Callable[[str], DataFrame]
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 # No JSON value other than a marked string starts like this.

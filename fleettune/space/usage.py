@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleettune.functions.numeric import megabytes, or_zero, percent, widen
+from fleettune.functions.numeric import megabytes, or_zero, percent, wide_sum, widen
 from fleettune.functions.times import SECONDS_PER_DAY, epoch_seconds
 from fleettune.operators.bags import union_all
 from fleettune.sources.schemas import CAPTURE_KEY, TABLE_KEY
@@ -33,7 +33,7 @@ def tablespace_usage(data_files: DataFrame, free_space: DataFrame, keep_full: bo
     sizes = _tablespace_bytes(data_files, free_space)
     if not keep_full:
         sizes = sizes.where("has_extents")
-    total = widen("total_bytes")
+    total = F.col("total_bytes")
     free = F.when(F.col("has_extents"), F.col("free_bytes")).otherwise(0)
     report = sizes.select(
         *_TABLESPACE_CAPTURE,
@@ -59,8 +59,8 @@ def tablespace_growth_forecast(data_files: DataFrame, free_space: DataFrame, min
         .groupBy("instance_id", "tablespace_name")
         .agg(
             F.count("*").alias("capture_count"),
-            F.max_by(used, "captured_at").alias("used_bytes"),
-            F.max_by(free, "captured_at").alias("free_bytes"),
+            F.max_by(used, "captured_at").cast("long").alias("used_bytes"),
+            F.max_by(free, "captured_at").cast("long").alias("free_bytes"),
             F.when(F.abs(slope) < 1, 0.0).otherwise(slope).alias("growth_bytes_per_day"),
         )
     )
@@ -78,8 +78,8 @@ def _tablespace_bytes(data_files: DataFrame, free_space: DataFrame) -> DataFrame
         union_all([files, extents])
         .groupBy(*_TABLESPACE_CAPTURE)
         .agg(
-            F.sum("total_bytes").alias("total_bytes"),
-            F.sum("free_bytes").alias("free_bytes"),
+            wide_sum("total_bytes").alias("total_bytes"),
+            wide_sum("free_bytes").alias("free_bytes"),
             F.bool_or("is_file").alias("has_files"),
             F.bool_or(~F.col("is_file")).alias("has_extents"),
         )

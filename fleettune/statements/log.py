@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettune.functions import ColumnOrName
-from fleettune.functions.numeric import MICROS_PER_MILLI, MICROS_PER_SECOND, percent, rounded_ratio, widen
+from fleettune.functions.numeric import MICROS_PER_MILLI, MICROS_PER_SECOND, percent, rounded_ratio, wide_sum, widen
 from fleettune.functions.times import Moment, moment
 from fleettune.operators.bags import without_copies
 from fleettune.operators.ranking import RANK, top_per_group
@@ -67,7 +67,7 @@ def slow_digests(log: DataFrame, schema: str = "companydb", k: int = 10) -> Data
     )
     patterns = statements.groupBy("instance_id", "query_pattern").agg(
         F.count("*").alias("executions"),
-        mean_milliseconds(F.sum("duration_us"), F.count("duration_us")).alias("avg_ms"),
+        mean_milliseconds(wide_sum("duration_us"), F.count("duration_us")).alias("avg_ms"),
         F.max("duration_us").alias("max_us"),
         F.sum("rows_examined").alias("rows_examined"),
         F.sum("rows_sent").alias("rows_returned"),
@@ -90,7 +90,7 @@ def digest_rollup(log: DataFrame) -> DataFrame:
     statements = distinct_statements(log, *PATTERN_KEY, "started_at", "duration_us", "rows_examined", "rows_sent")
     return statements.groupBy(*PATTERN_KEY).agg(
         F.count("*").alias("count_star"),
-        F.try_divide(F.sum("duration_us"), F.count("duration_us")).alias("avg_us"),
+        F.avg("duration_us").alias("avg_us"),
         F.max("duration_us").alias("max_us"),
         F.sum("rows_examined").alias("sum_rows_examined"),
         F.sum("rows_sent").alias("sum_rows_sent"),
@@ -131,18 +131,18 @@ def tuning_improvement(log: DataFrame, changed_at: Moment, min_runs: int = 5) ->
         .agg(
             F.count_if(before).alias("before_runs"),
             F.count_if(~before).alias("after_runs"),
-            F.sum(F.when(before, duration)).alias("before_us"),
-            F.sum(F.when(~before, duration)).alias("after_us"),
+            wide_sum(F.when(before, duration)).alias("before_us"),
+            wide_sum(F.when(~before, duration)).alias("after_us"),
         )
     )
     # The two means over a common denominator, which cancels out of the percentage.
-    old_mean, new_mean = widen("before_us") * F.col("after_runs"), widen("after_us") * F.col("before_runs")
+    old_mean, new_mean = F.col("before_us") * F.col("after_runs"), F.col("after_us") * F.col("before_runs")
     return sides.where(F.least("before_runs", "after_runs") >= max(min_runs, 1)).select(
         *PATTERN_KEY,
         "before_runs",
         "after_runs",
-        (F.col("before_us") / F.col("before_runs") / MICROS_PER_MILLI).alias("before_avg_ms"),
-        (F.col("after_us") / F.col("after_runs") / MICROS_PER_MILLI).alias("after_avg_ms"),
+        (F.col("before_us").cast("double") / F.col("before_runs") / MICROS_PER_MILLI).alias("before_avg_ms"),
+        (F.col("after_us").cast("double") / F.col("after_runs") / MICROS_PER_MILLI).alias("after_avg_ms"),
         percent(old_mean - new_mean, old_mean).alias("improvement_pct"),
     )
 

@@ -1,5 +1,5 @@
 WITH timed AS (
-    SELECT *, {{functions/rounded_ratio | elapsed | 1000000 * executions | 0.01}} AS avg_elapsed_secs
+    SELECT *, {{functions/rounded_ratio | elapsed | 1000000 * executions::HUGEINT | 0.01}} AS avg_elapsed_secs
     FROM ({{statements/statement_totals}})
     WHERE executions > 5
 )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleettune.functions.numeric import wide_sum
 from fleettune.operators.kmeans import refine_clusters
 from fleettune.waits.events import distinct_readings, is_real_wait, newest_snapshots
 
@@ -13,13 +14,13 @@ def wait_profiles(history: DataFrame) -> DataFrame:
     classes = (
         distinct_readings(waits, "wait_class", "time_waited_micro")
         .groupBy("instance_id", "wait_class")
-        .agg(F.sum("time_waited_micro").alias("waited"))
+        .agg(wide_sum("time_waited_micro").alias("waited"))
     )
     servers = classes.groupBy("instance_id").agg(
         F.map_from_entries(F.sort_array(F.collect_list(F.struct("wait_class", "waited")))).alias("by_class"),
         F.min_by("wait_class", F.struct(-F.col("waited"), "wait_class")).alias("top_class"),
         F.max("waited").alias("most"),
-        F.sum("waited").alias("total"),
+        F.sum("waited").cast("double").alias("total"),
     )
     return servers.select(
         "instance_id",

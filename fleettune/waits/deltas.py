@@ -11,7 +11,7 @@ from operator import or_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleettune.functions.numeric import or_false, whole_quotient
+from fleettune.functions.numeric import or_false, whole_quotient, wide_sum
 from fleettune.functions.times import week_start
 from fleettune.operators.bags import union_all
 from fleettune.operators.ordered import PREVIOUS, with_earlier, with_previous
@@ -67,7 +67,7 @@ def weekly_wait_review(history: DataFrame) -> DataFrame:
         .groupBy("instance_id", week_start("snap_time").alias("week_start"), "wait_class")
         .agg(F.sum("waits_delta").alias("waits"), F.sum("time_delta_micro").alias("time_waited_micro"))
     )
-    week_total = F.sum("time_waited_micro").over(Window.partitionBy("instance_id", "week_start"))
+    week_total = wide_sum("time_waited_micro").over(Window.partitionBy("instance_id", "week_start"))
     return weeks.withColumn("share_pct", F.try_divide(F.col("time_waited_micro") * 100.0, week_total))
 
 

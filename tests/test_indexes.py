@@ -1,6 +1,7 @@
 import random
 from datetime import timedelta
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -8,6 +9,7 @@ from fleettune.indexes import health, queries, unused
 from fleettune.indexes.missing import missing_index_advice
 from fleettune.indexes.selection import CostModel, select_indexes
 from fleettune.sources.exports import good_lines
+from fleettune.sources.ingest import ingest_exports
 from tests.support import NOON, assert_matches_sql, bag, export_lines, land, listed, table
 
 
@@ -52,7 +54,7 @@ def test_health_sweeps_accumulate_and_skip_failed_analyses(spark, store):
     assert bag(store.read(health.HEALTH_TABLE).groupBy("sweep_no").count()) == [(1, 4), (2, 4)]
 
 
-def test_create_statements_leave_out_what_is_absent(spark):
+def test_create_statements_leave_out_what_is_absent(spark, store):
     target = {"statement": "[db].[Orders]"}
     lines = [
         *suggestion(1, {}, {**target, "equality_columns": "[A], [B]", "inequality_columns": "[C]"}),
@@ -60,7 +62,8 @@ def test_create_statements_leave_out_what_is_absent(spark):
         *suggestion(3, {}, target, object_id=404),
         *suggestion(4, {}, {"equality_columns": "[A]"}),
     ]
-    advice = missing_index_advice(table(spark, "view_exports", lines), table(spark, "table_catalog", [{}]))
+    ingest_exports(store, table(spark, "view_exports", lines))
+    advice = missing_index_advice(store.read, table(spark, "table_catalog", [{}]))
     assert bag(advice, "rank_no", "create_index_statement") == [
         (1, "CREATE INDEX [IX_Orders_missing_1] ON [db].[Orders] ([A], [B],[C])"),
         (2, "CREATE INDEX [IX_Orders_missing_2] ON [db].[Orders] ([C%s]) INCLUDE ([D])"),
@@ -166,7 +169,7 @@ def selected(spark) -> list:
     return select_indexes(
         table(spark, "index_catalog", indexes),
         table(spark, "table_catalog", tables),
-        table(spark, "view_exports", lines),
+        partial(good_lines, table(spark, "view_exports", lines)),
         table(spark, "sql_cursors", [cursor]),
         CostModel(),
     ).collect()
