@@ -33,6 +33,11 @@ def key_list() -> Column:
     return F.transform(ordered, lambda entry: _fields(entry, "column_id", "descend"))
 
 
+def key_prefixes(keys: str) -> Column:
+    """Every leading part of a key list, itself included: the searches that an index with those keys can serve."""
+    return F.transform(keys, lambda _, position: F.slice(keys, 1, position + 1))
+
+
 def index_key_columns(
     indexes: DataFrame, tables: DataFrame, table_names: Sequence[str] = ("EMPLOYEES", "Employees", "Orders")
 ) -> DataFrame:

@@ -8,7 +8,7 @@ with its keys and store its rarest column.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleettune.indexes.catalog import enforces_constraint, is_valid, key_list
+from fleettune.indexes.catalog import enforces_constraint, is_valid, key_list, key_prefixes
 from fleettune.sources.schemas import INDEX_KEY, TABLE_KEY
 from fleettune.sources.scratch import materialize
 
@@ -40,10 +40,9 @@ def redundant_indexes(indexes: DataFrame) -> DataFrame:
 
 def _with_wider_shape(shapes: DataFrame) -> DataFrame:
     """Add ``wider_id``: the least index id among the other shapes that cover this one, if any."""
-    prefixes = F.transform("keys", lambda _, position: F.slice("keys", 1, position + 1))
     offers = shapes.select(
         *TABLE_KEY,
-        F.explode(prefixes).alias("keys"),
+        F.explode(key_prefixes("keys")).alias("keys"),
         F.col("columns").alias("offered_columns"),
         F.col("oldest_id").alias("offered_id"),
     ).withColumn("column_id", F.explode("offered_columns"))

@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleettune.functions.numeric import or_false, or_zero
+from fleettune.functions.numeric import or_zero
 from fleettune.functions.text import ascii_upper
-from fleettune.indexes.catalog import enforces_constraint, is_valid, key_list
+from fleettune.indexes.catalog import enforces_constraint, is_valid, key_list, key_prefixes
 from fleettune.indexes.missing import create_index_statement, full_scan_filter_columns, suggestions
 from fleettune.indexes.redundant import redundant_indexes
 from fleettune.indexes.unused import usage_totals
@@ -57,7 +57,8 @@ def select_indexes(
     """
     activity = materialize(_with_activity(indexes, read_view("index_usage")))
     drops = materialize(_drops(activity, redundant_indexes(indexes), model))
-    candidates = _candidates(suggestions(read_view, best=1), activity, tables, cursors, model)
+    unserved = _unserved(suggestions(read_view, best=1), activity.join(drops, INDEX_KEY, "left_anti"), tables)
+    candidates = _worthwhile(unserved, activity, full_scan_filter_columns(cursors, tables), model)
     creates = _within_budget(candidates, drops, tables, model)
     return union_all([drops, creates]).select(
         *TABLE_KEY,
@@ -118,27 +119,23 @@ def _drops(activity: DataFrame, redundant: DataFrame, model: CostModel) -> DataF
     )
 
 
-def _candidates(
-    suggested: DataFrame, activity: DataFrame, tables: DataFrame, cursors: DataFrame, model: CostModel
-) -> DataFrame:
-    """The suggestions that no index in use serves and that gain more than they cost, one per key list."""
-    resolved = suggested.join(tables, TABLE_KEY).withColumn(
-        "key_ids", _column_ids(F.concat_ws(",", "equality_columns", "inequality_columns"))
-    )
+def _unserved(suggested: DataFrame, kept: DataFrame, tables: DataFrame) -> DataFrame:
+    """The best suggestion for each key list that its table can have and that no kept index begins with."""
+    key_ids = _column_ids(F.concat_ws(",", "equality_columns", "inequality_columns"))
+    resolved = suggested.join(tables, TABLE_KEY).withColumn("key_ids", key_ids)
     buildable = resolved.where((F.size("key_ids") > 0) & F.forall("key_ids", F.isnotnull))
-    prefixes = F.transform("key_ids", lambda _, position: F.slice("key_ids", 1, position + 1))
-    in_use = activity.where(F.col("must_stay") | ~or_false(F.col("reads") == 0))
-    served = in_use.select(*TABLE_KEY, F.explode(prefixes).alias("key_ids")).distinct()
-    unserved = first_per_group(
-        buildable, served.columns, [F.desc("improvement_measure"), "index_handle", "stats_id"]
-    ).join(served, served.columns, "left_anti")
+    served = kept.select(*TABLE_KEY, F.explode(key_prefixes("key_ids")).alias("key_ids")).distinct()
+    best = first_per_group(buildable, served.columns, [F.desc("improvement_measure"), "index_handle", "stats_id"])
+    return best.join(served, served.columns, "left_anti")
+
 
+def _worthwhile(unserved: DataFrame, activity: DataFrame, scans: DataFrame, model: CostModel) -> DataFrame:
+    """The suggestions with their gain, cost and size, if they gain more than they cost."""
     table_writes = activity.groupBy(*TABLE_KEY).agg(F.max("writes").alias("writes"))
-    scans = full_scan_filter_columns(cursors, tables).select(*TABLE_KEY, "column_id", "disk_reads")
     weighed = (
         unserved.withColumn("column_id", F.get("key_ids", 0))
         .join(table_writes, TABLE_KEY, "left")
-        .join(scans, [*TABLE_KEY, "column_id"], "left")
+        .join(scans.select(*TABLE_KEY, "column_id", "disk_reads"), [*TABLE_KEY, "column_id"], "left")
     )
 
     # The suggestion and the cached full scans describe the same reads, so the larger estimate counts.

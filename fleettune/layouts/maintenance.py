@@ -71,10 +71,8 @@ def maintain(draft: Draft, name: str, key: str) -> Outcome:
     else:
         rebuild(draft, name, source, [key], stored_file())
     result = draft.read(name)
-    surplus = F.abs(F.col("before_count") - F.col("after_count"))
-    comparison = bag_counts(source, result).agg(F.sum("after_count"), F.sum(surplus))
-    (row_count, rows_changed), after = run_together(
-        draft.spark, [comparison.first, partial(measure_fragmentation, result, key)]
+    rows_changed, row_count, after = run_together(
+        draft.spark, [partial(_rows_changed, source, result), result.count, partial(measure_fragmentation, result, key)]
     )
     if rows_changed:
         raise RowsChangedError(f"{before.action} of {name} lost or added {rows_changed} rows")
@@ -123,6 +121,14 @@ def with_file_numbers(stored: DataFrame, keys: Sequence[str], column: str) -> Da
     return join_summary(placed, numbers, ["_file"]).select(*stored.columns, column)
 
 
+def _rows_changed(source: DataFrame, result: DataFrame) -> int:
+    """How many rows are in only one of two stored tables. Files that they share need no comparing."""
+    old, new = ({unquote(path) for path in stored.inputFiles()} for stored in (source, result))
+    removed, added = (read_files(source.sparkSession, sorted(paths), source.schema) for paths in (old - new, new - old))
+    surplus = F.abs(F.col("before_count") - F.col("after_count"))
+    return bag_counts(removed, added).agg(F.sum(surplus)).first()[0] or 0
+
+
 def _plan_reorganization(files: DataFrame) -> DataFrame:
     """Mark the files ``chosen`` for rewriting, and number the gap between kept files in which each lies.
 

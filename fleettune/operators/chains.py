@@ -71,6 +71,7 @@ def _joined_hop(first: Column, second: Column) -> Column:
 def _resolve_gathered(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
     """Here a hop's link is the position of the node reached in the group's array."""
     groups = nodes.groupBy(*by).agg(F.collect_set(F.struct("node", "pointer", "value")).alias("entry"))
+    # A generator builds the list of ids once per group; a projection would be inlined and build it once per node.
     groups = groups.withColumn("ids", F.explode(F.array("entry.node")))
 
     def jump(hops: Column, _: Column) -> Column:

@@ -10,7 +10,7 @@ from fleettune.operators.bags import union_all
 from fleettune.sources.formats import FORMATS, read_export, write_export
 from fleettune.sources.ingest import ingest_exports, stored_lines
 from fleettune.sources.schemas import CURSOR_KEY
-from fleettune.sources.scratch import scratch_folder
+from fleettune.sources.scratch import new_folder
 from fleettune.sources.store import Store
 from fleettune.sources.tables import read_table
 
@@ -24,7 +24,7 @@ def telemetry_export_ingest(spark: SparkSession, data_dir: str, output_dir: str
 
 def export_format_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the statement cache to a new folder as CSV, JSON and Parquet, and read all three back."""
-    folder = output_dir or scratch_folder(spark, "exports")
+    folder = new_folder(spark, "exports", output_dir)
     cursors = read_table(spark, data_dir, "sql_cursors").select(
         *CURSOR_KEY, "sql_text", "loaded_at", "executions", "elapsed_time"
     )

@@ -30,7 +30,7 @@ from fleettune.concurrency import run_together
 from fleettune.operators.joins import null_safe_match
 from fleettune.operators.ranking import first_per_group
 from fleettune.sources.files import Folder
-from fleettune.sources.scratch import scratch_folder
+from fleettune.sources.scratch import new_folder
 
 # In the changes given to an upsert, true in this column removes the row with that key.
 REMOVED = "_removed"
@@ -159,7 +159,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = Folder(spark, str(root or scratch_folder(spark, "output"))).uri
+        self.root = Folder(spark, str(root or new_folder(spark, "output"))).uri
         self._releases = Folder(spark, f"{self.root}/_releases")
         self._publishing = threading.Lock()
 

@@ -9,6 +9,9 @@ from pyspark.sql.types import ArrayType, StructType
 
 from fleettune.sources.schemas import TABLES
 
+# A stream works off a backlog in batches of about this size, so that a failure costs one batch and not all of it.
+BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table at ``<data_dir>/<name>.parquet``, a file or a folder, under its declared schema."""
@@ -28,6 +31,8 @@ def stream_table(
     reader = spark.readStream.schema(TABLES[name].ddl).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # The file source refuses a plain path to a single file, but takes a pattern that matches it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

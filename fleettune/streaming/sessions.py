@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleettune.functions.numeric import or_false
 from fleettune.functions.times import epoch_seconds, minute_start, seconds_between
+from fleettune.operators.bags import without_copies
 from fleettune.sources.scratch import staged
 from fleettune.sources.store import REMOVED, Draft, Store
 from fleettune.streaming.sink import follow, follow_totals
@@ -27,24 +28,22 @@ def waits_by_minute(samples: DataFrame) -> DataFrame:
     """Samples, distinct sessions, blocked samples and longest wait per server, minute and wait class.
 
     A stream cannot count distinct values, and a set of sessions per group would have no bound. So each sample
-    gives two facts, itself and (without its time) its session's presence, and one deduplication serves both counts.
+    gives two facts, itself and its session's bare presence, and one deduplication serves both counts.
     """
     facts = samples.where(is_waiting_user()).select(
         *_SESSION_KEY,
         minute_start("sampled_at").alias("minute_start"),
         "wait_class",
-        "seconds_in_wait",
-        "blocking_session",
-        F.explode(F.array("sampled_at", F.lit(None))).alias("poll_time"),
+        F.inline(F.array(F.struct("sampled_at", "seconds_in_wait", "blocking_session"), F.lit(None))),
     )
-    is_sample = F.col("poll_time").isNotNull()
+    is_sample = F.col("sampled_at").isNotNull()
     return (
-        facts.dropDuplicates([*_MINUTE_KEY, "sid", "serial_no", "poll_time"])
+        without_copies(facts, [*_MINUTE_KEY, "sid", "serial_no", "sampled_at"], "seconds_in_wait", "blocking_session")
         .groupBy(*_MINUTE_KEY)
         .agg(
             F.count_if(is_sample).alias("sample_count"),
             F.count_if(~is_sample).alias("session_count"),
-            F.count_if(is_sample & is_blocked()).alias("blocked_count"),
+            F.count_if(is_blocked()).alias("blocked_count"),
             F.max("seconds_in_wait").alias("longest_wait_seconds"),
         )
     )

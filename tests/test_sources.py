@@ -152,7 +152,7 @@ def test_loads_cover_every_row_and_resume_after_a_failure(spark, store):
 
 def test_working_space_lies_in_the_configured_folder_and_staging_leaves_nothing(spark):
     shared = Path(spark.conf.get(scratch.CHECKPOINT_SETTING))
-    assert Path(scratch.scratch_folder(spark, "test")).parent == shared
+    assert Path(scratch.new_folder(spark, "test")).parent == shared
     before = set(shared.iterdir())
     with scratch.staged(spark, spark.range(3)) as rows:
         assert bag(rows) == [(0,), (1,), (2,)]

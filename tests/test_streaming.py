@@ -46,6 +46,15 @@ def test_shuffled_arrivals_and_a_crash_end_in_the_batch_result(spark, tiny_dir,
     assert_matches_sql(query(spark, str(data_dir), store.root), query, str(data_dir))
 
 
+def test_a_row_resent_very_often_is_thinned_before_the_shuffle(spark, tmp_path, store):
+    land(tmp_path, "statement_log", [{"statement_id": 1}] * 5000 + [{"statement_id": 2}])
+    query = follow_digest_totals(stream_table(spark, str(tmp_path), "statement_log"), store)
+    query.awaitTermination()
+    (dedupe,) = [state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe"]
+    assert dedupe.customMetrics["numDroppedDuplicateRows"] == 0
+    assert listed(store.read(DIGEST_TOTALS), "count_star") == [(2,)]
+
+
 def test_a_result_without_its_checkpoint_is_not_continued(spark, tmp_path):
     land(tmp_path, "statement_log", [{"statement_id": 1}])
     queries.stream_digest_rollup(spark, str(tmp_path), str(tmp_path / "out"))
@@ -92,7 +101,8 @@ def test_months_empty_out_and_lose_their_last_amount(spark, tmp_path, store):
     assert listed(revenue) == [(2024, 2, 1, None), (2024, 3, 1, 0)]
 
 
-def test_a_bound_on_disorder_forgets_old_ids_but_still_drops_their_copies(spark, tmp_path, store):
+def test_a_bound_on_disorder_forgets_old_ids_but_still_drops_their_copies(spark, configure, tmp_path, store):
+    configure({"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"})
     statements = [{"statement_id": day, "received_at": NOON + timedelta(day)} for day in range(3)]
     land(tmp_path, "statement_log", statements[:2])
     log = stream_table(spark, str(tmp_path), "statement_log")
