@@ -44,24 +44,22 @@ def slow_log_review_run(
 def merge_load(draft: Draft, load: DataFrame) -> None:
     """Add the load's slow statements that are not counted yet, each to the day on which it started.
 
-    Only the stored rows from the load's own period are read, and only the totals that change are written.
+    Only the stored rows from the load's own period are read, and only the totals that it touches are written.
     """
-    slow = dated_slow_statements(load)
-    first_day, first_arrival = slow.agg(F.min("log_date"), F.min("received_at")).first()
-    if first_day is None:
-        return
-
-    statements = distinct_statements(slow, *DAILY_KEY, "duration_us", "received_at")
-    if COUNTED in draft:
-        # A copy carries the received_at of its original.
-        counted = draft.read(COUNTED).where(F.col("received_at") >= moment(first_arrival))
-        statements = statements.join(counted, "statement_id", "left_anti")
-
-    with staged(draft.spark, statements) as unseen:
-        totals = _summarize(unseen)
-        if SUMMARY in draft:
-            stored = draft.read(SUMMARY, matching=unseen.select(*DAILY_KEY)).where(F.col("log_date") >= first_day)
-            totals = totals.unionByName(stored).groupBy(*DAILY_KEY).agg(*[F.sum(name).alias(name) for name in _TOTALS])
+    statements = distinct_statements(dated_slow_statements(load), *DAILY_KEY, "duration_us", "received_at")
+    with staged(draft.spark, statements) as arrived:
+        first_day, first_arrival = arrived.agg(F.min("log_date"), F.min("received_at")).first()
+        if first_day is None:
+            return
+
+        unseen = arrived
+        if COUNTED in draft:
+            # A copy carries the received_at of its original.
+            counted = draft.read(COUNTED).where(F.col("received_at") >= moment(first_arrival))
+            unseen = arrived.join(counted, "statement_id", "left_anti")
+        stored = draft.read(SUMMARY, matching=arrived.select(*DAILY_KEY)).where(F.col("log_date") >= first_day)
+        parts = _summarize(unseen).unionByName(stored)
+        totals = parts.groupBy(*DAILY_KEY).agg(*[F.sum(name).alias(name) for name in _TOTALS])
         run_together(
             draft.spark,
             [

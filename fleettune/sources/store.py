@@ -22,7 +22,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
@@ -68,14 +68,17 @@ class Release:
         """The folders and files that hold a table."""
         return [path if _is_absolute(path) else f"{self._root}/{path}" for path in self._tables[name].paths]
 
-    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, name: str, matching: DataFrame | None = None, lasting: Column | None = None) -> DataFrame:
         """A table's rows, or only those that agree with a row of ``matching`` in all of its columns.
 
         For an upserted table, ``matching`` may hold key columns only. It applies before older versions of
         a row are weeded out, as do filters on key columns, so a lookup does not shuffle the whole table.
+        So does ``lasting``, a condition on any columns that stays true of a row once it has become true.
         """
         table = self._tables[name]
         rows = read_files(self.spark, self.paths(name), StructType.fromJson(table.schema))
+        if lasting is not None:
+            rows = rows.where(lasting)
         if matching is not None:
             rows = null_safe_match(rows, matching)
         if not table.key:

@@ -1,5 +1,6 @@
 """Following the session polls: what users wait for minute by minute, and episodes of being blocked."""
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleettune.functions.numeric import or_false
-from fleettune.functions.times import epoch_seconds, minute_start, seconds_between
+from fleettune.functions.times import epoch_seconds, minute_start, moment, seconds_between
 from fleettune.operators.bags import without_copies
 from fleettune.sources.scratch import staged
 from fleettune.sources.store import REMOVED, Draft, Store
@@ -21,7 +22,8 @@ EPISODE_GAP_SECONDS = 15
 
 _MINUTE_KEY = ["instance_id", "minute_start", "wait_class"]
 _SESSION_KEY = ["instance_id", "sid", "serial_no"]
-_EPISODE_KEY = [*_SESSION_KEY, "first_seen"]
+# With the time first, the files of old episodes can be skipped.
+_EPISODE_KEY = ["first_seen", *_SESSION_KEY]
 
 
 def waits_by_minute(samples: DataFrame) -> DataFrame:
@@ -80,7 +82,11 @@ def _merge_episodes(gap_seconds: int, draft: Draft, single_samples: DataFrame) -
     # rows by the time that has passed, whatever the number of its samples.
     span = F.floor(epoch_seconds("first_seen") / gap_seconds).alias("span")
     with staged(draft.spark, single_samples.groupBy(*_SESSION_KEY, span).agg(*_united()).drop("span")) as pieces:
-        stored = draft.read(BLOCKING_EPISODES, matching=pieces.select(*_SESSION_KEY))
+        (earliest,) = pieces.agg(F.min("first_seen")).first()
+        if earliest is None:
+            return
+        within_reach = F.col("last_seen") >= moment(earliest - timedelta(seconds=gap_seconds))
+        stored = draft.read(BLOCKING_EPISODES, matching=pieces.select(*_SESSION_KEY), lasting=within_reach)
         parts = pieces.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
 
         timeline = Window.partitionBy(*_SESSION_KEY).orderBy("first_seen")

@@ -2,8 +2,10 @@
 
 A late reading changes the gain of the reading after it. So a batch fetches, for each series that it touches, the
 stored readings around its own. The gains over those with the batch, less the gains over those without it, are
-exactly what the stored totals must move by. The stored readings are scanned once per batch, but only the
-neighbours are shuffled.
+exactly what the stored totals must move by.
+
+Those neighbours are normally among the newest few readings of their series, which are kept in a table of their own.
+The whole history is read only for a batch that reaches back further.
 """
 
 from functools import partial
@@ -15,16 +17,20 @@ from pyspark.sql.types import StructType
 
 from fleettune.concurrency import run_together
 from fleettune.operators.joins import join_summary
-from fleettune.operators.ranking import first_per_group
+from fleettune.operators.ranking import RANK, first_per_group, top_per_group
 from fleettune.sources.schemas import SNAPSHOT_KEY
 from fleettune.sources.scratch import staged
-from fleettune.sources.store import MAX_CHANGE_FOLDERS, Draft, Store
+from fleettune.sources.store import Draft, Store
 from fleettune.streaming.sink import follow
 from fleettune.waits.deltas import GAINS, SERIES_KEY, complete_readings, real_wait_gains
 
 SNAPSHOT_GAINS = "snapshot_gains"
-READINGS = "wait_readings"
+ALL_READINGS = "wait_readings"
+RECENT_READINGS = "recent_wait_readings"
+RECENT_PER_SERIES = 48
 
+# Marks a recent reading below which readings of its series may have been let go.
+_IS_CUTOFF = "is_cutoff"
 _TOTALS = ["event_count", "reset_count", *GAINS.values()]
 
 
@@ -38,24 +44,32 @@ def follow_wait_deltas(history: DataFrame, store: Store, every: str | None = Non
 
 def _merge_readings(draft: Draft, batch: DataFrame) -> None:
     with staged(draft.spark, complete_readings(batch, "wait_class")) as arrived:
-        if READINGS not in draft:
-            _add_readings(draft, arrived, neighbours=arrived.limit(0))
+        if RECENT_READINGS not in draft:
+            nothing = arrived.limit(0)
+            _add_readings(draft, arrived, neighbours=nothing, recent=nothing.withColumn(_IS_CUTOFF, F.lit(False)))
             return
-        with staged(draft.spark, _neighbours(draft.read(READINGS), arrived)) as neighbours:
+        recent = draft.read(RECENT_READINGS)
+        known = draft.read(ALL_READINGS) if _reaches_beyond(recent, arrived) else recent.drop(_IS_CUTOFF)
+        with staged(draft.spark, _neighbours(known, arrived)) as neighbours:
             unseen = arrived.join(neighbours, [*SERIES_KEY, "snap_id"], "left_anti")
-            _add_readings(draft, unseen, neighbours)
+            _add_readings(draft, unseen, neighbours, recent)
+
+
+def _reaches_beyond(recent: DataFrame, arrived: DataFrame) -> bool:
+    oldest = recent.where(_IS_CUTOFF).select(*SERIES_KEY, F.col("snap_id").alias("oldest_id"))
+    return not arrived.join(oldest, SERIES_KEY).where(F.col("snap_id") < F.col("oldest_id")).isEmpty()
 
 
-def _neighbours(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Per series, the stored readings within the span of those that arrived, and the nearest on either side."""
+def _neighbours(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Per series, the known readings within the span of those that arrived, and the nearest on either side."""
     spans = arrived.groupBy(*SERIES_KEY).agg(F.min("snap_id").alias("first_id"), F.max("snap_id").alias("last_id"))
     snap_id = F.col("snap_id")
     place = F.least(F.greatest(snap_id, F.col("first_id") - 1), F.col("last_id") + 1)
-    placed = join_summary(stored, spans, SERIES_KEY).withColumns({"place": place, "distance": F.abs(snap_id - place)})
-    return first_per_group(placed, [*SERIES_KEY, "place"], ["distance"]).select(*stored.columns)
+    placed = join_summary(known, spans, SERIES_KEY).withColumns({"place": place, "distance": F.abs(snap_id - place)})
+    return first_per_group(placed, [*SERIES_KEY, "place"], ["distance"]).select(*known.columns)
 
 
-def _add_readings(draft: Draft, unseen: DataFrame, neighbours: DataFrame) -> None:
+def _add_readings(draft: Draft, unseen: DataFrame, neighbours: DataFrame, recent: DataFrame) -> None:
     sign = F.col("sign")
     with_batch = neighbours.unionByName(unseen).withColumn("sign", F.lit(1))
     without_batch = neighbours.withColumn("sign", F.lit(-1))
@@ -69,7 +83,15 @@ def _add_readings(draft: Draft, unseen: DataFrame, neighbours: DataFrame) -> Non
     totals = stored.unionByName(moves).groupBy(*SNAPSHOT_KEY).agg(*[F.sum(name).alias(name) for name in _TOTALS])
     run_together(
         draft.spark,
-        [partial(draft.upsert, SNAPSHOT_GAINS, totals, SNAPSHOT_KEY), partial(draft.append, READINGS, unseen)],
+        [
+            partial(draft.upsert, SNAPSHOT_GAINS, totals, SNAPSHOT_KEY),
+            partial(draft.append, ALL_READINGS, unseen),
+            partial(draft.replace, RECENT_READINGS, _newest(recent, unseen)),
+        ],
     )
-    if len(draft.paths(READINGS)) >= MAX_CHANGE_FOLDERS:
-        draft.replace(READINGS, draft.read(READINGS))
+
+
+def _newest(recent: DataFrame, unseen: DataFrame) -> DataFrame:
+    readings = recent.unionByName(unseen.withColumn(_IS_CUTOFF, F.lit(False)))
+    newest = top_per_group(readings, SERIES_KEY, [F.desc("snap_id")], RECENT_PER_SERIES)
+    return newest.withColumn(_IS_CUTOFF, F.col(_IS_CUTOFF) | (F.col(RANK) == RECENT_PER_SERIES)).drop(RANK)

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from fleettune.sources.files import Folder
 from fleettune.sources.tables import stream_table
-from fleettune.streaming import queries
+from fleettune.streaming import queries, waits
 from fleettune.streaming.statements import DIGEST_TOTALS, follow_digest_totals
 from tests.support import NOON, assert_matches_sql, bag, land, listed, roughened, stored_rows
 
@@ -76,9 +76,14 @@ def test_a_late_sample_unites_two_episodes(spark, tmp_path, store):
     assert episodes() == [(10, 1, 7), (40, 1, 8), (55, 1, 9)]
     land(tmp_path, "session_samples", [blocked_at(25, 5), blocked_at(0, 6), blocked_at(40, 8)])
     assert episodes() == [(0, 4, 6), (55, 1, 9)]
+    land(tmp_path, "session_samples", [blocked_at(70.000001, 4)])
+    assert episodes() == [(0, 4, 6), (55, 2, 9)]
 
 
-def test_a_late_snapshot_corrects_the_one_after_it(spark, tmp_path, store):
+@pytest.mark.parametrize("kept_as_recent", [2, 3])
+def test_a_late_snapshot_corrects_the_one_after_it(spark, tmp_path, store, monkeypatch, kept_as_recent):
+    monkeypatch.setattr(waits, "RECENT_PER_SERIES", kept_as_recent)
+
     def reading(snap_id, total):
         return {"snap_id": snap_id, "wait_class": "IO", "total_waits": total, "time_waited_micro": total}
 
