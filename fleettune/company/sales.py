@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleettune.functions import as_list
 from fleettune.functions.numeric import money_total, or_zero
 from fleettune.functions.text import full_name
 from fleettune.operators.bags import union_all
@@ -74,7 +75,7 @@ def customers_not_in_status(
         not_in(customers, orders.where(F.col("status") == status), "customer_id").select(
             F.lit(status).alias("status"), *customers.columns
         )
-        for status in statuses
+        for status in as_list(statuses)
     )
 
 

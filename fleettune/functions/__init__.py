@@ -1,5 +1,7 @@
 """Column expressions with the rounding, null and time rules that all reports share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +11,8 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName | int) -> Column:
     """A column for a column name or a whole number; a column stays as it is."""
     return F.col(value) if isinstance(value, str) else F.lit(value)
+
+
+def as_list(names: str | Sequence[str]) -> list[str]:
+    """One name or several as a list, so that a single name is not taken letter by letter."""
+    return [names] if isinstance(names, str) else list(names)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleettune.functions import as_list
 from fleettune.sources.schemas import INDEX_KEY, TABLE_KEY
 
 # The tables that a review covers unless it is given others.
@@ -42,7 +43,7 @@ def index_key_columns(
     indexes: DataFrame, tables: DataFrame, table_names: Sequence[str] = ("EMPLOYEES", "Employees", "Orders")
 ) -> DataFrame:
     """One row per key column of the named tables' indexes. A column that the table lacks has a null name."""
-    chosen = indexes.where(F.col("table_name").isin(*table_names))
+    chosen = indexes.where(F.col("table_name").isin(as_list(table_names)))
     entries = _column_entries(chosen.join(tables.select(*TABLE_KEY, "table_columns"), TABLE_KEY, "left"))
     report = entries.where(~F.col("is_included_column").eqNullSafe(True)).select(
         *INDEX_KEY,
@@ -81,8 +82,9 @@ def table_index_keys(indexes: DataFrame, tables: DataFrame, table_name: str = "E
 
 def index_inventory(indexes: DataFrame, tables: DataFrame, table_names: Sequence[str] = MAIN_TABLES) -> DataFrame:
     """One row per key or included column of the named tables' indexes. Unknown columns give no row."""
-    chosen = tables.where(F.col("table_name").isin(*table_names)).select(*TABLE_KEY, "table_name", "table_columns")
-    entries = _column_entries(indexes.drop("table_name").join(chosen, TABLE_KEY))
+    chosen = tables.where(F.col("table_name").isin(as_list(table_names)))
+    described = indexes.drop("table_name").join(chosen.select(*TABLE_KEY, "table_name", "table_columns"), TABLE_KEY)
+    entries = _column_entries(described)
     report = entries.where(F.array_contains("table_columns.column_id", F.col("column_id"))).select(
         *INDEX_KEY,
         "column_id",

@@ -102,7 +102,10 @@ def unindexed_filter_columns(cursors: DataFrame, indexes: DataFrame, tables: Dat
 
 
 def full_scan_filter_columns(cursors: DataFrame, tables: DataFrame) -> DataFrame:
-    """Every column named after WHERE by statements that scan its table in full, with those cursors' load."""
+    """Every column named after WHERE by statements that scan its table in full, with those cursors' load.
+
+    The text is taken as it stands. To ignore words in literals and comments, blank them with ``code_only`` first.
+    """
     scanned = F.array_distinct(F.filter(steps_with("operation", "table_name"), is_full_scan)["table_name"])
     scans = cursors.withColumn("table_name", F.explode(scanned)).select(
         "instance_id",

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettune.functions.numeric import or_zero
+from fleettune.functions.sql_text import code_only
 from fleettune.functions.text import ascii_upper
 from fleettune.indexes.catalog import enforces_constraint, is_valid, key_list, key_prefixes
 from fleettune.indexes.missing import create_index_statement, full_scan_filter_columns, suggestions
@@ -58,7 +59,8 @@ def select_indexes(
     activity = materialize(_with_activity(indexes, read_view("index_usage")))
     drops = materialize(_drops(activity, redundant_indexes(indexes), model))
     unserved = _unserved(suggestions(read_view, best=1), activity.join(drops, INDEX_KEY, "left_anti"), tables)
-    candidates = _worthwhile(unserved, activity, full_scan_filter_columns(cursors, tables), model)
+    scans = full_scan_filter_columns(cursors.withColumn("sql_text", code_only("sql_text")), tables)
+    candidates = _worthwhile(unserved, activity, scans, model)
     creates = _within_budget(candidates, drops, tables, model)
     return union_all([drops, creates]).select(
         *TABLE_KEY,

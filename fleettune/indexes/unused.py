@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleettune.functions import as_list
 from fleettune.functions.numeric import or_zero
 from fleettune.functions.text import readable_size
 from fleettune.indexes.catalog import MAIN_TABLES, enforces_constraint, is_index
@@ -23,7 +24,7 @@ def unused_indexes_by_writes(
     database_id: int = CATALOG_DATABASE,
 ) -> DataFrame:
     """The named tables' indexes that show no read in ``usage``, or no line at all; most updated first."""
-    chosen = indexes.where(F.col("table_name").isin(*table_names) & is_index())
+    chosen = indexes.where(F.col("table_name").isin(as_list(table_names)) & is_index())
     seeks, scans, lookups = (or_zero(counter) for counter in _READ_COUNTERS)
     return (
         chosen.join(usage.where(F.col("database_id") == database_id), INDEX_KEY, "left")

@@ -32,12 +32,12 @@ _TOTALS = ("slow_count", "timed_count", "total_us")
 
 
 def slow_log_review_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 3, k: int = 10
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10, **load_options
 ) -> DataFrame:
     """Merge the new part of the log into the stored daily summary; returns each day's worst patterns."""
     store, log = Store(spark, output_dir), read_table(spark, data_dir, "statement_log")
     store.declare(SUMMARY, _summarize(dated_slow_statements(log)).schema, _SUMMARY_KEY)
-    apply_in_loads(store, PROGRESS, log, merge_load, loads)
+    apply_in_loads(store, PROGRESS, log, merge_load, **load_options)
     return worst_patterns(store.read(SUMMARY), k)
 
 

@@ -73,14 +73,13 @@ def rebuild_layouts(
     """Rebuild every usable, permanent layout from its table, and record and return each outcome.
 
     A layout that fails keeps its old copy, and the others go on. With ``only_fragmented``, a stored layout that
-    is still in order is not attempted.
+    has the same definition and is still in order is not attempted.
     """
     due = [layout for layout in layouts if layout.is_usable and not layout.is_temporary]
-    if only_fragmented:
-        due = [layout for layout in due if _is_missing_or_fragmented(store, layout)]
+    attempts = [partial(_attempt_rebuild, store, layout, tables, only_fragmented) for layout in due]
     outcomes = records_frame(
         store.spark,
-        run_together(store.spark, [partial(_attempt_rebuild, store, layout, tables) for layout in due]),
+        filter(None, run_together(store.spark, attempts)),
         "layout_name string, outcome string, row_count bigint, error string",
     )
     with store.publish() as draft:
@@ -88,18 +87,21 @@ def rebuild_layouts(
     return outcomes
 
 
-def _attempt_rebuild(store: Store, layout: Layout, tables: Mapping[str, DataFrame]) -> dict:
+def _attempt_rebuild(store: Store, layout: Layout, tables: Mapping[str, DataFrame], skip_sound: bool) -> dict | None:
     try:
+        if skip_sound and _is_sound(store, layout):
+            return None
         row_count = build_layout(store, layout, tables).count()
     except (LayoutError, PySparkException, Py4JJavaError) as error:
         return {"layout_name": layout.name, "outcome": "FAILED", "error": f"{type(error).__name__}: {error}"}
     return {"layout_name": layout.name, "outcome": "REBUILT", "row_count": row_count}
 
 
-def _is_missing_or_fragmented(store: Store, layout: Layout) -> bool:
-    if layout.name not in store.current():
-        return True
-    return measure_fragmentation(store.read(layout.name), layout.keys[0]).action != NO_ACTION
+def _is_sound(store: Store, layout: Layout) -> bool:
+    release = store.current()
+    if release.marks.get(layout.name) != layout.as_json():
+        return False
+    return measure_fragmentation(release.read(layout.name), layout.keys[0]).action == NO_ACTION
 
 
 def _describe(layout: Layout, stored: DataFrame) -> DataFrame:

@@ -27,13 +27,13 @@ def keep_layout_current(
     layout: Layout,
     tables: Mapping[str, DataFrame],
     versions: DataFrame,
-    loads: int = 3,
     consolidate: bool = True,
+    **load_options,
 ) -> DataFrame:
     """Build the layout if the store lacks it, merge the versions not yet applied, and return it as stored.
 
     With ``consolidate``, the loads' changes are finally folded into one ordered copy, which is read without a shuffle.
-    Turn it off if the layout is merged more often than it is read.
+    Turn it off if the layout is merged more often than it is read. ``load_options`` go to ``apply_in_loads``.
     """
     if layout.descending or layout.include is None:
         raise LayoutError(f"{layout.name}: merging needs ascending keys and a list of included columns")
@@ -45,7 +45,7 @@ def keep_layout_current(
             draft.marks[layout.name] = layout.as_json()
     if store.current().marks[layout.name] != layout.as_json():
         raise LayoutError(f"{layout.name}: the store holds it under another definition")
-    apply_in_loads(store, f"{layout.name}_loads", versions, partial(merge_versions, layout), loads)
+    apply_in_loads(store, f"{layout.name}_loads", versions, partial(merge_versions, layout), **load_options)
     if consolidate:
         with store.publish() as draft:
             draft.consolidate(layout.name)

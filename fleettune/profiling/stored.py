@@ -69,7 +69,7 @@ def refresh_stale(store: Store, tables: Mapping[str, DataFrame], as_of: Moment,
     decision = F.when(previous.isNull(), "NEW").when(moved, "STALE").otherwise("FRESH")
 
     with store.publish() as draft:
-        stored = draft.read(TABLE_STATISTICS) if TABLE_STATISTICS in draft else current.limit(0)
+        stored = _last_analyses(draft) if COLUMN_STATISTICS in draft else current.limit(0)
         counts = stored.select("table_name", F.col("num_rows").alias("previous_rows")).join(
             current.withColumnRenamed("num_rows", "current_rows"), "table_name", "right"
         )
@@ -79,8 +79,12 @@ def refresh_stale(store: Store, tables: Mapping[str, DataFrame], as_of: Moment,
         if outdated:
             analyze(draft, {name: tables[name] for (name,) in outdated}, as_of)
 
-    held = draft.read(TABLE_STATISTICS).select("table_name", F.col("num_rows").alias("stored_rows"), "last_analyzed")
-    return decisions.join(held, "table_name")
+    return decisions.join(_last_analyses(draft).withColumnRenamed("num_rows", "stored_rows"), "table_name")
+
+
+def _last_analyses(draft: Draft) -> DataFrame:
+    # Table statistics can be gathered alone, so only the column statistics tell when a table was last analyzed.
+    return draft.read(COLUMN_STATISTICS).select("table_name", "num_rows", "last_analyzed").distinct()
 
 
 def _save(draft: Draft, kind: str, statistics: DataFrame, table_names: Iterable[str]) -> None:

@@ -1,6 +1,7 @@
 """Working through a growing table in loads, in order of arrival."""
 
 from collections.abc import Callable
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,23 +11,32 @@ from fleettune.sources.store import Draft, Store
 
 
 def apply_in_loads(
-    store: Store, name: str, rows: DataFrame, apply_load: Callable[[Draft, DataFrame], None], loads: int = 3
+    store: Store,
+    name: str,
+    rows: DataFrame,
+    apply_load: Callable[[Draft, DataFrame], None],
+    loads: int = 3,
+    overlap_hours: float = 24,
 ) -> None:
     """Cut the rows not yet applied into ``loads`` spans of ``received_at``, and publish one release for each.
 
-    The mark ``name`` records, in the same release as its effects, how far each load reached, so a stopped run
-    resumes after its last finished load. More rows may have landed at that very instant, so it is read again:
-    ``apply_load`` must ignore rows that it has seen.
+    The mark ``name`` records, in the same release as its effects, how far each load reached, so a stopped run resumes
+    after its last finished load. Files from different servers do not land in exact order of arrival, so a run's first
+    load reaches ``overlap_hours`` back behind the mark: ``apply_load`` must ignore rows that it has seen. After a
+    backfill of older rows, run once with an overlap that covers them.
     """
     if loads < 1:
         raise ValueError(f"loads must be at least 1, not {loads}")
-    received = F.col("received_at")
-    progress = store.current().marks.get(name, {"loads": 0})
-    pending = rows.where(received >= moment(progress["received_through"])) if progress["loads"] else rows
+    received, pending = F.col("received_at"), rows
+    progress = store.current().marks.get(name, {"loads": 0, "received_through": str(datetime.min)})
+    reached = datetime.fromisoformat(progress["received_through"])
+    if progress["loads"]:
+        pending = rows.where(received >= moment(reached - timedelta(hours=overlap_hours)))
     first, last = pending.agg(F.min(received), F.max(received)).first()
     if first is None:
         return
 
+    first, last = max(first, reached), max(last, reached)
     for end in sorted({first + (last - first) * part / loads for part in range(1, loads + 1)}):
         progress = {"loads": progress["loads"] + 1, "received_through": str(end)}
         with store.publish() as draft:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class TableSpec:
-    """An input table. Rows that are equal in ``key`` are copies: sent again, and equal in all columns."""
+    """An input table, whose ``key`` is unique unless the table is one of ``TABLES_WITH_COPIES``."""
 
     key: tuple[str, ...]
     ddl: str
@@ -89,6 +89,9 @@ TABLES = {
     ),
 }
 
+# In these tables a row may have been sent again. Such a copy is equal to the original in all columns.
+TABLES_WITH_COPIES = ("order_versions", "statement_log", "session_samples", "wait_history", "view_exports")
+
 # Ids and names are local to a server, so every telemetry key starts with instance_id.
 TABLE_KEY = ["instance_id", "object_id"]
 INDEX_KEY = ["instance_id", "object_id", "index_id"]

@@ -106,8 +106,15 @@ class Draft(Release):
         """Replace several tables, writing them side by side."""
         run_together(self.spark, [partial(self.replace, name, rows) for name, rows in tables.items()])
 
+    def adopt(self, name: str, path: str) -> None:
+        """Make a Parquet table from elsewhere the table's content, without copying it."""
+        schema = self.spark.read.option("recursiveFileLookup", True).parquet(path).schema
+        if self.spark.read.parquet(path).columns != schema.names:
+            raise ValueError(f"{path} keeps columns in folder names; adopt each partition's folder as a table")
+        self.link(name, [Folder(self.spark, path).uri], schema)
+
     def link(self, name: str, paths: Sequence[str], schema: StructType, key: Sequence[str] = ()) -> None:
-        """Make existing Parquet files or folders the table's content, without copying them."""
+        """Make existing files or folders the table's content. The files themselves must hold all its columns."""
         # Paths within the store are kept relative, so that it can be moved.
         relative = [path.removeprefix(f"{self._root}/") for path in paths]
         self._tables[name] = _Table(schema.jsonValue(), relative, list(key))

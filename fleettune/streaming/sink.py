@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fleettune.sources.store import Draft, Store
+from fleettune.sources.store import MAX_CHANGE_FOLDERS, Draft, Store, read_files
 
 # Spark sets this for every micro-batch. The id lasts as long as the query's checkpoint.
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
@@ -49,3 +49,17 @@ def follow_totals(
     """Keep a streaming aggregate as the table ``name``. Each batch writes only the totals that it changed."""
     store.declare(name, totals.schema, key)
     return follow(totals, store, name, lambda draft, changed: draft.upsert(name, changed, key), every)
+
+
+def append_batch(draft: Draft, name: str, rows: DataFrame, fan_in: int = MAX_CHANGE_FOLDERS) -> None:
+    """Append one batch's rows to a table without letting its small folders pile up.
+
+    Folders merge the way that digits carry in a counter, ``fan_in`` at a time. Both their number and the times that a
+    row is rewritten grow only with the logarithm of the number of batches.
+    """
+    draft.append(name, rows)
+    count = draft.marks[f"{name}_appends"] = draft.marks.get(f"{name}_appends", 0) + 1
+    while count % fan_in == 0:
+        paths = draft.paths(name)
+        draft.replace(name, read_files(draft.spark, paths[-fan_in:], rows.schema), keep=paths[:-fan_in])
+        count //= fan_in

@@ -21,7 +21,7 @@ from fleettune.operators.ranking import RANK, first_per_group, top_per_group
 from fleettune.sources.schemas import SNAPSHOT_KEY
 from fleettune.sources.scratch import staged
 from fleettune.sources.store import Draft, Store
-from fleettune.streaming.sink import follow
+from fleettune.streaming.sink import append_batch, follow
 from fleettune.waits.deltas import GAINS, SERIES_KEY, complete_readings, real_wait_gains
 
 SNAPSHOT_GAINS = "snapshot_gains"
@@ -85,7 +85,7 @@ def _add_readings(draft: Draft, unseen: DataFrame, neighbours: DataFrame, recent
         draft.spark,
         [
             partial(draft.upsert, SNAPSHOT_GAINS, totals, SNAPSHOT_KEY),
-            partial(draft.append, ALL_READINGS, unseen),
+            partial(append_batch, draft, ALL_READINGS, unseen),
             partial(draft.replace, RECENT_READINGS, _newest(recent, unseen)),
         ],
     )

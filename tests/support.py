@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fleettune.sources.schemas import TABLES
+from fleettune.sources.schemas import TABLES, TABLES_WITH_COPIES
 from fleettune.sqlfiles import equivalent_sql
 
 NOON = datetime(2025, 3, 10, 12)
@@ -51,7 +51,6 @@ _REQUIRED = {
     },
     "view_exports": {"instance_id": 1, "captured_at": NOON, "received_at": NOON},
 }
-_TABLES_WITH_COPIES = ("order_versions", "statement_log", "session_samples", "wait_history", "view_exports")
 
 
 @cache
@@ -103,7 +102,7 @@ def roughened(name: str, rows: list[dict], rng: random.Random) -> list[dict]:
         return value
 
     rough = [{column: damaged(value, column not in never_null) for column, value in row.items()} for row in rows]
-    if name in _TABLES_WITH_COPIES:
+    if name in TABLES_WITH_COPIES:
         rough = list({tuple(row[column] for column in TABLES[name].key): row for row in rough}.values())
         rough += rng.choices(rough, k=len(rough) // 10)
     rng.shuffle(rough)

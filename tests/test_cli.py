@@ -20,6 +20,12 @@ def test_run_passes_options_and_saves_the_result(spark, tiny_dir, tmp_path):
     assert bag(spark.read.json(str(tmp_path / "waits")).select("rank_no").distinct()) == [(1,), (2,)]
 
 
+def test_one_name_will_do_for_an_option_that_takes_several(tiny_dir, capsys):
+    cli.main(["run", "index_inventory", tiny_dir, "--set", "table_names=Orders"])
+    report = capsys.readouterr().out
+    assert "Orders" in report and "Employees" not in report
+
+
 def test_show_finds_what_a_run_stored(tiny_dir, tmp_path, capsys):
     cli.main(["run", "profile_tables", tiny_dir, "--output", str(tmp_path), "--set", 'names=["customers"]'])
     capsys.readouterr()

@@ -109,11 +109,12 @@ def test_the_slow_log_review_resumes_and_ignores_a_repeated_load(spark, tiny_dir
 
 
 def test_a_late_statement_amends_its_own_day(spark, tmp_path, store):
-    for number, duration in enumerate([2_000_000, 4_000_000]):
-        late = {"statement_id": number, "duration_us": duration, "received_at": NOON + timedelta(9 * number)}
+    # The last file lands after one that was received later.
+    for number, (duration, days) in enumerate([(2_000_000, 0), (4_000_000, 9), (3_000_000, 8.9)]):
+        late = {"statement_id": number, "duration_us": duration, "received_at": NOON + timedelta(days)}
         land(tmp_path, "statement_log", [late])
         worst = slow_log_review.slow_log_review_run(spark, str(tmp_path), store.root)
-    assert listed(worst, "log_date", "slow_count", "avg_ms") == [(NOON.date(), 2, 3000)]
+    assert listed(worst, "log_date", "slow_count", "avg_ms") == [(NOON.date(), 3, 3000)]
 
 
 def test_vacuum_publishes_rows_statistics_and_counts_together(spark, store, monkeypatch):

@@ -114,12 +114,14 @@ def test_a_failed_rebuild_keeps_the_old_copy_and_stops_no_other(store, tables):
     assert store.read("emp_email").count() == staff_count
 
 
-def test_rebuilding_can_pass_over_layouts_that_are_in_order(store, tables):
-    build.build_layout(store, definitions.EMP_EMAIL, tables)
+def test_rebuilding_can_pass_over_layouts_that_are_unchanged_and_in_order(store, tables):
+    sound, scattered, redefined = definitions.EMP_EMAIL, definitions.EMP_DEPT, definitions.EMP_STATUS
+    build.rebuild_layouts(store, [sound, scattered, redefined], tables)
     with store.publish() as draft:
-        draft.replace("emp_dept", tables["employees"].repartition(4))
-    outcomes = build.rebuild_layouts(store, [definitions.EMP_EMAIL, definitions.EMP_DEPT], tables, only_fragmented=True)
-    assert listed(outcomes, "layout_name") == [("emp_dept",)]
+        draft.replace(scattered.name, tables["employees"].repartition(4))
+    layouts = [sound, scattered, replace(redefined, include=())]
+    outcomes = build.rebuild_layouts(store, layouts, tables, only_fragmented=True)
+    assert bag(outcomes, "layout_name") == [("emp_dept",), ("emp_status",)]
 
 
 def test_bitmaps_count_any_64_bit_id(spark):
@@ -207,6 +209,16 @@ def test_maintenance_leaves_an_ordered_table_alone(spark, store):
         assert draft.paths("t") == paths
 
 
+def test_a_foreign_table_is_maintained_one_partition_at_a_time(spark, store, tmp_path):
+    spark.range(40).selectExpr("id", "1 AS day").repartition(4).write.partitionBy("day").parquet(f"{tmp_path}/t")
+    with store.publish() as draft:
+        with pytest.raises(ValueError, match="folder names"):
+            draft.adopt("t", f"{tmp_path}/t")
+        draft.adopt("t", f"{tmp_path}/t/day=1")
+        assert maintenance.maintain(draft, "t", "id").action == "REBUILD"
+    assert bag(store.read("t")) == bag(spark.read.parquet(f"{tmp_path}/t"), "id")
+
+
 def test_a_rewrite_that_loses_a_row_is_not_published(spark, store, monkeypatch):
     orders = orders_in_files(spark, {1: [1, 4], 2: [2, 3]})
     with store.publish() as draft:

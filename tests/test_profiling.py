@@ -114,6 +114,8 @@ def test_only_new_and_stale_tables_are_analyzed_again(spark, store, tmp_path):
     with store.publish() as draft:
         stored.analyze(draft, {name: sized(30) for name in ("at_limit", "grown", "shrunk", "unlisted")}, JANUARY)
     now = {"at_limit": sized(33), "grown": sized(34, "renamed"), "shrunk": sized(26), "new": sized(0)}
+    with store.publish() as draft:
+        stored.save_table_statistics(draft, now, APRIL)
     assert bag(stored.refresh_stale(store, now, APRIL)) == [
         ("at_limit", 30, 33, "FRESH", 30, JANUARY),
         ("grown", 30, 34, "STALE", 34, APRIL),

@@ -146,7 +146,7 @@ def test_loads_cover_every_row_and_resume_after_a_failure(spark, store):
     with pytest.raises(OSError):
         apply_in_loads(store, "progress", log, record)
     apply_in_loads(store, "progress", log, record, loads=2)
-    assert seen == [[0, 1, 2, 3], [4, 5, 6], [3, 4, 5, 6], [7, 8, 9]]
+    assert seen == [[0, 1, 2, 3], [4, 5, 6], [2, 3, 4, 5, 6], [7, 8, 9]]
     assert store.current().marks["progress"] == {"loads": 3, "received_through": str(NOON + timedelta(9))}
 
 

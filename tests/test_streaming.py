@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from fleettune.sources.files import Folder
 from fleettune.sources.tables import stream_table
 from fleettune.streaming import queries, waits
+from fleettune.streaming.sink import append_batch
 from fleettune.streaming.statements import DIGEST_TOTALS, follow_digest_totals
 from tests.support import NOON, assert_matches_sql, bag, land, listed, roughened, stored_rows
 
@@ -63,6 +64,14 @@ def test_a_result_without_its_checkpoint_is_not_continued(spark, tmp_path):
         queries.stream_digest_rollup(spark, str(tmp_path), str(restored))
 
 
+def test_appended_batches_merge_into_few_folders(spark, store):
+    with store.publish() as draft:
+        for number in range(7):
+            append_batch(draft, "t", spark.range(number, number + 1, numPartitions=1), fan_in=2)
+    assert bag(store.read("t")) == [(number,) for number in range(7)]
+    assert len(store.current().paths("t")) == 3
+
+
 def test_a_late_sample_unites_two_episodes(spark, tmp_path, store):
     def blocked_at(second, blocker):
         return {"sid": 1, "sampled_at": NOON + timedelta(seconds=second), "blocking_session": blocker}
