@@ -1,4 +1,4 @@
-"""Small control files on whichever file system Spark is configured for."""
+"""Small control files and temporary folders, on whichever file system Spark is configured for."""
 
 import uuid
 from collections.abc import Iterator
@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder of small text files, reached through the session's Hadoop file system."""
+    """A folder, reached through the session's Hadoop file system."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
@@ -46,14 +46,12 @@ class Folder:
             self._fs.delete(pending, False)
             raise FileExistsError(f"{target.toString()} was created by another writer")
 
-
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a new folder below ``parent``, and remove that folder when the block ends."""
-    path = f"{parent}/temporary-{uuid.uuid4().hex}"
-    folder = Folder(spark, path)
-    folder._fs.mkdirs(folder._path)
-    try:
-        yield path
-    finally:
-        folder._fs.delete(folder._path, True)
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a new folder within this one, and remove that new folder when the block ends."""
+        made = self._new_path(self._path, f"temporary-{uuid.uuid4().hex}")
+        self._fs.mkdirs(made)
+        try:
+            yield made.toString()
+        finally:
+            self._fs.delete(made, True)

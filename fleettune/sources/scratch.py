@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from fleettune.session import is_single_machine
-from fleettune.sources.files import temporary_folder
+from fleettune.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -52,7 +52,7 @@ def staged(spark: SparkSession, rows: DataFrame, partition_by: Sequence[str] = (
     Unlike with ``materialize``, readers get pruning and a true size for choosing joins, and a job that runs for
     months leaves nothing behind.
     """
-    with temporary_folder(spark, shared_root(spark)) as folder:
+    with Folder(spark, shared_root(spark)).temporary_subfolder() as folder:
         rows.write.partitionBy(list(partition_by)).parquet(f"{folder}/rows")
         yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
