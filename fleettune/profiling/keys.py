@@ -27,8 +27,9 @@ def key_statistics(rows: DataFrame, keys: Sequence[Sequence[str]], file: str = "
 
 
 def _walk(rows: DataFrame, key: list[str], file: str) -> DataFrame:
-    pairs = rows.dropna("all", subset=key).groupBy(*key, file).agg(F.count("*").alias("_rows"))
-    walk = with_previous(pairs, [], [*map(F.asc_nulls_last, key), file], [*key, file])
+    key_name = F.lit(",".join(key)).alias("key_name")
+    pairs = rows.dropna("all", subset=key).groupBy(*key, file).agg(key_name, F.count("*").alias("_rows"))
+    walk = with_previous(pairs, ["key_name"], [*map(F.asc_nulls_last, key), file], [*key, file])
 
     def changes(names: Sequence[str]) -> Column:
         return F.count_if(~reduce(and_, [F.col(name).eqNullSafe(F.col(PREVIOUS)[name]) for name in names]))
@@ -37,7 +38,7 @@ def _walk(rows: DataFrame, key: list[str], file: str) -> DataFrame:
         F.sum("_rows").alias("rows"), changes(key).alias("new_keys"), changes([file]).alias("runs")
     )
     return per_file.select(
-        F.lit(",".join(key)).alias("key_name"),
+        key_name,
         or_zero(F.sum("rows")).alias("num_rows"),
         or_zero(F.sum("new_keys")).alias("distinct_keys"),
         F.count("*").alias("file_count"),

@@ -74,11 +74,10 @@ LOADED = "loaded"
 # Gives a view's typed table by name: ``partial(good_lines, exports)``, or ``store.read`` after an ingest.
 ViewReader = Callable[[str], DataFrame]
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 # No JSON value other than a marked string starts like this.
 _STRING_MARK = "s_"
-_SEAL = "_seal"
 
 
 def judge_lines(exports: DataFrame, views: Sequence[str] = tuple(VIEWS)) -> DataFrame:
@@ -91,8 +90,8 @@ def judge_lines(exports: DataFrame, views: Sequence[str] = tuple(VIEWS)) -> Data
     fields = {field.name: field for view in views for field in VIEWS[view]}
 
     def verdict(parsed: Column) -> Column:
-        tokens = F.get(parsed, 0)
-        is_whole = tokens.isNotNull() & F.get(parsed, 1)[_SEAL].eqNullSafe(_seal())
+        tokens, seal = F.get(parsed.parts, 0), F.get(parsed.parts, 1).seal
+        is_whole = tokens.isNotNull() & seal.eqNullSafe(_seal()) & parsed.error.isNull()
         values = [_typed_value(tokens, field).alias(name) for name, field in fields.items()]
         return F.struct(*values, _outcome(views, tokens, is_whole).alias("outcome"))
 
@@ -113,17 +112,19 @@ def latest_capture(exports: DataFrame) -> DataFrame:
 
 
 def _parse_payload(names: Iterable[str]) -> Column:
-    """An array whose first element holds the text of the named fields' values, and whose second is the seal.
+    """A struct of ``error`` and ``parts``: first the text of the named fields' values, then the seal.
 
-    ``from_json`` is lenient in two ways. It reads ``5`` and ``"5"`` as the same text, so every string, field names
-    included, first gets a mark at its start. And it ignores whatever follows the first value, so the payload is
-    parsed as an array element followed by a seal made from its hash. The seal arrives in second place only if the
-    payload ended where its object did.
+    ``from_json`` is lenient in three ways:
+
+    - It reads ``5`` and ``"5"`` as the same text. So every string, field names included, gets a mark at its start.
+    - It ignores whatever follows the first value. So the payload becomes an array element followed by a seal made from
+      its hash, which arrives in second place only if the payload ended where its object did.
+    - It may carry on after a syntax error within a value, which only ``error`` reveals.
     """
     marked = F.regexp_replace("payload", _JSON_STRING, f'"{_STRING_MARK}$1')
-    sealed = F.concat(F.lit("["), marked, F.lit(f',{{"{_SEAL}":'), _seal().cast("string"), F.lit("}]"))
+    sealed = F.concat(F.lit('{"parts":['), marked, F.lit(',{"seal":'), _seal().cast("string"), F.lit("}]}"))
     listed = ", ".join(f"{_STRING_MARK}{name}: string" for name in names)
-    return F.from_json(sealed, f"array<struct<{listed}, {_SEAL}: bigint>>", _STRICT_JSON)
+    return F.from_json(sealed, f"parts array<struct<{listed}, seal: bigint>>, error string", _STRICT_JSON)
 
 
 def _seal() -> Column:

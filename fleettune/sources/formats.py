@@ -7,9 +7,15 @@ from pyspark.sql.types import StructType
 
 # Spark's default pattern drops microseconds.
 _TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
-# A doubled quote is the only escape, so backslashes are plain. A fixed line separator keeps the reader from
+# A doubled quote is the only escape, so backslashes and NULs are plain. A fixed line separator keeps the reader from
 # rewriting the line breaks inside values.
-_CSV = {"header": True, "escape": '"', "lineSep": "\n", "timestampNTZFormat": _TIME_PATTERN}
+_CSV = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "timestampNTZFormat": _TIME_PATTERN,
+}
 _JSON = {"timestampNTZFormat": _TIME_PATTERN}
 
 _WRITE_OPTIONS = {

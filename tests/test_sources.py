@@ -1,3 +1,5 @@
+import json
+import random
 from datetime import datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from fleettune.sources import scratch
-from fleettune.sources.exports import good_lines, judge_lines, latest_capture
+from fleettune.sources.exports import VIEWS, good_lines, judge_lines, latest_capture
 from fleettune.sources.formats import FORMATS, read_export, write_export
 from fleettune.sources.ingest import QUARANTINE, ingest_exports, stored_lines
 from fleettune.sources.loads import apply_in_loads
@@ -53,6 +55,7 @@ PAYLOADS = {
     '{"tablespace_name":"A","extra":NaN}': "malformed",
     '{"tablespace_name":"A","extra":"\\q"}': "malformed",
     '{"tablespace_name":"raw\ttab"}': "malformed",
+    '{"tablespace_name":"A","bytes":"x\t}': "malformed",
 }
 # Made-up values that CSV and JSON writers tend to mangle.
 AWKWARD_TEXTS = [
@@ -66,6 +69,42 @@ def test_each_payload_gets_its_outcome(spark):
     assert dict(listed(judge_lines(table(spark, "view_exports", lines)), "payload", "outcome")) == PAYLOADS
 
 
+def strict_verdict(payload: str) -> tuple:
+    """Outcome and, if loaded, the fields of a free_space line, according to Python's JSON parser."""
+    try:
+        document = json.loads(payload, parse_constant=int)
+    except ValueError:
+        document = None
+    if not isinstance(document, dict):
+        return ("malformed",)
+    name, size = document.get("tablespace_name"), document.get("bytes")
+    if name is None:
+        return ("missing_field",)
+    fits = isinstance(name, str) and (size is None or (type(size) is int and -(2**63) <= size < 2**63))
+    return ("loaded", name, size) if fits else ("wrong_type",)
+
+
+@pytest.mark.parametrize("views", [["free_space"], list(VIEWS)])
+def test_randomly_damaged_payloads_are_judged_as_a_strict_parser_would(spark, views):
+    # Text corrupted on purpose for the test.
+    rng, payloads = random.Random(11), set()
+    splinters = [*'{}[]",:\\ \t\n-.e05é', "", "null", "true", '\\"', "\\u00e4", '"bytes":', '"x":1,', '",', '"s_"']
+    whole = [text for text, outcome in PAYLOADS.items() if outcome != "malformed"]
+    while len(payloads) < 40_000:
+        text = rng.choice(whole)
+        for _ in range(rng.randrange(1, 4)):
+            at = rng.randrange(len(text) + 1)
+            text = text[:at] + rng.choice(splinters) + text[at + rng.choice([0, 0, 1, 2]) :]
+        payloads.add(text)
+    lines = [{"export_id": n, "view_name": "free_space", "payload": text} for n, text in enumerate(payloads)]
+    judged = judge_lines(table(spark, "view_exports", lines), views)
+    verdicts = {
+        text: (outcome, *fields) if outcome == "loaded" else (outcome,)
+        for text, outcome, *fields in listed(judged, "payload", "outcome", "tablespace_name", "bytes")
+    }
+    assert {text: verdict for text, verdict in verdicts.items() if verdict != strict_verdict(text)} == {}
+
+
 def test_an_unknown_view_outranks_a_broken_payload(spark):
     lines = [{"export_id": n, "view_name": view, "payload": "{"} for n, view in enumerate([None, "SEGMENTS", "pools"])]
     assert listed(judge_lines(table(spark, "view_exports", lines)), "outcome") == [("unknown_view",)] * 3
@@ -81,7 +120,7 @@ def test_good_lines_are_typed_and_counted_once(spark):
 def test_a_payload_is_parsed_once_however_it_is_filtered(spark, tiny_dir):
     usage = good_lines(spark.read.parquet(f"{tiny_dir}/view_exports.parquet"), "index_usage")
     plan = physical_plan(usage.where("database_id = 1 AND user_seeks > 0"))
-    assert plan.count("from_json(ArrayType") == 1
+    assert plan.count("from_json(") == 1
     assert "EqualTo(view_name,index_usage)" in plan
 
 
@@ -121,7 +160,9 @@ def test_ingest_stores_each_line_once_across_failures_and_reruns(spark, store, m
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_exports_give_back_every_value(spark, tmp_path, file_format):
     times = [datetime(2025, 3, 9, 2, 30, 0, 1), datetime(1999, 12, 31), None]
-    rows = [(text, n, times[n % 3], text) for n, text in enumerate(AWKWARD_TEXTS)]
+    rng = random.Random(12)
+    mixed = ["".join(rng.choices(AWKWARD_TEXTS[1:-1], k=rng.randrange(2, 6))) for _ in range(5000)]
+    rows = [(text, n, times[n % 3], text) for n, text in enumerate(AWKWARD_TEXTS + mixed)]
     written = frame(spark, "first string, n long, time timestamp_ntz, last string", rows)
     write_export(written, str(tmp_path / "export"), file_format)
     assert bag(read_export(spark, str(tmp_path / "export"), file_format, written.schema)) == bag(written)
