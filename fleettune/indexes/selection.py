@@ -9,10 +9,12 @@ is the greedy solution of the knapsack problem.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleettune.concurrency import run_together
 from fleettune.functions.numeric import or_zero
 from fleettune.functions.sql_text import code_only
 from fleettune.functions.text import ascii_upper
@@ -56,8 +58,11 @@ def select_indexes(
     ``read_gain`` is the read cost saved. ``write_cost`` and ``size_bytes`` are what the step adds, so they are
     negative for a drop. ``net_gain`` is the read gain less the write cost.
     """
-    activity = materialize(_with_activity(indexes, read_view("index_usage")))
-    drops = materialize(_drops(activity, redundant_indexes(indexes), model))
+    activity, redundant = run_together(
+        indexes.sparkSession,
+        [partial(materialize, _with_activity(indexes, read_view("index_usage"))), partial(redundant_indexes, indexes)],
+    )
+    drops = materialize(_drops(activity, redundant, model))
     unserved = _unserved(suggestions(read_view, best=1), activity.join(drops, INDEX_KEY, "left_anti"), tables)
     scans = full_scan_filter_columns(cursors.withColumn("sql_text", code_only("sql_text")), tables)
     candidates = _worthwhile(unserved, activity, scans, model)

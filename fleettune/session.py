@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # Results do not depend on any of these, so the library also runs in a session built elsewhere.
@@ -34,10 +35,14 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session on the master given to ``spark-submit``, or else on this machine.
 
-    On one machine the shuffle partitions default to one per core, as a stream keeps a state store for each of them.
+    ``settings`` override what was submitted, and that overrides the recommended settings. On one machine the shuffle
+    partitions default to one per core, as a stream keeps a state store for each of them.
     """
-    builder = SparkSession.builder.appName("fleettune")
-    spark = builder.config(map=RECOMMENDED_SETTINGS | dict(settings or {})).getOrCreate()
+    given = dict(settings or {})
+    # What was submitted can be read only once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf(False).setAll(list(given.items())))
+    chosen = RECOMMENDED_SETTINGS | dict(SparkConf().getAll()) | given
+    spark = SparkSession.builder.config(map=chosen).appName("fleettune").getOrCreate()
     if is_single_machine(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
         spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
     return spark
