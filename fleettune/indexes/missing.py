@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleettune.functions.numeric import whole_quotient, widen
 from fleettune.functions.sql_text import after_first_where, words
 from fleettune.functions.text import ascii_upper, readable_size
+from fleettune.operators.joins import splittable_join
 from fleettune.operators.ranking import RANK, top_per_group
 from fleettune.plans.checklist import is_full_scan, steps_with
 from fleettune.sources.exports import ViewReader
@@ -35,7 +36,7 @@ def suggestions(read_view: ViewReader, best: int | None = None) -> DataFrame:
         groups = top_per_group(groups, [*by_group, "index_handle"], ["export_id"], best).drop(RANK)
         stats = top_per_group(stats, by_group, [F.desc("improvement_measure"), "stats_id"], best).drop(RANK)
         details = top_per_group(details, by_index, ["details_id"], best).drop(RANK)
-    return groups.drop("export_id").join(stats, by_group).join(details, by_index)
+    return splittable_join(splittable_join(groups.drop("export_id"), stats, by_group), details, by_index)
 
 
 def missing_index_advice(read_view: ViewReader, tables: DataFrame, k: int = 20) -> DataFrame:

@@ -23,7 +23,7 @@ from fleettune.indexes.missing import create_index_statement, full_scan_filter_c
 from fleettune.indexes.redundant import redundant_indexes
 from fleettune.indexes.unused import usage_totals
 from fleettune.operators.bags import union_all
-from fleettune.operators.joins import join_summary
+from fleettune.operators.joins import join_summary, splittable_join
 from fleettune.operators.ordered import with_earlier
 from fleettune.operators.ranking import first_per_group
 from fleettune.sources.exports import ViewReader
@@ -140,8 +140,8 @@ def _worthwhile(unserved: DataFrame, activity: DataFrame, scans: DataFrame, mode
     """The suggestions with their gain, cost and size, if they gain more than they cost."""
     table_writes = activity.groupBy(*TABLE_KEY).agg(F.max("writes").alias("writes"))
     weighed = (
-        unserved.withColumn("column_id", F.get("key_ids", 0))
-        .join(table_writes, TABLE_KEY, "left")
+        splittable_join(unserved, table_writes, TABLE_KEY, "left")
+        .withColumn("column_id", F.get("key_ids", 0))
         .join(scans.select(*TABLE_KEY, "column_id", "disk_reads"), [*TABLE_KEY, "column_id"], "left")
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleettune.functions.numeric import BYTES_PER_MB, megabytes, one_if_zero, or_zero, percent, wide_sum
-from fleettune.operators.joins import join_summary
+from fleettune.operators.joins import join_summary, splittable_join
 from fleettune.sources.schemas import INDEX_KEY, TABLE_KEY
 from fleettune.sources.scratch import materialize
 
@@ -56,7 +56,7 @@ def index_table_ratio(indexes: DataFrame, tables: DataFrame, segments: DataFrame
     # Both sides need the segments, which may come from parsing raw exports.
     segments = materialize(segments.select(*_SCHEMA_KEY, "segment_name", "bytes"))
     named = indexes.where(F.col("index_name").isNotNull())
-    sized_indexes = named.join(_segment_totals(segments, "index"), [*_SCHEMA_KEY, "index_name"], "left")
+    sized_indexes = splittable_join(named, _segment_totals(segments, "index"), [*_SCHEMA_KEY, "index_name"], "left")
     per_table = sized_indexes.groupBy(*TABLE_KEY).agg(
         F.sum(F.coalesce("index_segments", F.lit(1))).alias("index_parts"),
         F.sum("index_bytes").alias("index_bytes"),

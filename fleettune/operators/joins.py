@@ -34,6 +34,16 @@ def join_summary(
     return _salted_join(rows, summary, list(on), how)
 
 
+def splittable_join(rows: DataFrame, reduced: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to an equally large side that comes straight from an aggregation or window on the same key.
+
+    Adaptive execution splits a hot key only if both sides were shuffled for the join itself. Joining on the key's hash
+    as well brings that about.
+    """
+    hashed_rows, hashed_reduced = (side.withColumn("_hash", F.hash(*on)) for side in (rows, reduced))
+    return hashed_rows.join(hashed_reduced, [*on, "_hash"], how).drop("_hash")
+
+
 def rows_at_greatest(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     """The rows that hold their group's greatest value of ``column``, such as a server's newest snapshot."""
     greatest = rows.groupBy(*by).agg(F.max(column).alias(column))

@@ -86,3 +86,15 @@ def configure(spark):
 def many_partitions(configure):
     """Keep every shuffle partition, so that a few rows cross as many task boundaries as a large table."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def eager_skew_splitting(configure, many_partitions):
+    """Have adaptive execution treat a few thousand rows of one join key as it would treat many millions."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )

@@ -61,6 +61,14 @@ def test_a_summary_gives_the_same_rows_broadcast_or_salted(spark, configure, mon
     assert re.search(r"SortMergeJoin \[g#\d+, _salt#", physical_plan(large))
 
 
+def test_a_hot_key_is_split_although_the_other_side_was_just_aggregated(spark, eager_skew_splitting):
+    rows = spark.range(40_000).withColumn("k", F.least("id", F.lit(50)))
+    reduced = spark.range(100).groupBy((F.col("id") % 60).alias("k")).count()
+    plain, splittable = rows.join(reduced, "k"), joins.splittable_join(rows, reduced, ["k"])
+    assert bag(splittable) == bag(plain)
+    assert ("skew=true" in physical_plan(splittable), "skew=true" in physical_plan(plain)) == (True, False)
+
+
 @pytest.mark.parametrize(
     ("others", "expected"), [([], [None, 1, 2]), ([1, 1], [2]), ([1, None], []), ([None], []), ([3], [1, 2])]
 )

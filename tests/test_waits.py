@@ -57,15 +57,7 @@ def test_a_blocker_shows_every_cursor_or_only_its_first(spark):
     assert bag(sessions.blocking_pairs(samples, cursors, one_cursor=True), "waiting_sid", "child_number") == [(2, 0)]
 
 
-def test_a_session_that_blocks_everyone_is_split_over_tasks(spark, configure):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+def test_a_session_that_blocks_everyone_is_split_over_tasks(spark, eager_skew_splitting):
     samples = table(spark, "session_samples", poll(dict.fromkeys(range(20_000), 0), sql_id="q"))
     pairs = sessions.blocking_pairs(samples, table(spark, "sql_cursors", [{"sql_id": "q"}]))
     assert len(pairs.collect()) == 20_000
