@@ -33,13 +33,13 @@ class Folder:
         finally:
             stream.close()
 
-    def create(self, name: str, text: str) -> None:
+    def create(self, name: str, content: str | bytes) -> None:
         """Create a file that readers see whole or not at all. An existing file is never replaced."""
         target = self._new_path(self._path, name)
         pending = self._new_path(self._path, f".pending-{uuid.uuid4().hex}")
         stream = self._fs.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(pending, target):

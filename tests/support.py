@@ -150,10 +150,8 @@ def physical_plan(result: DataFrame) -> str:
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a DuckDB query over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         relation = connection.sql(sql)
         return relation.columns, relation.fetchall()
 
