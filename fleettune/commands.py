@@ -9,13 +9,17 @@ from fleettune.company import queries as company
 from fleettune.indexes import queries as indexes
 from fleettune.jobs import (
     company_reports,
+    gather_stale,
     index_build,
     index_monitoring,
     index_strategy,
+    index_upkeep,
     layout_maintenance,
+    partition_maintenance,
     plan_review,
     slow_log_review,
     statistics_maintenance,
+    table_reindex,
     vacuum_analyze,
     wait_analysis,
 )
@@ -38,8 +42,12 @@ _MODULES = (
     plan_review,
     slow_log_review,
     index_build,
+    index_upkeep,
+    table_reindex,
     layout_maintenance,
+    partition_maintenance,
     statistics_maintenance,
+    gather_stale,
     vacuum_analyze,
     company_reports,
     waits,

@@ -35,6 +35,11 @@ def epoch_seconds(time: ColumnOrName) -> Column:
     return seconds_between(moment("1970-01-01"), time)
 
 
+def second_number(time: ColumnOrName) -> Column:
+    """The second since 1970 in which the time lies. Unlike one on the time, a filter on this is pushed to Parquet."""
+    return F.floor(epoch_seconds(time)).cast("long")
+
+
 def days_since(time: ColumnOrName, as_of: Moment) -> Column:
     """Time elapsed until ``as_of`` in days of 24 hours, rounded: 36 hours give 2."""
     return rounded_ratio(seconds_between(time, moment(as_of)), SECONDS_PER_DAY, places=0).cast("long")

@@ -13,6 +13,6 @@ from fleettune.sources.tables import read_tables
 def index_build_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, layouts: Sequence[Layout] = COMPANY_LAYOUTS
 ) -> DataFrame:
-    """Build the layouts that are not finished yet; returns the rows and keys found in each stored copy."""
+    """Build the layouts that are missing or outdated; returns the rows and keys found in each stored copy."""
     tables = read_tables(spark, data_dir, {layout.table for layout in layouts})
     return build_layouts(Store(spark, output_dir), layouts, tables).drop("definition")

@@ -1,72 +1,40 @@
 """The daily review of the slow log, kept up load by load."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleettune.concurrency import run_together
 from fleettune.functions.numeric import wide_sum
-from fleettune.functions.times import moment
 from fleettune.operators.ranking import RANK, top_per_group
-from fleettune.sources.loads import apply_in_loads
-from fleettune.sources.scratch import staged
+from fleettune.sources.increments import RunningTotals
+from fleettune.sources.loads import LOADS, apply_in_loads
 from fleettune.sources.store import Draft, Store
 from fleettune.sources.tables import read_table
 from fleettune.statements.log import (
+    BY_DAY_FIRST,
+    BY_START,
     DAILY_KEY,
-    PATTERN_KEY,
     dated_slow_statements,
-    distinct_statements,
+    keyed_by_start,
     mean_milliseconds,
 )
 
 SUMMARY = "slow_log_summary"
-# The slow statements that the summary already counts.
-COUNTED = "slow_log_counted"
 PROGRESS = "slow_log_loads"
 
-# With the day first, the summary's files can be skipped by day.
-_SUMMARY_KEY = ["log_date", *PATTERN_KEY]
-_TOTALS = ("slow_count", "timed_count", "total_us")
-
 
 def slow_log_review_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10, **load_options
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10, loads: int = LOADS
 ) -> DataFrame:
-    """Merge the new part of the log into the stored daily summary; returns each day's worst patterns."""
+    """Merge the log's new files into the stored daily summary; returns each day's worst patterns."""
     store, log = Store(spark, output_dir), read_table(spark, data_dir, "statement_log")
-    store.declare(SUMMARY, _summarize(dated_slow_statements(log)).schema, _SUMMARY_KEY)
-    apply_in_loads(store, PROGRESS, log, merge_load, **load_options)
+    _summary().declare(store, _slow_statements(log))
+    apply_in_loads(store, PROGRESS, log, merge_load, loads)
     return worst_patterns(store.read(SUMMARY), k)
 
 
 def merge_load(draft: Draft, load: DataFrame) -> None:
-    """Add the load's slow statements that are not counted yet, each to the day on which it started.
-
-    Only the stored rows from the load's own period are read, and only the totals that it touches are written.
-    """
-    statements = distinct_statements(dated_slow_statements(load), *DAILY_KEY, "duration_us", "received_at")
-    with staged(draft.spark, statements) as arrived:
-        first_day, first_arrival = arrived.agg(F.min("log_date"), F.min("received_at")).first()
-        if first_day is None:
-            return
-
-        unseen = arrived
-        if COUNTED in draft:
-            # A copy carries the received_at of its original.
-            counted = draft.read(COUNTED).where(F.col("received_at") >= moment(first_arrival))
-            unseen = arrived.join(counted, "statement_id", "left_anti")
-        stored = draft.read(SUMMARY, matching=arrived.select(*DAILY_KEY)).where(F.col("log_date") >= first_day)
-        parts = _summarize(unseen).unionByName(stored)
-        totals = parts.groupBy(*DAILY_KEY).agg(*[F.sum(name).alias(name) for name in _TOTALS])
-        run_together(
-            draft.spark,
-            [
-                partial(draft.upsert, SUMMARY, totals, _SUMMARY_KEY),
-                partial(draft.append, COUNTED, unseen.select("statement_id", "received_at")),
-            ],
-        )
+    """Add the load's slow statements that are not counted yet, each to the day on which it started."""
+    _summary().add(draft, _slow_statements(load))
 
 
 def worst_patterns(summary: DataFrame, k: int = 10) -> DataFrame:
@@ -78,6 +46,14 @@ def worst_patterns(summary: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def _summary() -> RunningTotals:
+    return RunningTotals(SUMMARY, BY_DAY_FIRST, BY_START, _summarize)
+
+
+def _slow_statements(log: DataFrame) -> DataFrame:
+    return keyed_by_start(dated_slow_statements(log), *DAILY_KEY, "duration_us")
+
+
 def _summarize(statements: DataFrame) -> DataFrame:
     return statements.groupBy(*DAILY_KEY).agg(
         F.count("*").alias("slow_count"),

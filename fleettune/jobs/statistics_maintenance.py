@@ -47,13 +47,7 @@ def statistics_maintenance_run(
 
 def _gather_statistics(store: Store, tables: Mapping[str, DataFrame], as_of: Moment) -> None:
     with store.publish() as draft:
-        run_together(
-            store.spark,
-            [
-                partial(stored.analyze, draft, tables, as_of, with_histograms=True),
-                partial(stored.save_key_statistics, draft, "customer_orders", tables["customer_orders"], ORDER_KEYS),
-            ],
-        )
+        stored.analyze(draft, tables, as_of, with_histograms=True, keys={"customer_orders": ORDER_KEYS})
 
 
 def _write_reports(store: Store, data_dir: str, as_of: Moment) -> None:

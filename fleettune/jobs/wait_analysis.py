@@ -7,6 +7,7 @@ from fleettune.operators.bags import union_all
 from fleettune.operators.ranking import first_per_group
 from fleettune.sources.exports import good_lines
 from fleettune.sources.schemas import POLL_KEY
+from fleettune.sources.scratch import materialize
 from fleettune.sources.store import Release, Store
 from fleettune.sources.tables import read_table
 from fleettune.waits import events, file_io, sessions
@@ -19,7 +20,7 @@ def wait_analysis_run(spark: SparkSession, data_dir: str, output_dir: str | None
     history = read_table(spark, data_dir, "wait_history")
     samples = read_table(spark, data_dir, "session_samples")
     exports = read_table(spark, data_dir, "view_exports")
-    newest, file_stats = events.newest_snapshots(history), good_lines(exports, "file_stats")
+    newest, file_stats = events.newest_snapshots(history), materialize(good_lines(exports, "file_stats"))
 
     with Store(spark, output_dir).publish() as draft:
         draft.replace_all(

@@ -1,6 +1,8 @@
 """Building and rebuilding layouts from their definitions."""
 
+import math
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -14,12 +16,20 @@ from fleettune.indexes.health import NO_ACTION
 from fleettune.layouts.definitions import Layout, LayoutError
 from fleettune.layouts.health import measure_fragmentation
 from fleettune.operators.bags import union_all
-from fleettune.sources.schemas import TABLES
-from fleettune.sources.store import Store
+from fleettune.sources.files import file_listing, fingerprint
+from fleettune.sources.store import Draft, Release, Store
 from fleettune.sources.tables import records_frame
 
 LAYOUT_LIST = "layouts"
 REBUILD_OUTCOMES = "rebuild_outcomes"
+FILL_FACTOR_PCT = 80
+# How much a task should sort and write at most.
+FILE_BYTES = 128 * 1024 * 1024
+# To get tasks of that size, a rebuild with a limit on rows may write this many times the files that the limit requires.
+FILE_ALLOWANCE = 3
+
+# Range bounds come from a sample, so a task aims at somewhat fewer rows than a file may hold.
+_TASK_SHARE_OF_LIMIT = 0.85
 
 
 def in_key_order(
@@ -36,47 +46,103 @@ def in_key_order(
     return ranged.sortWithinPartitions(*order)
 
 
-def build_layout(store: Store, layout: Layout, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Write the layout to a new folder, publish it with its definition, and return it as stored."""
-    rows = layout.source_rows(tables)
-    stored = rows.columns if layout.include is None else [*layout.keys, *layout.include]
-    row_key = TABLES[layout.table].key if layout.table in TABLES else stored
+def filled(full_rows: int, fill_pct: int) -> int:
+    """The rows of a file at a fill factor, rounded up; at least one."""
+    if not 0 < fill_pct <= 100:
+        raise ValueError(f"fill_pct must be from 1 to 100, not {fill_pct}")
+    return max(1, math.ceil(full_rows * Fraction(fill_pct, 100)))
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files that the rows are read from."""
+    return file_listing(rows).agg(F.sum("length")).first()[0] or 0
+
+
+def rows_per_file(rows: DataFrame) -> int:
+    """How many of the rows take ``FILE_BYTES``; all of them if together they take less."""
+    return max(1, math.ceil(rows.count() * FILE_BYTES / max(stored_bytes(rows), FILE_BYTES)))
+
+
+def tasks_for(row_count: int, size: int, row_limit: int, allowance: float = FILE_ALLOWANCE) -> int:
+    """Enough tasks to write one file each, of at most ``row_limit`` rows and, within the allowance, ``FILE_BYTES``."""
+    wanted = math.ceil(max(row_count / (row_limit * _TASK_SHARE_OF_LIMIT), size / FILE_BYTES, 1))
+    return min(wanted, allowance * max(1, math.ceil(row_count / row_limit)))
+
+
+def layout_mark(layout: Layout, tables: Mapping[str, DataFrame]) -> dict:
+    """What is recorded with a layout that is built now: its definition, once checked, and the state of its table."""
+    layout.source_rows(tables)
+    return {"definition": layout.as_json(), "source": fingerprint(tables[layout.table])}
+
+
+def reflects(release: Release, layout: Layout, mark: Mapping) -> bool:
+    """Whether the stored layout was built under that mark."""
+    return mark.items() <= release.marks.get(layout.name, {}).items()
+
+
+def write_layout(draft: Draft, layout: Layout, ordered: DataFrame, **options) -> None:
+    """Write rows that are in the layout's order, with its Bloom filters. ``options`` go to ``Draft.replace``."""
     filters = {f"parquet.bloom.filter.enabled#{name}": True for name in layout.bloom_filters}
+    draft.replace(layout.name, ordered, **filters, **options)
+
+
+def build_layout(store: Store, layout: Layout, tables: Mapping[str, DataFrame], row_limit: int | None = None) -> DataFrame:
+    """Write the layout to a new folder, publish it with its mark, and return it as stored.
+
+    No file holds more than ``row_limit`` rows: a task that gets more than it aimed at starts a second file.
+    """
+    rows = layout.source_rows(tables)
+    tasks = row_limit and tasks_for(rows.count(), stored_bytes(rows), row_limit)
+    ordered = in_key_order(rows, layout.order(), layout.row_key or layout.columns(rows), tasks).select(*layout.columns(rows))
     with store.publish() as draft:
-        draft.replace(layout.name, in_key_order(rows, layout.order(), row_key).select(*stored), **filters)
-        draft.marks[layout.name] = layout.as_json()
+        write = partial(write_layout, draft, layout, ordered, maxRecordsPerFile=row_limit or 0)
+        _, draft.marks[layout.name] = run_together(store.spark, [write, partial(layout_mark, layout, tables)])
     return draft.read(layout.name)
 
 
-def build_layouts(store: Store, layouts: Sequence[Layout], tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Build those layouts that the store does not yet hold under the same definition, and list them all.
+def build_outdated(store: Store, layouts: Sequence[Layout], tables: Mapping[str, DataFrame]) -> None:
+    """Build the layouts that the store lacks, or holds under another definition or from another state of their table.
 
     Every definition is checked before any is built. Each layout is published as soon as it is whole, so a restart
-    goes on with the rest. The stored list has the definitions, and figures measured on the stored copies.
+    goes on with the rest.
     """
     if len({layout.name for layout in layouts}) < len(layouts):
         raise LayoutError("Two layouts have the same name")
-    for layout in layouts:
-        layout.source_rows(tables)
+    marks, release = run_together(store.spark, [partial(layout_mark, layout, tables) for layout in layouts]), store.current()
+    outdated = [layout for layout, mark in zip(layouts, marks) if release.marks.get(layout.name) != mark]
+    run_together(store.spark, [partial(build_layout, store, layout, tables) for layout in outdated])
+
 
-    built = store.current().marks
-    missing = [layout for layout in layouts if built.get(layout.name) != layout.as_json()]
-    run_together(store.spark, [partial(build_layout, store, layout, tables) for layout in missing])
+def build_layouts(store: Store, layouts: Sequence[Layout], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Build the outdated layouts, and store a list of all with their definitions and figures measured on the copies."""
+    build_outdated(store, layouts, tables)
     with store.publish() as draft:
         draft.replace(LAYOUT_LIST, union_all(_describe(layout, draft.read(layout.name)) for layout in layouts))
     return draft.read(LAYOUT_LIST)
 
 
+def listed_layouts(release: Release, table: str) -> list[Layout]:
+    """The table's layouts in the stored list."""
+    listed = release.read(LAYOUT_LIST).where(F.col("source_table") == table)
+    return [Layout.from_json(definition) for (definition,) in listed.select("definition").collect()]
+
+
 def rebuild_layouts(
-    store: Store, layouts: Sequence[Layout], tables: Mapping[str, DataFrame], only_fragmented: bool = False
+    store: Store,
+    layouts: Sequence[Layout],
+    tables: Mapping[str, DataFrame],
+    only_fragmented: bool = False,
+    fill_pct: int | None = None,
 ) -> DataFrame:
     """Rebuild every usable, permanent layout from its table, and record and return each outcome.
 
-    A layout that fails keeps its old copy, and the others go on. With ``only_fragmented``, a stored layout that
-    has the same definition and is still in order is not attempted.
+    A layout that fails keeps its old copy, and the others go on. With ``only_fragmented``, a stored layout that is
+    current and still in order is not attempted. With ``fill_pct``, a file holds at most that share of the rows that
+    take ``FILE_BYTES`` in the table.
     """
     due = [layout for layout in layouts if layout.is_usable and not layout.is_temporary]
-    attempts = [partial(_attempt_rebuild, store, layout, tables, only_fragmented) for layout in due]
+    limits = {name: filled(rows_per_file(rows), fill_pct) for name, rows in tables.items()} if fill_pct else {}
+    attempts = [partial(_attempt_rebuild, store, one, tables, only_fragmented, limits.get(one.table)) for one in due]
     outcomes = records_frame(
         store.spark,
         filter(None, run_together(store.spark, attempts)),
@@ -87,19 +153,20 @@ def rebuild_layouts(
     return outcomes
 
 
-def _attempt_rebuild(store: Store, layout: Layout, tables: Mapping[str, DataFrame], skip_sound: bool) -> dict | None:
+def _attempt_rebuild(
+    store: Store, layout: Layout, tables: Mapping[str, DataFrame], skip_sound: bool, row_limit: int | None
+) -> dict | None:
     try:
-        if skip_sound and _is_sound(store, layout):
+        if skip_sound and _is_sound(store.current(), layout, tables):
             return None
-        row_count = build_layout(store, layout, tables).count()
+        row_count = build_layout(store, layout, tables, row_limit).count()
     except (LayoutError, PySparkException, Py4JJavaError) as error:
         return {"layout_name": layout.name, "outcome": "FAILED", "error": f"{type(error).__name__}: {error}"}
     return {"layout_name": layout.name, "outcome": "REBUILT", "row_count": row_count}
 
 
-def _is_sound(store: Store, layout: Layout) -> bool:
-    release = store.current()
-    if release.marks.get(layout.name) != layout.as_json():
+def _is_sound(release: Release, layout: Layout, tables: Mapping[str, DataFrame]) -> bool:
+    if not reflects(release, layout, layout_mark(layout, tables)):
         return False
     return measure_fragmentation(release.read(layout.name), layout.keys[0]).action == NO_ACTION
 

@@ -2,12 +2,14 @@
 
 import json
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleettune.sources.schemas import TABLES
+
 
 class LayoutError(ValueError):
     """A layout's definition does not fit its table."""
@@ -34,9 +36,28 @@ class Layout:
     is_usable: bool = True
     is_temporary: bool = False
 
+    @classmethod
+    def from_json(cls, text: str) -> "Layout":
+        """The definition that ``as_json`` wrote."""
+        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in json.loads(text).items()})
+
+    @property
+    def row_key(self) -> list[str]:
+        """The table's own key; empty for a table that is not declared."""
+        return list(TABLES[self.table].key) if self.table in TABLES else []
+
+    @property
+    def entry_key(self) -> list[str]:
+        """The keys, and then the table's own key, which settles their ties."""
+        return list(dict.fromkeys([*self.keys, *self.row_key]))
+
     def order(self) -> list[Column]:
         """The sort order of the stored rows."""
-        return [F.desc_nulls_last(key) if key in self.descending else F.asc_nulls_last(key) for key in self.keys]
+        return [(F.desc_nulls_last if key in self.descending else F.asc_nulls_last)(key) for key in self.entry_key]
+
+    def columns(self, source_rows: DataFrame) -> list[str]:
+        """The columns that are stored."""
+        return source_rows.columns if self.include is None else [*self.keys, *self.include]
 
     def as_json(self) -> str:
         """The definition as text, to be stored beside the layout."""
@@ -88,7 +109,18 @@ COMPANY_LAYOUTS = (
 # The layouts that the regular statistics maintenance rebuilds.
 MAINTAINED_LAYOUTS = (EMP_EMAIL, EMP_DEPT_STATUS, EMP_ACTIVE, ORD_DATE_STATUS)
 
-# Kept current by merging changes instead of by rebuilding.
+# Narrow copies that answer the staff searches by themselves.
+EMP_BY_EMAIL = replace(EMP_EMAIL_UPPER, include=("employee_id", "first_name", "last_name", "email"))
+EMP_BY_DEPT_STATUS = replace(EMP_DEPT_STATUS, include=("employee_id", "first_name", "last_name", "salary"))
+EMPLOYEE_INDEXES = (
+    replace(EMP_EMAIL, include=("employee_id",)),
+    replace(EMP_EMAIL_UPPER, include=("employee_id",)),
+    EMP_BY_DEPT_STATUS,
+    replace(EMP_ACTIVE, include=("employee_id",)),
+)
+
+# These are kept current by merging changes instead of by rebuilding.
+ORDER_INDEXES = (replace(ORD_DATE_STATUS, descending=("order_date",)), ORD_COVERING)
 ORD_PENDING = Layout(
     "ord_pending",
     "customer_orders",

@@ -7,28 +7,24 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
-from fractions import Fraction
 from functools import partial
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettune.concurrency import run_together
 from fleettune.functions import ColumnOrName, as_column
 from fleettune.functions.numeric import or_false, or_zero
 from fleettune.indexes.health import NO_ACTION, REORGANIZE
-from fleettune.layouts.build import in_key_order
+from fleettune.layouts.build import FILE_ALLOWANCE, FILL_FACTOR_PCT, filled, in_key_order, rows_per_file, stored_bytes, tasks_for
 from fleettune.layouts.health import FILE_ORDER, SOURCE_FILE, checked_files, measure_fragmentation, stored_file
-from fleettune.operators.bags import bag_counts
+from fleettune.operators.bags import rows_changed
 from fleettune.operators.joins import join_summary
 from fleettune.operators.ordered import with_earlier
+from fleettune.sources.files import file_listing, listed_path, read_listed
 from fleettune.sources.scratch import materialize
-from fleettune.sources.store import Draft, read_files
+from fleettune.sources.store import Draft
 
-FILL_FACTOR_PCT = 80
-
-_TASK_SHARE_OF_LIMIT = 0.85
 _GAP = "key_gap"
 
 
@@ -67,68 +63,85 @@ def maintain(draft: Draft, name: str, key: str) -> Outcome:
         return Outcome(key, before.percent, NO_ACTION, source.count(), 0, before.percent)
 
     if before.action == REORGANIZE:
-        reorganize(draft, name, key, before.files)
+        reorganize(draft, name, key, before.files, may_add_files=True)
     else:
-        rebuild(draft, name, source, [key], stored_file())
+        rebuild(draft, name, source, [key], stored_file(), allowance=math.inf)
     result = draft.read(name)
-    rows_changed, row_count, after = run_together(
-        draft.spark, [partial(_rows_changed, source, result), result.count, partial(measure_fragmentation, result, key)]
-    )
-    if rows_changed:
-        raise RowsChangedError(f"{before.action} of {name} lost or added {rows_changed} rows")
-    return Outcome(key, before.percent, before.action, row_count, rows_changed, after.percent)
+    # Files that both tables share need no comparing.
+    old, new = file_listing(source), file_listing(result)
+    removed, added = (read_listed(one.join(other, "path", "left_anti"), source.schema) for one, other in [(old, new), (new, old)])
+    verify = partial(verify_rows, removed, added, f"{before.action} of {name}")
+    _, row_count, after = run_together(draft.spark, [verify, result.count, partial(measure_fragmentation, result, key)])
+    return Outcome(key, before.percent, before.action, row_count, 0, after.percent)
+
 
+def verify_rows(source: DataFrame, written: DataFrame, step: str) -> None:
+    """Raise ``RowsChangedError`` unless both hold exactly the same rows."""
+    if changed := rows_changed(source, written):
+        raise RowsChangedError(f"{step} lost or added {changed} rows")
 
-def reorganize(draft: Draft, name: str, key: str, files: DataFrame | None = None) -> None:
+
+def reorganize(draft: Draft, name: str, key: str, files: DataFrame | None = None, may_add_files: bool = False) -> None:
     """Re-sort only the small or overlapping files of a table; all others stay in it as they are, uncopied.
 
-    A file is small if it has fewer than half the mean rows per file. Afterwards no files overlap, and there are no
-    more of them than before. Pass the table's ``checked_files`` if they are at hand.
+    A file is small if it has fewer than half the mean rows per file. Afterwards no files overlap. New ones are of the
+    mean size, or of ``FILE_BYTES`` if that is less, and there are no more than before unless ``may_add_files``. Pass the
+    table's ``checked_files`` if they are at hand.
     """
     stored = draft.read(name)
-    plan = _plan_reorganization(checked_files(stored, [key], stored_file()) if files is None else files)
-    # These are file names only: the list that Spark holds anyway in order to scan the table.
-    listing = plan.select("file", "chosen").collect()
-    chosen_paths = [unquote(file) for file, is_chosen in listing if is_chosen]
-    if chosen_paths:
-        rows = read_files(draft.spark, chosen_paths, stored.schema)
-        kept_paths = [unquote(file) for file, is_chosen in listing if not is_chosen]
-        draft.replace(name, _sorted_within_gaps(rows, key, plan.where("chosen")), keep=kept_paths, folder_by=_GAP)
+    plan, full_rows = run_together(
+        draft.spark,
+        [
+            lambda: _plan_reorganization(checked_files(stored, [key], stored_file()) if files is None else files),
+            partial(rows_per_file, stored),
+        ],
+    )
+    chosen, size = plan.where("chosen"), F.least(F.max("mean_rows"), F.lit(full_rows))
+    new_files = F.ceil(F.sum("row_count") / size)
+    gaps = chosen.groupBy(_GAP).agg(((new_files if may_add_files else F.least(new_files, F.count("*"))) - 1).alias("_spare"))
+    (spare_files,) = gaps.agg(F.sum("_spare")).first()
+    if spare_files is not None:
+        rows = read_listed(chosen, stored.schema).withColumn("_file", stored_file())
+        targets = chosen.join(gaps, _GAP).select(F.col("file").alias("_file"), _GAP, "_spare")
+        placed = join_summary(rows, targets, ["_file"]).drop("_file")
+        draft.replace(name, _sorted_within_gaps(placed, key, spare_files), keep=plan.where("NOT chosen"), folder_by=_GAP)
 
 
 def rebuild(
-    draft: Draft, name: str, rows: DataFrame, keys: Sequence[str], file: ColumnOrName, fill_pct: int = FILL_FACTOR_PCT
+    draft: Draft,
+    name: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    file: ColumnOrName,
+    fill_pct: int = FILL_FACTOR_PCT,
+    allowance: float = FILE_ALLOWANCE,
 ) -> None:
     """Store all the rows anew in key order, in files of at most ``fill_pct`` percent of the largest old ``file``.
 
-    Range bounds come from a sample, so a task aims at somewhat fewer rows than the limit. One that gets too many
-    all the same starts a second file; the limit always holds.
+    If those would be huge, the work is split by bytes, into up to ``allowance`` times as many files.
     """
     sizes = rows.select(as_column(file).alias("file")).groupBy("file").count()
     total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-    limit = math.ceil((largest or 1) * Fraction(fill_pct, 100))
-    tasks = math.ceil((total or 1) / (limit * _TASK_SHARE_OF_LIMIT))
+    limit = filled(largest or 1, fill_pct)
+    tasks = tasks_for(total or 0, stored_bytes(rows), limit, allowance)
     ordered = in_key_order(rows, [F.asc_nulls_last(key) for key in keys], partitions=tasks)
     draft.replace(name, ordered, maxRecordsPerFile=limit)
 
 
-def with_file_numbers(stored: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Add the number of each row's file, counting from 1 in key order, to a table rebuilt on a unique key."""
+def first_rows(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``path`` of each file that has rows, with the keys of its first."""
+    return stored.where(F.col("_metadata.row_index") == 0).select(listed_path("_metadata.file_path"), *keys)
+
+
+def with_file_numbers(stored: DataFrame, keys: Sequence[str], column: str, order: Sequence[Column] = ()) -> DataFrame:
+    """Add the number of each row's file, from 1, to a table in the order of a unique key; by default ascending."""
     placed = stored.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    first_rows = placed.where(F.col("_row") == 0).select("_file", *keys)
-    counted = with_earlier(first_rows, [], [*map(F.asc_nulls_last, keys), "_file"], earlier=(F.sum, F.lit(1)))
+    starts = placed.where(F.col("_row") == 0).select("_file", *keys)
+    counted = with_earlier(starts, [], [*(order or map(F.asc_nulls_last, keys)), "_file"], earlier=(F.sum, F.lit(1)))
     numbers = counted.select("_file", (or_zero("earlier") + 1).alias(column))
     return join_summary(placed, numbers, ["_file"]).select(*stored.columns, column)
 
 
-def _rows_changed(source: DataFrame, result: DataFrame) -> int:
-    """How many rows are in only one of two stored tables. Files that they share need no comparing."""
-    old, new = ({unquote(path) for path in stored.inputFiles()} for stored in (source, result))
-    removed, added = (read_files(source.sparkSession, sorted(paths), source.schema) for paths in (old - new, new - old))
-    surplus = F.abs(F.col("before_count") - F.col("after_count"))
-    return bag_counts(removed, added).agg(F.sum(surplus)).first()[0] or 0
-
-
 def _plan_reorganization(files: DataFrame) -> DataFrame:
     """Mark the files ``chosen`` for rewriting, and number the gap between kept files in which each lies.
 
@@ -140,21 +153,16 @@ def _plan_reorganization(files: DataFrame) -> DataFrame:
     sized = later.withColumn("mean_rows", later.agg(F.avg("row_count")).scalar())
     judged = sized.withColumn("chosen", is_small | overlaps)
     numbered = with_earlier(judged, ["key_name"], FILE_ORDER, kept_before=(F.sum, (~F.col("chosen")).cast("int")))
-    return materialize(numbered.withColumn(_GAP, or_zero("kept_before")))
+    return materialize(numbered.select("*", or_zero("kept_before").alias(_GAP), listed_path("file")))
 
 
-def _sorted_within_gaps(rows: DataFrame, key: str, chosen: DataFrame) -> DataFrame:
-    """The chosen files' rows with their gap, partitioned so that writing them by gap gives no more files than before.
+def _sorted_within_gaps(rows: DataFrame, key: str, spare_files: int) -> DataFrame:
+    """Partition the rows so that writing them by gap gives one file per gap, and ``spare_files`` more.
 
     A gap that fits one file goes to one task. The others share a range partitioning, each boundary of which adds one
     file, so the files that they have to spare set the number of partitions.
     """
-    new_files = F.least(F.count("*"), F.ceil(F.sum("row_count") / F.max("mean_rows")))
-    gaps = chosen.groupBy(_GAP).agg((new_files - 1).alias("_spare"))
-    targets = join_summary(chosen, gaps, [_GAP]).select(F.col("file").alias("_file"), _GAP, "_spare")
-    placed = join_summary(rows.withColumn("_file", stored_file()), targets, ["_file"]).drop("_file")
-
     order, spare = [F.asc(_GAP), F.asc_nulls_last(key)], F.col("_spare")
-    merged = placed.where(spare == 0).repartition(_GAP)
-    split = in_key_order(placed.where(spare > 0), order, partitions=gaps.agg(F.sum(spare)).first()[0] + 1)
+    merged = rows.where(spare == 0).repartition(_GAP)
+    split = in_key_order(rows.where(spare > 0), order, partitions=spare_files + 1)
     return merged.unionByName(split).drop("_spare").sortWithinPartitions(*order)

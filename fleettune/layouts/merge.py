@@ -1,8 +1,12 @@
-"""Keeping a layout current from row versions, with each load writing only what it changes.
+"""Keeping layouts current from row versions, with each load rewriting only the files that it changes.
 
-As in an index, an entry is identified by the layout's keys and the row's own key, so a row whose key changes
-leaves one entry and enters another. Beside the layout the store remembers the newest version applied to each
-row, also for rows that left it; that keeps a late, older version from bringing them back.
+As in an index, an entry is identified by the layout's keys and the row's own key, so a row whose key changes leaves one
+entry and enters another. After every load the layout is a plain table in key order. Three small tables lie beside it:
+
+- each row's keys and newest version, in order of the row's own key. It tells where a changed row's entry is, and keeps
+  a late, older version from bringing back a row that has left.
+- the first entry of each file, which tells the file that any entry belongs in.
+- the numbers of the versions received.
 """
 
 from collections.abc import Mapping
@@ -12,70 +16,97 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleettune.concurrency import run_together
-from fleettune.layouts.build import in_key_order
-from fleettune.layouts.definitions import Layout, LayoutError
-from fleettune.operators.ranking import first_per_group
-from fleettune.operators.versions import DELETED, VERSION, newest_versions, superseding
-from fleettune.sources.loads import apply_in_loads
-from fleettune.sources.schemas import TABLES
-from fleettune.sources.scratch import staged
-from fleettune.sources.store import REMOVED, Draft, Store
+from fleettune.functions.numeric import or_zero
+from fleettune.layouts.build import in_key_order, layout_mark, reflects, write_layout
+from fleettune.layouts.definitions import Layout
+from fleettune.layouts.maintenance import first_rows
+from fleettune.operators.bags import union_all
+from fleettune.operators.joins import join_summary
+from fleettune.operators.ordered import with_earlier
+from fleettune.operators.versions import DELETED, VERSION
+from fleettune.sources.files import listed_path, read_listed
+from fleettune.sources.increments import SIGN, replaced_rows, start_versioned, unseen_rows
+from fleettune.sources.loads import LOADS, apply_in_loads, pending_files
+from fleettune.sources.scratch import materialize
+from fleettune.sources.store import Draft, Release, Store
+
+VERSIONS_APPLIED = "versions_applied"
+
+_ROWS, _FILES, _VERSIONS, _LOADS = "{}_rows", "{}_files", "{}_versions", "{}_loads"
 
 
 def keep_layout_current(
-    store: Store,
-    layout: Layout,
-    tables: Mapping[str, DataFrame],
-    versions: DataFrame,
-    consolidate: bool = True,
-    **load_options,
+    store: Store, layout: Layout, tables: Mapping[str, DataFrame], versions: DataFrame, loads: int = LOADS
 ) -> DataFrame:
-    """Build the layout if the store lacks it, merge the versions not yet applied, and return it as stored.
+    """Merge the files of ``versions`` that are not applied yet into the layout, and return it as stored.
 
-    With ``consolidate``, the loads' changes are finally folded into one ordered copy, which is read without a shuffle.
-    Turn it off if the layout is merged more often than it is read. ``load_options`` go to ``apply_in_loads``.
+    Besides its own columns it holds the row's key and ``version_no``. If the store lacks it, or its definition or the
+    table itself has changed, it is first built anew, and all versions are applied to that.
     """
-    if layout.descending or layout.include is None:
-        raise LayoutError(f"{layout.name}: merging needs ascending keys and a list of included columns")
-    if layout.name not in store.current():
-        rows = layout.source_rows(tables).withColumn(VERSION, F.lit(None).cast("long"))
-        entries = rows.select(*_entry_columns(layout))
-        with store.publish() as draft:
-            draft.upsert(layout.name, in_key_order(entries, layout.order()), _entry_key(layout))
-            draft.marks[layout.name] = layout.as_json()
-    if store.current().marks[layout.name] != layout.as_json():
-        raise LayoutError(f"{layout.name}: the store holds it under another definition")
-    apply_in_loads(store, f"{layout.name}_loads", versions, partial(merge_versions, layout), **load_options)
-    if consolidate:
-        with store.publish() as draft:
-            draft.consolidate(layout.name)
+    mark = layout_mark(layout, tables)
+    with store.publish() as draft:
+        if not (reflects(draft, layout, mark) and VERSIONS_APPLIED in draft.marks[layout.name]):
+            _start(draft, layout, layout.source_rows(tables))
+            draft.marks[layout.name] = mark | {VERSIONS_APPLIED: 0}
+    apply_in_loads(store, _LOADS.format(layout.name), versions, partial(merge_versions, layout), loads)
     return store.read(layout.name)
 
 
+def is_current(release: Release, layout: Layout, tables: Mapping[str, DataFrame], versions: DataFrame) -> bool:
+    """Whether the stored layout reflects the table as it is now, and every file of the versions."""
+    pending = pending_files(release, _LOADS.format(layout.name), versions)
+    return reflects(release, layout, layout_mark(layout, tables)) and pending.isEmpty()
+
+
 def merge_versions(layout: Layout, draft: Draft, versions: DataFrame) -> None:
     """Apply one batch of inserts, updates and deletes. Versions that were applied before change nothing."""
-    row_key, applied = list(TABLES[layout.table].key), f"{layout.name}_versions"
-    newest = newest_versions(versions, row_key)
-    if applied in draft:
-        newest = superseding(newest, draft.read(applied, matching=newest.select(*row_key)), row_key)
-
-    with staged(draft.spark, newest) as changes:
-        live = layout.source_rows({layout.table: changes.where(~F.col(DELETED))})
-        entering = live.select(*_entry_columns(layout)).withColumn(REMOVED, F.lit(False))
-        leaving = draft.read(layout.name, matching=changes.select(*row_key)).withColumn(REMOVED, F.lit(True))
-        entries = first_per_group(entering.unionByName(leaving), _entry_key(layout), [REMOVED])
-        run_together(
-            draft.spark,
-            [
-                partial(draft.upsert, layout.name, entries, _entry_key(layout)),
-                partial(draft.upsert, applied, changes.select(*row_key, VERSION), row_key),
-            ],
-        )
-
-
-def _entry_key(layout: Layout) -> list[str]:
-    return list(dict.fromkeys([*layout.keys, *TABLES[layout.table].key]))
-
-
-def _entry_columns(layout: Layout) -> list[str]:
-    return list(dict.fromkeys([*_entry_key(layout), *layout.include, VERSION]))
+    with unseen_rows(draft, _VERSIONS.format(layout.name), versions, [VERSION]) as arrived:
+        if not (count := arrived.count()):
+            return
+        entries = layout.source_rows({layout.table: arrived.where(~F.col(DELETED))}).select(*_columns(draft, layout), DELETED)
+        # To the layout, a version that gives no entry is a delete.
+        deletes = arrived.select(*layout.row_key, VERSION, F.lit(True).alias(DELETED))
+        with replaced_rows(draft, _ROWS.format(layout.name), union_all([entries, deletes]), layout.row_key) as moves:
+            if not moves.isEmpty():
+                _rewrite_files(draft, layout, moves)
+    mark = draft.marks[layout.name]
+    draft.marks[layout.name] = mark | {VERSIONS_APPLIED: mark[VERSIONS_APPLIED] + count}
+
+
+def _start(draft: Draft, layout: Layout, rows: DataFrame) -> None:
+    draft.drop(*[name.format(layout.name) for name in (_ROWS, _VERSIONS, _LOADS)])
+    entries = rows.select(*dict.fromkeys([*layout.entry_key, *layout.columns(rows)]), F.lit(None).cast("long").alias(VERSION))
+    steps = [
+        partial(write_layout, draft, layout, in_key_order(entries, layout.order())),
+        partial(start_versioned, draft, _ROWS.format(layout.name), rows.select(*layout.entry_key), layout.row_key),
+    ]
+    run_together(draft.spark, steps)
+    draft.replace(_FILES.format(layout.name), first_rows(draft.read(layout.name), layout.entry_key).hint("rebalance"))
+
+
+def _rewrite_files(draft: Draft, layout: Layout, moves: DataFrame) -> None:
+    """Write the files that entries enter or leave anew, and carry the others over.
+
+    Neighbouring files of that kind form a *run* and are sorted together. No new file spans two runs, so none overlaps a
+    file that is kept.
+    """
+    files, is_file = draft.read(_FILES.format(layout.name)), F.col("path").isNotNull()
+    swept = with_earlier(union_all([files, moves]), [], [*layout.order(), ~is_file], before=(F.sum, is_file.cast("int")))
+    # An entry ahead of all files goes to the first.
+    located = swept.withColumn("file_no", F.greatest(or_zero("before") + is_file.cast("int"), F.lit(1)))
+    judged = located.groupBy("file_no").agg(F.max("path").alias("path"), F.bool_and(is_file).alias("is_kept"))
+    plan = materialize(with_earlier(judged, [], ["file_no"], run=(F.sum, F.col("is_kept").cast("int"))).fillna(0, ["run"]))
+
+    kept, touched = files.join(plan.where("is_kept"), "path", "left_semi"), plan.where(~F.col("is_kept"))
+    old = read_listed(touched.dropna(), draft.read_folders(layout.name).schema).select("*", listed_path("_metadata.file_path"))
+    staying = join_summary(old, touched.select("path", "run"), ["path"]).join(moves, layout.row_key, "left_anti")
+    entering = located.where(F.col(SIGN) > 0).join(touched.select("file_no", "run"), "file_no")
+    rows = union_all([staying, entering]).select(*_columns(draft, layout), "run")
+
+    write_layout(draft, layout, in_key_order(rows, [F.asc("run"), *layout.order()]), keep=kept, folder_by="run")
+    written = first_rows(draft.read_folders(layout.name), layout.entry_key)
+    draft.replace(_FILES.format(layout.name), kept.unionByName(written).hint("rebalance"))
+
+
+def _columns(release: Release, layout: Layout) -> list[str]:
+    return release.read_folders(layout.name).columns

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettune.concurrency import run_together
+from fleettune.functions.text import unicode_upper
 from fleettune.layouts import bitmap, build, definitions, health, maintenance, merge
 from fleettune.layouts.definitions import Layout
 from fleettune.operators.bags import union_all
@@ -68,6 +69,25 @@ def layout_prefix(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return stored.where(F.col("last_name").startswith(prefix)).select("employee_id", "first_name", "last_name")
 
 
+def employee_index_lookups(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    email: str = "Probe@Example.com",
+    department_id: int = 1,
+    status: str = "Active",
+) -> DataFrame:
+    """Find staff by email in any case, and by department and status, each from its own stored layout alone."""
+    store, by_email, by_department = Store(spark, output_dir), definitions.EMP_BY_EMAIL, definitions.EMP_BY_DEPT_STATUS
+    build.build_outdated(store, [by_email, by_department], read_tables(spark, data_dir, ["employees"]))
+    searches = {
+        by_email.name: F.col("email_upper") == unicode_upper(F.lit(email)),
+        by_department.name: (F.col("department_id") == department_id) & (F.col("status") == status),
+    }
+    found = union_all(store.read(name).where(test).withColumn("layout_name", F.lit(name)) for name, test in searches.items())
+    return found.select("layout_name", "employee_id", "first_name", "last_name", "email", "salary")
+
+
 def layout_bitmap(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store bitmaps of the employees by status and by department, and count each combination from those."""
     employees = read_table(spark, data_dir, "employees")

@@ -1,10 +1,8 @@
 """Results as bags: row order does not matter, repeats do, and null equals null."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +37,12 @@ def bag_difference(before: DataFrame, after: DataFrame, columns: Sequence[str] |
     return differing(bag_counts(before, after, columns))
 
 
+def rows_changed(before: DataFrame, after: DataFrame) -> int:
+    """How many rows one side has and the other lacks."""
+    surplus = F.abs(F.col("before_count") - F.col("after_count"))
+    return bag_counts(before, after).agg(F.sum(surplus)).first()[0] or 0
+
+
 def differing(counts: DataFrame) -> DataFrame:
     """Keep the counted rows that differ, and name the ``side`` that has more of each."""
     surplus = F.col("before_count") - F.col("after_count")
@@ -48,23 +52,7 @@ def differing(counts: DataFrame) -> DataFrame:
 def without_copies(rows: DataFrame, key: Sequence[str], *columns: ColumnOrName) -> DataFrame:
     """The key and the given columns, once per key, where rows with equal keys are equal throughout.
 
-    In batch, a plain DISTINCT over the few columns needed folds copies in a hash aggregate before the shuffle, where
-    picking a row per key would have to sort. A stream remembers only the key.
-    """
-    narrow = rows.select(*key, *columns)
-    return _thinned(narrow, list(key)).dropDuplicates(list(key)) if rows.isStreaming else narrow.distinct()
-
-
-def _thinned(stream: DataFrame, key: list[str]) -> DataFrame:
-    """Drop the copies within each Arrow batch.
-
-    Streaming deduplication has no step before its shuffle, so a row resent millions of times would swamp one task.
+    A plain DISTINCT over the few columns needed folds copies in a hash aggregate before the shuffle, where picking a
+    row per key would have to sort.
     """
-
-    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pa.table(batch.select(key)).append_column("_row", pa.array(np.arange(batch.num_rows)))
-            firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
-
-    return stream.mapInArrow(first_of_each_key, stream.schema)
+    return rows.select(*key, *columns).distinct()

@@ -1,4 +1,8 @@
-"""Keeping statistics in a store. Saving a table's statistics replaces all its earlier ones and no others."""
+"""Keeping statistics in a store. Saving a table's statistics replaces all its earlier ones and no others.
+
+The store remembers which tables have histograms and key statistics. Once asked for, they are renewed with every
+analysis of the table, so the kinds never contradict each other.
+"""
 
 from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
@@ -9,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleettune.concurrency import run_together
 from fleettune.functions.times import Moment, moment
+from fleettune.operators.bags import union_all
 from fleettune.profiling.columns import column_statistics, value_counts
 from fleettune.profiling.histograms import exact_histograms, histogram_kind
 from fleettune.profiling.keys import key_statistics
@@ -21,6 +26,9 @@ COLUMN_STATISTICS = "column_statistics"
 HISTOGRAMS = "histograms"
 KEY_STATISTICS = "key_statistics"
 
+# The marks that say what a table has besides its table and column statistics.
+_HAS_HISTOGRAMS, _KEYS = "{}_has_histograms", "{}_analyzed_keys"
+
 
 def save_table_statistics(draft: Draft, tables: Mapping[str, DataFrame], as_of: Moment) -> None:
     """Gather and store rows, columns, files and bytes of the tables."""
@@ -30,29 +38,34 @@ def save_table_statistics(draft: Draft, tables: Mapping[str, DataFrame], as_of:
 def save_column_statistics(
     draft: Draft, tables: Mapping[str, DataFrame], as_of: Moment, with_histograms: bool = False
 ) -> None:
-    """Gather and store exact statistics of all columns, and their histograms if asked, from one scan."""
-    counts = materialize(value_counts(tables)) if with_histograms else value_counts(tables)
+    """Gather and store exact statistics of all columns, and histograms if asked now or before, from one scan."""
+    draft.marks.update({_HAS_HISTOGRAMS.format(name): True for name in tables if with_histograms})
+    bucketed = [name for name in tables if _HAS_HISTOGRAMS.format(name) in draft.marks]
+    counts = materialize(value_counts(tables)) if bucketed else value_counts(tables)
     statistics = column_statistics(counts).withColumns(
         {"histogram": histogram_kind("num_distinct"), "last_analyzed": moment(as_of)}
     )
     steps = [partial(_save, draft, COLUMN_STATISTICS, statistics, tables)]
-    if with_histograms:
-        steps.append(lambda: _save(draft, HISTOGRAMS, exact_histograms(counts), tables))
+    if bucketed:
+        steps.append(lambda: _save(draft, HISTOGRAMS, exact_histograms(counts.where(F.col("table_name").isin(bucketed))), bucketed))
     run_together(draft.spark, steps)
 
 
-def save_key_statistics(draft: Draft, name: str, rows: DataFrame, keys: Sequence[Sequence[str]]) -> None:
-    """Gather and store the distinct values and clustering factor of a table's keys."""
-    _save(draft, KEY_STATISTICS, key_statistics(rows, keys).select(F.lit(name).alias("table_name"), "*"), [name])
-
-
-def analyze(draft: Draft, tables: Mapping[str, DataFrame], as_of: Moment, with_histograms: bool = False) -> None:
-    """Gather and store both table and column statistics."""
+def analyze(
+    draft: Draft,
+    tables: Mapping[str, DataFrame],
+    as_of: Moment,
+    with_histograms: bool = False,
+    keys: Mapping[str, Sequence[Sequence[str]]] | None = None,
+) -> None:
+    """Gather and store table and column statistics, and those of the ``keys`` given for a table now or before."""
+    draft.marks.update({_KEYS.format(name): [list(key) for key in own] for name, own in (keys or {}).items()})
     run_together(
         draft.spark,
         [
             partial(save_table_statistics, draft, tables, as_of),
             partial(save_column_statistics, draft, tables, as_of, with_histograms),
+            partial(_save_key_statistics, draft, tables),
         ],
     )
 
@@ -82,6 +95,17 @@ def refresh_stale(store: Store, tables: Mapping[str, DataFrame], as_of: Moment,
     return decisions.join(_last_analyses(draft).withColumnRenamed("num_rows", "stored_rows"), "table_name")
 
 
+def _save_key_statistics(draft: Draft, tables: Mapping[str, DataFrame]) -> None:
+    def of_table(name: str) -> DataFrame:
+        # An exported table says which file holds a row at its source. Any other is measured on its own files.
+        file = "file_id" if "file_id" in tables[name].columns else "_metadata.file_path"
+        figures = key_statistics(tables[name].withColumn("file_id", F.col(file)), draft.marks[_KEYS.format(name)])
+        return figures.select(F.lit(name).alias("table_name"), "*")
+
+    if keyed := [name for name in tables if draft.marks.get(_KEYS.format(name))]:
+        _save(draft, KEY_STATISTICS, union_all(run_together(draft.spark, [partial(of_table, name) for name in keyed])), keyed)
+
+
 def _last_analyses(draft: Draft) -> DataFrame:
     # Table statistics can be gathered alone, so only the column statistics tell when a table was last analyzed.
     return draft.read(COLUMN_STATISTICS).select("table_name", "num_rows", "last_analyzed").distinct()

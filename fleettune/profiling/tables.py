@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from fleettune.functions.numeric import or_zero
 from fleettune.functions.times import Moment, days_since, moment
 from fleettune.operators.bags import union_all
+from fleettune.sources.files import file_listing
 from fleettune.sources.schemas import TABLE_KEY
 
 
 def table_statistics(tables: Mapping[str, DataFrame], as_of: Moment) -> DataFrame:
     """Rows, columns, files and bytes of tables read straight from Parquet. No data column is read."""
-    opens_file = F.col("_metadata.row_index") == 0
     return union_all(
-        rows.select(opens_file.alias("opens_file"), "_metadata.file_size").select(
+        file_listing(rows).select(
             F.lit(name).alias("table_name"),
-            F.count("*").alias("num_rows"),
+            rows.agg(F.count("*")).scalar().alias("num_rows"),
             F.lit(len(rows.columns)).alias("num_columns"),
-            F.count_if("opens_file").alias("file_count"),
-            or_zero(F.sum(F.when(F.col("opens_file"), F.col("file_size")))).alias("total_bytes"),
+            F.count("*").alias("file_count"),
+            or_zero(F.sum("length")).alias("total_bytes"),
             moment(as_of).alias("last_analyzed"),
         )
         for name, rows in tables.items()

@@ -13,12 +13,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting wherever the measured partitions of one side are small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The streams remember every id that they have seen, which is too much for the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # One load or micro-batch generates more classes than the default 100, and the next would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -36,7 +30,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session on the master given to ``spark-submit``, or else on this machine.
 
     ``settings`` override what was submitted, and that overrides the recommended settings. On one machine the shuffle
-    partitions default to one per core, as a stream keeps a state store for each of them.
+    partitions default to one per core.
     """
     given = dict(settings or {})
     # What was submitted can be read only once the JVM is up.

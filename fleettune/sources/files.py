@@ -1,10 +1,15 @@
-"""Small control files and temporary folders, on whichever file system Spark is configured for."""
+"""Control files, temporary folders and tables of data files, on whichever file system Spark is configured for."""
 
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from fleettune.functions import ColumnOrName
+from fleettune.functions.numeric import wide_sum
 
 
 class Folder:
@@ -20,10 +25,9 @@ class Folder:
         """The folder's full path, with its file system."""
         return self._fs.makeQualified(self._path).toString()
 
-    def newest(self, pattern: str) -> str | None:
-        """The last name, in sorted order, that matches the glob pattern; None if none does."""
-        matches = self._fs.globStatus(self._new_path(self._path, pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of that name lies in this one."""
+        return self._fs.exists(self._new_path(self._path, name))
 
     def read(self, name: str) -> str:
         """The text of a file."""
@@ -55,3 +59,45 @@ class Folder:
             yield made.toString()
         finally:
             self._fs.delete(made, True)
+
+
+def file_listing(rows: DataFrame) -> DataFrame:
+    """``path``, ``length`` and ``modified_at`` of the files that the rows are read from. No file is opened.
+
+    Spark holds the names of a scan's files in any case. Here and in ``read_listed`` they are handed from one scan to
+    another within the JVM.
+    """
+    spark = rows.sparkSession
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    uris = spark._jsparkSession.createDataset(names, _as_text(spark))
+    files = _load(spark.read.format("binaryFile"), DataFrame(uris.toDF(), spark).select(listed_path("value")))
+    return files.select("path", "length", F.col("modificationTime").alias("modified_at"))
+
+
+def read_listed(files: DataFrame, schema: StructType) -> DataFrame:
+    """The rows of the Parquet files at or below each ``path`` of a listing. Other files are not opened."""
+    return _load(files.sparkSession.read.format("parquet").schema(schema), files)
+
+
+def listed_path(uri: ColumnOrName) -> Column:
+    """A path from ``_metadata``, which is escaped like a URI, as a listing spells it."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))).alias("path")
+
+
+def fingerprint(table: DataFrame) -> str:
+    """A text that changes whenever the table does. It is taken from its files, or from its rows if it has no files."""
+
+    def summed(rows: DataFrame) -> tuple:
+        return rows.agg(F.count("*"), wide_sum(F.xxhash64(F.to_json(F.struct("*"))))).first()
+
+    files, checksum = summed(file_listing(table).withColumn("modified_at", F.unix_micros("modified_at")))
+    return f"{files} files, {checksum}" if files else "{} rows, {}".format(*summed(table))
+
+
+def _load(reader: DataFrameReader, files: DataFrame) -> DataFrame:
+    paths = getattr(files.select("path")._jdf, "as")(_as_text(files.sparkSession)).collect()
+    return DataFrame(reader.option("recursiveFileLookup", True)._jreader.load(paths), files.sparkSession)
+
+
+def _as_text(spark: SparkSession):
+    return spark._jvm.org.apache.spark.sql.Encoders.STRING()

@@ -1,53 +1,51 @@
 """Loading raw export lines into one typed table per view, with a quarantine for the rest."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleettune.concurrency import run_together
+from fleettune.functions.times import second_number
 from fleettune.operators.bags import union_all
-from fleettune.sources.exports import LINE_COLUMNS, LOADED, VIEWS, good_lines, judge_lines
-from fleettune.sources.scratch import staged
+from fleettune.operators.ranges import near_values
+from fleettune.sources.exports import LINE_COLUMNS, LOADED, VIEWS, judge_lines
 from fleettune.sources.store import Draft, Release, Store
 
 QUARANTINE = "quarantine"
+STORED_IDS = "export_lines"
 
 _IDENTITY = ["export_id", "instance_id", "captured_at"]
+_RAW_COLUMNS = [*LINE_COLUMNS, "view_name", "payload"]
+_TABLES = {view: [*LINE_COLUMNS, *(field.name for field in fields)] for view, fields in VIEWS.items()}
+_TABLES |= {QUARANTINE: [*_RAW_COLUMNS, "outcome"], STORED_IDS: ["capture_second", "export_id"]}
 
 
 def ingest_exports(store: Store, exports: DataFrame) -> None:
+    """Publish any frame of export lines as one load."""
+    with store.publish() as draft:
+        ingest_load(draft, exports)
+
+
+def ingest_load(draft: Draft, exports: DataFrame) -> None:
     """Append the lines that the store does not hold yet, each to its view's table or to the quarantine.
 
-    The input is read once and set down by view, so that each view is parsed under its own narrow schema. Whatever
-    did not reach a view's table is then quarantined with the reason. All tables grow in one release, so neither a
-    rerun nor a restart after a failure can store a line twice.
+    A copy has the capture time of its original, so only the stored ids of the load's own captures are read. Each line
+    is then judged once, and one write fills all tables. They grow in one release, so neither a rerun nor a restart
+    after a failure can store a line twice.
     """
-    with store.publish() as draft:
-        lines = exports.select(*LINE_COLUMNS, "view_name", "payload")
-        if QUARANTINE in draft:
-            lines = lines.join(stored_lines(draft), "export_id", "left_anti")
-        known_view = F.when(F.col("view_name").isin(*VIEWS), F.col("view_name"))
-
-        with staged(store.spark, lines.withColumn("known_view", known_view), ["known_view"]) as new_lines:
-            if QUARANTINE in draft and new_lines.isEmpty():
-                return
-            run_together(store.spark, [partial(_load_view, draft, new_lines, view) for view in VIEWS])
-            rejected = new_lines.join(_loaded_lines(draft), "export_id", "left_anti").distinct()
-            draft.append(QUARANTINE, judge_lines(rejected).select(*lines.columns, "outcome"))
+    arrived = exports.select(*_RAW_COLUMNS, second_number("captured_at").alias("capture_second"))
+    lines = arrived.distinct()
+    if STORED_IDS in draft:
+        lines = lines.join(draft.read(STORED_IDS).where(near_values(arrived, "capture_second")), "export_id", "left_anti")
+    is_good = F.col("outcome") == LOADED
+    routed = judge_lines(lines).withColumns(
+        {"table": F.when(is_good, F.col("view_name")).otherwise(QUARANTINE), "payload": F.when(~is_good, F.col("payload"))}
+    )
+    draft.append_by("table", routed, _TABLES, index=STORED_IDS)
 
 
 def stored_lines(release: Release) -> DataFrame:
     """Every stored line's id, capture, view and outcome, gathered from the tables that hold them."""
-    return _loaded_lines(release).unionByName(release.read(QUARANTINE).select(*_IDENTITY, "view_name", "outcome"))
-
-
-def _load_view(draft: Draft, lines: DataFrame, view: str) -> None:
-    draft.append(view, good_lines(lines.where(F.col("known_view") == view), view))
-
-
-def _loaded_lines(release: Release) -> DataFrame:
-    return union_all(
+    loaded = [
         release.read(view).select(*_IDENTITY, F.lit(view).alias("view_name"), F.lit(LOADED).alias("outcome"))
         for view in VIEWS
-    )
+    ]
+    return union_all([*loaded, release.read(QUARANTINE).select(*_IDENTITY, "view_name", "outcome")])

@@ -1,45 +1,70 @@
-"""Working through a growing table in loads, in order of arrival."""
+"""Working through a growing table in loads.
+
+Progress is recorded by file and not by time, so it does not matter how late a file lands or what its clocks said.
+"""
 
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleettune.functions.times import moment
-from fleettune.sources.store import Draft, Store
+from fleettune.functions.numeric import MICROS_PER_SECOND, whole_quotient
+from fleettune.functions.times import moment, seconds_between
+from fleettune.sources.files import file_listing, read_listed
+from fleettune.sources.store import Draft, Release, Store
+
+LOADS = 3
 
 
 def apply_in_loads(
-    store: Store,
-    name: str,
-    rows: DataFrame,
-    apply_load: Callable[[Draft, DataFrame], None],
-    loads: int = 3,
-    overlap_hours: float = 24,
+    store: Store, name: str, table: DataFrame, apply_load: Callable[[Draft, DataFrame], None], loads: int = LOADS
 ) -> None:
-    """Cut the rows not yet applied into ``loads`` spans of ``received_at``, and publish one release for each.
+    """Apply the files of a Parquet table that are new or changed, cut into ``loads`` spans of ``received_at``.
 
-    The mark ``name`` records, in the same release as its effects, how far each load reached, so a stopped run resumes
-    after its last finished load. Files from different servers do not land in exact order of arrival, so a run's first
-    load reaches ``overlap_hours`` back behind the mark: ``apply_load`` must ignore rows that it has seen. After a
-    backfill of older rows, run once with an overlap that covers them.
+    The new files are first entered in the stored table ``name`` as one *delivery*. Each of its loads is then published
+    together with the mark ``name``, which counts them, so a stopped run resumes after its last finished load. Without
+    new files nothing is written. Files may repeat rows of earlier ones, which ``apply_load`` must ignore.
     """
     if loads < 1:
         raise ValueError(f"loads must be at least 1, not {loads}")
-    received, pending = F.col("received_at"), rows
-    progress = store.current().marks.get(name, {"loads": 0, "received_through": str(datetime.min)})
-    reached = datetime.fromisoformat(progress["received_through"])
-    if progress["loads"]:
-        pending = rows.where(received >= moment(reached - timedelta(hours=overlap_hours)))
-    first, last = pending.agg(F.min(received), F.max(received)).first()
-    if first is None:
-        return
+    _finish_delivery(store, name, table, apply_load)
+    with store.publish() as draft:
+        files = pending_files(draft, name, table)
+        if name not in draft or not files.isEmpty():
+            draft.append(name, files.withColumn("delivery", F.lit(draft.number)), order=["delivery"])
+            draft.marks[name] = {"delivery": draft.number, "loads": loads, "finished": 0}
+    _finish_delivery(store, name, table, apply_load)
+
+
+def pending_files(release: Release, name: str, table: DataFrame) -> DataFrame:
+    """The table's files that no finished delivery has held in their present state."""
+    files = file_listing(table)
+    if name not in release:
+        return files
+    progress = release.marks[name]
+    is_applied = (F.col("delivery") < progress["delivery"]) | F.lit(progress["finished"] == progress["loads"])
+    return files.join(release.read(name).where(is_applied), files.columns, "left_anti")
 
-    first, last = max(first, reached), max(last, reached)
-    for end in sorted({first + (last - first) * part / loads for part in range(1, loads + 1)}):
-        progress = {"loads": progress["loads"] + 1, "received_through": str(end)}
+
+def _finish_delivery(store: Store, name: str, table: DataFrame, apply_load: Callable[[Draft, DataFrame], None]) -> None:
+    release = store.current()
+    progress = release.marks.get(name)
+    if not progress or progress["finished"] == progress["loads"]:
+        return
+    rows = read_listed(release.read(name).where(F.col("delivery") == progress["delivery"]), table.schema)
+    load_number = _load_number(rows, progress["loads"])
+    for number in range(progress["finished"], progress["loads"]):
         with store.publish() as draft:
-            apply_load(draft, pending.where(received <= moment(end)))
-            draft.marks[name] = progress
-        pending = rows.where(received > moment(end))
+            apply_load(draft, rows.where(load_number == number))
+            draft.marks[name] = progress | {"finished": number + 1}
+
+
+def _load_number(rows: DataFrame, loads: int) -> Column:
+    """Counts from 0 and never falls along ``received_at``. A hash settles ties, so rows of one moment are cut too."""
+    first, last = rows.agg(F.min("received_at"), F.max("received_at")).first() if loads > 1 else (None, None)
+    if first is None:
+        return F.lit(0)
+    elapsed = seconds_between(moment(first), "received_at") * MICROS_PER_SECOND
+    place = elapsed * loads + F.pmod(F.hash(rows.columns[0]), F.lit(loads))
+    return whole_quotient(place, (last - first) // timedelta(microseconds=1) + 1)

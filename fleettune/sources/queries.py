@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from fleettune.concurrency import run_together
 from fleettune.operators.bags import union_all
 from fleettune.sources.formats import FORMATS, read_export, write_export
-from fleettune.sources.ingest import ingest_exports, stored_lines
+from fleettune.sources.ingest import ingest_load, stored_lines
+from fleettune.sources.loads import apply_in_loads
 from fleettune.sources.schemas import CURSOR_KEY
 from fleettune.sources.scratch import new_folder
 from fleettune.sources.store import Store
@@ -16,9 +17,9 @@ from fleettune.sources.tables import read_table
 
 
 def telemetry_export_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Validate the raw view exports into typed tables and a quarantine; returns every stored line's outcome."""
-    store = Store(spark, output_dir)
-    ingest_exports(store, read_table(spark, data_dir, "view_exports"))
+    """Validate newly landed view exports into typed tables and a quarantine; returns every stored line's outcome."""
+    store, exports = Store(spark, output_dir), read_table(spark, data_dir, "view_exports")
+    apply_in_loads(store, "export_loads", exports, ingest_load, loads=1)
     return stored_lines(store.current())
 
 

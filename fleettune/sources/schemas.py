@@ -82,6 +82,10 @@ TABLES = {
         index_physical array<struct<partition_number: bigint, index_type_desc: string,
             avg_fragmentation_in_percent: double, page_count: bigint>>""",
     ),
+    "column_types": TableSpec(
+        ("instance_id", "object_id", "column_id"),
+        "instance_id bigint, object_id bigint, column_id bigint, data_type string, avg_width bigint",
+    ),
     "view_exports": TableSpec(
         ("export_id",),
         """export_id bigint, instance_id bigint, captured_at timestamp_ntz, received_at timestamp_ntz,
@@ -94,6 +98,7 @@ TABLES_WITH_COPIES = ("order_versions", "statement_log", "session_samples", "wai
 
 # Ids and names are local to a server, so every telemetry key starts with instance_id.
 TABLE_KEY = ["instance_id", "object_id"]
+TABLE_COLUMN_KEY = ["instance_id", "object_id", "column_id"]
 INDEX_KEY = ["instance_id", "object_id", "index_id"]
 STATEMENT_KEY = ["instance_id", "sql_id"]
 CURSOR_KEY = ["instance_id", "sql_id", "child_number"]

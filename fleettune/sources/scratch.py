@@ -1,11 +1,12 @@
 """Working space that every executor can reach and that outlives the loss of one."""
 
 import atexit
+import itertools
 import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from fleettune.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Stage = Callable[[DataFrame], DataFrame]
+
 _setup_lock = threading.Lock()
 
 
@@ -46,15 +49,27 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(spark: SparkSession, rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """The rows as a Parquet table in the shared space, which exists until the block ends.
+def staging(spark: SparkSession, **write_options) -> Iterator[Stage]:
+    """Give a function that writes rows as a Parquet table in the shared space, which exists until the block ends.
 
     Unlike with ``materialize``, readers get pruning and a true size for choosing joins, and a job that runs for
     months leaves nothing behind.
     """
     with Folder(spark, shared_root(spark)).temporary_subfolder() as folder:
-        rows.write.partitionBy(list(partition_by)).parquet(f"{folder}/rows")
-        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+        numbers = itertools.count()
+
+        def stage(rows: DataFrame) -> DataFrame:
+            rows.write.parquet(path := f"{folder}/{next(numbers)}", **write_options)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        yield stage
+
+
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows as one such table."""
+    with staging(spark) as stage:
+        yield stage(rows)
 
 
 def _local_root(spark: SparkSession) -> str:

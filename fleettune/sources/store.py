@@ -8,7 +8,8 @@ numbered release file then says which folders make up each table::
 
 Readers follow the newest release file. They keep the old copy until the new one is whole, and a job that stops
 early publishes nothing. A release also carries marks, such as the last load applied, so data and progress move
-together. Spark reads and writes all the data; this module only keeps the list of folders.
+together. Spark reads and writes all the data; this module only keeps the list of folders. A table that carries single
+files over from an earlier state names those in a Parquet table of its own, never in the release file.
 
 One application writes a store at a time. Nothing here deletes data: folders that no wanted release lists are left to
 the retention policy of the storage.
@@ -29,13 +30,13 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 from fleettune.concurrency import run_together
 from fleettune.operators.joins import null_safe_match
 from fleettune.operators.ranking import first_per_group
-from fleettune.sources.files import Folder
+from fleettune.sources.files import Folder, read_listed
 from fleettune.sources.scratch import new_folder
 
 # In the changes given to an upsert, true in this column removes the row with that key.
 REMOVED = "_removed"
-# An upserted table is rewritten as one folder once it is spread over this many.
-MAX_CHANGE_FOLDERS = 16
+# The folders of a table that grows by appends or upserts are merged this many at a time.
+FAN_IN = 8
 
 _WRITE_NO = "_write_no"
 
@@ -45,6 +46,10 @@ class _Table:
     schema: dict
     paths: list[str]
     key: list[str] = field(default_factory=list)
+    # The folder of the table that lists further files.
+    listing: str | None = None
+    # How often the table has grown since its first folder was written.
+    additions: int = 0
 
 
 class Release:
@@ -65,7 +70,7 @@ class Release:
         return sorted(self._tables)
 
     def paths(self, name: str) -> list[str]:
-        """The folders and files that hold a table."""
+        """The folders that hold a table, besides any files that it carries over."""
         return [path if _is_absolute(path) else f"{self._root}/{path}" for path in self._tables[name].paths]
 
     def read(self, name: str, matching: DataFrame | None = None, lasting: Column | None = None) -> DataFrame:
@@ -76,7 +81,10 @@ class Release:
         So does ``lasting``, a condition on any columns that stays true of a row once it has become true.
         """
         table = self._tables[name]
-        rows = read_files(self.spark, self.paths(name), StructType.fromJson(table.schema))
+        rows = self.read_folders(name)
+        if table.listing:
+            carried = self.spark.read.schema("path string").parquet(f"{self._root}/{table.listing}")
+            rows = read_listed(carried.union(self.spark.range(1).select(F.explode(F.lit(self.paths(name))))), rows.schema)
         if lasting is not None:
             rows = rows.where(lasting)
         if matching is not None:
@@ -87,20 +95,26 @@ class Release:
             rows = first_per_group(rows, table.key, [F.desc(_WRITE_NO)])
         return rows.where(~F.col(REMOVED)).drop(_WRITE_NO, REMOVED)
 
+    def read_folders(self, name: str) -> DataFrame:
+        """The rows as they lie in a table's folders, without the files that it carries over."""
+        return read_files(self.spark, self.paths(name), StructType.fromJson(self._tables[name].schema))
+
 
 class Draft(Release):
     """The next release, while it is being written. It reads its own writes; nobody else sees them."""
 
     def replace(
-        self, name: str, rows: DataFrame, keep: Sequence[str] = (), folder_by: str | None = None, **options
+        self, name: str, rows: DataFrame, keep: DataFrame | None = None, folder_by: str | None = None, **options
     ) -> None:
-        """Make ``rows`` the table's content, along with the existing files ``keep``, which are not copied.
+        """Make ``rows`` the table's content, along with the files that ``keep`` lists by ``path``, which are not copied.
 
         Rows that differ in the column ``folder_by`` go to separate subfolders, and the column is not part of the
         table. ``options`` go to the Parquet writer.
         """
         schema = (rows.drop(folder_by) if folder_by else rows).schema
-        self.link(name, [*keep, self._write(name, rows, partitionBy=folder_by, **options)], schema)
+        self.link(name, [self._write(name, rows, partitionBy=folder_by, **options)], schema)
+        if keep is not None:
+            self._tables[name].listing = self._write(f"{name}/carried", keep.select("path"))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, writing them side by side."""
@@ -119,36 +133,67 @@ class Draft(Release):
         relative = [path.removeprefix(f"{self._root}/") for path in paths]
         self._tables[name] = _Table(schema.jsonValue(), relative, list(key))
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, creating it if it is missing."""
+    def drop(self, *names: str) -> None:
+        """Forget any tables and marks of these names. No file is removed."""
+        for name in names:
+            self._tables.pop(name, None)
+            self.marks.pop(name, None)
+
+    def append(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> None:
+        """Add rows to a table, creating it if it is missing. Its files follow ``order``, so filters on that skip data."""
         self._check_columns(name, rows, key=[])
-        self.replace(name, rows, keep=self._tables[name].paths if name in self else ())
+        self._grow(name, self._write(name, _in_order(rows, order)), rows.schema, order)
+
+    def append_by(self, column: str, rows: DataFrame, tables: Mapping[str, Sequence[str]], index: str) -> None:
+        """Append each row to the table that its ``column`` names, and every row to the table ``index``, in one write.
+
+        ``tables`` gives the columns of them all. The files are in the order of the index's columns.
+        """
+        written = self._write(index, rows.sortWithinPartitions(column, *tables[index]), partitionBy=column)
+        parts = {name: path for name in tables if Folder(self.spark, self._root).has(path := f"{written}/{column}={name}")}
+        for name, columns in tables.items():
+            self._check_columns(name, own := rows.select(*columns), key=[])
+            if name == index and parts:
+                self._grow(name, written, own.schema, order=columns)
+            elif name in parts:
+                self._grow(name, parts[name], own.schema, order=())
+            elif name not in self:
+                self.link(name, [], own.schema)
 
     def upsert(self, name: str, changes: DataFrame, key: Sequence[str]) -> None:
         """Insert, replace or remove rows by key, null being a value. ``changes`` has each key at most once.
 
         Only the changes are written, in key order within each file so that filters on the key skip data.
         """
-        earlier = self._tables[name].paths if name in self else []
-        self._add_changes(name, changes, list(key), earlier)
-        if len(earlier) + 1 >= MAX_CHANGE_FOLDERS:
-            self.consolidate(name)
-
-    def consolidate(self, name: str) -> None:
-        """Rewrite an upserted table as one folder in key order, without replaced and removed rows."""
-        key = self._tables[name].key
-        self._add_changes(name, self.read(name).repartitionByRange(*_key_order(key)), key, earlier=[])
+        write_no = self._tables[name].additions + 1 if name in self and self._tables[name].paths else 0
+        removed = F.col(REMOVED) if REMOVED in changes.columns else F.lit(False)
+        rows = changes.withColumns({REMOVED: removed, _WRITE_NO: F.lit(write_no)})
+        self._check_columns(name, rows, list(key))
+        self._grow(name, self._write(name, _in_order(rows, key)), rows.schema, order=key, key=key)
 
     def content(self) -> dict:
         """What the release file will say."""
         return {"tables": {name: asdict(table) for name, table in self._tables.items()}, "marks": self.marks}
 
-    def _add_changes(self, name: str, changes: DataFrame, key: list[str], earlier: list[str]) -> None:
-        removed = F.col(REMOVED) if REMOVED in changes.columns else F.lit(False)
-        rows = changes.withColumns({REMOVED: removed, _WRITE_NO: F.lit(len(earlier))})
-        self._check_columns(name, rows, key)
-        path = self._write(name, rows.sortWithinPartitions(*_key_order(key)))
-        self.link(name, [*earlier, path], rows.schema, key)
+    def _grow(self, name: str, path: str, schema: StructType, order: Sequence[str], key: Sequence[str] = ()) -> None:
+        """Add a folder to a table, without letting small ones pile up.
+
+        Those after the first merge the way that digits carry in a counter. Both their number and the times that a row
+        is rewritten grow only with the logarithm of the number of additions.
+        """
+        if name not in self or not self._tables[name].paths:
+            self.link(name, [path], schema, key)
+            return
+        table = self._tables[name]
+        table.paths, table.additions = [*table.paths, path], table.additions + 1
+        carry = table.additions
+        while carry % FAN_IN == 0:
+            rows = read_files(self.spark, self.paths(name)[-FAN_IN:], schema)
+            # Removals are kept, as they may hide a row in an older folder.
+            rows = first_per_group(rows, key, [F.desc(_WRITE_NO)]) if key else rows
+            dealt = rows.repartitionByRange(*map(F.asc_nulls_last, order)) if order else rows.hint("rebalance")
+            table.paths = [*table.paths[:-FAN_IN], self._write(name, _in_order(dealt, order))]
+            carry //= FAN_IN
 
     def _check_columns(self, name: str, rows: DataFrame, key: list[str]) -> None:
         if name not in self:
@@ -172,6 +217,7 @@ class Store:
         self.root = Folder(spark, str(root or new_folder(spark, "output"))).uri
         self._releases = Folder(spark, f"{self.root}/_releases")
         self._publishing = threading.Lock()
+        self._last_seen = 0
 
     def current(self) -> Release:
         """The newest release; an empty one, numbered 0, if nothing was ever published."""
@@ -200,13 +246,18 @@ class Store:
         if draft.content() != base:
             with self._publishing:
                 number, newest = self._newest()
-                self._releases.create(f"{number + 1:012d}.json", json.dumps(_merged(base, draft.content(), newest)))
+                self._releases.create(_release_file(number + 1), json.dumps(_merged(base, draft.content(), newest)))
 
     def _newest(self) -> tuple[int, dict]:
-        name = self._releases.newest("*.json")
-        if name is None:
-            return 0, {"tables": {}, "marks": {}}
-        return int(name.removesuffix(".json")), json.loads(self._releases.read(name))
+        """Releases are numbered without gaps, so the newest is found in strides from the last one seen, not by listing."""
+        number, stride = self._last_seen, 1
+        while stride:
+            if self._releases.has(_release_file(number + stride)):
+                number, stride = number + stride, 2 * stride
+            else:
+                stride //= 2
+        self._last_seen = number
+        return number, json.loads(self._releases.read(_release_file(number))) if number else {"tables": {}, "marks": {}}
 
 
 def read_files(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
@@ -220,15 +271,20 @@ def _merged(base: Mapping, drafted: Mapping, newest: Mapping) -> dict:
     """The newest content with the changes that lead from ``base`` to ``drafted``."""
     merged = {}
     for section, entries in drafted.items():
-        changed = {name: entry for name, entry in entries.items() if entry != base[section].get(name)}
+        changed = [name for name in base[section] | entries if entries.get(name) != base[section].get(name)]
         if clashes := [name for name in changed if newest[section].get(name) != base[section].get(name)]:
             raise RuntimeError(f"Another writer changed {clashes} meanwhile; nothing was published")
-        merged[section] = newest[section] | changed
+        unchanged = {name: entry for name, entry in newest[section].items() if name not in changed}
+        merged[section] = unchanged | {name: entries[name] for name in changed if name in entries}
     return merged
 
 
-def _key_order(key: Sequence[str]) -> list:
-    return [F.asc_nulls_last(column) for column in key]
+def _in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    return rows.sortWithinPartitions(*map(F.asc_nulls_last, order)) if order else rows
+
+
+def _release_file(number: int) -> str:
+    return f"{number:012d}.json"
 
 
 def _is_absolute(path: str) -> bool:

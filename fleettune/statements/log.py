@@ -9,22 +9,30 @@ from pyspark.sql import functions as F
 
 from fleettune.functions import ColumnOrName
 from fleettune.functions.numeric import MICROS_PER_MILLI, MICROS_PER_SECOND, percent, rounded_ratio, wide_sum, widen
-from fleettune.functions.times import Moment, moment
+from fleettune.functions.times import Moment, moment, second_number
 from fleettune.operators.bags import without_copies
 from fleettune.operators.ranking import RANK, top_per_group
 
 SLOW_ABOVE_US = MICROS_PER_SECOND
 
-# A streamed log may have this column, with a watermark, to let old statement ids be forgotten.
-ARRIVAL = "_arrival"
-
 PATTERN_KEY = ["instance_id", "schema_name", "digest_text"]
 DAILY_KEY = ["instance_id", "log_date", "schema_name", "digest_text"]
+# Keys of stored statements and daily totals. With the time first, the files of other times can be skipped.
+BY_START = ["start_second", "statement_id"]
+BY_DAY_FIRST = ["log_date", *PATTERN_KEY]
+# What the totals by pattern and by day are made from.
+PATTERN_INPUTS = ["started_at", "duration_us", "rows_examined", "rows_sent"]
+DAILY_INPUTS = ["duration_us", "rows_examined", "used_index"]
 
 
 def distinct_statements(log: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """``statement_id`` and the given columns, each statement once."""
-    return without_copies(log, [name for name in ("statement_id", ARRIVAL) if name in log.columns], *columns)
+    return without_copies(log, ["statement_id"], *columns)
+
+
+def keyed_by_start(log: DataFrame, *columns: str) -> DataFrame:
+    """The columns of ``BY_START`` and the given ones."""
+    return log.select(second_number("started_at").alias("start_second"), "statement_id", *columns)
 
 
 def is_slow(above_us: int = SLOW_ABOVE_US, unindexed: bool = True) -> Column:
@@ -86,11 +94,16 @@ def slow_digests(log: DataFrame, schema: str = "companydb", k: int = 10) -> Data
 
 
 def digest_rollup(log: DataFrame) -> DataFrame:
-    """Totals per server, schema and pattern over all statements. The log may be a stream."""
-    statements = distinct_statements(log, *PATTERN_KEY, "started_at", "duration_us", "rows_examined", "rows_sent")
+    """Totals per server, schema and pattern over all statements."""
+    return with_mean_duration(pattern_totals(distinct_statements(log, *PATTERN_KEY, *PATTERN_INPUTS)))
+
+
+def pattern_totals(statements: DataFrame) -> DataFrame:
+    """The totals of distinct statements per server, schema and pattern, in a form that can be added up."""
     return statements.groupBy(*PATTERN_KEY).agg(
         F.count("*").alias("count_star"),
-        F.avg("duration_us").alias("avg_us"),
+        wide_sum("duration_us").alias("total_us"),
+        F.count("duration_us").alias("timed_count"),
         F.max("duration_us").alias("max_us"),
         F.sum("rows_examined").alias("sum_rows_examined"),
         F.sum("rows_sent").alias("sum_rows_sent"),
@@ -99,15 +112,24 @@ def digest_rollup(log: DataFrame) -> DataFrame:
     )
 
 
+def with_mean_duration(totals: DataFrame) -> DataFrame:
+    """``pattern_totals`` with ``avg_us`` in place of the two figures that it comes from."""
+    mean = F.try_divide(F.col("total_us").cast("double"), "timed_count")
+    return totals.withColumn("total_us", mean).withColumnRenamed("total_us", "avg_us").drop("timed_count")
+
+
 def dated_slow_statements(log: DataFrame, above_us: int = SLOW_ABOVE_US) -> DataFrame:
     """The slow statements with their ``log_date``: the day on which they started, however late they arrived."""
     return log.where(is_slow(above_us)).withColumn("log_date", F.col("started_at").cast("date"))
 
 
 def daily_slow_summary(log: DataFrame, above_us: int = SLOW_ABOVE_US) -> DataFrame:
-    """Totals of the slow statements per server, day, schema and pattern. The log may be a stream."""
-    slow = dated_slow_statements(log, above_us)
-    statements = distinct_statements(slow, *DAILY_KEY, "duration_us", "rows_examined", "used_index")
+    """Totals of the slow statements per server, day, schema and pattern."""
+    return daily_totals(distinct_statements(dated_slow_statements(log, above_us), *DAILY_KEY, *DAILY_INPUTS))
+
+
+def daily_totals(statements: DataFrame) -> DataFrame:
+    """The totals of distinct, dated statements per server, day, schema and pattern."""
     return statements.groupBy(*DAILY_KEY).agg(
         F.count("*").alias("slow_count"),
         F.count_if(~F.col("used_index")).alias("no_index_count"),

@@ -2,4 +2,7 @@
 
 Every stream keeps its result in a store, with its checkpoint beside it, and ends up with exactly what a batch
 run over the same rows would give: copies count once, late rows count, and a restart loses and repeats nothing.
+
+A watermark would drop late rows, and without one Spark's state would grow forever. So the queries have no state. What
+they must remember lies in ordered tables of the store, of which a batch reads only the stretches that it touches.
 """

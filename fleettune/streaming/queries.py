@@ -9,25 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from fleettune.company.sales import in_calendar_order
 from fleettune.sources.store import Store
 from fleettune.sources.tables import read_table, stream_table
+from fleettune.statements.log import with_mean_duration
 from fleettune.streaming import revenue, sessions, statements, waits
 
 
 def stream_daily_slow_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None, **options
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow the statement log and keep daily totals of its slow statements by pattern."""
     store, log = Store(spark, output_dir), stream_table(spark, data_dir, "statement_log", files_per_batch)
-    statements.follow_daily_slow_summary(log, store, **options).awaitTermination()
+    statements.follow_daily_slow_summary(log, store).awaitTermination()
     return store.read(statements.DAILY_SLOW_SUMMARY)
 
 
 def stream_digest_rollup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None, **options
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow the statement log and keep running totals of every pattern."""
     store, log = Store(spark, output_dir), stream_table(spark, data_dir, "statement_log", files_per_batch)
-    statements.follow_digest_totals(log, store, **options).awaitTermination()
-    return store.read(statements.DIGEST_TOTALS)
+    statements.follow_digest_totals(log, store).awaitTermination()
+    return with_mean_duration(store.read(statements.DIGEST_TOTALS))
 
 
 def stream_session_waits(
@@ -36,7 +37,7 @@ def stream_session_waits(
     """Follow the session polls and keep what each server's active users wait for, by minute."""
     store, samples = Store(spark, output_dir), stream_table(spark, data_dir, "session_samples", files_per_batch)
     sessions.follow_session_waits(samples, store).awaitTermination()
-    return store.read(sessions.SESSION_WAITS)
+    return store.read(sessions.SESSION_WAITS).drop(*sessions.LOOKUP_COLUMNS)
 
 
 def stream_blocking_episodes(
@@ -45,7 +46,7 @@ def stream_blocking_episodes(
     """Follow the session polls and keep each session's episodes of being blocked."""
     store, samples = Store(spark, output_dir), stream_table(spark, data_dir, "session_samples", files_per_batch)
     sessions.follow_blocking_episodes(samples, store, **options).awaitTermination()
-    return store.read(sessions.BLOCKING_EPISODES)
+    return store.read(sessions.BLOCKING_EPISODES).drop(*sessions.LOOKUP_COLUMNS)
 
 
 def stream_wait_deltas(

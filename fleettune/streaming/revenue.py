@@ -1,7 +1,7 @@
 """Keeping the monthly revenue current from the stream of order versions.
 
-The orders are summed once. After that, each batch takes the rows that it replaces out of their months and adds
-the new ones, so the orders table is never aggregated or rewritten again.
+The orders are read once, to sum them and to keep their dates and amounts in order of their ids. After that, each batch
+looks up the rows that it replaces there, takes them out of their months and adds the new ones.
 """
 
 from functools import partial
@@ -13,17 +13,17 @@ from pyspark.sql.streaming import StreamingQuery
 from fleettune.company.sales import MONTH_KEY, order_month
 from fleettune.concurrency import run_together
 from fleettune.functions.numeric import money_total
-from fleettune.operators.bags import union_all
-from fleettune.operators.versions import DELETED, VERSION, apply_versions, newest_versions, superseding
-from fleettune.sources.scratch import staged
+from fleettune.operators.versions import DELETED, VERSION
+from fleettune.sources.increments import SIGN, replaced_rows, start_versioned
 from fleettune.sources.store import Draft, Store
 from fleettune.streaming.sink import follow
 
 MONTHLY_REVENUE = "monthly_revenue"
-# The newest version seen of each changed order, deletes included.
-CHANGED_ORDERS = "changed_orders"
+# The newest version seen of each order, deletes included.
+ORDER_AMOUNTS = "order_amounts"
 
 _KEY = ["order_id"]
+_COLUMNS = [*_KEY, "order_date", "total_amount"]
 
 
 def follow_revenue(orders: DataFrame, versions: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -31,35 +31,26 @@ def follow_revenue(orders: DataFrame, versions: DataFrame, store: Store, every:
 
     The table also has ``priced_orders``, which tells a month without any amount from one whose amounts cancel out.
     """
-    changes = versions.select(*_KEY, VERSION, DELETED, "order_date", "total_amount")
-    store.declare(CHANGED_ORDERS, changes.schema, _KEY)
     if MONTHLY_REVENUE not in store.current():
         with store.publish() as draft:
-            draft.replace(MONTHLY_REVENUE, _summed(_contributions(orders, 1)))
-    return follow(changes, store, MONTHLY_REVENUE, partial(_merge_versions, orders), every)
+            steps = [
+                partial(draft.replace, MONTHLY_REVENUE, _summed(_contributions(orders.withColumn(SIGN, F.lit(1))))),
+                partial(start_versioned, draft, ORDER_AMOUNTS, orders.select(*_COLUMNS), _KEY),
+            ]
+            run_together(store.spark, steps)
+    return follow(versions.select(*_COLUMNS, VERSION, DELETED), store, MONTHLY_REVENUE, _merge_versions, every)
 
 
-def _merge_versions(orders: DataFrame, draft: Draft, batch: DataFrame) -> None:
-    with staged(draft.spark, newest_versions(batch, _KEY)) as arrived:
-        known = draft.read(CHANGED_ORDERS, matching=arrived.select(*_KEY))
-        effective = superseding(arrived, known, _KEY)
-        touched = apply_versions(orders.join(arrived, _KEY, "left_semi"), known, _KEY)
-        moves = [
-            _contributions(touched.join(effective, _KEY, "left_semi"), -1),
-            _contributions(effective.where(~F.col(DELETED)), 1),
-        ]
-        months = _summed(union_all([draft.read(MONTHLY_REVENUE), *moves]))
-        run_together(
-            draft.spark,
-            [partial(draft.replace, MONTHLY_REVENUE, months), partial(draft.upsert, CHANGED_ORDERS, effective, _KEY)],
-        )
+def _merge_versions(draft: Draft, batch: DataFrame) -> None:
+    with replaced_rows(draft, ORDER_AMOUNTS, batch, _KEY) as moves:
+        draft.replace(MONTHLY_REVENUE, _summed(draft.read(MONTHLY_REVENUE).unionByName(_contributions(moves))))
 
 
-def _contributions(orders: DataFrame, sign: int) -> DataFrame:
-    amount = F.col("total_amount")
-    return orders.select(
+def _contributions(moves: DataFrame) -> DataFrame:
+    amount, sign = F.col("total_amount"), F.col(SIGN)
+    return moves.select(
         *order_month(),
-        F.lit(sign).alias("total_orders"),
+        sign.alias("total_orders"),
         (amount * sign).alias("total_revenue"),
         (amount.isNotNull().cast("int") * sign).alias("priced_orders"),
     )

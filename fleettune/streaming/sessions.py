@@ -1,59 +1,55 @@
 """Following the session polls: what users wait for minute by minute, and episodes of being blocked."""
 
-from datetime import timedelta
-from functools import partial
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleettune.functions.numeric import or_false
-from fleettune.functions.times import epoch_seconds, minute_start, moment, seconds_between
-from fleettune.operators.bags import without_copies
+from fleettune.functions.times import epoch_seconds, minute_start, second_number, seconds_between
+from fleettune.operators.ranges import overlaps_any, value_ranges
+from fleettune.sources.increments import RunningTotals, unseen_rows
 from fleettune.sources.scratch import staged
 from fleettune.sources.store import REMOVED, Draft, Store
 from fleettune.streaming.sink import follow, follow_totals
-from fleettune.waits.sessions import distinct_samples, is_blocked, is_waiting_user
+from fleettune.waits.sessions import is_blocked, is_waiting_user
 
 SESSION_WAITS = "session_waits"
 BLOCKING_EPISODES = "blocking_episodes"
 # Polls come 10 seconds apart, so this allows for a late poll but not for a missed one.
 EPISODE_GAP_SECONDS = 15
+# The stored tables also have their times as numbers, by which they are looked up.
+LOOKUP_COLUMNS = ("first_second", "last_second")
 
-_MINUTE_KEY = ["instance_id", "minute_start", "wait_class"]
+_COUNTED_SAMPLES = f"{BLOCKING_EPISODES}_counted"
 _SESSION_KEY = ["instance_id", "sid", "serial_no"]
-# With the time first, the files of old episodes can be skipped.
-_EPISODE_KEY = ["first_seen", *_SESSION_KEY]
+# With the time first, the files of other times can be skipped.
+_MINUTE_KEY = ["first_second", "instance_id", "minute_start", "wait_class"]
+_EPISODE_KEY = ["first_second", "first_seen", *_SESSION_KEY]
 
 
-def waits_by_minute(samples: DataFrame) -> DataFrame:
-    """Samples, distinct sessions, blocked samples and longest wait per server, minute and wait class.
+def follow_session_waits(samples: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+    """Keep samples, distinct sessions, blocked samples and longest wait per server, minute and wait class.
 
-    A stream cannot count distinct values, and a set of sessions per group would have no bound. So each sample
-    gives two facts, itself and its session's bare presence, and one deduplication serves both counts.
+    A late poll counts in its own minute. Distinct counts do not add up across batches, so each sample gives two facts,
+    itself and its session's bare presence, and counting each fact once serves both counts.
     """
     facts = samples.where(is_waiting_user()).select(
         *_SESSION_KEY,
         minute_start("sampled_at").alias("minute_start"),
+        second_number(minute_start("sampled_at")).alias("first_second"),
         "wait_class",
         F.inline(F.array(F.struct("sampled_at", "seconds_in_wait", "blocking_session"), F.lit(None))),
     )
-    is_sample = F.col("sampled_at").isNotNull()
-    return (
-        without_copies(facts, [*_MINUTE_KEY, "sid", "serial_no", "sampled_at"], "seconds_in_wait", "blocking_session")
-        .groupBy(*_MINUTE_KEY)
-        .agg(
-            F.count_if(is_sample).alias("sample_count"),
-            F.count_if(~is_sample).alias("session_count"),
-            F.count_if(is_blocked()).alias("blocked_count"),
-            F.max("seconds_in_wait").alias("longest_wait_seconds"),
-        )
+    totals = RunningTotals(
+        SESSION_WAITS,
+        key=_MINUTE_KEY,
+        row_key=[*_MINUTE_KEY, "sid", "serial_no", "sampled_at"],
+        summarize=_by_minute,
+        extremes={"longest_wait_seconds": F.max},
     )
-
-
-def follow_session_waits(samples: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep ``waits_by_minute`` as a stored table. A late poll counts in its own minute."""
-    return follow_totals(waits_by_minute(samples), store, SESSION_WAITS, _MINUTE_KEY, every)
+    return follow_totals(facts, store, totals, every)
 
 
 def follow_blocking_episodes(
@@ -64,17 +60,32 @@ def follow_blocking_episodes(
     Spark's session windows would need a watermark, and so drop late samples and hold back open episodes. Instead
     each batch is merged into the stored episodes of the sessions that it touches.
     """
-    blocked = distinct_samples(samples.where(is_blocked()), "serial_no", "blocking_session", "seconds_in_wait")
-    single_samples = blocked.select(
+    blocked = samples.where(is_blocked()).select(
         *_SESSION_KEY,
         F.col("sampled_at").alias("first_seen"),
         F.col("sampled_at").alias("last_seen"),
         F.lit(1).cast("long").alias("sample_count"),
         F.col("blocking_session").alias("first_blocker"),
         F.col("seconds_in_wait").alias("longest_wait_seconds"),
+        *[second_number("sampled_at").alias(name) for name in LOOKUP_COLUMNS],
+    )
+
+    def merge_batch(draft: Draft, batch: DataFrame) -> None:
+        with unseen_rows(draft, _COUNTED_SAMPLES, batch, _EPISODE_KEY) as single_samples:
+            _merge_episodes(gap_seconds, draft, single_samples)
+
+    store.declare(BLOCKING_EPISODES, blocked.schema, _EPISODE_KEY)
+    return follow(blocked, store, BLOCKING_EPISODES, merge_batch, every)
+
+
+def _by_minute(facts: DataFrame) -> DataFrame:
+    is_sample = F.col("sampled_at").isNotNull()
+    return facts.groupBy(*_MINUTE_KEY).agg(
+        F.count_if(is_sample).alias("sample_count"),
+        F.count_if(~is_sample).alias("session_count"),
+        F.count_if(is_blocked()).alias("blocked_count"),
+        F.max("seconds_in_wait").alias("longest_wait_seconds"),
     )
-    store.declare(BLOCKING_EPISODES, single_samples.schema, _EPISODE_KEY)
-    return follow(single_samples, store, BLOCKING_EPISODES, partial(_merge_episodes, gap_seconds), every)
 
 
 def _merge_episodes(gap_seconds: int, draft: Draft, single_samples: DataFrame) -> None:
@@ -82,10 +93,10 @@ def _merge_episodes(gap_seconds: int, draft: Draft, single_samples: DataFrame) -
     # rows by the time that has passed, whatever the number of its samples.
     span = F.floor(epoch_seconds("first_seen") / gap_seconds).alias("span")
     with staged(draft.spark, single_samples.groupBy(*_SESSION_KEY, span).agg(*_united()).drop("span")) as pieces:
-        (earliest,) = pieces.agg(F.min("first_seen")).first()
-        if earliest is None:
+        if not (periods := value_ranges(single_samples, "first_second")):
             return
-        within_reach = F.col("last_seen") >= moment(earliest - timedelta(seconds=gap_seconds))
+        reach = math.ceil(gap_seconds)
+        within_reach = overlaps_any(*LOOKUP_COLUMNS, [(first - reach, last + reach) for first, last in periods])
         stored = draft.read(BLOCKING_EPISODES, matching=pieces.select(*_SESSION_KEY), lasting=within_reach)
         parts = pieces.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
 
@@ -108,4 +119,6 @@ def _united() -> list[Column]:
         F.sum("sample_count").alias("sample_count"),
         F.min_by("first_blocker", "first_seen").alias("first_blocker"),
         F.max("longest_wait_seconds").alias("longest_wait_seconds"),
+        F.min("first_second").alias("first_second"),
+        F.max("last_second").alias("last_second"),
     ]

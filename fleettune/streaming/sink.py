@@ -1,11 +1,12 @@
 """Applying each micro-batch to a store exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fleettune.sources.store import MAX_CHANGE_FOLDERS, Draft, Store, read_files
+from fleettune.sources.increments import RunningTotals
+from fleettune.sources.store import Draft, Store
 
 # Spark sets this for every micro-batch. The id lasts as long as the query's checkpoint.
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
@@ -34,32 +35,13 @@ def follow(
             if batch_id > applied["batch_id"]:
                 apply_batch(draft, batch)
                 draft.marks[mark] = {"query_id": query_id, "batch_id": batch_id}
-            else:
-                # The batch must still run, or the query's state would miss its rows.
-                batch.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(publish_batch)
+    writer = stream.writeStream.foreachBatch(publish_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start(checkpointLocation=f"{store.root}/_checkpoints/{name}")
 
 
-def follow_totals(
-    totals: DataFrame, store: Store, name: str, key: Sequence[str], every: str | None = None
-) -> StreamingQuery:
-    """Keep a streaming aggregate as the table ``name``. Each batch writes only the totals that it changed."""
-    store.declare(name, totals.schema, key)
-    return follow(totals, store, name, lambda draft, changed: draft.upsert(name, changed, key), every)
-
-
-def append_batch(draft: Draft, name: str, rows: DataFrame, fan_in: int = MAX_CHANGE_FOLDERS) -> None:
-    """Append one batch's rows to a table without letting its small folders pile up.
-
-    Folders merge the way that digits carry in a counter, ``fan_in`` at a time. Both their number and the times that a
-    row is rewritten grow only with the logarithm of the number of batches.
-    """
-    draft.append(name, rows)
-    count = draft.marks[f"{name}_appends"] = draft.marks.get(f"{name}_appends", 0) + 1
-    while count % fan_in == 0:
-        paths = draft.paths(name)
-        draft.replace(name, read_files(draft.spark, paths[-fan_in:], rows.schema), keep=paths[:-fan_in])
-        count //= fan_in
+def follow_totals(rows: DataFrame, store: Store, totals: RunningTotals, every: str | None = None) -> StreamingQuery:
+    """Keep running totals of a stream's rows. Each batch writes only the totals that it changed."""
+    totals.declare(store, rows)
+    return follow(rows, store, totals.name, totals.add, every)

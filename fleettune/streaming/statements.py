@@ -1,41 +1,37 @@
-"""Running summaries of the statement log: the batch roll-ups, run as streaming aggregations.
-
-To count a statement once however late its copy comes, the state remembers every id. ``max_disorder`` (such as
-``"6 hours"``) bounds that state where files land in order of ``received_at``, give or take that long. A copy
-carries the ``received_at`` of its original, so one that comes after its id was forgotten is behind the watermark
-and is dropped all the same. Statements that merely started long ago still count.
-"""
+"""Running summaries of the statement log: the batch roll-ups, added up batch by batch."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleettune.functions.times import epoch_seconds
+from fleettune.sources.increments import RunningTotals
 from fleettune.sources.store import Store
-from fleettune.statements.log import ARRIVAL, PATTERN_KEY, daily_slow_summary, digest_rollup
+from fleettune.statements.log import (
+    BY_DAY_FIRST,
+    BY_START,
+    DAILY_INPUTS,
+    DAILY_KEY,
+    PATTERN_INPUTS,
+    PATTERN_KEY,
+    daily_totals,
+    dated_slow_statements,
+    keyed_by_start,
+    pattern_totals,
+)
 from fleettune.streaming.sink import follow_totals
 
 DAILY_SLOW_SUMMARY = "daily_slow_summary"
 DIGEST_TOTALS = "digest_totals"
 
 
-def follow_daily_slow_summary(
-    log: DataFrame, store: Store, every: str | None = None, max_disorder: str | None = None
-) -> StreamingQuery:
+def follow_daily_slow_summary(log: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the daily totals of slow statements by pattern. A late statement amends its own day."""
-    totals = daily_slow_summary(_with_watermark(log, max_disorder))
-    return follow_totals(totals, store, DAILY_SLOW_SUMMARY, ["log_date", *PATTERN_KEY], every)
-
-
-def follow_digest_totals(
-    log: DataFrame, store: Store, every: str | None = None, max_disorder: str | None = None
-) -> StreamingQuery:
-    """Keep the running totals of every pattern."""
-    return follow_totals(digest_rollup(_with_watermark(log, max_disorder)), store, DIGEST_TOTALS, PATTERN_KEY, every)
+    totals = RunningTotals(DAILY_SLOW_SUMMARY, BY_DAY_FIRST, BY_START, daily_totals, {"max_us": F.max})
+    return follow_totals(keyed_by_start(dated_slow_statements(log), *DAILY_KEY, *DAILY_INPUTS), store, totals, every)
 
 
-def _with_watermark(log: DataFrame, max_disorder: str | None) -> DataFrame:
-    if max_disorder is None:
-        return log
-    arrival = F.timestamp_seconds(epoch_seconds("received_at"))
-    return log.withColumn(ARRIVAL, arrival).withWatermark(ARRIVAL, max_disorder)
+def follow_digest_totals(log: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+    """Keep the ``pattern_totals`` of every pattern."""
+    extremes = {"max_us": F.max, "first_seen": F.min, "last_seen": F.max}
+    totals = RunningTotals(DIGEST_TOTALS, PATTERN_KEY, BY_START, pattern_totals, extremes)
+    return follow_totals(keyed_by_start(log, *PATTERN_KEY, *PATTERN_INPUTS), store, totals, every)

@@ -2,10 +2,9 @@
 
 A late reading changes the gain of the reading after it. So a batch fetches, for each series that it touches, the
 stored readings around its own. The gains over those with the batch, less the gains over those without it, are
-exactly what the stored totals must move by.
+exactly what the stored totals must move by. Fetching more than the nearest readings does no harm, as it cancels out.
 
-Those neighbours are normally among the newest few readings of their series, which are kept in a table of their own.
-The whole history is read only for a batch that reaches back further.
+The readings are stored by server and snapshot, and a batch reads only its own servers and stretches of snapshots.
 """
 
 from functools import partial
@@ -16,22 +15,23 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fleettune.concurrency import run_together
-from fleettune.operators.joins import join_summary
-from fleettune.operators.ranking import RANK, first_per_group, top_per_group
+from fleettune.operators.bags import union_all
+from fleettune.operators.ranges import near_values, overlaps_any, value_ranges
 from fleettune.sources.schemas import SNAPSHOT_KEY
-from fleettune.sources.scratch import staged
+from fleettune.sources.scratch import Stage, staging
 from fleettune.sources.store import Draft, Store
-from fleettune.streaming.sink import append_batch, follow
+from fleettune.streaming.sink import follow
 from fleettune.waits.deltas import GAINS, SERIES_KEY, complete_readings, real_wait_gains
 
 SNAPSHOT_GAINS = "snapshot_gains"
-ALL_READINGS = "wait_readings"
-RECENT_READINGS = "recent_wait_readings"
-RECENT_PER_SERIES = 48
+READINGS = "wait_readings"
+# The oldest and the newest snapshot of each series.
+SERIES_EXTENTS = "wait_series"
 
-# Marks a recent reading below which readings of its series may have been let go.
-_IS_CUTOFF = "is_cutoff"
 _TOTALS = ["event_count", "reset_count", *GAINS.values()]
+# Neighbours are looked for in blocks of 2 ** bits snapshots: first small ones, and at last the whole range of ids.
+_BLOCK_BITS = range(3, 64, 4)
+_BLOCK_KEY = [*SERIES_KEY, "block"]
 
 
 def follow_wait_deltas(history: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -43,55 +43,59 @@ def follow_wait_deltas(history: DataFrame, store: Store, every: str | None = Non
 
 
 def _merge_readings(draft: Draft, batch: DataFrame) -> None:
-    with staged(draft.spark, complete_readings(batch, "wait_class")) as arrived:
-        if RECENT_READINGS not in draft:
-            nothing = arrived.limit(0)
-            _add_readings(draft, arrived, neighbours=nothing, recent=nothing.withColumn(_IS_CUTOFF, F.lit(False)))
-            return
-        recent = draft.read(RECENT_READINGS)
-        known = draft.read(ALL_READINGS) if _reaches_beyond(recent, arrived) else recent.drop(_IS_CUTOFF)
-        with staged(draft.spark, _neighbours(known, arrived)) as neighbours:
-            unseen = arrived.join(neighbours, [*SERIES_KEY, "snap_id"], "left_anti")
-            _add_readings(draft, unseen, neighbours, recent)
-
-
-def _reaches_beyond(recent: DataFrame, arrived: DataFrame) -> bool:
-    oldest = recent.where(_IS_CUTOFF).select(*SERIES_KEY, F.col("snap_id").alias("oldest_id"))
-    return not arrived.join(oldest, SERIES_KEY).where(F.col("snap_id") < F.col("oldest_id")).isEmpty()
-
-
-def _neighbours(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Per series, the known readings within the span of those that arrived, and the nearest on either side."""
-    spans = arrived.groupBy(*SERIES_KEY).agg(F.min("snap_id").alias("first_id"), F.max("snap_id").alias("last_id"))
-    snap_id = F.col("snap_id")
-    place = F.least(F.greatest(snap_id, F.col("first_id") - 1), F.col("last_id") + 1)
-    placed = join_summary(known, spans, SERIES_KEY).withColumns({"place": place, "distance": F.abs(snap_id - place)})
-    return first_per_group(placed, [*SERIES_KEY, "place"], ["distance"]).select(*known.columns)
-
-
-def _add_readings(draft: Draft, unseen: DataFrame, neighbours: DataFrame, recent: DataFrame) -> None:
+    with staging(draft.spark) as stage:
+        arrived = stage(complete_readings(batch, "wait_class"))
+        ids, neighbours = arrived.select(*SERIES_KEY, "snap_id"), arrived.limit(0)
+        stored = draft.read(SNAPSHOT_GAINS)
+        if READINGS in draft:
+            servers = near_values(arrived, "instance_id")
+            extents = draft.read(SERIES_EXTENTS, matching=arrived.select(*SERIES_KEY), lasting=servers)
+            neighbours = _neighbours(draft, ids.join(extents, SERIES_KEY), stage)
+            snapshots = arrived.unionByName(neighbours).select(*SNAPSHOT_KEY)
+            stored = draft.read(SNAPSHOT_GAINS, matching=snapshots, lasting=servers & near_values(snapshots, "snap_id"))
+            ids = ids.union(extents.select(*SERIES_KEY, F.explode(F.array("oldest_id", "newest_id"))))
+
+        unseen = arrived.join(neighbours, [*SERIES_KEY, "snap_id"], "left_anti")
+        totals = stored.unionByName(_moves(unseen, neighbours)).groupBy(*SNAPSHOT_KEY)
+        extended = ids.groupBy(*SERIES_KEY).agg(F.min("snap_id").alias("oldest_id"), F.max("snap_id").alias("newest_id"))
+        steps = [
+            partial(draft.upsert, SNAPSHOT_GAINS, totals.agg(*[F.sum(name).alias(name) for name in _TOTALS]), SNAPSHOT_KEY),
+            partial(draft.upsert, SERIES_EXTENTS, extended, SERIES_KEY),
+            partial(draft.append, READINGS, unseen, order=[*SNAPSHOT_KEY, "event_name"]),
+        ]
+        run_together(draft.spark, steps)
+
+
+def _neighbours(draft: Draft, arrived: DataFrame, stage: Stage) -> DataFrame:
+    """Stored readings that include the nearest on either side of each one that arrived, given its series' extent.
+
+    Those lie in the reading's own block or the next on that side, unless such a block is empty. Only the series with a
+    gap that wide are searched again, in larger blocks.
+    """
+    found = []
+    for bits in _BLOCK_BITS:
+        own, oldest, newest = (F.shiftright(name, bits) for name in ("snap_id", "oldest_id", "newest_id"))
+        nearest = F.least(F.greatest(own, oldest), newest)
+        blocks = F.sequence(F.greatest(nearest - 1, oldest), F.least(nearest + 1, newest))
+        wanted = stage(arrived.select(*SERIES_KEY, F.explode(blocks).alias("block")).distinct())
+
+        stretches = [(first << bits, (last + 1 << bits) - 1) for first, last in value_ranges(wanted, "block")]
+        nearby = draft.read(READINGS).where(near_values(wanted, "instance_id") & overlaps_any("snap_id", "snap_id", stretches))
+        found.append(stage(nearby.withColumn("block", own).join(wanted, _BLOCK_KEY, "left_semi")))
+        gaps = wanted.join(found[-1], _BLOCK_KEY, "left_anti")
+        if gaps.isEmpty():
+            break
+        arrived = arrived.join(gaps, SERIES_KEY, "left_semi")
+    return union_all(found).drop("block").distinct()
+
+
+def _moves(unseen: DataFrame, neighbours: DataFrame) -> DataFrame:
     sign = F.col("sign")
     with_batch = neighbours.unionByName(unseen).withColumn("sign", F.lit(1))
     without_batch = neighbours.withColumn("sign", F.lit(-1))
-    moves = real_wait_gains(with_batch.unionByName(without_batch), by=[*SERIES_KEY, "sign"]).select(
+    return real_wait_gains(with_batch.unionByName(without_batch), by=[*SERIES_KEY, "sign"]).select(
         *SNAPSHOT_KEY,
         sign.alias("event_count"),
         (sign * F.col("was_reset").cast("int")).alias("reset_count"),
         *[(sign * F.col(gain)).alias(gain) for gain in GAINS.values()],
     )
-    stored = draft.read(SNAPSHOT_GAINS, matching=with_batch.select(*SNAPSHOT_KEY))
-    totals = stored.unionByName(moves).groupBy(*SNAPSHOT_KEY).agg(*[F.sum(name).alias(name) for name in _TOTALS])
-    run_together(
-        draft.spark,
-        [
-            partial(draft.upsert, SNAPSHOT_GAINS, totals, SNAPSHOT_KEY),
-            partial(append_batch, draft, ALL_READINGS, unseen),
-            partial(draft.replace, RECENT_READINGS, _newest(recent, unseen)),
-        ],
-    )
-
-
-def _newest(recent: DataFrame, unseen: DataFrame) -> DataFrame:
-    readings = recent.unionByName(unseen.withColumn(_IS_CUTOFF, F.lit(False)))
-    newest = top_per_group(readings, SERIES_KEY, [F.desc("snap_id")], RECENT_PER_SERIES)
-    return newest.withColumn(_IS_CUTOFF, F.col(_IS_CUTOFF) | (F.col(RANK) == RECENT_PER_SERIES)).drop(RANK)

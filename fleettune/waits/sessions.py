@@ -56,7 +56,8 @@ def blocking_pairs(samples: DataFrame, cursors: DataFrame, one_cursor: bool = Fa
     """
     waiters = distinct_samples(samples.where(is_blocked()), "username", "event", "seconds_in_wait", "blocking_session")
     waiters = waiters.toDF(*POLL_KEY, "waiting_sid", "waiting_user", "wait_event", "wait_seconds", "blocking_sid")
-    blockers = distinct_samples(samples, "username", "status", "sql_id")
+    named = samples.where(is_blocked()).select(*POLL_KEY, F.col("blocking_session").alias("sid"))
+    blockers = distinct_samples(samples.join(named, named.columns, "left_semi"), "username", "status", "sql_id")
     blockers = blockers.toDF(*POLL_KEY, "blocking_sid", "blocking_user", "blocking_status", "sql_id")
     texts = cursors.select(*STATEMENT_KEY, "child_number", F.col("sql_text").alias("blocking_sql"))
     if one_cursor:

@@ -7,13 +7,18 @@ import pytest
 from fleettune.commands import commands
 from fleettune.jobs import slow_log_review, vacuum_analyze
 from fleettune.jobs.company_reports import company_reports_run
+from fleettune.jobs.gather_stale import MODIFICATIONS, gather_stale_run
 from fleettune.jobs.index_build import index_build_run
 from fleettune.jobs.index_monitoring import index_monitoring_run
 from fleettune.jobs.index_strategy import index_strategy_run
 from fleettune.jobs.layout_maintenance import layout_maintenance_run
+from fleettune.jobs.partition_maintenance import ARCHIVE, LIVE, partition_maintenance_run
 from fleettune.jobs.plan_review import plan_review_run
 from fleettune.jobs.statistics_maintenance import statistics_maintenance_run
 from fleettune.jobs.wait_analysis import wait_analysis_run
+from fleettune.layouts import partitions
+from fleettune.layouts.maintenance import RowsChangedError
+from fleettune.sources.store import Draft
 from fleettune.sources.tables import read_table
 from tests.support import NOON, assert_matches_sql, bag, file_contents, land, listed, stored_rows, table
 
@@ -93,13 +98,13 @@ def test_the_slow_log_review_resumes_and_ignores_a_repeated_load(spark, tiny_dir
 
     def fail_in_second_load(draft, load):
         merge_load(draft, load)
-        if slow_log_review.PROGRESS in draft.marks:
+        if draft.marks[slow_log_review.PROGRESS]["finished"]:
             raise OSError("made-up failure")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(slow_log_review, "merge_load", fail_in_second_load)
         job(spark, tiny_dir, store.root)
-    assert store.current().marks[slow_log_review.PROGRESS]["loads"] == 1
+    assert store.current().marks[slow_log_review.PROGRESS]["finished"] == 1
     assert_matches_sql(job(spark, tiny_dir, store.root, loads=2), job, tiny_dir)
 
     summary = bag(store.read(slow_log_review.SUMMARY))
@@ -135,3 +140,44 @@ def test_vacuum_publishes_rows_statistics_and_counts_together(spark, store, monk
     assert listed(store.read(vacuum_analyze.VACUUM_LOG), "versions_kept", "versions_removed") == [(2, 3)]
     assert listed(store.read("table_statistics"), "num_rows") == [(2,)]
     assert store.read("column_statistics").count() == 6
+
+
+def test_statistics_are_renewed_together_once_the_changes_add_up(spark, tmp_path, store):
+    def run_after(*versions):
+        land(tmp_path, "order_versions", versions)
+        statistics = gather_stale_run(spark, str(tmp_path), store.root)
+        assert_matches_sql(statistics, gather_stale_run, str(tmp_path))
+        orders = statistics.where("table_name = 'customer_orders' AND subject IN ('status', 'order_date,status')")
+        return bag(store.read(MODIFICATIONS), "changes", "is_stale")[-1], bag(orders, "kind", "row_count", "num_distinct")
+
+    land(tmp_path, "employees", [{"employee_id": 1}])
+    land(tmp_path, "customer_orders", [{"order_id": n, "status": "Old" if n else "Rare"} for n in range(20)])
+    deletes = [{"version_no": n, "order_id": n, "is_deleted": True} for n in range(3)]
+    assert run_after(*deletes[:2] * 2) == ((2, False), [("FREQUENCY", 1, 1), ("FREQUENCY", 19, 1), ("KEY", 20, 2)])
+    assert run_after(deletes[2]) == ((3, True), [("FREQUENCY", 17, 1), ("KEY", 17, 1)])
+    release = store.current().number
+    run_after(*deletes)
+    assert store.current().number == release
+
+
+def test_partitions_take_late_rows_merge_their_files_and_age_into_the_archive(spark, tmp_path, store, monkeypatch):
+    def run_after(days, **options):
+        statements = [{"statement_id": n, "started_at": NOON + timedelta(day), "received_at": NOON + timedelta(8)} for n, day in days]
+        land(tmp_path, "statement_log", statements)
+        report = partition_maintenance_run(spark, str(tmp_path), store.root, loads=1, **options)
+        return [(day.day, *rest) for day, *rest in bag(report, "log_date", "tier", "row_count", "late_rows")]
+
+    def files(name):
+        return [(day.day, path) for day, path in bag(partitions.day_files(store.current(), name), "day", "path")]
+
+    assert run_after([(1, 6), (2, 7), (3, 8)]) == [(16, "ARCHIVE", 1, 1), (17, "LIVE", 1, 1), (18, "LIVE", 1, 0)]
+    untouched = files(LIVE)[1]
+    replace = Draft.replace
+    with monkeypatch.context() as patch, pytest.raises(RowsChangedError):
+        patch.setattr(Draft, "replace", lambda draft, name, rows, **options: replace(draft, name, rows.limit(1), **options))
+        run_after([(1, 6), (4, 6), (5, 7), (5, 7)])
+
+    assert run_after([]) == [(16, "ARCHIVE", 2, 2), (17, "LIVE", 2, 2), (18, "LIVE", 1, 0)]
+    assert [day for day, _ in files(LIVE)] == [17, 18]
+    assert run_after([(2, 7)], as_of="2025-04-01") == [(16, "ARCHIVE", 2, 2), (17, "ARCHIVE", 2, 2), (18, "LIVE", 1, 0)]
+    assert (files(LIVE), [day for day, _ in files(ARCHIVE)]) == ([untouched], [16, 17])

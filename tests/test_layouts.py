@@ -4,15 +4,35 @@ from collections import Counter
 from dataclasses import replace
 from datetime import date, timedelta
 from itertools import pairwise
+from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from fleettune.jobs.index_upkeep import index_upkeep_run
+from fleettune.jobs.layout_maintenance import layout_maintenance_run
+from fleettune.jobs.table_reindex import table_reindex_run
+from fleettune.jobs.vacuum_analyze import vacuum_analyze_run
 from fleettune.layouts import bitmap, build, definitions, health, maintenance, merge, queries
-from fleettune.layouts.definitions import Layout, LayoutError
-from fleettune.sources.tables import read_tables
-from tests.support import NOON, bag, file_contents, frame, land, listed, local_files, physical_plan, table
+from fleettune.layouts.definitions import LayoutError
+from fleettune.sources.schemas import ORDER_COLUMNS
+from fleettune.sources.tables import read_table, read_tables
+from fleettune.sqlfiles import equivalent_sql
+from tests.support import (
+    NOON,
+    assert_matches_sql,
+    bag,
+    file_contents,
+    frame,
+    land,
+    listed,
+    local_files,
+    physical_plan,
+    run_sql,
+    stored_rows,
+    table,
+)
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +51,13 @@ def assert_in_key_order(files: list[list[dict]], keys, descending=()) -> None:
     assert positions == sorted(positions)
 
 
+def assert_numbered_along(numbered, order) -> list[int]:
+    """Files are numbered from 1 without gaps, and their number never falls along the order."""
+    numbers = [number for (number,) in listed(numbered.orderBy(*order), "file_no")]
+    assert all(later - earlier in (0, 1) for earlier, later in pairwise([0, *numbers])) and numbers[0] == 1
+    return numbers
+
+
 def orders_in_files(spark, files: dict[int, list[int]]):
     rows = [{"order_id": order_id, "file_id": file_id} for file_id, ids in files.items() for order_id in ids]
     return table(spark, "customer_orders", rows)
@@ -58,6 +85,9 @@ def test_searches_are_pushed_into_the_stored_copy(spark, tiny_dir):
     assert "StringStartsWith(last_name,Ma)" in physical_plan(queries.layout_prefix(spark, tiny_dir))
     by_upper_case = queries.layout_expression(spark, tiny_dir).where("email_upper = 'A@B'")
     assert "EqualTo(email_upper,A@B)" in physical_plan(by_upper_case)
+    lookups = queries.employee_index_lookups(spark, tiny_dir, email="straße@b")
+    assert "EqualTo(email_upper,STRASSE@B)" in physical_plan(lookups) and "EqualTo(department_id,1)" in physical_plan(lookups)
+    assert not any(tiny_dir in path for path in lookups.inputFiles())
 
 
 def test_bloom_filters_are_written_for_the_named_columns(store, tables):
@@ -142,7 +172,7 @@ def test_touching_files_and_files_without_keys_are_not_misplaced(spark, many_par
     assert report == [(file, file in (3, 4), 40) for file in keys]
 
 
-def test_reorganizing_rewrites_only_the_files_at_fault(spark, many_partitions, store):
+def test_reorganizing_rewrites_only_the_files_at_fault(spark, many_partitions, tmp_path, store):
     sound = {1: range(100), 3: range(200, 300), 8: range(700, 800), 11: range(900, 1000)}
     small = {2: range(100, 105), 9: range(800, 810), 10: range(810, 820)}
     interleaved = {4 + n: range(300 + n, 700, 4) for n in range(4)}
@@ -159,6 +189,7 @@ def test_reorganizing_rewrites_only_the_files_at_fault(spark, many_partitions, s
     assert len(file_contents(after)) < len(file_contents(before))
     assert len(set(after.inputFiles()) & set(before.inputFiles())) == len(sound)
     assert bag(after.where(health.in_source_file()).select("file_id").distinct()) == [(file,) for file in sound]
+    assert all(health.SOURCE_FILE not in release.read_text() for release in tmp_path.glob("*/_releases/*.json"))
 
 
 @pytest.mark.parametrize("seed", range(3))
@@ -229,7 +260,7 @@ def test_a_rewrite_that_loses_a_row_is_not_published(spark, store, monkeypatch):
     assert bag(store.read("t")) == bag(orders)
 
 
-def test_orders_enter_move_within_and_leave_a_merged_layout(spark, store):
+def test_orders_enter_move_within_and_leave_a_merged_layout(spark, tmp_path, store):
     def version(number, order_id, day_received, **row):
         return {"version_no": number, "order_id": order_id, "received_at": NOON + timedelta(day_received), **row}
 
@@ -246,13 +277,76 @@ def test_orders_enter_move_within_and_leave_a_merged_layout(spark, store):
     ]
     sources = {"customer_orders": table(spark, "customer_orders", orders)}
     for arrived in (versions[:3], versions + versions):
-        log = table(spark, "order_versions", arrived)
-        pending = merge.keep_layout_current(store, definitions.ORD_PENDING, sources, log, consolidate=False)
+        land(tmp_path, "order_versions", arrived)
+        log = read_table(spark, str(tmp_path), "order_versions")
+        assert not merge.is_current(store.current(), definitions.ORD_PENDING, sources, log)
+        pending = merge.keep_layout_current(store, definitions.ORD_PENDING, sources, log)
+        assert merge.is_current(store.current(), definitions.ORD_PENDING, sources, log)
     assert bag(pending, "order_id", "order_date", "version_no") == [(1, first, None), (2, second, 10), (5, None, 13)]
     assert "EqualTo(order_date,2025-01-02)" in physical_plan(pending.where(F.col("order_date") == second))
 
 
-def test_merging_refuses_a_layout_that_it_cannot_keep_in_order(spark, store, tables):
-    newest_first = Layout("l", "customer_orders", ("order_date",), descending=("order_date",), include=())
-    with pytest.raises(LayoutError):
-        merge.keep_layout_current(store, newest_first, tables, table(spark, "order_versions", []))
+def test_descending_and_full_width_layouts_are_kept_in_order(spark, many_partitions, rough_dir, store):
+    merged = index_upkeep_run(spark, rough_dir, store.root)
+    _, live = run_sql(f"SELECT {', '.join(ORDER_COLUMNS)} FROM ({equivalent_sql(vacuum_analyze_run)})", rough_dir)
+    received = len({row["version_no"] for row in stored_rows(rough_dir, "order_versions")})
+    for layout in definitions.ORDER_INDEXES:
+        own = merged.where(F.col("layout_name") == layout.name)
+        assert Counter(listed(own, *ORDER_COLUMNS, "versions_applied")) == Counter((*row, received) for row in live)
+        assert assert_numbered_along(own, layout.order())[-1] > 1
+        assert_in_key_order(file_contents(store.read(layout.name)), layout.entry_key, layout.descending)
+
+
+def test_a_merge_rewrites_only_the_files_that_it_changes_until_the_table_does(spark, many_partitions, tmp_path, store):
+    def pending(order_id, day):
+        return {"order_id": order_id, "status": "Pending", "order_date": date(2025, 1, 1) + timedelta(day)}
+
+    def files_after(name, rows):
+        land(tmp_path, name, rows)
+        stored = queries.layout_merge_changes(spark, str(tmp_path), store.root, loads=1)
+        assert_in_key_order(file_contents(stored), ["order_date", "order_id"])
+        assert_matches_sql(stored, queries.layout_merge_changes, str(tmp_path))
+        return set(stored.inputFiles())
+
+    land(tmp_path, "order_versions", [])
+    first = files_after("customer_orders", [pending(n, n) for n in range(400)])
+    second = files_after("order_versions", [pending(399, -5) | {"version_no": 1}])
+    assert (len(first), len(first - second)) == (8, 2)
+    assert not second & files_after("customer_orders", [pending(400, 7)])
+
+
+def test_only_the_layouts_of_a_changed_table_are_rebuilt(spark, tmp_path, store):
+    def after_hiring(employee_id):
+        land(tmp_path, "employees", [{"employee_id": employee_id}])
+        return read_tables(spark, str(tmp_path), ["employees", "customer_orders"])
+
+    layouts = [definitions.EMP_EMAIL, definitions.ORD_COVERING]
+    land(tmp_path, "customer_orders", [{"order_id": 1}])
+    build.build_layouts(store, layouts, after_hiring(1))
+    untouched = store.current().paths("ord_covering")
+    assert bag(build.build_layouts(store, layouts, after_hiring(2)), "layout_name", "row_count")[0] == ("emp_email", 2)
+    outcomes = build.rebuild_layouts(store, layouts, after_hiring(3), only_fragmented=True, fill_pct=50)
+    assert bag(outcomes, "layout_name", "row_count") == [("emp_email", 3)]
+    assert max(map(len, file_contents(store.read("emp_email")))) == 2
+    assert store.current().paths("ord_covering") == untouched
+
+
+def test_all_layouts_of_a_table_are_rebuilt_at_the_fill_factor(spark, rough_dir, store):
+    staff, rebuilt = stored_rows(rough_dir, "employees"), table_reindex_run(spark, rough_dir, store.root)
+    limit = math.ceil(math.ceil(len(staff) / 16) * 8 / 10)
+    for layout in definitions.EMPLOYEE_INDEXES:
+        own, stored = rebuilt.where(F.col("layout_name") == layout.name), store.read(layout.name)
+        held = [row for row in staff if not layout.where or row["status"] == "Active"]
+        assert bag(own, "employee_id", "row_limit") == sorted((row["employee_id"], limit) for row in held)
+        sizes = Counter(assert_numbered_along(own.join(stored, "employee_id"), layout.order()))
+        assert sorted(sizes.values()) == sorted(map(len, file_contents(stored)))
+        assert max(sizes.values()) <= limit and len(sizes) <= 3 * math.ceil(len(held) / limit)
+
+
+def test_two_huge_overlapping_files_are_rebuilt_in_many_tasks(spark, tmp_path, store, monkeypatch):
+    monkeypatch.setattr(build, "FILE_BYTES", 1000)
+    land(tmp_path, "customer_orders", [{"order_id": n, "file_id": n % 2} for n in range(3000)])
+    assert listed(layout_maintenance_run(spark, str(tmp_path), store.root, keys=["order_id"]), "action") == [("REBUILD",)]
+    assert len({Path(path).name.split("-")[1] for path in local_files(store.read("orders_by_order_id"))}) > 15
+    # Three files would hold the rows at the fill factor.
+    assert queries.rebuild_layout(spark, str(tmp_path)).agg(F.max("new_file_no")).first()[0] == 9

@@ -11,7 +11,7 @@ import pytest
 
 from fleettune.profiling import columns, histograms, keys, queries, stored
 from fleettune.sources.tables import read_table
-from tests.support import assert_matches_sql, bag, frame, listed, stored_rows
+from tests.support import assert_matches_sql, bag, frame, land, listed, stored_rows
 
 JANUARY, APRIL = datetime(2025, 1, 1), datetime(2025, 4, 1)
 
@@ -24,6 +24,14 @@ def test_table_statistics_describe_the_files(spark, rough_dir):
         assert figures == [len(rows), len(rows[0]), len(files), sum(file.stat().st_size for file in files), APRIL]
 
 
+def test_a_file_without_rows_counts_as_a_file(spark, tmp_path):
+    land(tmp_path, "customers", [{"customer_id": 1}])
+    land(tmp_path, "customers", [])
+    size = sum(file.stat().st_size for file in tmp_path.glob("*/*.parquet"))
+    profile = queries.profile_tables(spark, str(tmp_path), names=["customers"])
+    assert listed(profile, "num_rows", "file_count", "total_bytes") == [(1, 2, size)]
+
+
 def test_values_order_in_their_own_type(spark):
     rows = [(9, "", Decimal("-0.50"), date(2020, 1, 2), None), (10, "Z", Decimal(10), None, None)]
     rows.append((10, "a", Decimal(9), date(1999, 1, 2), None))
@@ -133,3 +141,15 @@ def test_only_new_and_stale_tables_are_analyzed_again(spark, store, tmp_path):
     release = store.current().number
     assert bag(stored.refresh_stale(store, now, APRIL), "decision") == [("FRESH",)] * 4
     assert store.current().number == release
+
+
+def test_a_refresh_renews_every_kind_of_statistic_that_a_table_has(spark, store, tmp_path):
+    def grown_by(ids):
+        land(tmp_path, "customers", [{"customer_id": n} for n in ids])
+        return {"customers": read_table(spark, str(tmp_path), "customers")}
+
+    with store.publish() as draft:
+        stored.analyze(draft, grown_by(range(10)), JANUARY, with_histograms=True, keys={"customers": [["customer_id"]]})
+    stored.refresh_stale(store, grown_by(range(10, 1000)), APRIL)
+    assert bag(store.read(stored.HISTOGRAMS).groupBy("kind").sum("row_count")) == [("HEIGHT BALANCED", 1000)]
+    assert bag(store.read(stored.KEY_STATISTICS), "distinct_keys", "file_count") == [(1000, 2)]

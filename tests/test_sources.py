@@ -14,7 +14,8 @@ from fleettune.sources.formats import FORMATS, read_export, write_export
 from fleettune.sources.ingest import QUARANTINE, ingest_exports, stored_lines
 from fleettune.sources.loads import apply_in_loads
 from fleettune.sources.store import Draft
-from tests.support import NOON, bag, export_lines, frame, listed, physical_plan, table
+from fleettune.sources.tables import read_table
+from tests.support import NOON, bag, export_lines, frame, land, listed, physical_plan, table
 
 # Payloads made up for the test, most of them broken on purpose, with their outcome as free_space lines.
 PAYLOADS = {
@@ -135,16 +136,15 @@ def test_ingest_stores_each_line_once_across_failures_and_reruns(spark, store, m
     second = export_lines("segments", [{"schema_name": "s", "segment_name": "t"}], first_id=3)
     ingest_exports(store, table(spark, "view_exports", first + first))
 
-    append = Draft.append
+    append_by = Draft.append_by
 
-    def fail_on_quarantine(draft, name, rows):
-        if name == QUARANTINE:
-            raise OSError("made-up failure")
-        append(draft, name, rows)
+    def fail_after_writing(*arguments, **options):
+        append_by(*arguments, **options)
+        raise OSError("made-up failure")
 
     everything = table(spark, "view_exports", first + second)
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Draft, "append", fail_on_quarantine)
+        patch.setattr(Draft, "append_by", fail_after_writing)
         ingest_exports(store, everything)
     assert store.read("segments").isEmpty()
 
@@ -175,8 +175,11 @@ def test_a_csv_file_that_does_not_fit_the_schema_is_an_error(spark, tmp_path, te
         read_export(spark, str(tmp_path / "export.csv"), "csv", "a long, b long").collect()
 
 
-def test_loads_cover_every_row_and_resume_after_a_failure(spark, store):
-    log = table(spark, "statement_log", [{"statement_id": n, "received_at": NOON + timedelta(n)} for n in range(10)])
+def test_loads_cover_every_row_once_and_resume_after_a_failure(spark, tmp_path, store):
+    def landed(ids):
+        land(tmp_path, "statement_log", [{"statement_id": n, "received_at": NOON + timedelta(n)} for n in ids])
+        return read_table(spark, str(tmp_path), "statement_log")
+
     seen = []
 
     def record(draft, load):
@@ -185,10 +188,16 @@ def test_loads_cover_every_row_and_resume_after_a_failure(spark, store):
             raise OSError("made-up failure")
 
     with pytest.raises(OSError):
-        apply_in_loads(store, "progress", log, record)
-    apply_in_loads(store, "progress", log, record, loads=2)
-    assert seen == [[0, 1, 2, 3], [4, 5, 6], [2, 3, 4, 5, 6], [7, 8, 9]]
-    assert store.current().marks["progress"] == {"loads": 3, "received_through": str(NOON + timedelta(9))}
+        apply_in_loads(store, "progress", landed(range(10)), record)
+    apply_in_loads(store, "progress", landed([-50, -40]), record, loads=2)
+    assert seen == [[0, 1, 2, 3], [4, 5, 6], [4, 5, 6], [7, 8, 9], [-50], [-40]]
+
+
+def test_rows_of_one_moment_are_cut_into_loads_too(spark, tmp_path, store):
+    land(tmp_path, "statement_log", [{"statement_id": n} for n in range(60)])
+    sizes = []
+    apply_in_loads(store, "progress", read_table(spark, str(tmp_path), "statement_log"), lambda _, load: sizes.append(load.count()))
+    assert (len(sizes), sum(sizes)) == (3, 60) and min(sizes) > 0
 
 
 def test_working_space_lies_in_the_configured_folder_and_staging_leaves_nothing(spark):

@@ -39,16 +39,35 @@ def test_append_keeps_earlier_rows_and_refuses_other_columns(spark, store):
         draft.append("t", spark.range(1).toDF("other"))
 
 
-def test_upserts_behave_like_a_dictionary_across_consolidations(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 4)
+def test_upserts_behave_like_a_dictionary_across_merges(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "FAN_IN", 2)
     rng, expected = random.Random(1), {}
-    for step in range(8):
+    for step in range(9):
         changes = [(key, f"v{step}", rng.random() < 0.3) for key in rng.sample([None, *range(8)], 4)]
         with store.publish() as draft:
             draft.upsert("t", frame(spark, CHANGES, changes), ["k"])
         expected.update({key: None if removed else value for key, value, removed in changes})
         assert dict(bag(store.read("t"))) == {key: value for key, value in expected.items() if value}
-        assert len(store.current().paths("t")) < 4
+        assert len(store.current().paths("t")) == 1 + step.bit_count()
+
+
+def test_appended_folders_merge_without_rewriting_the_first(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "FAN_IN", 2)
+    firsts = set()
+    with store.publish() as draft:
+        for number in range(7):
+            draft.append("t", spark.range(number, number + 1, numPartitions=1), order=["id"])
+            firsts.add(draft.paths("t")[0])
+    assert bag(store.read("t")) == [(number,) for number in range(7)]
+    assert (len(store.current().paths("t")), len(firsts)) == (3, 1)
+
+
+def test_the_newest_of_many_releases_is_found_and_things_can_be_dropped(spark, store):
+    for number in range(1, 40):
+        with store.publish() as draft:
+            draft.drop(f"mark{number - 1}")
+            draft.marks[f"mark{number}"] = True
+        assert Store(spark, store.root).current().marks == {f"mark{number}": True}
 
 
 def test_a_lookup_matches_null_keys_and_only_current_rows(spark, store):

@@ -8,8 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from fleettune.sources.files import Folder
 from fleettune.sources.tables import stream_table
-from fleettune.streaming import queries, waits
-from fleettune.streaming.sink import append_batch
+from fleettune.streaming import queries
 from fleettune.streaming.statements import DIGEST_TOTALS, follow_digest_totals
 from tests.support import NOON, assert_matches_sql, bag, land, listed, roughened, stored_rows
 
@@ -47,13 +46,19 @@ def test_shuffled_arrivals_and_a_crash_end_in_the_batch_result(spark, tiny_dir,
     assert_matches_sql(query(spark, str(data_dir), store.root), query, str(data_dir))
 
 
-def test_a_row_resent_very_often_is_thinned_before_the_shuffle(spark, tmp_path, store):
-    land(tmp_path, "statement_log", [{"statement_id": 1}] * 5000 + [{"statement_id": 2}])
-    query = follow_digest_totals(stream_table(spark, str(tmp_path), "statement_log"), store)
-    query.awaitTermination()
-    (dedupe,) = [state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe"]
-    assert dedupe.customMetrics["numDroppedDuplicateRows"] == 0
-    assert listed(store.read(DIGEST_TOTALS), "count_star") == [(2,)]
+def test_a_month_late_statement_counts_and_its_copies_do_not_without_any_state(spark, tmp_path, store):
+    old, late, new = ({"statement_id": day, "started_at": NOON + timedelta(day)} for day in (0, 1, 31))
+    land(tmp_path, "statement_log", [old] * 5000 + [new])
+    query = follow_digest_totals(stream_table(spark, str(tmp_path), "statement_log"), store, every="100 milliseconds")
+    try:
+        for count, statements in [(2, [old, late]), (3, [late, new]), (3, [])]:
+            query.processAllAvailable()
+            assert listed(store.read(DIGEST_TOTALS), "count_star") == [(count,)]
+            land(tmp_path, "statement_log", statements)
+        query.processAllAvailable()
+        assert not query.lastProgress.stateOperators
+    finally:
+        query.stop()
 
 
 def test_a_result_without_its_checkpoint_is_not_continued(spark, tmp_path):
@@ -64,14 +69,6 @@ def test_a_result_without_its_checkpoint_is_not_continued(spark, tmp_path):
         queries.stream_digest_rollup(spark, str(tmp_path), str(restored))
 
 
-def test_appended_batches_merge_into_few_folders(spark, store):
-    with store.publish() as draft:
-        for number in range(7):
-            append_batch(draft, "t", spark.range(number, number + 1, numPartitions=1), fan_in=2)
-    assert bag(store.read("t")) == [(number,) for number in range(7)]
-    assert len(store.current().paths("t")) == 3
-
-
 def test_a_late_sample_unites_two_episodes(spark, tmp_path, store):
     def blocked_at(second, blocker):
         return {"sid": 1, "sampled_at": NOON + timedelta(seconds=second), "blocking_session": blocker}
@@ -89,18 +86,16 @@ def test_a_late_sample_unites_two_episodes(spark, tmp_path, store):
     assert episodes() == [(0, 4, 6), (55, 2, 9)]
 
 
-@pytest.mark.parametrize("kept_as_recent", [2, 3])
-def test_a_late_snapshot_corrects_the_one_after_it(spark, tmp_path, store, monkeypatch, kept_as_recent):
-    monkeypatch.setattr(waits, "RECENT_PER_SERIES", kept_as_recent)
-
-    def reading(snap_id, total):
-        return {"snap_id": snap_id, "wait_class": "IO", "total_waits": total, "time_waited_micro": total}
+@pytest.mark.parametrize("spacing", [1, 500])
+def test_a_late_snapshot_corrects_the_one_after_it(spark, tmp_path, store, spacing):
+    def reading(number, total):
+        return {"snap_id": number * spacing, "wait_class": "IO", "total_waits": total, "time_waited_micro": total}
 
     for readings in ([reading(1, 10), reading(2, 20), reading(9, 50), reading(10, 55)], [reading(5, 80)]):
         land(tmp_path, "wait_history", readings)
     gains = queries.stream_wait_deltas(spark, str(tmp_path), store.root, files_per_batch=1)
     expected = [(2, 1, 0, 10), (5, 1, 0, 60), (9, 1, 1, 50), (10, 1, 0, 5)]
-    assert bag(gains, "snap_id", "event_count", "reset_count", "waits_delta") == expected
+    assert bag(gains, "snap_id", "event_count", "reset_count", "waits_delta") == [(n * spacing, *rest) for n, *rest in expected]
 
 
 def test_months_empty_out_and_lose_their_last_amount(spark, tmp_path, store):
@@ -113,20 +108,3 @@ def test_months_empty_out_and_lose_their_last_amount(spark, tmp_path, store):
     land(tmp_path, "order_versions", [late, delete])
     revenue = queries.stream_revenue_upkeep(spark, str(tmp_path), store.root, files_per_batch=1)
     assert listed(revenue) == [(2024, 2, 1, None), (2024, 3, 1, 0)]
-
-
-def test_a_bound_on_disorder_forgets_old_ids_but_still_drops_their_copies(spark, configure, tmp_path, store):
-    configure({"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"})
-    statements = [{"statement_id": day, "received_at": NOON + timedelta(day)} for day in range(3)]
-    land(tmp_path, "statement_log", statements[:2])
-    log = stream_table(spark, str(tmp_path), "statement_log")
-    query = follow_digest_totals(log, store, every="100 milliseconds", max_disorder="1 hour")
-    try:
-        query.processAllAvailable()
-        land(tmp_path, "statement_log", statements)
-        query.processAllAvailable()
-        remembered = {state.operatorName: state.numRowsTotal for state in query.lastProgress.stateOperators}
-    finally:
-        query.stop()
-    assert listed(store.read(DIGEST_TOTALS), "count_star") == [(3,)]
-    assert remembered["dedupe"] == 1
