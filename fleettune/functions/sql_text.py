@@ -4,6 +4,8 @@ Statements come in several dialects and may be cut off, so they are matched by w
 repetition is possessive: matching takes linear time and no stack, however long the text.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ _LITERAL_BODY = r"[^']*+(?:''[^']*+)*+'?"
 _COMMENT = r"/\*(?:[^*]++|\*(?!/))*+(?:\*/)?|--[^\n]*+"
 _BIND_VARIABLE = rf":{_WORD_CHARACTER}++"
 _NUMBER = rf"(?=[0-9]){_WORD_START}[0-9]++{_WORD_END}(?:\.[0-9]++{_WORD_END})?"
+# The words that end the clause before them.
+_CLAUSE_ENDS = "ON|ORDER|SELECT|FROM|JOIN|WHERE|GROUP|HAVING|UNION|LIMIT|OFFSET|FETCH|FOR"
 _PLACEHOLDER_LIST = r"\?(?:\s*+,\s*+\?)++"
 
 
@@ -46,7 +50,35 @@ def after_first_where(text: ColumnOrName) -> Column:
 
 def words(text: ColumnOrName) -> Column:
     """The distinct words of the text, with ASCII letters in upper case."""
-    return F.array_distinct(F.regexp_extract_all(ascii_upper(text), F.lit(f"{_WORD_CHARACTER}++"), 0))
+    return F.array_distinct(_all_words(text))
+
+
+def clause_words(text: ColumnOrName, openers: Sequence[str]) -> Column:
+    """For each opener, such as ``ORDER BY``, the distinct words of the clauses that it opens, in upper case."""
+
+    def after(opener: str, clauses: Column) -> Column:
+        opened = F.filter(clauses, lambda clause: clause.startswith(f"{opener} "))
+        listed = F.transform(opened, lambda clause: F.split(F.substr(clause, F.lit(len(opener) + 2)), " "))
+        return F.array_distinct(F.flatten(listed))
+
+    split = F.split(F.array_join(_all_words(text), " "), f" (?=(?:{_CLAUSE_ENDS})(?: |$))")
+    return F.transform(F.array(split), lambda clauses: F.array(*[after(opener, clauses) for opener in openers]))[0]
+
+
+def compared_words(text: ColumnOrName) -> Column:
+    """The words that the text compares after its first WHERE, in upper case and as often as it does.
+
+    ``with_text`` are those compared with a quoted literal, and ``with_number`` those compared with plain digits.
+    Whatever stands inside a literal or a comment is passed over.
+    """
+
+    def compared(filters: Column, value: str) -> Column:
+        return F.regexp_extract_all(filters, F.lit(phrase(f"{_WORD_START}({_WORD_CHARACTER}++)", "[<>=!]++", f"(?={value})")), 1)
+
+    def both(filters: Column) -> Column:
+        return F.struct(compared(filters, "'").alias("with_text"), compared(filters, f"[0-9]++{_WORD_END}").alias("with_number"))
+
+    return F.transform(F.array(after_first_where(_with_marked_literals(text))), both)[0]
 
 
 def statement_pattern(text: ColumnOrName) -> Column:
@@ -54,10 +86,19 @@ def statement_pattern(text: ColumnOrName) -> Column:
 
     Comments go. Literals, numbers and bind variables become ``?``, and a list of them a single ``?``.
     """
-    # One pass must take literals and comments together, as each can hide the start of the other. It leaves
-    # a quote and a space for a literal and a bare space for a comment; no other quote survives it.
-    marked = F.regexp_replace(ascii_upper(text), f"('){_LITERAL_BODY}|{_COMMENT}", "$1 ")
-    unquoted = F.replace(marked, F.lit("' "), F.lit("?"))
+    unquoted = F.replace(_with_marked_literals(text), F.lit("' "), F.lit("?"))
     valueless = F.regexp_replace(unquoted, f"{_BIND_VARIABLE}|{_NUMBER}", "?")
     folded = F.regexp_replace(valueless, _PLACEHOLDER_LIST, "?")
     return F.trim(F.regexp_replace(folded, r"\s++", " "))
+
+
+def _all_words(text: ColumnOrName) -> Column:
+    return F.regexp_extract_all(ascii_upper(text), F.lit(f"{_WORD_CHARACTER}++"), 0)
+
+
+def _with_marked_literals(text: ColumnOrName) -> Column:
+    """The text in upper case, with a quote and a space for each literal and a bare space for each comment.
+
+    One pass must take both, as each can hide the start of the other. No other quote survives it.
+    """
+    return F.regexp_replace(ascii_upper(text), f"('){_LITERAL_BODY}|{_COMMENT}", "$1 ")

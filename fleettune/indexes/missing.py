@@ -10,7 +10,7 @@ from fleettune.operators.joins import splittable_join
 from fleettune.operators.ranking import RANK, top_per_group
 from fleettune.plans.checklist import is_full_scan, steps_with
 from fleettune.sources.exports import ViewReader
-from fleettune.sources.schemas import CAPTURE_KEY, TABLE_KEY
+from fleettune.sources.schemas import CAPTURE_KEY, TABLE_COLUMN_KEY, TABLE_KEY
 
 
 def suggestions(read_view: ViewReader, best: int | None = None) -> DataFrame:
@@ -94,12 +94,14 @@ def is_scan_heavy(more_than: int = 50) -> Column:
 
 def unindexed_filter_columns(cursors: DataFrame, indexes: DataFrame, tables: DataFrame) -> DataFrame:
     """Columns that statements name after WHERE while scanning their table in full, and that lead no index."""
+    return leading_no_index(full_scan_filter_columns(cursors, tables), indexes)
+
+
+def leading_no_index(columns: DataFrame, indexes: DataFrame) -> DataFrame:
+    """The rows whose column is the first key of no usable index."""
     usable = indexes.where(~F.col("status").eqNullSafe("UNUSABLE"))
     leading = usable.select(*TABLE_KEY, F.inline("index_columns")).where(F.col("key_ordinal") == 1)
-    column_key = [*TABLE_KEY, "column_id"]
-    return full_scan_filter_columns(cursors, tables).join(
-        leading.select(*column_key).distinct(), column_key, "left_anti"
-    )
+    return columns.join(leading.select(*TABLE_COLUMN_KEY).distinct(), TABLE_COLUMN_KEY, "left_anti")
 
 
 def full_scan_filter_columns(cursors: DataFrame, tables: DataFrame) -> DataFrame:

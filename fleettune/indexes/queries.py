@@ -4,10 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleettune.indexes import catalog, health, missing, redundant, selection, sizes, unused
+from fleettune.indexes import catalog, column_use, health, missing, redundant, selection, sizes, unused
 from fleettune.sources.exports import good_lines, latest_capture
 from fleettune.sources.store import Store
-from fleettune.sources.tables import read_table
+from fleettune.sources.tables import read_table, read_tables
 
 
 def index_key_columns(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -57,6 +57,17 @@ def unindexed_filter_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing.unindexed_filter_columns(cursors, *_catalogs(spark, data_dir))
 
 
+def join_sort_index_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns that statements join on or order by and that lead no index, with the work of those statements."""
+    return column_use.join_sort_index_advice(read_table(spark, data_dir, "sql_cursors"), *_catalogs(spark, data_dir))
+
+
+def implicit_conversion_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filters that force a type conversion: a number column against quoted text, or a text column against a number."""
+    tables = read_tables(spark, data_dir, ["sql_cursors", "table_catalog", "column_types"])
+    return column_use.implicit_conversion_scan(*tables.values())
+
+
 def unused_indexes_by_writes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The main tables' indexes without a read at the newest capture, most updated first."""
     usage = _latest_lines(spark, data_dir, "index_usage")
@@ -116,6 +127,7 @@ def workload_index_selection(spark: SparkSession, data_dir: str, **costs) -> Dat
         *_catalogs(spark, data_dir),
         partial(good_lines, latest_capture(read_table(spark, data_dir, "view_exports"))),
         read_table(spark, data_dir, "sql_cursors"),
+        read_table(spark, data_dir, "column_types"),
         selection.CostModel(**costs),
     )
 

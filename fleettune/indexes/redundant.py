@@ -1,19 +1,23 @@
 """Indexes whose work another index on the same table already does.
 
-B covers A if A's key list equals or begins B's, and B stores every column of A. Indexes are never compared
-pair by pair within a table. Equal ones fold into one *shape*, and a shape meets only those shapes that start
-with its keys and store its rarest column.
+B covers A if A's key list equals or begins B's, and B stores every column of A. Equal indexes fold into one *shape*.
+A cover with the very same columns is found by equality. For the rest, a shape is compared with the shapes that start
+with its keys, have more columns, and store all of its few rarest ones. Only those pairs are ever formed.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleettune.indexes.catalog import enforces_constraint, is_valid, key_list, key_prefixes
+from fleettune.operators.joins import splittable_join
 from fleettune.sources.schemas import INDEX_KEY, TABLE_KEY
 from fleettune.sources.scratch import materialize
 
+NARROWING_COLUMNS = 3
+
 _SHAPE = [*TABLE_KEY, "keys", "columns"]
-_PROBE = [*TABLE_KEY, "keys", "column_id"]
+_PREFIX = [*TABLE_KEY, "keys"]
+_TRAIL = [*_PREFIX, "trail"]
 
 
 def redundant_indexes(indexes: DataFrame) -> DataFrame:
@@ -25,39 +29,64 @@ def redundant_indexes(indexes: DataFrame) -> DataFrame:
     trees = indexes.where(is_valid() & F.col("index_type").isin("CLUSTERED", "NONCLUSTERED"))
     shaped = trees.withColumns({"keys": key_list(), "columns": F.sort_array("index_columns.column_id")})
     shaped = shaped.where(F.size("keys") > 0)
-    shapes = shaped.groupBy(*_SHAPE).agg(
-        F.min("index_id").alias("oldest_id"),
-        F.min(F.when(enforces_constraint(), F.col("index_id"))).alias("constraint_id"),
+    shapes = materialize(
+        shaped.groupBy(*_SHAPE).agg(
+            F.min("index_id").alias("shape_id"),
+            F.min(F.when(enforces_constraint(), F.col("index_id"))).alias("constraint_id"),
+        )
     )
 
-    equal_id = F.when(F.col("oldest_id") < F.col("index_id"), F.col("oldest_id")).otherwise(F.col("constraint_id"))
+    equal_id = F.when(F.col("shape_id") < F.col("index_id"), F.col("shape_id")).otherwise(F.col("constraint_id"))
     droppable = shaped.where((F.col("index_type") == "NONCLUSTERED") & ~enforces_constraint())
-    report = droppable.join(_with_wider_shape(materialize(shapes)), _SHAPE).select(
-        *INDEX_KEY, "table_name", "index_name", "size_bytes", F.least(equal_id, "wider_id").alias("covered_by_index_id")
+    covered = shapes.join(least_covers(shapes), [*TABLE_KEY, "shape_id"], "left")
+    report = droppable.join(covered, _SHAPE).select(
+        *INDEX_KEY, "table_name", "index_name", "size_bytes", F.least(equal_id, "cover_id").alias("covered_by_index_id")
     )
     return report.where(F.col("covered_by_index_id").isNotNull())
 
 
-def _with_wider_shape(shapes: DataFrame) -> DataFrame:
-    """Add ``wider_id``: the least index id among the other shapes that cover this one, if any."""
-    offers = shapes.select(
-        *TABLE_KEY,
-        F.explode(key_prefixes("keys")).alias("keys"),
-        F.col("columns").alias("offered_columns"),
-        F.col("oldest_id").alias("offered_id"),
-    ).withColumn("column_id", F.explode("offered_columns"))
-
-    probes = (
-        shapes.withColumn("column_id", F.explode("columns"))
-        .join(offers.groupBy(*_PROBE).count(), _PROBE)
-        .groupBy(*shapes.columns)
-        .agg(F.min_by("column_id", F.struct("count", "column_id")).alias("column_id"))
+def least_covers(shapes: DataFrame) -> DataFrame:
+    """For each shape that others cover, the least ``shape_id`` among those as ``cover_id``.
+
+    A shape has ``keys`` and sorted, distinct ``columns``. Those and its ``shape_id`` are each unique within its table.
+    """
+    offers = _offers(shapes).where(F.col("longer_keys"))
+    alike = offers.groupBy(*_PREFIX, F.col("offered").alias("columns")).agg(F.min("cover_id").alias("cover_id"))
+    wider = candidate_pairs(shapes).where(F.size(F.array_except("columns", "offered")) == 0)
+    covers = splittable_join(shapes, alike, _SHAPE).unionByName(wider, allowMissingColumns=True)
+    return covers.groupBy(*TABLE_KEY, "shape_id").agg(F.min("cover_id").alias("cover_id"))
+
+
+def candidate_pairs(shapes: DataFrame) -> DataFrame:
+    """Each shape with the wider ones that start with its keys and store its ``trail``: its rarest columns, in order.
+
+    An offer follows the trails one column at a time, and only those that some narrower shape has.
+    """
+    offers = _offers(shapes)
+    popularity = offers.select(*_PREFIX, F.size("offered").alias("width"), F.explode("offered").alias("column_id"))
+    popularity = popularity.groupBy(*_PREFIX, "column_id").agg(F.count("*").alias("count"), F.max("width").alias("widest"))
+    counted = splittable_join(shapes.withColumn("column_id", F.explode("columns")), popularity, [*_PREFIX, "column_id"])
+    # A shape with fewer columns than a trail has repeats them.
+    rarest = F.flatten(F.array_repeat(F.sort_array(F.collect_list(F.struct("count", "column_id")))["column_id"], NARROWING_COLUMNS))
+    probes = counted.groupBy(*_SHAPE, "shape_id").agg(
+        F.slice(rarest, 1, NARROWING_COLUMNS).alias("trail"), F.min("widest").alias("widest")
     )
-    # Every shape finds at least its own offer, so the inner joins lose none.
-    is_other = F.col("offered_id") != F.col("oldest_id")
-    stores_all = F.size(F.array_except("columns", "offered_columns")) == 0
-    return (
-        probes.join(offers, _PROBE)
-        .groupBy(*shapes.columns)
-        .agg(F.min(F.when(is_other & stores_all, F.col("offered_id"))).alias("wider_id"))
+    probes = materialize(probes.where(F.size("columns") < F.col("widest")))
+
+    offers = offers.withColumn("trail", F.array().cast("array<bigint>"))
+    for length in range(1, NARROWING_COLUMNS + 1):
+        trails = probes.groupBy(*_PREFIX, F.slice("trail", 1, length).alias("trail")).agg(F.min(F.size("columns")).alias("least"))
+        longer = offers.withColumn("trail", F.explode(F.transform("offered", lambda column: F.array_append("trail", column))))
+        offers = splittable_join(longer, trails, _TRAIL).where(F.size("offered") > F.col("least")).drop("least")
+    return probes.join(offers, _TRAIL).where(F.size("offered") > F.size("columns"))
+
+
+def _offers(shapes: DataFrame) -> DataFrame:
+    """Each shape under every key list that it can serve."""
+    return shapes.select("*", F.explode(key_prefixes("keys")).alias("prefix")).select(
+        *TABLE_KEY,
+        F.col("prefix").alias("keys"),
+        (F.size("prefix") < F.size(shapes["keys"])).alias("longer_keys"),
+        F.col("columns").alias("offered"),
+        F.col("shape_id").alias("cover_id"),
     )

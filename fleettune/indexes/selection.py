@@ -2,10 +2,10 @@
 
 Gains and costs are in the optimizer's cost units, over the time since the server started.
 
-An index is dropped if it enforces no constraint and either another index covers it or nothing reads it. The
-space freed, plus a share of the server's data size, is the budget for new indexes. Those come from the
-server's own suggestions and are taken in order of net gain per byte for as long as the budget lasts, which
-is the greedy solution of the knapsack problem.
+An index is dropped if it enforces no constraint and either another index covers it, or nothing reads it and no
+worthwhile suggestion asks for its keys. The space freed, plus a share of the server's data size, is the budget for new
+indexes. Those come from the server's own suggestions, with each one that another covers folded into that. They are
+taken in order of net gain per byte, passing over any that no longer fits: the greedy solution of the knapsack problem.
 """
 
 from dataclasses import dataclass
@@ -20,16 +20,17 @@ from fleettune.functions.sql_text import code_only
 from fleettune.functions.text import ascii_upper
 from fleettune.indexes.catalog import enforces_constraint, is_valid, key_list, key_prefixes
 from fleettune.indexes.missing import create_index_statement, full_scan_filter_columns, suggestions
-from fleettune.indexes.redundant import redundant_indexes
+from fleettune.indexes.redundant import least_covers, redundant_indexes
 from fleettune.indexes.unused import usage_totals
 from fleettune.operators.bags import union_all
-from fleettune.operators.joins import join_summary, splittable_join
+from fleettune.operators.joins import splittable_join
 from fleettune.operators.ordered import with_earlier
 from fleettune.operators.ranking import first_per_group
 from fleettune.sources.exports import ViewReader
-from fleettune.sources.schemas import INDEX_KEY, TABLE_KEY
-from fleettune.sources.scratch import materialize
+from fleettune.sources.schemas import INDEX_KEY, TABLE_COLUMN_KEY, TABLE_KEY
+from fleettune.sources.scratch import Stage, materialize, staging
 
+_CANDIDATE = [*TABLE_KEY, "key_ids"]
 _BRACKETED_NAME = r"\[((?:[^\]]++|\]\])*+)\]"
 
 
@@ -41,7 +42,7 @@ class CostModel:
     write_cost: float = 0.05
     # Cost of one disk read that a full scan makes.
     disk_read_cost: float = 0.001
-    # An index entry takes a fixed overhead plus a width for each column; the catalog has no column types.
+    # An index entry takes a fixed overhead plus the mean width of each column, or the second figure if that is unknown.
     entry_overhead_bytes: int = 16
     column_bytes: int = 12
     # New indexes may take the space that drops free, plus this share of the server's table data.
@@ -49,11 +50,12 @@ class CostModel:
 
 
 def select_indexes(
-    indexes: DataFrame, tables: DataFrame, read_view: ViewReader, cursors: DataFrame, model: CostModel
+    indexes: DataFrame, tables: DataFrame, read_view: ViewReader, cursors: DataFrame, types: DataFrame, model: CostModel
 ) -> DataFrame:
-    """One row per ``DROP`` or ``CREATE``, with its reason, its effects and its statement.
+    """One row per ``DROP``, ``CREATE`` or ``KEEP``, with its reason, its effects and its statement.
 
-    The views must hold one capture per server.
+    ``KEEP`` marks an unread index that stays because the server asks for its keys. The views must hold one capture per
+    server.
 
     ``read_gain`` is the read cost saved. ``write_cost`` and ``size_bytes`` are what the step adds, so they are
     negative for a drop. ``net_gain`` is the read gain less the write cost.
@@ -62,12 +64,17 @@ def select_indexes(
         indexes.sparkSession,
         [partial(materialize, _with_activity(indexes, read_view("index_usage"))), partial(redundant_indexes, indexes)],
     )
-    drops = materialize(_drops(activity, redundant, model))
-    unserved = _unserved(suggestions(read_view, best=1), activity.join(drops, INDEX_KEY, "left_anti"), tables)
+    droppable = materialize(_drops(activity, redundant, model))
+    unserved = _unserved(suggestions(read_view, best=1), activity.join(droppable, INDEX_KEY, "left_anti"), tables)
     scans = full_scan_filter_columns(cursors.withColumn("sql_text", code_only("sql_text")), tables)
-    candidates = _worthwhile(unserved, activity, scans, model)
-    creates = _within_budget(candidates, drops, tables, model)
-    return union_all([drops, creates]).select(
+
+    unread = droppable.where(F.col("reason") == "unused").withColumn("key_ids", F.explode(key_prefixes("key_ids")))
+    standing = unread.groupBy(*_CANDIDATE).agg(F.min("index_id").alias("index_id"))
+    wanted = materialize(_worthwhile(unserved, activity, scans, types, model).join(standing, _CANDIDATE, "left"))
+    keeps = _keeps(wanted.where(F.col("index_id").isNotNull()), droppable)
+    drops = droppable.join(keeps, INDEX_KEY, "left_anti")
+    creates = _creates(wanted.where(F.col("index_id").isNull()), _budgets(drops, tables, model))
+    return union_all([drops, keeps, creates]).select(
         *TABLE_KEY,
         "table_name",
         "action",
@@ -79,6 +86,8 @@ def select_indexes(
         (F.col("read_gain") - F.col("write_cost")).alias("net_gain"),
         "size_bytes",
         "ddl",
+        "key_ids",
+        "column_ids",
     )
 
 
@@ -114,6 +123,7 @@ def _drops(activity: DataFrame, redundant: DataFrame, model: CostModel) -> DataF
         .select(
             *INDEX_KEY,
             "table_name",
+            "key_ids",
             F.lit("DROP").alias("action"),
             reason.alias("reason"),
             F.lit(0.0).alias("read_gain"),
@@ -136,11 +146,17 @@ def _unserved(suggested: DataFrame, kept: DataFrame, tables: DataFrame) -> DataF
     return best.join(served, served.columns, "left_anti")
 
 
-def _worthwhile(unserved: DataFrame, activity: DataFrame, scans: DataFrame, model: CostModel) -> DataFrame:
+def _worthwhile(
+    unserved: DataFrame, activity: DataFrame, scans: DataFrame, types: DataFrame, model: CostModel
+) -> DataFrame:
     """The suggestions with their gain, cost and size, if they gain more than they cost."""
     table_writes = activity.groupBy(*TABLE_KEY).agg(F.max("writes").alias("writes"))
+    included = F.array_compact(F.coalesce(_column_ids(F.col("included_columns")), F.array()))
+    unserved = materialize(unserved.withColumn("column_ids", F.sort_array(F.array_union("key_ids", included))).drop("table_columns"))
+    columns = unserved.select(*_CANDIDATE, F.explode("column_ids").alias("column_id")).join(types, TABLE_COLUMN_KEY, "left")
+    widths = columns.groupBy(*_CANDIDATE).agg(F.sum(F.coalesce("avg_width", F.lit(model.column_bytes))).alias("width"))
     weighed = (
-        splittable_join(unserved, table_writes, TABLE_KEY, "left")
+        splittable_join(unserved.join(widths, _CANDIDATE), table_writes, TABLE_KEY, "left")
         .withColumn("column_id", F.get("key_ids", 0))
         .join(scans.select(*TABLE_KEY, "column_id", "disk_reads"), [*TABLE_KEY, "column_id"], "left")
     )
@@ -148,10 +164,10 @@ def _worthwhile(unserved: DataFrame, activity: DataFrame, scans: DataFrame, mode
     # The suggestion and the cached full scans describe the same reads, so the larger estimate counts.
     uses = or_zero("user_seeks").cast("double") + or_zero("user_scans")
     read_cost = F.greatest(F.col("avg_total_user_cost") * uses, F.col("disk_reads") * model.disk_read_cost)
-    column_count = F.size("key_ids") + or_zero(F.regexp_count("included_columns", F.lit(_BRACKETED_NAME)))
-    entry_bytes = model.entry_overhead_bytes + model.column_bytes * column_count
+    entry_bytes = model.entry_overhead_bytes + F.col("width")
     priced = weighed.select(
-        *TABLE_KEY,
+        *_CANDIDATE,
+        "column_ids",
         "table_name",
         F.lit("CREATE").alias("action"),
         F.when(F.col("disk_reads").isNull(), "suggested").otherwise("suggested and seen in full scans").alias("reason"),
@@ -164,17 +180,66 @@ def _worthwhile(unserved: DataFrame, activity: DataFrame, scans: DataFrame, mode
     return priced.where((F.col("read_gain") > F.col("write_cost")) & (F.col("size_bytes") > 0))
 
 
-def _within_budget(candidates: DataFrame, drops: DataFrame, tables: DataFrame, model: CostModel) -> DataFrame:
+def _keeps(wanted: DataFrame, droppable: DataFrame) -> DataFrame:
+    gains = wanted.groupBy(*INDEX_KEY).agg(F.sum("read_gain").alias("read_gain"), F.min("index_handle").alias("index_handle"))
+    effects = {"action": "KEEP", "reason": "unused, but suggested", "write_cost": 0.0, "size_bytes": 0}
+    kept = droppable.select(*INDEX_KEY, "table_name", "key_ids").join(gains, INDEX_KEY)
+    return kept.withColumns({name: F.lit(value) for name, value in effects.items()})
+
+
+def _budgets(drops: DataFrame, tables: DataFrame, model: CostModel) -> DataFrame:
     allowances = [
-        tables.select("instance_id", F.floor(F.col("data_length") * model.growth_share).alias("budget")),
-        drops.select("instance_id", (-F.col("size_bytes")).alias("budget")),
+        tables.select("instance_id", F.floor(F.col("data_length") * model.growth_share).alias("room")),
+        drops.select("instance_id", (-F.col("size_bytes")).alias("room")),
     ]
-    budgets = union_all(allowances).groupBy("instance_id").agg(F.sum("budget").alias("budget"))
+    return materialize(union_all(allowances).groupBy("instance_id").agg(F.sum("room").alias("room")))
+
+
+def _creates(candidates: DataFrame, budgets: DataFrame) -> DataFrame:
+    """The candidates to create. None covers another, and each one left out is covered or does not fit.
+
+    A covered candidate adds its gain to its cover. If that cover is refused, it competes again by itself.
+    """
+    with staging(candidates.sparkSession) as stage:
+        created = candidates.limit(0)
+        while not (affordable := stage(_affordable(candidates, budgets, created))).isEmpty():
+            # In this order the least cover is the widest, which nothing covers in turn.
+            order = F.struct(-F.size("column_ids"), -F.size("key_ids"), "key_ids").alias("shape_id")
+            shapes = affordable.select(*TABLE_KEY, F.col("key_ids").alias("keys"), F.col("column_ids").alias("columns"), order)
+            covers = least_covers(shapes).select(*TABLE_KEY, "shape_id.key_ids", F.col("cover_id.key_ids").alias("cover"))
+            covered = stage(affordable.drop("room").join(covers, _CANDIDATE))
+            by_cover = covered.withColumnRenamed("key_ids", "own_keys").withColumnRenamed("cover", "key_ids")
+
+            gains = by_cover.groupBy(*_CANDIDATE).agg(F.sum("read_gain").alias("folded"))
+            queue = affordable.join(covered, _CANDIDATE, "left_anti").join(gains, _CANDIDATE, "left")
+            queue = queue.withColumn("read_gain", F.col("read_gain") + or_zero("folded")).drop("folded")
+            created = _filled_up(created, queue, budgets, stage)
+            refused = by_cover.join(created, _CANDIDATE, "left_anti")
+            candidates = refused.drop("key_ids").withColumnRenamed("own_keys", "key_ids")
+        return materialize(created)
+
+
+def _filled_up(created: DataFrame, queue: DataFrame, budgets: DataFrame, stage: Stage) -> DataFrame:
+    """Add the queued candidates, best first, that fit their server's ``room`` when their turn comes.
+
+    A pass takes each server's candidates up to the first that does not fit. That one, and all that are too large for
+    the room left, drop out, and the rest queue up again.
+    """
     size = F.col("size_bytes")
-    affordable = join_summary(candidates, budgets, ["instance_id"]).where(size <= F.col("budget"))
-    gain_per_byte = (F.col("read_gain") - F.col("write_cost")) / size
-    queued = with_earlier(affordable, ["instance_id"], [gain_per_byte.desc(), "index_handle"], spent=(F.sum, size))
-    return queued.where(or_zero("spent") + size <= F.col("budget")).select(*candidates.columns)
+    order = [((F.col("read_gain") - F.col("write_cost")) / size).desc(), "index_handle"]
+    while not queue.isEmpty():
+        queued = with_earlier(queue, ["instance_id"], order, spent=(F.sum, size))
+        fits = or_zero("spent") + size <= F.col("room")
+        created = created.unionByName(stage(queued.where(fits).drop("spent", "room")))
+        queue = stage(_affordable(queued.where(~fits).drop("spent", "room"), budgets, created))
+    return created
+
+
+def _affordable(candidates: DataFrame, budgets: DataFrame, created: DataFrame) -> DataFrame:
+    """The candidates that fit the ``room`` which the created indexes leave on their server."""
+    rooms = budgets.union(created.select("instance_id", -F.col("size_bytes"))).groupBy("instance_id")
+    roomed = splittable_join(candidates, rooms.agg(F.sum("room").alias("room")), ["instance_id"])
+    return roomed.where(F.col("size_bytes") <= F.col("room"))
 
 
 def _column_ids(names: Column) -> Column:

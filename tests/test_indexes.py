@@ -1,16 +1,20 @@
+import itertools
+import math
 import random
+from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
 from functools import partial
 
 import pytest
 
-from fleettune.indexes import health, queries, unused
+from fleettune.indexes import health, queries, selection, unused
 from fleettune.indexes.missing import missing_index_advice
+from fleettune.indexes.redundant import candidate_pairs, least_covers
 from fleettune.indexes.selection import CostModel, select_indexes
 from fleettune.sources.exports import good_lines
 from fleettune.sources.ingest import ingest_exports
-from tests.support import NOON, assert_matches_sql, bag, export_lines, land, listed, table
+from tests.support import NOON, assert_matches_sql, bag, export_lines, frame, land, listed, stored_rows, table
 
 
 def keyed_on(*column_ids, included=(), descend="ASC") -> list[dict]:
@@ -120,6 +124,18 @@ def test_redundancy_matches_comparing_every_pair(spark, tmp_path):
     assert_matches_sql(queries.redundant_indexes(spark, str(tmp_path)), queries.redundant_indexes, str(tmp_path))
 
 
+@pytest.mark.parametrize(("count", "widths", "share"), [(8000, [12], 0), (1500, range(8, 17), 0.08)])
+def test_many_indexes_on_one_key_form_few_pairs(spark, count, widths, share):
+    rng = random.Random(5)
+    sets = list({frozenset([0, *rng.sample(range(1, 25), rng.choice(widths))]) for _ in range(count)})
+    rows = [(1, 1, [0], sorted(columns), number) for number, columns in enumerate(sets)]
+    shapes = frame(spark, "instance_id long, object_id long, keys array<long>, columns array<long>, shape_id long", rows)
+    assert candidate_pairs(shapes).count() <= share * count**2
+    if share:
+        covers = [(a, min(wider)) for a, own in enumerate(sets) if (wider := [b for b, other in enumerate(sets) if own < other])]
+        assert bag(least_covers(shapes), "shape_id", "cover_id") == covers
+
+
 def test_usage_in_another_database_hides_no_index(spark):
     lines = export_lines("index_usage", [{"database_id": 2, "user_seeks": 9}], object_id=1, index_id=1)
     lines += export_lines("index_usage", [{"database_id": 1, "user_seeks": 9}], 2, object_id=1, index_id=2)
@@ -171,6 +187,7 @@ def selected(spark) -> list:
         table(spark, "table_catalog", tables),
         partial(good_lines, table(spark, "view_exports", lines)),
         table(spark, "sql_cursors", [cursor]),
+        table(spark, "column_types", [{"instance_id": 1, "object_id": 1, "column_id": 6, "avg_width": 13}]),
         CostModel(),
     ).collect()
 
@@ -187,3 +204,50 @@ def test_selection_creates_the_best_new_indexes_that_fit(selected):
     creates = sorted((row.index_handle, row.reason, row.net_gain) for row in selected if row.action == "CREATE")
     assert creates == [(2, "suggested", 290.0), (4, "suggested and seen in full scans", 490.0)]
     assert sum(row.size_bytes for row in selected) <= 40_000 * CostModel().growth_share
+
+
+def covers(wide, narrow) -> bool:
+    same_table = (wide.instance_id, wide.object_id) == (narrow.instance_id, narrow.object_id)
+    return same_table and wide.key_ids[: len(narrow.key_ids)] == narrow.key_ids and {*narrow.column_ids} <= {*wide.column_ids}
+
+
+def test_selection_passes_over_what_does_not_fit_and_folds_what_is_covered(spark, tmp_path):
+    def wish(handle, object_id, columns, cost):
+        stats = {"avg_total_user_cost": cost, "avg_user_impact": 100, "user_seeks": 1}
+        return suggestion(handle, stats, {"statement": "[T]", "equality_columns": columns}, object_id)
+
+    # The budget is 4,000 bytes, and an entry takes 16 bytes plus 12 per column.
+    columns = [{"column_id": n, "column_name": name} for n, name in enumerate("abc")]
+    sizes = {1: 100, 2: 10, 3: 25}
+    land(tmp_path, "table_catalog", [{"object_id": n, "num_rows": rows, "table_columns": columns} for n, rows in sizes.items()])
+    land(tmp_path, "table_catalog", [{"object_id": 9, "data_length": 40_000}])
+    unread = {"index_id": 7, "index_name": "ix", "status": "VALID", "idx_scan": 0, "size_bytes": 9999, "index_columns": keyed_on(2)}
+    land(tmp_path, "index_catalog", [unread])
+    wishes = [(1, "[a]", 9000), (1, "[b]", 8000), (2, "[a]", 5), (2, "[a], [b]", 900), (3, "[a]", 1), (3, "[a], [b]", 50)]
+    lines = [line for handle, wanted in enumerate([*wishes, (1, "[c]", 3)], start=1) for line in wish(handle, *wanted)]
+    for name, rows in {"view_exports": lines, "sql_cursors": [], "column_types": []}.items():
+        land(tmp_path, name, rows)
+    assert bag(queries.workload_index_selection(spark, str(tmp_path)), "action", "index_handle", "read_gain", "size_bytes") == [
+        ("CREATE", 1, 9000, 2800),
+        ("CREATE", 4, 905, 400),
+        ("CREATE", 5, 1, 700),
+        ("KEEP", 7, 3, 0),
+    ]
+
+
+def test_the_selection_for_the_sample_fleet_is_consistent_and_leaves_no_room(spark, small_dir, monkeypatch):
+    candidates, choose = [], selection._creates
+    monkeypatch.setattr(selection, "_creates", lambda found, budgets: candidates.extend(found.collect()) or choose(found, budgets))
+    plan = queries.workload_index_selection(spark, small_dir).collect()
+    creates, drops = ([row for row in plan if row.action == action] for action in ("CREATE", "DROP"))
+    assert 0 < len(creates) < len(candidates) and drops
+    assert not any(covers(one, other) for one, other in itertools.permutations(creates, 2))
+    assert not any((*one[:2], one.key_ids) == (*other[:2], other.key_ids) for one in creates for other in drops)
+
+    room = Counter()
+    for row in stored_rows(small_dir, "table_catalog"):
+        room[row["instance_id"]] += math.floor((row["data_length"] or 0) * CostModel().growth_share)
+    for step in plan:
+        room[step.instance_id] -= step.size_bytes
+    assert min(room.values()) >= 0
+    assert all(wish.size_bytes > room[wish.instance_id] or any(covers(new, wish) for new in creates) for wish in candidates)
