@@ -50,7 +50,8 @@ class Codec:
         words, word_offsets = _numbered(self.vocabulary.split(chunks.dictionary))
         if self.lexicon_file:
             ids = _lexicon(SparkFiles.get(self.lexicon_file)).look_up(words.dictionary)
-            ids = pc.replace_with_mask(ids, ids.is_null(), self.vocabulary.merge(words.dictionary.filter(ids.is_null())))
+            unseen = ids.is_null()
+            ids = pc.replace_with_mask(ids, unseen, self.vocabulary.merge(words.dictionary.filter(unseen)))
         else:
             ids = self.vocabulary.merge(words.dictionary)
         return _concatenated(_concatenated(ids.take(words.indices), word_offsets).take(chunks.indices), chunk_offsets)
@@ -80,12 +81,15 @@ def with_lexicon(codec: Codec, documents: DataFrame, max_words: int = LEXICON_WO
         frequent = counts.where(F.col("count") >= admitted[-1] if admitted else F.lit(False)).select("word").toArrow()
     words = frequent["word"].combine_chunks()
     ids = (tuple(np.frombuffer(packed, ID_TYPE).tolist()) for packed in codec.vocabulary.merge(words).to_pylist())
-    return replace(codec, lexicon_file=supply_file(spark, "lexicon.npy", compile_lexicon(dict(zip(words.to_pylist(), ids)))))
+    lexicon = compile_lexicon(dict(zip(words.to_pylist(), ids)))
+    return replace(codec, lexicon_file=supply_file(spark, "lexicon.npy", lexicon))
 
 
 def word_counts(documents: DataFrame, codec: Codec) -> DataFrame:
     """``word`` and ``count`` for every normalized word in ``text``."""
-    partial_counts = map_partitions(documents.select("text"), partial(_counted, codec=codec), "word string, count bigint")
+    partial_counts = map_partitions(
+        documents.select("text"), partial(_counted, codec=codec), "word string, count bigint"
+    )
     return partial_counts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
@@ -104,7 +108,9 @@ def decode(encoded: DataFrame, codec: Codec) -> DataFrame:
 
     The vocabulary has no decoder, so as in the library that text is the tokens, special ones too, separated by blanks.
     """
-    return map_partitions(encoded.select("doc_id", "ids"), partial(_decoded, codec=codec), "doc_id bigint, decoded string")
+    return map_partitions(
+        encoded.select("doc_id", "ids"), partial(_decoded, codec=codec), "doc_id bigint, decoded string"
+    )
 
 
 def token_count(ids: ColumnOrName) -> Column:

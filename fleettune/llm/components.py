@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleettune.llm.tasks import Batches, Columns, map_partitions
-from fleettune.llm.workspace import Save
 from fleettune.operators.joins import splittable_join
+from fleettune.sources.scratch import Stage
 
 LINKS_PER_TASK = 1_000_000
 
 
-def connected_components(links: DataFrame, save: Save, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame, save: Stage, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``(node, root)`` for every node but the smallest of its component, which is the root.
 
     ``links`` has two columns of ids without nulls. Each task reduces its share of the links to stars. Then every link

@@ -20,9 +20,9 @@ from fleettune.llm.components import connected_components, unite
 from fleettune.llm.quantiser import SUBSPACE_WIDTH, Quantiser, fit_quantiser, fitted_to
 from fleettune.llm.tasks import Batches, Columns, map_partitions
 from fleettune.llm.tiles import blocks_for, in_tiles
-from fleettune.llm.workspace import Save, workspace
+from fleettune.llm.workspace import workspace
 from fleettune.operators.joins import join_summary
-from fleettune.sources.scratch import materialize
+from fleettune.sources.scratch import Stage, materialize
 
 # Vectors are coded, and queries compared, this many at a time.
 _ROWS_AT_ONCE = 256
@@ -65,7 +65,9 @@ def embedding_groups(embeddings: DataFrame, search: Search = Search()) -> DataFr
     usable = F.coalesce(F.col("vec_id").isNotNull() & _has_direction(F.col("embedding")), F.lit(False))
     with workspace(embeddings.sparkSession) as save:
         # Equal vectors are indexed once, as a point with a weight.
-        points = rows.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+        points = rows.where(usable).groupBy("embedding").agg(
+            F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")
+        )
         points = save(points.withColumn("point", F.monotonically_increasing_id()))
         placed = rows.where(usable).join(points.withColumnRenamed("vec_id", "first"), "embedding")
         placed = save(placed.drop("embedding"))
@@ -100,7 +102,7 @@ def _fitted(points: DataFrame, search: Search) -> Quantiser:
     return fit_quantiser(sample, max(1, math.ceil(count / search.list_size)), search.cosine, search.recall)
 
 
-def _tallies(points: DataFrame, quantiser: Quantiser, search: Search, save: Save) -> DataFrame:
+def _tallies(points: DataFrame, quantiser: Quantiser, search: Search, save: Stage) -> DataFrame:
     """For each tile and linked point: the rows that it links with there, and a point of its group there."""
     index = points.sparkSession.sparkContext.broadcast(quantiser)
     ddl = f"{points.schema.toDDL()}, home bigint, visits array<bigint>, code binary, error float"
@@ -122,7 +124,7 @@ def _tallies(points: DataFrame, quantiser: Quantiser, search: Search, save: Save
 
 
 def _unit_vectors(vectors: pa.ListArray) -> np.ndarray:
-    """Vectors of one length, in double precision. They are scaled by a power of two first, so that no square overflows."""
+    """Vectors of one length, in double precision. Scaling by a power of two first keeps the squares finite."""
     matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
     matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
@@ -143,7 +145,7 @@ def _coded(batches: Batches, quantiser: Quantiser) -> Iterator[Columns]:
 
 
 def _tally(tile: pa.Table, quantiser: Quantiser, cosine: float) -> pa.Table:
-    points, ids, copies, homes, errors = (tile[name].to_numpy() for name in ("point", "vec_id", "copies", "home", "error"))
+    points, ids, copies, homes, errors = map(np.asarray, tile.select(["point", "vec_id", "copies", "home", "error"]))
     units, list_no = _unit_vectors(tile["embedding"].combine_chunks()), tile["list"][0].as_py()
     all_queries, members = (tile[side].to_numpy().nonzero()[0] for side in ("is_left", "is_right"))
     codes = bytes_of(tile["code"].combine_chunks())[0].reshape(len(tile), -1)[members]

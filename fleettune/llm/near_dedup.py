@@ -23,10 +23,10 @@ from fleettune.llm.components import connected_components, unite
 from fleettune.llm.superminhash import band_keys, shingle_sets, signatures
 from fleettune.llm.tasks import Batches, Columns, map_partitions, slices
 from fleettune.llm.tiles import blocks_for, in_tiles
-from fleettune.llm.workspace import Save, workspace
+from fleettune.llm.workspace import workspace
 from fleettune.operators.joins import splittable_join
 from fleettune.operators.ranking import first_per_group
-from fleettune.sources.scratch import materialize
+from fleettune.sources.scratch import Stage, materialize
 
 PROBE_GROWTH = 16
 
@@ -84,7 +84,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return kept.union(documents.where(F.col("doc_id").isNull()))
 
 
-def _groups(sketches: DataFrame, texts: DataFrame, similarity: Similarity, save: Save) -> DataFrame:
+def _groups(sketches: DataFrame, texts: DataFrame, similarity: Similarity, save: Stage) -> DataFrame:
     """``(doc_id, root)`` of the documents that are not the least of their group."""
     # Of documents with equal sets only one is looked at further.
     originals = save(first_per_group(sketches, ["digest"], ["doc_id"]))
@@ -126,13 +126,16 @@ def _with_probes(seats: DataFrame, similarity: Similarity, sweep: int) -> DataFr
     """Pick each cell's probes among the documents outside its leading group, and size its tiles."""
     outsider = F.col("root") != F.col("cell")
     one_in = F.ceil(F.count_if(outsider) / (similarity.probes * PROBE_GROWTH**sweep))
+    probe_shingles = F.sum(F.when(outsider, F.col("n_shingles"))) / one_in
     cells = seats.groupBy("cell").agg(
         one_in.alias("one_in"),
-        blocks_for(F.sum(F.when(outsider, F.col("n_shingles"))) / one_in, similarity.block_shingles).alias("left_blocks"),
+        blocks_for(probe_shingles, similarity.block_shingles).alias("left_blocks"),
         blocks_for(F.sum("n_shingles"), similarity.block_shingles).alias("right_blocks"),
     )
     is_probe = outsider & (F.pmod(F.xxhash64("doc_id", F.lit(sweep)), "one_in") == 0)
-    return splittable_join(seats, cells, ["cell"]).withColumns({"is_probe": is_probe, "all_probed": F.col("one_in") == 1})
+    return splittable_join(seats, cells, ["cell"]).withColumns(
+        {"is_probe": is_probe, "all_probed": F.col("one_in") == 1}
+    )
 
 
 def _verified_links(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

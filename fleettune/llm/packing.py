@@ -58,9 +58,9 @@ class Piece(NamedTuple):
 def pack_documents(documents: DataFrame, codec: Codec, packing: Packing) -> DataFrame:
     """Encode every ``text``, end it with the end id, and return the pieces that it was packed in.
 
-    A piece has ``doc_id``, its ``start`` and ``length`` among the document's ``doc_tokens``, its ``sequence_id`` and its
-    ``offset`` there, and its ``ids``. Each token is in exactly one piece, and a sequence has no gaps. A pool fills the
-    least possible number of sequences, so it has less than one sequence of padding. Sequence ids are unique but not
+    A piece has ``doc_id``, its ``start`` and ``length`` among the document's ``doc_tokens``, its ``sequence_id`` and
+    its ``offset`` there, and its ``ids``. Each token is in exactly one piece, and a sequence has no gaps. A pool fills
+    the least possible number of sequences, so it has less than one sequence of padding. Sequence ids are unique but not
     consecutive.
 
     A null or empty text is the end id alone. Each row is a document, so a repeated row is packed as often as it occurs,
@@ -69,7 +69,9 @@ def pack_documents(documents: DataFrame, codec: Codec, packing: Packing) -> Data
     """
     texts = documents.select("doc_id", "text")
     size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ID_TYPE.itemsize)).first()[0] or 1
-    tasks = min(math.ceil(size / packing.pool_bytes), int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(
+        math.ceil(size / packing.pool_bytes), int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    )
     dealt = texts.repartition(tasks).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text")
     return map_partitions(dealt, partial(_packed, codec=codec, packing=packing), _PIECES)
 

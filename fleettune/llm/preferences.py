@@ -53,18 +53,22 @@ def format_preferences(
 ) -> DataFrame:
     """An example for each ``conv_id``, from two tables of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    It has the ``prompt`` with ``prompt_turns`` and ``prompt_ids``, and for ``chosen`` and ``rejected`` the text, ``_ids``
-    and ``_mask``. The prompt ends before the first turn number at which the sides differ in role or text, or that one
-    of them lacks. Equal conversations have empty completions, and one that only one side has gets an empty prompt.
+    It has the ``prompt`` with ``prompt_turns`` and ``prompt_ids``, and for ``chosen`` and ``rejected`` the text,
+    ``_ids`` and ``_mask``. The prompt ends before the first turn number at which the sides differ in role or text, or
+    that one of them lacks. Equal conversations have empty completions, and one that only one side has gets an empty
+    prompt.
 
     So that no row is unbounded, ``part`` is the turn number divided by ``turns_per_row``. A conversation that long has
     several rows, and their columns joined in that order are the example.
 
-    A null text is empty and a null role is "unknown". A row without ``conv_id`` or ``turn`` has no place and is left out.
-    Of one side's rows for the same turn, the longest text counts, and then the greatest hash. Other columns are ignored.
+    A null text is empty and a null role is "unknown". A row without ``conv_id`` or ``turn`` has no place and is left
+    out. Of one side's rows for the same turn, the longest text counts, and then the greatest hash. Other columns are
+    ignored.
     """
     turns = _turns(chosen, "chosen").union(_turns(rejected, "rejected"))
-    versions = turns.groupBy("conv_id", "turn", "side").agg(F.max("version").alias("best"), F.min("version").alias("worst"))
+    versions = turns.groupBy("conv_id", "turn", "side").agg(
+        F.max("version").alias("best"), F.min("version").alias("worst")
+    )
     versions = materialize(versions)
     contested = versions.where(F.col("best") != F.col("worst")).drop("worst")
     agreed = (F.count("*") == 2) & (F.min("best") == F.max("best"))
@@ -76,7 +80,9 @@ def format_preferences(
     turns = join_summary(turns.where(F.coalesce("best", "version") == F.col("version")), forks, ["conv_id"], "left")
     section = F.when(F.col("turn") >= F.col("fork"), F.col("side")).when(F.col("side") == "chosen", "prompt")
     parts = turns.where(section.isNotNull()).groupBy("conv_id", F.expr(f"turn div {turns_per_row}").alias("part"))
-    listed = parts.agg(F.sort_array(F.collect_set(F.struct("turn", section.alias("section"), "role", "text"))).alias("turns"))
+    listed = parts.agg(
+        F.sort_array(F.collect_set(F.struct("turn", section.alias("section"), "role", "text"))).alias("turns")
+    )
 
     tokenizer_file = supply_file(chosen.sparkSession, "tokenizer.json", Path(tokenizer_path).read_bytes())
     return map_partitions(listed, partial(_examples, tokenizer_file=tokenizer_file, template=template), _EXAMPLE)
@@ -112,9 +118,9 @@ def _examples(batches: Batches, tokenizer_file: str, template: ChatTemplate) ->
     encoded_line = lru_cache(maxsize=64)(lambda text: encoded(f"{text}\n"))
 
     def rendered(turns: list[dict]) -> tuple[str, list[int], list[bool]]:
-        ids, mask = [], []
+        ids, mask, tail = [], [], encoded_line("")
         for turn in turns:
-            head, body, tail = [start_id, *encoded_line(turn["role"])], [*encoded(turn["text"]), end_id], encoded_line("")
+            head, body = [start_id, *encoded_line(turn["role"])], [*encoded(turn["text"]), end_id]
             ids += head + body + tail
             mask += [False] * len(head) + [turn["role"] in template.trained_roles] * len(body) + [False] * len(tail)
         return "".join(f"{template.start}{turn['role']}\n{turn['text']}{template.end}\n" for turn in turns), ids, mask

@@ -1,4 +1,4 @@
-"""The corpus operators bound to a folder of tables. Texts and ids are reported as digests, to keep the results small."""
+"""The corpus operators bound to a folder of tables. Texts and ids are reported as digests, which are small."""
 
 import os
 
@@ -52,7 +52,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*wanted))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+        )
 
     return with_secrets(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",

@@ -25,10 +25,10 @@ from fleettune.llm.anchors import stretches
 from fleettune.llm.arrays import binary_array, bytes_of, changes, offsets_of, ranges, runs
 from fleettune.llm.suffix_array import suffix_arrays
 from fleettune.llm.tasks import Batches, Columns, map_partitions, slices
-from fleettune.llm.workspace import Save, workspace
+from fleettune.llm.workspace import workspace
 from fleettune.operators.joins import join_summary, splittable_join
 from fleettune.operators.ranking import first_per_group
-from fleettune.sources.scratch import materialize
+from fleettune.sources.scratch import Stage, materialize
 
 WINDOW_BYTES = 100
 # Suffix arrays are built side by side, and the largest sets the number of steps. Larger shards are cut anew.
@@ -64,7 +64,8 @@ def with_repeats(documents: DataFrame, window: int = WINDOW_BYTES, shard_bytes:
         maximal = _joined(F.col("spans"), lambda before, after: after["start"] <= before["end"])
         spans = materialize(listed.withColumn("spans", maximal))
     repeats = F.coalesce("spans", F.array()).cast("array<struct<start: bigint, end: bigint>>")
-    return keyed.join(spans, _DOCUMENT, "left").select(F.col("row").withField("repeats", repeats).alias("row")).select("row.*")
+    row = F.col("row").withField("repeats", repeats)
+    return keyed.join(spans, _DOCUMENT, "left").select(row.alias("row")).select("row.*")
 
 
 def remove_repeats(documents: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
@@ -89,7 +90,8 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_BYTES) -> DataFram
 def remaining_bytes(text: ColumnOrName, spans: ColumnOrName) -> Column:
     """The UTF-8 bytes of the text outside the ascending spans."""
     data, spans = _as_bytes(text), as_column(spans)
-    starts, ends = F.array_prepend(spans["end"], F.lit(0).cast("bigint")), F.concat(spans["start"], F.array(F.length(data)))
+    starts = F.array_prepend(spans["end"], F.lit(0).cast("bigint"))
+    ends = F.concat(spans["start"], F.array(F.length(data)))
     # Casting between strings and binaries leaves the bytes as they are, valid or not.
     parts = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
     return F.array_join(parts, "").cast("binary")
@@ -106,23 +108,27 @@ def _joined(spans: Column, joins: Callable[[Column, Column], Column]) -> Column:
     return F.zip_with(opening, closing, lambda first, last: first.withField("end", last["end"]))
 
 
-def _candidate_passages(texts: DataFrame, window: int, save: Save) -> DataFrame:
+def _candidate_passages(texts: DataFrame, window: int, save: Stage) -> DataFrame:
     """The passages that hold all windows whose anchor occurs more than once, each with its shard."""
     with workspace(texts.sparkSession) as save_briefly:
         anchored = save_briefly(map_partitions(texts, partial(_anchored, window=window), f"{_WINDOWS}, anchor bigint"))
         # Documents come first in this order, so all anchors of a shared passage find their home in the same one.
         place = F.shiftleft(F.xxhash64(*_DOCUMENT), 16) + F.expr(f"start div {HOME_BYTES}") % 2**16
-        homes = anchored.groupBy("anchor").agg(F.min(place).alias("shard"), F.count("*").alias("uses")).where("uses > 1")
-        shared = splittable_join(anchored, save_briefly(homes.drop("uses")), ["anchor"])
-        listed = shared.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(F.struct("start", "end", "shard"))).alias("parts"))
-        parts = _joined(F.col("parts"), lambda one, next_: (one["end"] == next_["start"]) & (one["shard"] == next_["shard"]))
+        homes = anchored.groupBy("anchor").agg(F.min(place).alias("shard"), F.count("*").alias("uses"))
+        shared = splittable_join(anchored, save_briefly(homes.where("uses > 1").drop("uses")), ["anchor"])
+        listed = shared.groupBy(*_DOCUMENT).agg(
+            F.sort_array(F.collect_set(F.struct("start", "end", "shard"))).alias("parts")
+        )
+        parts = _joined(
+            F.col("parts"), lambda one, next_: (one["end"] == next_["start"]) & (one["shard"] == next_["shard"])
+        )
         wanted = save(listed.withColumn("parts", parts))
     passage = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start") + window - 1)
     cut = texts.join(wanted, _DOCUMENT).select(*_DOCUMENT, "text", F.inline("parts"))
     return save(cut.select("shard", *_PLACE, passage.alias("passage")))
 
 
-def _repeated_windows(passages: DataFrame, window: int, shard_bytes: int, save: Save) -> DataFrame:
+def _repeated_windows(passages: DataFrame, window: int, shard_bytes: int, save: Stage) -> DataFrame:
     """Disjoint ranges of all windows in the passages that equal an earlier one."""
     found, finer_grams = [], [max(1, window * 3 // 4), window]
     for gram in [*finer_grams, None]:
@@ -134,7 +140,8 @@ def _repeated_windows(passages: DataFrame, window: int, shard_bytes: int, save:
         marked = join_summary(firsts, sizes.where(F.col("crowded") & F.lit(gram is not None)), ["shard"], "left")
         small = marked.where(F.col("crowded").isNull()).select("shard", *_PLACE, "passage")
         search = partial(_searched, window=window, lone_passages=gram == finer_grams[0])
-        found.append(save(map_partitions(small.repartition("shard").sortWithinPartitions("shard", *_PLACE), search, _WINDOWS)))
+        shards = small.repartition("shard").sortWithinPartitions("shard", *_PLACE)
+        found.append(save(map_partitions(shards, search, _WINDOWS)))
 
         crowded = marked.where("crowded").select(*_PLACE, "passage")
         if crowded.isEmpty():

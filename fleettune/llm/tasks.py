@@ -57,7 +57,9 @@ def map_texts(spark: SparkSession, texts: Column, work: Callable[[pa.Array], pa.
     return F.arrow_udf(sliced, ddl)(texts)
 
 
-def slices(batches: Batches, column: str, size: int = SLICE_BYTES, group: str | None = None) -> Iterator[pa.RecordBatch]:
+def slices(
+    batches: Batches, column: str, size: int = SLICE_BYTES, group: str | None = None
+) -> Iterator[pa.RecordBatch]:
     """The same rows, cut anew so that each slice holds about ``size`` bytes of ``column``.
 
     A row is never cut, nor is a run of rows that agree in the column ``group``.

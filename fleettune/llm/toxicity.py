@@ -91,10 +91,13 @@ def train_toxicity(examples: DataFrame, training: Training = Training()) -> Toxi
     telling, and all texts get the same score: about the share of toxic examples, or 0 if there are no examples at all.
     """
     toxic = F.col("toxic").cast("int")
+    labelled = examples.where(toxic.isin(0, 1)).select("text", toxic.alias("toxic"), F.xxhash64("text").alias("lot"))
     with workspace(examples.sparkSession) as save:
-        examples = save(examples.where(toxic.isin(0, 1)).select("text", toxic.alias("toxic"), F.xxhash64("text").alias("lot")))
+        examples = save(labelled)
         features = _telling_features(examples, training)
-        rows = save(map_partitions(examples, partial(_listed, features=features), "lot bigint, toxic int, present array<int>"))
+        rows = save(
+            map_partitions(examples, partial(_listed, features=features), "lot bigint, toxic int, present array<int>")
+        )
         values = rows.agg(F.sum(F.size("present") + 1)).first()[0] or 1
         # Copies of a text share their lot, so they are folded to keep the bound.
         sample = rows.where(F.pmod("lot", F.lit(values)) < training.sample_values).distinct().toArrow()

@@ -21,7 +21,9 @@ ID_TYPE = np.dtype("<u4")
 SHORT_WORD_BYTES = 48
 
 # The one kind of file that is understood: its normalizer, the last step of its pre-tokenizer, and its model.
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZERS = [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}
+]
 _SPLIT = {"type": "Split", "behavior": "Removed", "invert": True}
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
 _MODEL = {"type": "BPE", "dropout": None, "continuing_subword_prefix": None, "ignore_merges": False}
@@ -69,7 +71,7 @@ class Vocabulary:
         return pa.concat_arrays([settled_words, other_words]).take(source)
 
     def merge(self, words: pa.Array) -> pa.Array:
-        """The ids of each word: starting from its bytes, the leftmost pair of the lowest rank is merged while any is."""
+        """The ids of each word: from its bytes on, the leftmost pair of the lowest rank merges while any can."""
         data, offsets = bytes_of(words)
         starts, lengths = offsets[:-1], np.diff(offsets)
         ids = self._inner_ids[data]
@@ -159,4 +161,6 @@ def _check_supported(definition: dict) -> None:
         or definition["decoder"]
         or any(found.get(name) != value for wanted, found in expected for name, value in wanted.items())
     ):
-        raise ValueError("Only lower-casing, byte-level BPE that splits words by a pattern and has no decoder is supported")
+        raise ValueError(
+            "Only lower-casing, byte-level BPE that splits words by a pattern and has no decoder is supported"
+        )

@@ -39,6 +39,7 @@ COMPRESSION_LEVEL = 2
 # The record type of a row that stands for a gap.
 QUARANTINED = "quarantined"
 
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ENTRY_TYPES = {
     "path": "string",
@@ -58,18 +59,23 @@ _ENTRY_TYPES = {
 }
 
 
-def write_archives(pages: DataFrame, folder: str, captured_at: str, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
-    """Write a record for each row of ``page_id``, ``url`` and ``html``, and return each file's ``path`` and ``records``.
+def write_archives(
+    pages: DataFrame, folder: str, captured_at: str, min_revisit_bytes: int = MIN_REVISIT_BYTES
+) -> DataFrame:
+    """Write a record per row of ``page_id``, ``url`` and ``html``; returns each file's ``path`` and ``records``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the least id is a response and the others
     revisit it. Rows that tie for that id are all responses, so a repeated row is written twice. A row without an id is
     never referred to. Null html is an empty payload, and a null URL is ``about:blank``. Other columns are ignored, and
     no rows give no files. ``captured_at`` is the records' date, such as ``2025-04-01T00:00:00Z``.
 
-    Each task writes one new file. It gets its name only once it is whole, and a task that is run again replaces its own.
+    Each task writes one new file. It gets its name only once it is whole, and a task that is run again replaces its
+    own.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+    rows = pages.select(
+        F.col("page_id").cast("bigint"), "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest")
+    )
     referable = rows.where(F.length("payload") >= min_revisit_bytes)
     first = F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url")))
     repeated = referable.groupBy("digest").agg(first.alias("original"), F.count("*").alias("uses")).where("uses > 1")
@@ -89,9 +95,9 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 def read_archives(files: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """A row for every valid record of the files in ``path``, and one for every gap that damage left between them.
 
-    Together their ``offset`` and ``length`` cover each file. A gap has the ``record_type`` "quarantined" and a ``reason``.
-    A record's ``payload_bytes`` and ``payload_digest`` (SHA-256) are measured on what was read. Those of a revisit,
-    which has no ``payload``, are as its fields state them. Fields that a record lacks are null.
+    Together their ``offset`` and ``length`` cover each file. A gap has the ``record_type`` "quarantined" and a
+    ``reason``. A record's ``payload_bytes`` and ``payload_digest`` (SHA-256) are measured on what was read. Those of a
+    revisit, which has no ``payload``, are as its fields state them. Fields that a record lacks are null.
     """
     ddl = ", ".join(f"{name} {kind}" for name, kind in _ENTRY_TYPES.items())
     return map_partitions(files.select("path").dropna(), partial(_entries, limit=max_record_bytes), ddl)
@@ -131,7 +137,7 @@ def _page_record(page: dict, captured_at: str) -> bytes:
         # No line of a header may end like a version line.
         return quote(of["url"] or "about:blank", safe=string.punctuation).replace("WARC/1.", "WARC/1%2E")
 
-    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(page['payload'])}\r\n\r\n"
+    head = _HTTP_HEAD % len(page["payload"])
     fields = {
         "WARC-Type": "response",
         "WARC-Record-ID": record_id(page),
@@ -143,7 +149,7 @@ def _page_record(page: dict, captured_at: str) -> bytes:
     }
     original = page["original"]
     if original is None or original["page_id"] == page["page_id"]:
-        return record_bytes(fields, head.encode() + page["payload"])
+        return record_bytes(fields, head + page["payload"])
     fields |= {
         "WARC-Type": "revisit",
         "WARC-Profile": _REVISIT_PROFILE,
@@ -152,7 +158,7 @@ def _page_record(page: dict, captured_at: str) -> bytes:
         "WARC-Refers-To-Date": captured_at,
         "WARC-Refers-To-Page-ID": original["page_id"],
     }
-    return record_bytes(fields, head.encode())
+    return record_bytes(fields, head)
 
 
 def _entries(batches: Batches, limit: int) -> Iterator[Columns]:
@@ -161,7 +167,7 @@ def _entries(batches: Batches, limit: int) -> Iterator[Columns]:
         files, path = _located(uri)
         with io.BufferedReader(files.open_input_file(path), 4 * SLICE_BYTES) as archive:
             for found in salvage(archive, limit):
-                described = {"record_type": QUARANTINED, "reason": found.reason} if isinstance(found, Gap) else _described(found)
+                described = _described(found)
                 entries.append(described | {"path": uri, "offset": found.offset, "length": found.length})
                 if (held := held + max(found.length, len(described.get("payload", b"")))) >= 4 * SLICE_BYTES:
                     yield [[entry.get(name) for entry in entries] for name in _ENTRY_TYPES]
@@ -169,7 +175,9 @@ def _entries(batches: Batches, limit: int) -> Iterator[Columns]:
     yield [[entry.get(name) for entry in entries] for name in _ENTRY_TYPES]
 
 
-def _described(record: Record) -> dict:
+def _described(record: Record | Gap) -> dict:
+    if isinstance(record, Gap):
+        return {"record_type": QUARANTINED, "reason": record.reason}
     fields = record.fields
     is_http = fields.get("content-type", "").startswith("application/http")
     http_fields, payload = http_parts(record.block) if is_http else ({}, record.block)
@@ -180,7 +188,9 @@ def _described(record: Record) -> dict:
             "payload_digest": digest if algorithm == "sha256" else None,
         }
     else:
-        content = {"payload": payload, "payload_bytes": len(payload), "payload_digest": hashlib.sha256(payload).hexdigest()}
+        content = {
+            "payload": payload, "payload_bytes": len(payload), "payload_digest": hashlib.sha256(payload).hexdigest()
+        }
     return content | {
         "record_type": fields["warc-type"],
         "record_id": fields["warc-record-id"],

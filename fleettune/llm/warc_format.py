@@ -17,6 +17,7 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 _POSSIBLE_START = re.compile(b"|".join(map(re.escape, (_GZIP_MAGIC, *_VERSION_LINES))))
 _BLANK_LINE = b"\r\n\r\n"
+_MANDATORY_FIELDS = {"warc-type", "warc-record-id", "content-length"}
 _CHECKED_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 
@@ -44,7 +45,9 @@ class _Damage(Exception):
 
 def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record with those fields that are not None, and with the length and the digest of its block."""
-    complete = {**fields, "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
+    complete = {
+        **fields, "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)
+    }
     header = "".join(f"{name}: {value}\r\n" for name, value in complete.items() if value is not None)
     return b"".join([_VERSION_LINES[-1], header.encode(), b"\r\n", block, _BLANK_LINE])
 
@@ -131,7 +134,7 @@ def _parsed(stream: BinaryIO, limit: int) -> tuple[dict[str, str], bytes]:
     if stream.read(len(_VERSION_LINES[0])) not in _VERSION_LINES:
         raise _Damage("no version line")
     fields = _header(stream)
-    if not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")) or not {"warc-type", "warc-record-id"} <= set(fields):
+    if not (_MANDATORY_FIELDS <= set(fields) and re.fullmatch("[0-9]{1,18}", fields["content-length"])):
         raise _Damage("mandatory field is missing or malformed")
     if (length := int(fields["content-length"])) > limit:
         raise _Damage("record is too large")

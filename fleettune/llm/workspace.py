@@ -1,36 +1,28 @@
 """Intermediate tables of a job with many steps, kept in the shared space."""
 
-import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from fleettune.sources.files import Folder
-from fleettune.sources.scratch import shared_root
-
-Save = Callable[[DataFrame], DataFrame]
+from fleettune.sources.scratch import Stage, staging
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Save]:
-    """Give a function that writes rows as a Parquet table and reads them back. The tables go when the block ends.
+def workspace(spark: SparkSession) -> Iterator[Stage]:
+    """Give a function that saves rows as a Parquet table and reads them back. The tables go when the block ends.
 
     A saved step survives the loss of an executor and is never computed again, so Spark is told to drop its shuffle
     files at once. A job then needs the local disk of its largest step, and not of all its steps together.
     """
-    with Folder(spark, shared_root(spark)).temporary_subfolder() as folder:
-        numbers = itertools.count()
-
-        def save(rows: DataFrame) -> DataFrame:
-            path, earlier = f"{folder}/{next(numbers)}", spark.conf.get(_DROP_SHUFFLE_FILES)
-            spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-            try:
-                rows.write.parquet(path, compression="zstd")
-            finally:
-                spark.conf.set(_DROP_SHUFFLE_FILES, earlier)
-            return spark.read.schema(rows.schema).parquet(path)
-
-        yield save
+    # Only the block that turns the setting on turns it off again, so that blocks may nest or overlap.
+    turns_on = spark.conf.get(_DROP_SHUFFLE_FILES) == "false"
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        with staging(spark, compression="zstd") as save:
+            yield save
+    finally:
+        if turns_on:
+            spark.conf.set(_DROP_SHUFFLE_FILES, "false")

@@ -54,7 +54,9 @@ def test_python_splits_every_settled_character_as_the_library_does(codec, librar
 
 
 def test_words_of_any_length_are_merged_exactly(codec, library):
-    texts = [(unit * 3000)[:length] for unit in ("a", "!", "語", "".join(words(1, 99))) for length in (1, 2, 47, 48, 49, 3000)]
+    texts = [
+        (unit * 3000)[:length] for unit in ("a", "!", "語", "".join(words(1, 99))) for length in (1, 2, 47, 48, 49, 3000)
+    ]
     assert ids_in(codec.encode(pa.array(texts))) == library_ids(library, texts)
 
 
@@ -68,13 +70,19 @@ def test_the_lexicon_knows_exactly_its_words(codec, tmp_path):
 
 def test_the_lexicon_shares_endings(tmp_path):
     endings = {"": (), "ed": (7,), "ing": (8,)}
-    entries = {stem + ending: (stem_id, *ids) for stem_id, stem in enumerate(["walk", "talk"]) for ending, ids in endings.items()}
+    entries = {
+        stem + ending: (stem_id, *ids)
+        for stem_id, stem in enumerate(["walk", "talk"])
+        for ending, ids in endings.items()
+    }
     # The start, four for the stems, those after e, i and in, one before the end of a longer word, and the end.
     assert mapped(tmp_path, entries).state_count == 10
 
 
 def test_the_lexicon_holds_the_most_frequent_words(spark, codec):
-    corpus = documents(spark, ["Five five FIVE, four four", "five five four four three three three tie tie tie once", None])
+    corpus = documents(
+        spark, ["Five five FIVE, four four", "five five four four three three three tie tie tie once", None]
+    )
     lexicon = Lexicon(SparkFiles.get(bpe.with_lexicon(codec, corpus, max_words=3).lexicon_file))
     assert lexicon.look_up(pa.array(["five", "four", "three", "tie", "once"])).is_valid().to_pylist() == [1, 1, 0, 0, 0]
 
@@ -85,7 +93,9 @@ def test_odd_rows_are_encoded_and_decoded(spark, codec, library):
     encoded = bpe.encode(corpus, bpe.with_lexicon(codec, corpus))
     expected = list(zip([doc for doc, _ in rows], library_ids(library, [text for _, text in rows])))
     assert bag(encoded.select("doc_id", bpe.unpacked("ids"))) == expected
-    assert bag(bpe.decode(encoded, codec)) == [(doc, library.decode(ids, skip_special_tokens=False)) for doc, ids in expected]
+    assert bag(bpe.decode(encoded, codec)) == [
+        (doc, library.decode(ids, skip_special_tokens=False)) for doc, ids in expected
+    ]
 
 
 def test_null_and_unknown_ids_decode_to_nothing(spark, codec):

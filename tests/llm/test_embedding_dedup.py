@@ -52,8 +52,12 @@ def test_groups_equal_brute_force_with_a_crowded_list(spark):
         chain.append(turned(chain[-1], 0.97, rng))
     crowd = turned(np.tile(others[0], (300, 1)), rng.uniform(0.965, 1, (300, 1)), rng)
     near_misses = turned(others[1:50], 0.9499, rng)
-    vectors = rng.permutation(np.vstack([others, chain, crowd, near_misses, crowd[:40], crowd[:9], 1e30 * others[60:70]]))
-    found = embedding_groups(frame(spark, VECTORS, enumerate(vectors.tolist())), Search(list_size=64, block_values=6000))
+    vectors = rng.permutation(
+        np.vstack([others, chain, crowd, near_misses, crowd[:40], crowd[:9], 1e30 * others[60:70]])
+    )
+    found = embedding_groups(
+        frame(spark, VECTORS, enumerate(vectors.tolist())), Search(list_size=64, block_values=6000)
+    )
     assert bag(found) == brute_force(vectors)
 
 
@@ -61,7 +65,9 @@ def test_recall_at_the_threshold_with_an_index_fitted_on_a_sample(spark):
     rng = np.random.default_rng(3)
     originals = unit(rng.normal(size=(1500, 64)) * np.linspace(0.3, 2, 64))
     vectors = np.vstack([originals, turned(originals, 0.9501, rng)])
-    found = bag(embedding_groups(frame(spark, VECTORS, enumerate(vectors.tolist())), Search(list_size=50, sample_values=64_000)))
+    found = bag(
+        embedding_groups(frame(spark, VECTORS, enumerate(vectors.tolist())), Search(list_size=50, sample_values=64_000))
+    )
     expected = brute_force(vectors)
     assert all(row[1] <= true_row[1] for row, true_row in zip(found, expected, strict=True))
     assert sum(row[1] for row in found) >= 0.99 * sum(row[1] for row in expected)

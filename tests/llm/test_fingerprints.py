@@ -32,7 +32,9 @@ def test_sketches_of_parts_merge_into_that_of_the_whole(spark):
 def test_containment_in_a_far_longer_text(spark):
     book = words(3, 60_000)
     quoted, half_quoted, unrelated = book[700:1000], book[9000:9600] + words(4, 600), words(5, 300)
-    estimates = evaluated(spark, *[containment(sketch_of(part), sketch_of(book)) for part in (quoted, half_quoted, unrelated, [])])
+    estimates = evaluated(
+        spark, *[containment(sketch_of(part), sketch_of(book)) for part in (quoted, half_quoted, unrelated, [])]
+    )
     assert estimates == (1.0, pytest.approx(0.5, abs=0.12), 0.0, None)
 
 
@@ -54,9 +56,13 @@ def test_odd_texts_without_any_python_step(spark):
 
 def test_containment_in_a_whole_corpus(spark):
     def sketched(rows):
-        return with_clutter(frame(spark, DOCUMENTS, rows), "hash", "known").withColumn("sketch", sketch("text", scale=1))
+        return with_clutter(frame(spark, DOCUMENTS, rows), "hash", "known").withColumn(
+            "sketch", sketch("text", scale=1)
+        )
 
     corpus = sketched([(1, "a b c d e f"), (2, "c d e f g"), (2, "c d e f g"), (3, None)])
     looked_for = sketched([(None, "a b c d e"), (1, "a b c d e f g h"), (1, "a b c d e"), (2, "x"), (3, None)])
-    assert bag(fingerprints.containment_in_corpus(looked_for, corpus)) == [(None, 1, 1.0), (1, 4, 0.75), (2, 1, 0.0), (3, 0, None)]
+    assert bag(fingerprints.containment_in_corpus(looked_for, corpus)) == [
+        (None, 1, 1.0), (1, 4, 0.75), (2, 1, 0.0), (3, 0, None)
+    ]
     assert bag(fingerprints.containment_in_corpus(sketched([]), corpus)) == []

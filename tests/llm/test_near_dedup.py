@@ -12,7 +12,9 @@ from fleettune.llm.superminhash import shingle_sets, signatures
 from tests.llm.support import DOCUMENTS, documents, least_reachable, prose, with_clutter, words
 from tests.support import assert_matches_sql, bag, frame
 
-ODD_TEXTS = [None, "", " \t\n", "one", "ONE ", "one two", "one\ftwo\r", "É a b c d", "é a b c d", "a\xa0b", "a b", "a\0", "a"]
+ODD_TEXTS = [
+    None, "", " \t\n", "one", "ONE ", "one two", "one\ftwo\r", "É a b c d", "é a b c d", "a\xa0b", "a b", "a\0", "a"
+]
 
 
 def shingles_of(text: str | None, width: int) -> set:
@@ -57,7 +59,9 @@ def test_hashed_shingles_overlap_as_the_real_ones_do(width):
 def test_stopping_early_changes_no_signature():
     sizes = np.array([0, 1, 2, 9, 0, 40, 400])
     elements, offsets = np.random.default_rng(1).integers(2**64, size=sizes.sum(), dtype=np.uint64), offsets_of(sizes)
-    assert signatures(elements, offsets, 32).tolist() == [one_by_one(part, 32) for part in np.split(elements, offsets[1:-1])]
+    assert signatures(elements, offsets, 32).tolist() == [
+        one_by_one(part, 32) for part in np.split(elements, offsets[1:-1])
+    ]
 
 
 def test_estimates_are_unbiased_and_vary_less_than_plain_minhash():
@@ -68,7 +72,9 @@ def test_estimates_are_unbiased_and_vary_less_than_plain_minhash():
     assert estimates.var() < 0.65 * 0.5 * 0.5 / 160
 
 
-@pytest.mark.parametrize("similarity", [Similarity(4), Similarity(5, probes=2, block_shingles=1500)], ids=["whole", "tiled"])
+@pytest.mark.parametrize(
+    "similarity", [Similarity(4), Similarity(5, probes=2, block_shingles=1500)], ids=["whole", "tiled"]
+)
 def test_groups_equal_brute_force(spark, similarity):
     rng, drifting = random.Random(3), [words(2, 200)]
     for _ in range(15):
@@ -96,7 +102,9 @@ def test_odd_ids_and_clashing_columns(spark):
     ]
     kept = drop_near_duplicates(cluttered)
     assert kept.columns == cluttered.columns
-    assert bag(kept, "doc_id", "text", "kept") == [(None, first, "clutter"), (1, first, "clutter"), (4, None, "clutter")]
+    assert bag(kept, "doc_id", "text", "kept") == [
+        (None, first, "clutter"), (1, first, "clutter"), (4, None, "clutter")
+    ]
 
 
 def test_no_documents_have_no_groups(spark):

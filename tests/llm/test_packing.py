@@ -21,7 +21,11 @@ def brute_force(lengths: list[int], packing: Packing) -> list[Piece]:
         waiting.remove(longest := min(waiting))
         wanted, document, start = -longest[0], *longest[1:]
         used = [(sum(held), number) for number, held in enumerate(sequences)]
-        fitting = [(sum(map(packing.cost, sequences[number])), number) for size, number in used if size + wanted <= packing.capacity]
+        fitting = [
+            (sum(map(packing.cost, sequences[number])), number)
+            for size, number in used
+            if size + wanted <= packing.capacity
+        ]
         _, number = min(fitting or used)
         length = min(wanted, packing.capacity - sum(sequences[number]))
         pieces.append(Piece(document, start, length, number, sum(sequences[number])))

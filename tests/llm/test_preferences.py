@@ -50,7 +50,9 @@ def test_examples_equal_brute_force(spark, path, spelled, turns_per_row):
     for pair, (_, parts) in zip(pairs, by_conversation, strict=True):
         shared, whole = len(os.path.commonprefix(pair)), dict(zip(examples.columns, zip(*parts)))
         assert sum(whole["prompt_turns"]) == shared
-        for name, turns in {"prompt": pair[0][:shared], "chosen": pair[0][shared:], "rejected": pair[1][shared:]}.items():
+        for name, turns in {
+            "prompt": pair[0][:shared], "chosen": pair[0][shared:], "rejected": pair[1][shared:]
+        }.items():
             ids = sum(whole[f"{name}_ids"], [])
             assert "".join(whole[name]) == spelled(ids) == rendered(turns)
             if name != "prompt":
@@ -60,12 +62,23 @@ def test_examples_equal_brute_force(spark, path, spelled, turns_per_row):
 
 def test_odd_rows(spark, path):
     long = prose(1, 30_000)
-    opening = [(1, 0, None, None), (1, 5, "user", "Why?"), (1, 5, "user", "Why?"), (None, 1, "user", "x"), (1, None, "user", "x")]
+    opening = [
+        (1, 0, None, None),
+        (1, 5, "user", "Why?"),
+        (1, 5, "user", "Why?"),
+        (None, 1, "user", "x"),
+        (1, None, "user", "x"),
+    ]
     chosen = frame(spark, TURNS, [*opening, (1, 5, None, None), (1, 9, "assistant", long), (2, 0, "user", "Alone")])
     rejected = frame(spark, TURNS, [*opening, (1, 9, "assistant", "No")])
     examples = format_preferences(with_clutter(chosen, "side", "fork"), rejected, path)
     assert bag(examples, "conv_id", "prompt", "chosen", "rejected") == [
-        (1, rendered([("unknown", ""), ("user", "Why?")]), rendered([("assistant", long)]), rendered([("assistant", "No")])),
+        (
+            1,
+            rendered([("unknown", ""), ("user", "Why?")]),
+            rendered([("assistant", long)]),
+            rendered([("assistant", "No")]),
+        ),
         (2, "", rendered([("user", "Alone")]), ""),
     ]
 

@@ -32,7 +32,9 @@ def brute_force(texts: list, window: int) -> list[list[tuple[int, int]]]:
 @given(st.lists(st.lists(st.sampled_from(b"\0aab\xff"), max_size=60).map(bytes) | st.binary(), max_size=5))
 def test_suffix_arrays_equal_plain_sorting(texts):
     offsets = offsets_of(np.array([len(text) for text in texts], int))
-    expected = [base + at for text, base in zip(texts, offsets) for _, at in sorted((text[at:], at) for at in range(len(text)))]
+    expected = [
+        base + at for text, base in zip(texts, offsets) for _, at in sorted((text[at:], at) for at in range(len(text)))
+    ]
     assert suffix_arrays(np.frombuffer(b"".join(texts), np.uint8), offsets).tolist() == expected
 
 

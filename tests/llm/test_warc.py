@@ -27,7 +27,10 @@ DAMAGES = {
 
 
 def records(compressed: bool) -> list[bytes]:
-    plain = [record_bytes({"WARC-Type": "resource", "WARC-Record-ID": f"<urn:x:{n}>"}, block) for n, block in enumerate(BLOCKS)]
+    plain = [
+        record_bytes({"WARC-Type": "resource", "WARC-Record-ID": f"<urn:x:{n}>"}, block)
+        for n, block in enumerate(BLOCKS)
+    ]
     return [gzip_member(record, 6) for record in plain] if compressed else plain
 
 
@@ -35,7 +38,9 @@ def salvaged(content: bytes, **limits) -> tuple[list[bytes], list[Gap]]:
     found = list(salvage(io.BytesIO(content), **limits))
     ends = [0, *(entry.offset + entry.length for entry in found)]
     assert [*(entry.offset for entry in found), len(content)] == ends
-    return [entry.block for entry in found if isinstance(entry, Record)], [entry for entry in found if isinstance(entry, Gap)]
+    return [entry.block for entry in found if isinstance(entry, Record)], [
+        entry for entry in found if isinstance(entry, Gap)
+    ]
 
 
 @pytest.mark.parametrize("compressed", [True, False], ids=["gzip", "plain"])
@@ -60,7 +65,9 @@ def test_random_damage_never_costs_a_sound_record_or_alters_a_block(compressed):
 
 def test_an_overstated_length_swallows_no_later_record():
     content = b"".join(records(False)).replace(b"Content-Length: 0", b"Content-Length: 9999")
-    assert salvaged(content) == (BLOCKS[1:], [Gap(0, len(records(False)[0]) + 3, "block does not end where its length says")])
+    assert salvaged(content) == (
+        BLOCKS[1:], [Gap(0, len(records(False)[0]) + 3, "block does not end where its length says")]
+    )
 
 
 @pytest.mark.parametrize("compressed", [True, False], ids=["gzip", "plain"])
@@ -71,8 +78,8 @@ def test_a_record_beyond_the_memory_limit_is_logged(compressed):
 
 def test_records_of_other_writers_are_read():
     digest = base64.b32encode(hashlib.sha1(b"hello").digest())
-    head = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:x:1>\r\nNote: folded\r\n line\r\nWARC-Block-Digest: sha1:"
-    record = head + digest + b"\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
+    head = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:x:1>\r\nNote: folded\r\n line\r\n"
+    record = head + b"WARC-Block-Digest: sha1:" + digest + b"\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
     found = list(salvage(io.BytesIO(gzip.compress(record * 2))))
     assert [(entry.block, entry.fields["note"]) for entry in found] == [(b"hello", "folded line")] * 2
     assert salvaged(record.replace(b"hello", b"jello"))[1][0].reason == "block digest does not match"
@@ -86,7 +93,9 @@ def test_odd_pages_make_the_round_trip(spark, tmp_path):
         *[(7, "e", long), (8, "f", long), (9, "g", nested)],
     ]
     folder = str(tmp_path / "my archives")
-    files = warc.write_archives(with_clutter(frame(spark, PAGES, rows), "digest", "original").repartition(3), folder, CAPTURED_AT)
+    files = warc.write_archives(
+        with_clutter(frame(spark, PAGES, rows), "digest", "original").repartition(3), folder, CAPTURED_AT
+    )
     assert sum(count for _, count in bag(files)) == len(rows)
 
     entries = warc.read_archives(warc.list_archives(spark, folder))
