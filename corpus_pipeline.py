@@ -1,9 +1,9 @@
 """From raw documents to training sequences: filter, deduplicate, redact and pack.
 
-Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. Its result is
-written as Parquet to the shared space and read back for the next stage, so losing an executor costs part of one stage
-at most. All stages but the last return the columns of ``documents`` and drop any others. All take empty tables, repeated
-rows and nulls in any column; a null text passes through, and is packed as an empty one.
+Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. Its result
+is written as Parquet to the shared space and read back for the next stage, so losing an executor costs part of one
+stage at most. All stages but the last return the columns of ``documents`` and drop any others. All take empty tables,
+repeated rows and nulls in any column; a null text passes through, and is packed as an empty one.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 """
