@@ -73,10 +73,14 @@ def compared_words(text: ColumnOrName) -> Column:
     """
 
     def compared(filters: Column, value: str) -> Column:
-        return F.regexp_extract_all(filters, F.lit(phrase(f"{_WORD_START}({_WORD_CHARACTER}++)", "[<>=!]++", f"(?={value})")), 1)
+        return F.regexp_extract_all(
+            filters, F.lit(phrase(f"{_WORD_START}({_WORD_CHARACTER}++)", "[<>=!]++", f"(?={value})")), 1
+        )
 
     def both(filters: Column) -> Column:
-        return F.struct(compared(filters, "'").alias("with_text"), compared(filters, f"[0-9]++{_WORD_END}").alias("with_number"))
+        return F.struct(
+            compared(filters, "'").alias("with_text"), compared(filters, f"[0-9]++{_WORD_END}").alias("with_number")
+        )
 
     return F.transform(F.array(after_first_where(_with_marked_literals(text))), both)[0]
 

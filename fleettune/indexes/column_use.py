@@ -22,7 +22,9 @@ def join_sort_index_advice(cursors: DataFrame, indexes: DataFrame, tables: DataF
     uses = cursors.select("*", F.posexplode(clause_words("sql_text", list(ROLES.values()))).alias("place", "words"))
     uses = uses.where(F.size("words") > 0).withColumn("role", F.lit(list(ROLES))[F.col("place")])
     used = _named_columns(uses, tables, F.col("words")).groupBy(*TABLE_COLUMN_KEY, "role", "table_name", "column_name")
-    return leading_no_index(used.agg(F.count("*").alias("cursor_count"), *[F.sum(name).alias(name) for name in _LOAD]), indexes)
+    return leading_no_index(
+        used.agg(F.count("*").alias("cursor_count"), *[F.sum(name).alias(name) for name in _LOAD]), indexes
+    )
 
 
 def implicit_conversion_scan(cursors: DataFrame, tables: DataFrame, types: DataFrame) -> DataFrame:

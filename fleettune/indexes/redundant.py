@@ -64,10 +64,14 @@ def candidate_pairs(shapes: DataFrame) -> DataFrame:
     """
     offers = _offers(shapes)
     popularity = offers.select(*_PREFIX, F.size("offered").alias("width"), F.explode("offered").alias("column_id"))
-    popularity = popularity.groupBy(*_PREFIX, "column_id").agg(F.count("*").alias("count"), F.max("width").alias("widest"))
+    popularity = popularity.groupBy(*_PREFIX, "column_id").agg(
+        F.count("*").alias("count"), F.max("width").alias("widest")
+    )
     counted = splittable_join(shapes.withColumn("column_id", F.explode("columns")), popularity, [*_PREFIX, "column_id"])
     # A shape with fewer columns than a trail has repeats them.
-    rarest = F.flatten(F.array_repeat(F.sort_array(F.collect_list(F.struct("count", "column_id")))["column_id"], NARROWING_COLUMNS))
+    rarest = F.flatten(
+        F.array_repeat(F.sort_array(F.collect_list(F.struct("count", "column_id")))["column_id"], NARROWING_COLUMNS)
+    )
     probes = counted.groupBy(*_SHAPE, "shape_id").agg(
         F.slice(rarest, 1, NARROWING_COLUMNS).alias("trail"), F.min("widest").alias("widest")
     )
@@ -75,8 +79,12 @@ def candidate_pairs(shapes: DataFrame) -> DataFrame:
 
     offers = offers.withColumn("trail", F.array().cast("array<bigint>"))
     for length in range(1, NARROWING_COLUMNS + 1):
-        trails = probes.groupBy(*_PREFIX, F.slice("trail", 1, length).alias("trail")).agg(F.min(F.size("columns")).alias("least"))
-        longer = offers.withColumn("trail", F.explode(F.transform("offered", lambda column: F.array_append("trail", column))))
+        trails = probes.groupBy(*_PREFIX, F.slice("trail", 1, length).alias("trail")).agg(
+            F.min(F.size("columns")).alias("least")
+        )
+        longer = offers.withColumn(
+            "trail", F.explode(F.transform("offered", lambda column: F.array_append("trail", column)))
+        )
         offers = splittable_join(longer, trails, _TRAIL).where(F.size("offered") > F.col("least")).drop("least")
     return probes.join(offers, _TRAIL).where(F.size("offered") > F.size("columns"))
 

@@ -152,8 +152,12 @@ def _worthwhile(
     """The suggestions with their gain, cost and size, if they gain more than they cost."""
     table_writes = activity.groupBy(*TABLE_KEY).agg(F.max("writes").alias("writes"))
     included = F.array_compact(F.coalesce(_column_ids(F.col("included_columns")), F.array()))
-    unserved = materialize(unserved.withColumn("column_ids", F.sort_array(F.array_union("key_ids", included))).drop("table_columns"))
-    columns = unserved.select(*_CANDIDATE, F.explode("column_ids").alias("column_id")).join(types, TABLE_COLUMN_KEY, "left")
+    unserved = materialize(
+        unserved.withColumn("column_ids", F.sort_array(F.array_union("key_ids", included))).drop("table_columns")
+    )
+    columns = unserved.select(*_CANDIDATE, F.explode("column_ids").alias("column_id")).join(
+        types, TABLE_COLUMN_KEY, "left"
+    )
     widths = columns.groupBy(*_CANDIDATE).agg(F.sum(F.coalesce("avg_width", F.lit(model.column_bytes))).alias("width"))
     weighed = (
         splittable_join(unserved.join(widths, _CANDIDATE), table_writes, TABLE_KEY, "left")
@@ -181,7 +185,9 @@ def _worthwhile(
 
 
 def _keeps(wanted: DataFrame, droppable: DataFrame) -> DataFrame:
-    gains = wanted.groupBy(*INDEX_KEY).agg(F.sum("read_gain").alias("read_gain"), F.min("index_handle").alias("index_handle"))
+    gains = wanted.groupBy(*INDEX_KEY).agg(
+        F.sum("read_gain").alias("read_gain"), F.min("index_handle").alias("index_handle")
+    )
     effects = {"action": "KEEP", "reason": "unused, but suggested", "write_cost": 0.0, "size_bytes": 0}
     kept = droppable.select(*INDEX_KEY, "table_name", "key_ids").join(gains, INDEX_KEY)
     return kept.withColumns({name: F.lit(value) for name, value in effects.items()})
@@ -205,8 +211,12 @@ def _creates(candidates: DataFrame, budgets: DataFrame) -> DataFrame:
         while not (affordable := stage(_affordable(candidates, budgets, created))).isEmpty():
             # In this order the least cover is the widest, which nothing covers in turn.
             order = F.struct(-F.size("column_ids"), -F.size("key_ids"), "key_ids").alias("shape_id")
-            shapes = affordable.select(*TABLE_KEY, F.col("key_ids").alias("keys"), F.col("column_ids").alias("columns"), order)
-            covers = least_covers(shapes).select(*TABLE_KEY, "shape_id.key_ids", F.col("cover_id.key_ids").alias("cover"))
+            shapes = affordable.select(
+                *TABLE_KEY, F.col("key_ids").alias("keys"), F.col("column_ids").alias("columns"), order
+            )
+            covers = least_covers(shapes).select(
+                *TABLE_KEY, "shape_id.key_ids", F.col("cover_id.key_ids").alias("cover")
+            )
             covered = stage(affordable.drop("room").join(covers, _CANDIDATE))
             by_cover = covered.withColumnRenamed("key_ids", "own_keys").withColumnRenamed("cover", "key_ids")
 

@@ -77,5 +77,8 @@ def _histograms_and_keys(release: Release) -> DataFrame:
     buckets = release.read(stored.HISTOGRAMS).select(
         "table_name", F.col("column_name").alias("subject"), "bucket_no", "kind", "row_count", "num_distinct"
     )
-    keys = release.read(stored.KEY_STATISTICS).select("table_name", "key_name", F.lit(0), F.lit("KEY"), "num_rows", "distinct_keys")
-    return buckets.union(keys).join(release.read(stored.TABLE_STATISTICS).select("table_name", "last_analyzed"), "table_name")
+    keys = release.read(stored.KEY_STATISTICS).select(
+        "table_name", "key_name", F.lit(0), F.lit("KEY"), "num_rows", "distinct_keys"
+    )
+    analyses = release.read(stored.TABLE_STATISTICS).select("table_name", "last_analyzed")
+    return buckets.union(keys).join(analyses, "table_name")

@@ -30,14 +30,18 @@ def table_reindex_run(
     The table's rows would fill ``full_files`` files, and a new file holds at most ``fill_pct`` percent of one. Readers
     keep each old copy until its new one is whole.
     """
-    store, tables = Store(spark, output_dir), read_tables(spark, data_dir, {table, *(layout.table for layout in layouts)})
+    store = Store(spark, output_dir)
+    tables = read_tables(spark, data_dir, {table, *(layout.table for layout in layouts)})
     build_layouts(store, layouts, tables)
     row_limit = filled(math.ceil(tables[table].count() / full_files), fill_pct)
 
     def rebuilt(layout: Layout) -> DataFrame:
         stored = build_layout(store, layout, tables, row_limit)
         return with_file_numbers(stored, layout.entry_key, "file_no", layout.order()).select(
-            F.lit(layout.name).alias("layout_name"), *layout.row_key, F.lit(row_limit).cast("long").alias("row_limit"), "file_no"
+            F.lit(layout.name).alias(
+                "layout_name"
+            ), *layout.row_key, F.lit(row_limit).cast("long").alias("row_limit"), "file_no"
         )
 
-    return union_all(run_together(spark, [partial(rebuilt, layout) for layout in listed_layouts(store.current(), table)]))
+    listed = listed_layouts(store.current(), table)
+    return union_all(run_together(spark, [partial(rebuilt, layout) for layout in listed]))

@@ -86,14 +86,17 @@ def write_layout(draft: Draft, layout: Layout, ordered: DataFrame, **options) ->
     draft.replace(layout.name, ordered, **filters, **options)
 
 
-def build_layout(store: Store, layout: Layout, tables: Mapping[str, DataFrame], row_limit: int | None = None) -> DataFrame:
+def build_layout(
+    store: Store, layout: Layout, tables: Mapping[str, DataFrame], row_limit: int | None = None
+) -> DataFrame:
     """Write the layout to a new folder, publish it with its mark, and return it as stored.
 
     No file holds more than ``row_limit`` rows: a task that gets more than it aimed at starts a second file.
     """
     rows = layout.source_rows(tables)
     tasks = row_limit and tasks_for(rows.count(), stored_bytes(rows), row_limit)
-    ordered = in_key_order(rows, layout.order(), layout.row_key or layout.columns(rows), tasks).select(*layout.columns(rows))
+    stored = layout.columns(rows)
+    ordered = in_key_order(rows, layout.order(), layout.row_key or stored, tasks).select(*stored)
     with store.publish() as draft:
         write = partial(write_layout, draft, layout, ordered, maxRecordsPerFile=row_limit or 0)
         _, draft.marks[layout.name] = run_together(store.spark, [write, partial(layout_mark, layout, tables)])
@@ -108,7 +111,8 @@ def build_outdated(store: Store, layouts: Sequence[Layout], tables: Mapping[str,
     """
     if len({layout.name for layout in layouts}) < len(layouts):
         raise LayoutError("Two layouts have the same name")
-    marks, release = run_together(store.spark, [partial(layout_mark, layout, tables) for layout in layouts]), store.current()
+    marks = run_together(store.spark, [partial(layout_mark, layout, tables) for layout in layouts])
+    release = store.current()
     outdated = [layout for layout, mark in zip(layouts, marks) if release.marks.get(layout.name) != mark]
     run_together(store.spark, [partial(build_layout, store, layout, tables) for layout in outdated])
 

@@ -39,7 +39,9 @@ class Layout:
     @classmethod
     def from_json(cls, text: str) -> "Layout":
         """The definition that ``as_json`` wrote."""
-        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in json.loads(text).items()})
+        return cls(
+            **{name: tuple(value) if isinstance(value, list) else value for name, value in json.loads(text).items()}
+        )
 
     @property
     def row_key(self) -> list[str]:

@@ -16,7 +16,15 @@ from fleettune.concurrency import run_together
 from fleettune.functions import ColumnOrName, as_column
 from fleettune.functions.numeric import or_false, or_zero
 from fleettune.indexes.health import NO_ACTION, REORGANIZE
-from fleettune.layouts.build import FILE_ALLOWANCE, FILL_FACTOR_PCT, filled, in_key_order, rows_per_file, stored_bytes, tasks_for
+from fleettune.layouts.build import (
+    FILE_ALLOWANCE,
+    FILL_FACTOR_PCT,
+    filled,
+    in_key_order,
+    rows_per_file,
+    stored_bytes,
+    tasks_for,
+)
 from fleettune.layouts.health import FILE_ORDER, SOURCE_FILE, checked_files, measure_fragmentation, stored_file
 from fleettune.operators.bags import rows_changed
 from fleettune.operators.joins import join_summary
@@ -69,7 +77,8 @@ def maintain(draft: Draft, name: str, key: str) -> Outcome:
     result = draft.read(name)
     # Files that both tables share need no comparing.
     old, new = file_listing(source), file_listing(result)
-    removed, added = (read_listed(one.join(other, "path", "left_anti"), source.schema) for one, other in [(old, new), (new, old)])
+    removed = read_listed(old.join(new, "path", "left_anti"), source.schema)
+    added = read_listed(new.join(old, "path", "left_anti"), source.schema)
     verify = partial(verify_rows, removed, added, f"{before.action} of {name}")
     _, row_count, after = run_together(draft.spark, [verify, result.count, partial(measure_fragmentation, result, key)])
     return Outcome(key, before.percent, before.action, row_count, 0, after.percent)
@@ -85,8 +94,8 @@ def reorganize(draft: Draft, name: str, key: str, files: DataFrame | None = None
     """Re-sort only the small or overlapping files of a table; all others stay in it as they are, uncopied.
 
     A file is small if it has fewer than half the mean rows per file. Afterwards no files overlap. New ones are of the
-    mean size, or of ``FILE_BYTES`` if that is less, and there are no more than before unless ``may_add_files``. Pass the
-    table's ``checked_files`` if they are at hand.
+    mean size, or of ``FILE_BYTES`` if that is less, and there are no more than before unless ``may_add_files``. Pass
+    the table's ``checked_files`` if they are at hand.
     """
     stored = draft.read(name)
     plan, full_rows = run_together(
@@ -97,14 +106,17 @@ def reorganize(draft: Draft, name: str, key: str, files: DataFrame | None = None
         ],
     )
     chosen, size = plan.where("chosen"), F.least(F.max("mean_rows"), F.lit(full_rows))
-    new_files = F.ceil(F.sum("row_count") / size)
-    gaps = chosen.groupBy(_GAP).agg(((new_files if may_add_files else F.least(new_files, F.count("*"))) - 1).alias("_spare"))
+    wanted_files = F.ceil(F.sum("row_count") / size)
+    new_files = wanted_files if may_add_files else F.least(wanted_files, F.count("*"))
+    gaps = chosen.groupBy(_GAP).agg((new_files - 1).alias("_spare"))
     (spare_files,) = gaps.agg(F.sum("_spare")).first()
     if spare_files is not None:
         rows = read_listed(chosen, stored.schema).withColumn("_file", stored_file())
         targets = chosen.join(gaps, _GAP).select(F.col("file").alias("_file"), _GAP, "_spare")
         placed = join_summary(rows, targets, ["_file"]).drop("_file")
-        draft.replace(name, _sorted_within_gaps(placed, key, spare_files), keep=plan.where("NOT chosen"), folder_by=_GAP)
+        draft.replace(
+            name, _sorted_within_gaps(placed, key, spare_files), keep=plan.where("NOT chosen"), folder_by=_GAP
+        )
 
 
 def rebuild(

@@ -63,7 +63,8 @@ def merge_versions(layout: Layout, draft: Draft, versions: DataFrame) -> None:
     with unseen_rows(draft, _VERSIONS.format(layout.name), versions, [VERSION]) as arrived:
         if not (count := arrived.count()):
             return
-        entries = layout.source_rows({layout.table: arrived.where(~F.col(DELETED))}).select(*_columns(draft, layout), DELETED)
+        live = layout.source_rows({layout.table: arrived.where(~F.col(DELETED))})
+        entries = live.select(*_columns(draft, layout), DELETED)
         # To the layout, a version that gives no entry is a delete.
         deletes = arrived.select(*layout.row_key, VERSION, F.lit(True).alias(DELETED))
         with replaced_rows(draft, _ROWS.format(layout.name), union_all([entries, deletes]), layout.row_key) as moves:
@@ -75,7 +76,8 @@ def merge_versions(layout: Layout, draft: Draft, versions: DataFrame) -> None:
 
 def _start(draft: Draft, layout: Layout, rows: DataFrame) -> None:
     draft.drop(*[name.format(layout.name) for name in (_ROWS, _VERSIONS, _LOADS)])
-    entries = rows.select(*dict.fromkeys([*layout.entry_key, *layout.columns(rows)]), F.lit(None).cast("long").alias(VERSION))
+    columns = dict.fromkeys([*layout.entry_key, *layout.columns(rows)])
+    entries = rows.select(*columns, F.lit(None).cast("long").alias(VERSION))
     steps = [
         partial(write_layout, draft, layout, in_key_order(entries, layout.order())),
         partial(start_versioned, draft, _ROWS.format(layout.name), rows.select(*layout.entry_key), layout.row_key),
@@ -91,14 +93,18 @@ def _rewrite_files(draft: Draft, layout: Layout, moves: DataFrame) -> None:
     file that is kept.
     """
     files, is_file = draft.read(_FILES.format(layout.name)), F.col("path").isNotNull()
-    swept = with_earlier(union_all([files, moves]), [], [*layout.order(), ~is_file], before=(F.sum, is_file.cast("int")))
+    swept = with_earlier(
+        union_all([files, moves]), [], [*layout.order(), ~is_file], before=(F.sum, is_file.cast("int"))
+    )
     # An entry ahead of all files goes to the first.
     located = swept.withColumn("file_no", F.greatest(or_zero("before") + is_file.cast("int"), F.lit(1)))
     judged = located.groupBy("file_no").agg(F.max("path").alias("path"), F.bool_and(is_file).alias("is_kept"))
-    plan = materialize(with_earlier(judged, [], ["file_no"], run=(F.sum, F.col("is_kept").cast("int"))).fillna(0, ["run"]))
+    numbered = with_earlier(judged, [], ["file_no"], run=(F.sum, F.col("is_kept").cast("int")))
+    plan = materialize(numbered.fillna(0, ["run"]))
 
     kept, touched = files.join(plan.where("is_kept"), "path", "left_semi"), plan.where(~F.col("is_kept"))
-    old = read_listed(touched.dropna(), draft.read_folders(layout.name).schema).select("*", listed_path("_metadata.file_path"))
+    old = read_listed(touched.dropna(), draft.read_folders(layout.name).schema)
+    old = old.select("*", listed_path("_metadata.file_path"))
     staying = join_summary(old, touched.select("path", "run"), ["path"]).join(moves, layout.row_key, "left_anti")
     entering = located.where(F.col(SIGN) > 0).join(touched.select("file_no", "run"), "file_no")
     rows = union_all([staying, entering]).select(*_columns(draft, layout), "run")

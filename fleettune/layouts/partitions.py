@@ -33,8 +33,8 @@ def add_rows(draft: Draft, name: str, rows: DataFrame, day: str, small_file_byte
     """
     if rows.isEmpty():
         return
-    files = day_files(draft, name)
-    small = files.where(F.col("length") < small_file_bytes).join(rows.select(day).distinct().toDF(_DAY), _DAY, "left_semi")
+    files, days = day_files(draft, name), rows.select(day).distinct().toDF(_DAY)
+    small = files.where(F.col("length") < small_file_bytes).join(days, _DAY, "left_semi")
     merged = _rows_of(draft, name, small).unionByName(rows)
     # Unlike a repartition, a rebalance splits a large day over several tasks.
     dealt = merged.withColumn(_DAY, F.col(day)).hint("rebalance", _DAY)

@@ -84,7 +84,9 @@ def employee_index_lookups(
         by_email.name: F.col("email_upper") == unicode_upper(F.lit(email)),
         by_department.name: (F.col("department_id") == department_id) & (F.col("status") == status),
     }
-    found = union_all(store.read(name).where(test).withColumn("layout_name", F.lit(name)) for name, test in searches.items())
+    found = union_all(
+        store.read(name).where(test).withColumn("layout_name", F.lit(name)) for name, test in searches.items()
+    )
     return found.select("layout_name", "employee_id", "first_name", "last_name", "email", "salary")
 
 

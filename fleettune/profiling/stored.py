@@ -47,7 +47,8 @@ def save_column_statistics(
     )
     steps = [partial(_save, draft, COLUMN_STATISTICS, statistics, tables)]
     if bucketed:
-        steps.append(lambda: _save(draft, HISTOGRAMS, exact_histograms(counts.where(F.col("table_name").isin(bucketed))), bucketed))
+        own_counts = counts.where(F.col("table_name").isin(bucketed))
+        steps.append(lambda: _save(draft, HISTOGRAMS, exact_histograms(own_counts), bucketed))
     run_together(draft.spark, steps)
 
 
@@ -103,7 +104,8 @@ def _save_key_statistics(draft: Draft, tables: Mapping[str, DataFrame]) -> None:
         return figures.select(F.lit(name).alias("table_name"), "*")
 
     if keyed := [name for name in tables if draft.marks.get(_KEYS.format(name))]:
-        _save(draft, KEY_STATISTICS, union_all(run_together(draft.spark, [partial(of_table, name) for name in keyed])), keyed)
+        figures = run_together(draft.spark, [partial(of_table, name) for name in keyed])
+        _save(draft, KEY_STATISTICS, union_all(figures), keyed)
 
 
 def _last_analyses(draft: Draft) -> DataFrame:

@@ -39,8 +39,8 @@ def unseen_rows(draft: Draft, name: str, rows: DataFrame, key: Sequence[str]) ->
 class RunningTotals:
     """The stored table ``name`` of totals by ``key``, in which each ``row_key`` counts once.
 
-    ``summarize`` gives the totals of a batch. They are added to the stored ones, except for the columns in ``extremes``,
-    which maps to ``F.min`` or ``F.max``.
+    ``summarize`` gives the totals of a batch. They are added to the stored ones, except for the columns in
+    ``extremes``, which maps to ``F.min`` or ``F.max``.
     """
 
     name: str
@@ -58,7 +58,9 @@ class RunningTotals:
         with unseen_rows(draft, f"{self.name}_counted", rows, self.row_key) as unseen:
             totals = self.summarize(unseen)
             if draft.paths(self.name):
-                stored = draft.read(self.name, matching=unseen.select(*self.key), lasting=near_values(unseen, self.key[0]))
+                stored = draft.read(
+                    self.name, matching=unseen.select(*self.key), lasting=near_values(unseen, self.key[0])
+                )
                 figures = [name for name in totals.columns if name not in self.key]
                 combined = [self.extremes.get(name, F.sum)(name).alias(name) for name in figures]
                 totals = totals.unionByName(stored).groupBy(*self.key).agg(*combined).select(*totals.columns)

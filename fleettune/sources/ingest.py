@@ -34,11 +34,11 @@ def ingest_load(draft: Draft, exports: DataFrame) -> None:
     arrived = exports.select(*_RAW_COLUMNS, second_number("captured_at").alias("capture_second"))
     lines = arrived.distinct()
     if STORED_IDS in draft:
-        lines = lines.join(draft.read(STORED_IDS).where(near_values(arrived, "capture_second")), "export_id", "left_anti")
+        stored = draft.read(STORED_IDS).where(near_values(arrived, "capture_second"))
+        lines = lines.join(stored, "export_id", "left_anti")
     is_good = F.col("outcome") == LOADED
-    routed = judge_lines(lines).withColumns(
-        {"table": F.when(is_good, F.col("view_name")).otherwise(QUARANTINE), "payload": F.when(~is_good, F.col("payload"))}
-    )
+    table = F.when(is_good, F.col("view_name")).otherwise(QUARANTINE)
+    routed = judge_lines(lines).withColumns({"table": table, "payload": F.when(~is_good, F.col("payload"))})
     draft.append_by("table", routed, _TABLES, index=STORED_IDS)
 
 

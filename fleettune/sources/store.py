@@ -84,7 +84,8 @@ class Release:
         rows = self.read_folders(name)
         if table.listing:
             carried = self.spark.read.schema("path string").parquet(f"{self._root}/{table.listing}")
-            rows = read_listed(carried.union(self.spark.range(1).select(F.explode(F.lit(self.paths(name))))), rows.schema)
+            folders = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(self.paths(name))))
+            rows = read_listed(carried.union(folders), rows.schema)
         if lasting is not None:
             rows = rows.where(lasting)
         if matching is not None:
@@ -106,7 +107,7 @@ class Draft(Release):
     def replace(
         self, name: str, rows: DataFrame, keep: DataFrame | None = None, folder_by: str | None = None, **options
     ) -> None:
-        """Make ``rows`` the table's content, along with the files that ``keep`` lists by ``path``, which are not copied.
+        """Make ``rows`` the table's content, with the files that ``keep`` lists by ``path``, which are not copied.
 
         Rows that differ in the column ``folder_by`` go to separate subfolders, and the column is not part of the
         table. ``options`` go to the Parquet writer.
@@ -140,7 +141,7 @@ class Draft(Release):
             self.marks.pop(name, None)
 
     def append(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> None:
-        """Add rows to a table, creating it if it is missing. Its files follow ``order``, so filters on that skip data."""
+        """Add rows to a table, creating it if need be. Its files follow ``order``, so filters on that skip data."""
         self._check_columns(name, rows, key=[])
         self._grow(name, self._write(name, _in_order(rows, order)), rows.schema, order)
 
@@ -150,7 +151,8 @@ class Draft(Release):
         ``tables`` gives the columns of them all. The files are in the order of the index's columns.
         """
         written = self._write(index, rows.sortWithinPartitions(column, *tables[index]), partitionBy=column)
-        parts = {name: path for name in tables if Folder(self.spark, self._root).has(path := f"{written}/{column}={name}")}
+        root = Folder(self.spark, self._root)
+        parts = {name: path for name in tables if root.has(path := f"{written}/{column}={name}")}
         for name, columns in tables.items():
             self._check_columns(name, own := rows.select(*columns), key=[])
             if name == index and parts:
@@ -249,7 +251,7 @@ class Store:
                 self._releases.create(_release_file(number + 1), json.dumps(_merged(base, draft.content(), newest)))
 
     def _newest(self) -> tuple[int, dict]:
-        """Releases are numbered without gaps, so the newest is found in strides from the last one seen, not by listing."""
+        """Releases are numbered without gaps, so the newest is found in strides from the last one seen."""
         number, stride = self._last_seen, 1
         while stride:
             if self._releases.has(_release_file(number + stride)):

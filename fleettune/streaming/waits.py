@@ -57,9 +57,13 @@ def _merge_readings(draft: Draft, batch: DataFrame) -> None:
 
         unseen = arrived.join(neighbours, [*SERIES_KEY, "snap_id"], "left_anti")
         totals = stored.unionByName(_moves(unseen, neighbours)).groupBy(*SNAPSHOT_KEY)
-        extended = ids.groupBy(*SERIES_KEY).agg(F.min("snap_id").alias("oldest_id"), F.max("snap_id").alias("newest_id"))
+        extended = ids.groupBy(*SERIES_KEY).agg(
+            F.min("snap_id").alias("oldest_id"), F.max("snap_id").alias("newest_id")
+        )
         steps = [
-            partial(draft.upsert, SNAPSHOT_GAINS, totals.agg(*[F.sum(name).alias(name) for name in _TOTALS]), SNAPSHOT_KEY),
+            partial(
+                draft.upsert, SNAPSHOT_GAINS, totals.agg(*[F.sum(name).alias(name) for name in _TOTALS]), SNAPSHOT_KEY
+            ),
             partial(draft.upsert, SERIES_EXTENTS, extended, SERIES_KEY),
             partial(draft.append, READINGS, unseen, order=[*SNAPSHOT_KEY, "event_name"]),
         ]
@@ -80,7 +84,9 @@ def _neighbours(draft: Draft, arrived: DataFrame, stage: Stage) -> DataFrame:
         wanted = stage(arrived.select(*SERIES_KEY, F.explode(blocks).alias("block")).distinct())
 
         stretches = [(first << bits, (last + 1 << bits) - 1) for first, last in value_ranges(wanted, "block")]
-        nearby = draft.read(READINGS).where(near_values(wanted, "instance_id") & overlaps_any("snap_id", "snap_id", stretches))
+        nearby = draft.read(READINGS).where(
+            near_values(wanted, "instance_id") & overlaps_any("snap_id", "snap_id", stretches)
+        )
         found.append(stage(nearby.withColumn("block", own).join(wanted, _BLOCK_KEY, "left_semi")))
         gaps = wanted.join(found[-1], _BLOCK_KEY, "left_anti")
         if gaps.isEmpty():

@@ -27,7 +27,9 @@ def recorded_work(spark: SparkSession, folder: Path) -> Iterator[Work]:
     jvm, context, work = spark._jvm, spark._jsc.sc(), Work()
     settings = context.getConf().set("spark.eventLog.rolling.enabled", "false").set("spark.eventLog.compress", "true")
     log = jvm.org.apache.spark.scheduler.EventLoggingListener(
-        "events", context.applicationAttemptId(), jvm.java.net.URI(folder.as_uri()), settings, context.hadoopConfiguration()
+        "events", context.applicationAttemptId(), jvm.java.net.URI(
+            folder.as_uri()
+        ), settings, context.hadoopConfiguration()
     )
     log.start()
     context.listenerBus().waitUntilEmpty(60_000)

@@ -33,7 +33,12 @@ def export(n: int) -> dict:
 
 
 def order(n: int) -> dict:
-    return {"order_id": n, "order_date": date(2024, 1, 1) + timedelta(n // 100), "status": "Pending", "total_amount": Decimal(n)}
+    return {
+        "order_id": n,
+        "order_date": date(2024, 1, 1) + timedelta(n // 100),
+        "status": "Pending",
+        "total_amount": Decimal(n),
+    }
 
 
 def version(n: int) -> dict:
@@ -54,7 +59,9 @@ GROWING = {
 def test_ranges_are_cut_at_the_widest_gaps_and_hold_every_value(spark, monkeypatch):
     monkeypatch.setattr(ranges, "MAX_RANGES", 3)
     values = [None, -(2**63), 0, 1, 2**58, 2**63 - 1]
-    assert ranges.value_ranges(frame(spark, "v long", zip(values)), "v") == [(-(2**63),) * 2, (0, 2**58), (2**63 - 1,) * 2]
+    assert ranges.value_ranges(frame(spark, "v long", zip(values)), "v") == [
+        (-(2**63),) * 2, (0, 2**58), (2**63 - 1,) * 2
+    ]
     assert ranges.value_ranges(frame(spark, "v date", [(None,)]), "v") == []
 
 

@@ -129,10 +129,16 @@ def test_many_indexes_on_one_key_form_few_pairs(spark, count, widths, share):
     rng = random.Random(5)
     sets = list({frozenset([0, *rng.sample(range(1, 25), rng.choice(widths))]) for _ in range(count)})
     rows = [(1, 1, [0], sorted(columns), number) for number, columns in enumerate(sets)]
-    shapes = frame(spark, "instance_id long, object_id long, keys array<long>, columns array<long>, shape_id long", rows)
+    shapes = frame(
+        spark, "instance_id long, object_id long, keys array<long>, columns array<long>, shape_id long", rows
+    )
     assert candidate_pairs(shapes).count() <= share * count**2
     if share:
-        covers = [(a, min(wider)) for a, own in enumerate(sets) if (wider := [b for b, other in enumerate(sets) if own < other])]
+        covers = [
+            (a, min(wider))
+            for a, own in enumerate(sets)
+            if (wider := [b for b, other in enumerate(sets) if own < other])
+        ]
         assert bag(least_covers(shapes), "shape_id", "cover_id") == covers
 
 
@@ -208,7 +214,9 @@ def test_selection_creates_the_best_new_indexes_that_fit(selected):
 
 def covers(wide, narrow) -> bool:
     same_table = (wide.instance_id, wide.object_id) == (narrow.instance_id, narrow.object_id)
-    return same_table and wide.key_ids[: len(narrow.key_ids)] == narrow.key_ids and {*narrow.column_ids} <= {*wide.column_ids}
+    return same_table and wide.key_ids[: len(narrow.key_ids)] == narrow.key_ids and {*narrow.column_ids} <= {
+        *wide.column_ids
+    }
 
 
 def test_selection_passes_over_what_does_not_fit_and_folds_what_is_covered(spark, tmp_path):
@@ -219,15 +227,29 @@ def test_selection_passes_over_what_does_not_fit_and_folds_what_is_covered(spark
     # The budget is 4,000 bytes, and an entry takes 16 bytes plus 12 per column.
     columns = [{"column_id": n, "column_name": name} for n, name in enumerate("abc")]
     sizes = {1: 100, 2: 10, 3: 25}
-    land(tmp_path, "table_catalog", [{"object_id": n, "num_rows": rows, "table_columns": columns} for n, rows in sizes.items()])
+    land(
+        tmp_path,
+        "table_catalog",
+        [{"object_id": n, "num_rows": rows, "table_columns": columns} for n, rows in sizes.items()],
+    )
     land(tmp_path, "table_catalog", [{"object_id": 9, "data_length": 40_000}])
-    unread = {"index_id": 7, "index_name": "ix", "status": "VALID", "idx_scan": 0, "size_bytes": 9999, "index_columns": keyed_on(2)}
+    unread = {
+        "index_id": 7,
+        "index_name": "ix",
+        "status": "VALID",
+        "idx_scan": 0,
+        "size_bytes": 9999,
+        "index_columns": keyed_on(2),
+    }
     land(tmp_path, "index_catalog", [unread])
-    wishes = [(1, "[a]", 9000), (1, "[b]", 8000), (2, "[a]", 5), (2, "[a], [b]", 900), (3, "[a]", 1), (3, "[a], [b]", 50)]
+    wishes = [
+        (1, "[a]", 9000), (1, "[b]", 8000), (2, "[a]", 5), (2, "[a], [b]", 900), (3, "[a]", 1), (3, "[a], [b]", 50)
+    ]
     lines = [line for handle, wanted in enumerate([*wishes, (1, "[c]", 3)], start=1) for line in wish(handle, *wanted)]
     for name, rows in {"view_exports": lines, "sql_cursors": [], "column_types": []}.items():
         land(tmp_path, name, rows)
-    assert bag(queries.workload_index_selection(spark, str(tmp_path)), "action", "index_handle", "read_gain", "size_bytes") == [
+    plan = queries.workload_index_selection(spark, str(tmp_path))
+    assert bag(plan, "action", "index_handle", "read_gain", "size_bytes") == [
         ("CREATE", 1, 9000, 2800),
         ("CREATE", 4, 905, 400),
         ("CREATE", 5, 1, 700),
@@ -237,7 +259,9 @@ def test_selection_passes_over_what_does_not_fit_and_folds_what_is_covered(spark
 
 def test_the_selection_for_the_sample_fleet_is_consistent_and_leaves_no_room(spark, small_dir, monkeypatch):
     candidates, choose = [], selection._creates
-    monkeypatch.setattr(selection, "_creates", lambda found, budgets: candidates.extend(found.collect()) or choose(found, budgets))
+    monkeypatch.setattr(
+        selection, "_creates", lambda found, budgets: candidates.extend(found.collect()) or choose(found, budgets)
+    )
     plan = queries.workload_index_selection(spark, small_dir).collect()
     creates, drops = ([row for row in plan if row.action == action] for action in ("CREATE", "DROP"))
     assert 0 < len(creates) < len(candidates) and drops
@@ -250,4 +274,6 @@ def test_the_selection_for_the_sample_fleet_is_consistent_and_leaves_no_room(spa
     for step in plan:
         room[step.instance_id] -= step.size_bytes
     assert min(room.values()) >= 0
-    assert all(wish.size_bytes > room[wish.instance_id] or any(covers(new, wish) for new in creates) for wish in candidates)
+    assert all(
+        wish.size_bytes > room[wish.instance_id] or any(covers(new, wish) for new in creates) for wish in candidates
+    )

@@ -148,7 +148,9 @@ def test_statistics_are_renewed_together_once_the_changes_add_up(spark, tmp_path
         statistics = gather_stale_run(spark, str(tmp_path), store.root)
         assert_matches_sql(statistics, gather_stale_run, str(tmp_path))
         orders = statistics.where("table_name = 'customer_orders' AND subject IN ('status', 'order_date,status')")
-        return bag(store.read(MODIFICATIONS), "changes", "is_stale")[-1], bag(orders, "kind", "row_count", "num_distinct")
+        return bag(store.read(MODIFICATIONS), "changes", "is_stale")[-1], bag(
+            orders, "kind", "row_count", "num_distinct"
+        )
 
     land(tmp_path, "employees", [{"employee_id": 1}])
     land(tmp_path, "customer_orders", [{"order_id": n, "status": "Old" if n else "Rare"} for n in range(20)])
@@ -162,7 +164,10 @@ def test_statistics_are_renewed_together_once_the_changes_add_up(spark, tmp_path
 
 def test_partitions_take_late_rows_merge_their_files_and_age_into_the_archive(spark, tmp_path, store, monkeypatch):
     def run_after(days, **options):
-        statements = [{"statement_id": n, "started_at": NOON + timedelta(day), "received_at": NOON + timedelta(8)} for n, day in days]
+        statements = [
+            {"statement_id": n, "started_at": NOON + timedelta(day), "received_at": NOON + timedelta(8)}
+            for n, day in days
+        ]
         land(tmp_path, "statement_log", statements)
         report = partition_maintenance_run(spark, str(tmp_path), store.root, loads=1, **options)
         return [(day.day, *rest) for day, *rest in bag(report, "log_date", "tier", "row_count", "late_rows")]
@@ -174,7 +179,9 @@ def test_partitions_take_late_rows_merge_their_files_and_age_into_the_archive(sp
     untouched = files(LIVE)[1]
     replace = Draft.replace
     with monkeypatch.context() as patch, pytest.raises(RowsChangedError):
-        patch.setattr(Draft, "replace", lambda draft, name, rows, **options: replace(draft, name, rows.limit(1), **options))
+        patch.setattr(
+            Draft, "replace", lambda draft, name, rows, **options: replace(draft, name, rows.limit(1), **options)
+        )
         run_after([(1, 6), (4, 6), (5, 7), (5, 7)])
 
     assert run_after([]) == [(16, "ARCHIVE", 2, 2), (17, "LIVE", 2, 2), (18, "LIVE", 1, 0)]

@@ -86,7 +86,9 @@ def test_searches_are_pushed_into_the_stored_copy(spark, tiny_dir):
     by_upper_case = queries.layout_expression(spark, tiny_dir).where("email_upper = 'A@B'")
     assert "EqualTo(email_upper,A@B)" in physical_plan(by_upper_case)
     lookups = queries.employee_index_lookups(spark, tiny_dir, email="straße@b")
-    assert "EqualTo(email_upper,STRASSE@B)" in physical_plan(lookups) and "EqualTo(department_id,1)" in physical_plan(lookups)
+    assert "EqualTo(email_upper,STRASSE@B)" in physical_plan(lookups) and "EqualTo(department_id,1)" in physical_plan(
+        lookups
+    )
     assert not any(tiny_dir in path for path in lookups.inputFiles())
 
 
@@ -346,7 +348,9 @@ def test_all_layouts_of_a_table_are_rebuilt_at_the_fill_factor(spark, rough_dir,
 def test_two_huge_overlapping_files_are_rebuilt_in_many_tasks(spark, tmp_path, store, monkeypatch):
     monkeypatch.setattr(build, "FILE_BYTES", 1000)
     land(tmp_path, "customer_orders", [{"order_id": n, "file_id": n % 2} for n in range(3000)])
-    assert listed(layout_maintenance_run(spark, str(tmp_path), store.root, keys=["order_id"]), "action") == [("REBUILD",)]
+    assert listed(
+        layout_maintenance_run(spark, str(tmp_path), store.root, keys=["order_id"]), "action"
+    ) == [("REBUILD",)]
     assert len({Path(path).name.split("-")[1] for path in local_files(store.read("orders_by_order_id"))}) > 15
     # Three files would hold the rows at the fill factor.
     assert queries.rebuild_layout(spark, str(tmp_path)).agg(F.max("new_file_no")).first()[0] == 9

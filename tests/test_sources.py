@@ -196,7 +196,9 @@ def test_loads_cover_every_row_once_and_resume_after_a_failure(spark, tmp_path,
 def test_rows_of_one_moment_are_cut_into_loads_too(spark, tmp_path, store):
     land(tmp_path, "statement_log", [{"statement_id": n} for n in range(60)])
     sizes = []
-    apply_in_loads(store, "progress", read_table(spark, str(tmp_path), "statement_log"), lambda _, load: sizes.append(load.count()))
+    apply_in_loads(
+        store, "progress", read_table(spark, str(tmp_path), "statement_log"), lambda _, load: sizes.append(load.count())
+    )
     assert (len(sizes), sum(sizes)) == (3, 60) and min(sizes) > 0
 
 

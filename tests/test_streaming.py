@@ -95,7 +95,9 @@ def test_a_late_snapshot_corrects_the_one_after_it(spark, tmp_path, store, spaci
         land(tmp_path, "wait_history", readings)
     gains = queries.stream_wait_deltas(spark, str(tmp_path), store.root, files_per_batch=1)
     expected = [(2, 1, 0, 10), (5, 1, 0, 60), (9, 1, 1, 50), (10, 1, 0, 5)]
-    assert bag(gains, "snap_id", "event_count", "reset_count", "waits_delta") == [(n * spacing, *rest) for n, *rest in expected]
+    assert bag(gains, "snap_id", "event_count", "reset_count", "waits_delta") == [
+        (n * spacing, *rest) for n, *rest in expected
+    ]
 
 
 def test_months_empty_out_and_lose_their_last_amount(spark, tmp_path, store):

@@ -41,7 +41,10 @@ def wait_history() -> list[dict]:
 
 def session_samples() -> list[dict]:
     waiting = {"status": "ACTIVE", "username": "app", "wait_class": "Lock"}
-    chain = [{"sid": sid, "blocking_session": blocker, "seconds_in_wait": 10 * sid, **waiting} for sid, blocker in [(2, 1), (3, 2), (4, 404)]]
+    chain = [
+        {"sid": sid, "blocking_session": blocker, "seconds_in_wait": 10 * sid, **waiting}
+        for sid, blocker in [(2, 1), (3, 2), (4, 404)]
+    ]
     return [{"sid": 1, "serial_no": 77}, *chain, chain[0], {"instance_id": 2, "sid": 1}]
 
 
@@ -52,7 +55,8 @@ def sql_cursors() -> list[dict]:
         {"step_id": 2, "operation": "INDEX RANGE SCAN", "table_name": "Employees", "est_rows": 0, "actual_rows": 10},
     ]
     text = """select total from Orders o join Employees e on o.id = e.boss /* code = 1 */
-        where id='7' and id <> /* ' */ '8' and o.code = 5 and code = 5x and 'code = 6' > code order by Total for update"""
+        where id='7' and id <> /* ' */ '8' and o.code = 5 and code = 5x and 'code = 6' > code
+        order by Total for update"""
     cursor = {"sql_id": "q", "schema_name": "public", "sql_text": text, "plan_steps": steps}
     return [
         cursor | {"executions": 8, "elapsed_time": 1_000_000, "disk_reads": 1000, "buffer_gets": 20},
@@ -80,7 +84,9 @@ def index_catalog() -> list[dict]:
             "status": "VALID",
             "index_columns": [{"column_id": c, "key_ordinal": n, "is_included_column": n == 0} for c, n in entries],
             "index_structure": {"lf_rows": 300, "del_lf_rows": deleted},
-            "index_physical": [{"partition_number": 1, "page_count": 101, "avg_fragmentation_in_percent": fragmentation}],
+            "index_physical": [
+                {"partition_number": 1, "page_count": 101, "avg_fragmentation_in_percent": fragmentation}
+            ],
             **more,
         }
 
@@ -95,19 +101,28 @@ def view_exports() -> list[dict]:
     sizes = [("by_id", 10), ("by_id", 5), ("Orders", 70)]
     stats = [{"file_no": 1, "phyrds": 3, "readtim": 2, "phywrts": 0, "writetim": 7}, {"file_no": 2, "readtim": 9}]
     return [
-        *export_lines("segments", [{"schema_name": "public", "segment_name": name, "bytes": size} for name, size in sizes]),
+        *export_lines(
+            "segments", [{"schema_name": "public", "segment_name": name, "bytes": size} for name, size in sizes]
+        ),
         *export_lines("file_stats", stats, 10),
         *export_lines("data_files", [{"file_no": 1, "name": "users.dbf", "tablespace_name": "USERS"}], 20),
-        *export_lines("missing_details", [{"index_handle": 1}, {"index_handle": 1}, {"index_handle": 2}], 30, object_id=2),
+        *export_lines(
+            "missing_details", [{"index_handle": 1}, {"index_handle": 1}, {"index_handle": 2}], 30, object_id=2
+        ),
     ]
 
 
 def column_types() -> list[dict]:
-    return [{"instance_id": 1, "object_id": 1, "column_id": n, "data_type": kind} for n, kind in [(1, "NUMBER"), (2, "VARCHAR")]]
+    return [
+        {"instance_id": 1, "object_id": 1, "column_id": n, "data_type": kind}
+        for n, kind in [(1, "NUMBER"), (2, "VARCHAR")]
+    ]
 
 
 def employees() -> list[dict]:
-    return [{"employee_id": n, "email": f"{n}@example.com", "department_id": n % 20, "status": "Active"} for n in range(25)]
+    return [
+        {"employee_id": n, "email": f"{n}@example.com", "department_id": n % 20, "status": "Active"} for n in range(25)
+    ]
 
 
 def customer_orders() -> list[dict]:
@@ -132,7 +147,10 @@ EXPECTED = {
             (date(2025, 3, 17), "Lock", 0, 2_000_000, 25.0),
         ],
     ),
-    "latest_snapshot_waits": ("rank_no event_name time_waited_secs avg_wait_secs", [(1, "read", 10, Decimal("1.4286")), (2, "lock", 2, 2)]),
+    "latest_snapshot_waits": (
+        "rank_no event_name time_waited_secs avg_wait_secs",
+        [(1, "read", 10, Decimal("1.4286")), (2, "lock", 2, 2)],
+    ),
     "file_io_latency": (
         "name avg_read_cs avg_write_cs avg_read_ms avg_write_ms",
         [("users.dbf", Decimal("0.67"), 7, Decimal("6.67"), 70)],
@@ -149,7 +167,10 @@ EXPECTED = {
         "table_name full_scans misestimates cursor_count elapsed_time advice",
         [("Orders", 2, 0, 2, 1_500_000, "REVIEW INDEXES"), ("Employees", 0, 2, 2, 1_500_000, "GATHER STATISTICS")],
     ),
-    "unindexed_filter_columns": ("column_name cursor_count executions disk_reads", [("Code", 2, 12, 1001), ("Total", 2, 12, 1001)]),
+    "unindexed_filter_columns": (
+        "column_name cursor_count executions disk_reads",
+        [("Code", 2, 12, 1001), ("Total", 2, 12, 1001)],
+    ),
     "join_sort_index_advice": (
         "column_name role cursor_count executions",
         [("Boss", "JOIN", 2, 12), ("Code", "JOIN", 2, 12), ("Total", "ORDER BY", 2, 12)],
@@ -165,12 +186,19 @@ EXPECTED = {
     "layout_advice": (
         "column_name num_distinct top_value_pct key_position advice",
         [
-            *[("email", 25, 4.0, 1, "SORTED"), ("department_id", 20, 8.0, 2, "BITMAP"), ("status", 1, 100.0, 3, "BITMAP")],
+            *[
+                ("email", 25, 4.0, 1, "SORTED"),
+                ("department_id", 20, 8.0, 2, "BITMAP"),
+                ("status", 1, 100.0, 3, "BITMAP"),
+            ],
             *[("hire_date", 0, None, 4, "BITMAP"), ("last_name", 0, None, 5, "BITMAP")],
             *[(name, 0, None, n, "BITMAP") for n, name in enumerate(["customer_id", "order_date", "status"], start=1)],
         ],
     ),
-    "index_key_columns": ("index_name column_name key_ordinal", [("by_badge", "Badge", 1), ("by_badge", None, 2), ("by_id", "Id", 1)]),
+    "index_key_columns": (
+        "index_name column_name key_ordinal",
+        [("by_badge", "Badge", 1), ("by_badge", None, 2), ("by_id", "Id", 1)],
+    ),
     "show_index": ("index_name column_name distinct_keys", [("by_badge", "Badge", 40), ("by_badge", None, 40)]),
     "index_inventory": (
         "index_name column_name is_included_column",
