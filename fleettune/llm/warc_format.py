@@ -8,7 +8,7 @@ import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
-MAX_RECORD_BYTES = 1024 * 1024 * 1024
+MAX_RECORD_BYTES = 256 * 1024 * 1024
 
 _MAX_HEADER_BYTES = 1024 * 1024
 _READ_BYTES = 16 * 1024
@@ -67,7 +67,7 @@ def salvage(stream: BinaryIO, max_record_bytes: int = MAX_RECORD_BYTES) -> Itera
     position, size, gap = 0, stream.seek(0, io.SEEK_END), None
     while position < size:
         try:
-            records = _records_at(stream, position, max_record_bytes)
+            records = _records_at(stream, position, size, max_record_bytes)
         except _Damage as damage:
             gap = gap or Gap(position, 0, str(damage))
             position = _next_possible_start(stream, position + 1)
@@ -100,17 +100,17 @@ def hex_digest(labelled: str) -> tuple[str, str]:
     return algorithm, value
 
 
-def _records_at(stream: BinaryIO, position: int, limit: int) -> list[tuple[dict[str, str], bytes]]:
+def _records_at(stream: BinaryIO, position: int, size: int, limit: int) -> list[tuple[dict[str, str], bytes]]:
     stream.seek(position)
     is_member = stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
     stream.seek(position)
     if not is_member:
-        return [_parsed(stream, limit)]
+        return [_parsed(stream, size, limit)]
     content = _inflated(stream, limit)
     member = io.BytesIO(content)
-    records = [_parsed(member, limit)]
+    records = [_parsed(member, len(content), limit)]
     while member.tell() < len(content):
-        records.append(_parsed(member, limit))
+        records.append(_parsed(member, len(content), limit))
     return records
 
 
@@ -130,7 +130,7 @@ def _inflated(stream: BinaryIO, limit: int) -> bytes:
     return b"".join(parts)
 
 
-def _parsed(stream: BinaryIO, limit: int) -> tuple[dict[str, str], bytes]:
+def _parsed(stream: BinaryIO, size: int, limit: int) -> tuple[dict[str, str], bytes]:
     if stream.read(len(_VERSION_LINES[0])) not in _VERSION_LINES:
         raise _Damage("no version line")
     fields = _header(stream)
@@ -138,9 +138,14 @@ def _parsed(stream: BinaryIO, limit: int) -> tuple[dict[str, str], bytes]:
         raise _Damage("mandatory field is missing or malformed")
     if (length := int(fields["content-length"])) > limit:
         raise _Damage("record is too large")
-    block = stream.read(length)
+    # The end is looked at first, so that a false length costs no reading.
+    start = stream.tell()
+    stream.seek(min(start + length, size))
     if stream.read(len(_BLANK_LINE)) != _BLANK_LINE:
         raise _Damage("block does not end where its length says")
+    stream.seek(start)
+    block = stream.read(length)
+    stream.seek(len(_BLANK_LINE), io.SEEK_CUR)
     algorithm, stated = hex_digest(fields.get("warc-block-digest", ""))
     if algorithm in _CHECKED_ALGORITHMS and hashlib.new(algorithm, block).hexdigest() != stated:
         raise _Damage("block digest does not match")
