@@ -8,13 +8,12 @@ A sketch is an ascending array of hashes. A text of ``n`` shingles has about ``n
 a few words may well be empty.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettune.functions import ColumnOrName, as_column
 from fleettune.functions.text import unicode_lower
+from fleettune.llm.columns import given
 from fleettune.operators.joins import splittable_join
 
 SCALE = 8
@@ -37,7 +36,7 @@ def sketch(text: ColumnOrName, scale: int = SCALE, words: int = SHINGLE_WORDS) -
         return F.when(F.size(found) > 0, shingles).otherwise(F.array())
 
     split = F.array_remove(F.split(unicode_lower(F.coalesce(as_column(text), F.lit(""))), r"\s+"), "")
-    return F.sort_array(F.array_distinct(downscaled(_given(split, hashes), scale)))
+    return F.sort_array(F.array_distinct(downscaled(given(split, hashes), scale)))
 
 
 def downscaled(hashes: ColumnOrName, scale: int) -> Column:
@@ -86,8 +85,3 @@ def containment_in_corpus(documents: DataFrame, corpus: DataFrame) -> DataFrame:
     return by_document.agg(
         F.count("hash").alias("n_hashes"), F.try_divide(F.count("known"), F.count("hash")).alias("containment")
     )
-
-
-def _given(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once. Named inside a lambda, it would be computed for every element."""
-    return F.transform(F.array(value), use)[0]

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from fleettune.functions import ColumnOrName, as_column
 from fleettune.llm.anchors import stretches
 from fleettune.llm.arrays import binary_array, bytes_of, changes, offsets_of, ranges, runs
+from fleettune.llm.columns import given, utf8
 from fleettune.llm.suffix_array import suffix_arrays
 from fleettune.llm.tasks import Batches, Columns, map_partitions, slices
 from fleettune.llm.workspace import workspace
@@ -53,10 +54,10 @@ def with_repeats(documents: DataFrame, window: int = WINDOW_BYTES, shard_bytes:
     and text are one document, whose result each of them gets. Other columns are kept, except that an existing
     ``repeats`` is replaced. ``shard_bytes`` shapes the work only.
     """
-    text = _as_bytes("text")
+    text = utf8("text")
     doc = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1))
     keyed = documents.select(doc.alias("doc"), F.xxhash64(text).alias("variant"), F.struct("*").alias("row"))
-    texts = keyed.select(*_DOCUMENT, _as_bytes("row.text").alias("text"))
+    texts = keyed.select(*_DOCUMENT, utf8("row.text").alias("text"))
     with workspace(documents.sparkSession) as save:
         found = _repeated_windows(_candidate_passages(texts, window, save), window, shard_bytes, save)
         covered = F.struct("start", (F.col("end") + window - 1).alias("end"))
@@ -71,34 +72,35 @@ def with_repeats(documents: DataFrame, window: int = WINDOW_BYTES, shard_bytes:
 def remove_repeats(documents: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     """Cut the repeats out of ``text``. A character of which only some bytes are repeated stays, as do null texts."""
     rows = documents.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
-    text = _as_bytes("text")
-
-    def boundary(position: Column, step: int) -> Column:
-        tries = [position + step * distance for distance in range(4)]
-        continues = [F.substring(text, at + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf")) for at in tries]
-        return F.coalesce(*[F.when(~inside, at) for inside, at in zip(continues, tries)], position)
-
-    def whole_characters(span: Column) -> Column:
-        start = boundary(span["start"], 1)
-        return F.struct(start.alias("start"), F.greatest(start, boundary(span["end"], -1)).alias("end"))
-
-    left = remaining_bytes("text", F.transform("repeats", whole_characters)).cast("string")
+    spans = given(utf8("text"), lambda data: F.transform("repeats", lambda span: _whole_characters(data, span)))
+    left = remaining_bytes("text", spans).cast("string")
     row = F.col("row").withField("text", F.when(F.col("text").isNotNull(), left))
     return with_repeats(rows, window).select(row.alias("row")).select("row.*")
 
 
 def remaining_bytes(text: ColumnOrName, spans: ColumnOrName) -> Column:
     """The UTF-8 bytes of the text outside the ascending spans."""
-    data, spans = _as_bytes(text), as_column(spans)
-    starts = F.array_prepend(spans["end"], F.lit(0).cast("bigint"))
-    ends = F.concat(spans["start"], F.array(F.length(data)))
-    # Casting between strings and binaries leaves the bytes as they are, valid or not.
-    parts = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
-    return F.array_join(parts, "").cast("binary")
 
+    def cut(data: Column, gone: Column) -> Column:
+        starts = F.array_prepend(gone["end"], F.lit(0).cast("bigint"))
+        ends = F.concat(gone["start"], F.array(F.length(data)))
+        # Casting between strings and binaries leaves the bytes as they are, valid or not.
+        parts = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
+        return F.array_join(parts, "").cast("binary")
+
+    return given(utf8(text), lambda data: given(as_column(spans), lambda gone: cut(data, gone)))
 
-def _as_bytes(text: ColumnOrName) -> Column:
-    return F.coalesce(as_column(text), F.lit("")).cast("binary")
+
+def _whole_characters(data: Column, span: Column) -> Column:
+    """The span without the part of a character at either end."""
+
+    def boundary(position: Column, step: int) -> Column:
+        tries = [position + step * distance for distance in range(4)]
+        continues = [F.substring(data, at + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf")) for at in tries]
+        return F.coalesce(*[F.when(~inside, at) for inside, at in zip(continues, tries)], position)
+
+    start = boundary(span["start"], 1)
+    return F.struct(start.alias("start"), F.greatest(start, boundary(span["end"], -1)).alias("end"))
 
 
 def _joined(spans: Column, joins: Callable[[Column, Column], Column]) -> Column:
@@ -110,6 +112,11 @@ def _joined(spans: Column, joins: Callable[[Column, Column], Column]) -> Column:
 
 def _candidate_passages(texts: DataFrame, window: int, save: Stage) -> DataFrame:
     """The passages that hold all windows whose anchor occurs more than once, each with its shard."""
+
+    def continues(before: Column, after: Column) -> Column:
+        # The pieces of periodic text stay apart, so that they fold as copies of each other.
+        return (before.end == after.start) & (before.shard == after.shard) & (before.end - before.start <= window)
+
     with workspace(texts.sparkSession) as save_briefly:
         anchored = save_briefly(map_partitions(texts, partial(_anchored, window=window), f"{_WINDOWS}, anchor bigint"))
         # Documents come first in this order, so all anchors of a shared passage find their home in the same one.
@@ -119,13 +126,16 @@ def _candidate_passages(texts: DataFrame, window: int, save: Stage) -> DataFrame
         listed = shared.groupBy(*_DOCUMENT).agg(
             F.sort_array(F.collect_set(F.struct("start", "end", "shard"))).alias("parts")
         )
-        parts = _joined(
-            F.col("parts"), lambda one, next_: (one["end"] == next_["start"]) & (one["shard"] == next_["shard"])
-        )
-        wanted = save(listed.withColumn("parts", parts))
-    passage = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start") + window - 1)
-    cut = texts.join(wanted, _DOCUMENT).select(*_DOCUMENT, "text", F.inline("parts"))
-    return save(cut.select("shard", *_PLACE, passage.alias("passage")))
+        wanted = save(listed.withColumn("parts", _joined(F.col("parts"), continues)))
+
+    def passages(data: Column) -> Column:
+        def with_bytes(part: Column) -> Column:
+            return part.withField("passage", F.substring(data, part.start + 1, part.end - part.start + window - 1))
+
+        return F.transform("parts", with_bytes)
+
+    cut = texts.join(wanted, _DOCUMENT).select(*_DOCUMENT, F.inline(given(F.col("text"), passages)))
+    return save(cut.select("shard", *_PLACE, "passage"))
 
 
 def _repeated_windows(passages: DataFrame, window: int, shard_bytes: int, save: Stage) -> DataFrame:
@@ -160,7 +170,11 @@ def _whole_copies(passages: DataFrame, firsts: DataFrame, window: int) -> DataFr
 def _anchored(batches: Batches, window: int) -> Iterator[Columns]:
     for batch in batches:
         for rows, starts, ends, anchors in stretches(batch["text"], window, max(1, window * 8 // 25)):
-            yield batch["doc"].take(rows), batch["variant"].take(rows), starts, ends, anchors
+            # Periodic text has a stretch per period. After the first, which shows the repeat, they go in pieces.
+            is_new = changes(anchors) | changes(rows)
+            firsts, counts = runs(is_new | np.roll(is_new, 1) | changes(starts // HOME_BYTES))
+            doc, variant = batch.select(_DOCUMENT).take(rows[firsts]).columns
+            yield doc, variant, starts[firsts], ends[firsts + counts - 1], anchors[firsts]
 
 
 def _cut_anew(batches: Batches, window: int, gram: int) -> Iterator[Columns]:

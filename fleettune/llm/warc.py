@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleettune.llm.columns import utf8
 from fleettune.llm.tasks import SLICE_BYTES, Batches, Columns, map_partitions, slices
 from fleettune.llm.warc_format import (
     MAX_RECORD_BYTES,
@@ -72,7 +73,7 @@ def write_archives(
     Each task writes one new file. It gets its name only once it is whole, and a task that is run again replaces its
     own.
     """
-    payload = F.coalesce("html", F.lit("")).cast("binary")
+    payload = utf8("html")
     rows = pages.select(
         F.col("page_id").cast("bigint"), "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest")
     )

@@ -78,3 +78,11 @@ def test_the_report_on_the_sample_corpus(spark, tiny_dir):
             del kept[start:end]
         expected.append((row["doc_id"], len(data), len(data) - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
     assert bag(queries.repeated_passages(spark, tiny_dir)) == expected
+
+
+def test_megabytes_of_periodic_or_riddled_text(spark):
+    line = prose(1, 30)
+    riddled = "".join(f"{line}{n:05d}|{n:05d}" for n in range(20_000))
+    cut = dict(bag(remove_repeats(documents(spark, ["a" * 5_000_000, "ha " * 1_000_000, riddled]))))
+    assert (cut[0], cut[1]) == ("a", "ha ")
+    assert cut[2].startswith(line) and re.sub("[0-9]", "", cut[2]) == line + "|" * 20_000
