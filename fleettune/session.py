@@ -42,6 +42,14 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
+def tune_session(spark: SparkSession) -> SparkSession:
+    """Give a session that was built elsewhere the recommended adaptive settings that it does not set itself."""
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if name.startswith("spark.sql.adaptive.") and spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the whole session runs in one local process."""
     master = spark.sparkContext.master
