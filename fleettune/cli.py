@@ -82,7 +82,9 @@ def _show(arguments: argparse.Namespace, parser: argparse.ArgumentParser) -> Non
         parser.error(f"nothing was published in {arguments.store}")
     if arguments.table is None:
         for name in release.table_names():
-            print(name, *release.paths(name), sep="\n    ")
+            print(name)
+            for path in release.paths_in_use(name):
+                print(f"    {path}")
     elif arguments.table in release:
         _deliver(release.read(arguments.table), arguments)
     else:

@@ -52,10 +52,10 @@ class CostModel:
 def select_indexes(
     indexes: DataFrame, tables: DataFrame, read_view: ViewReader, cursors: DataFrame, types: DataFrame, model: CostModel
 ) -> DataFrame:
-    """One row per ``DROP``, ``CREATE`` or ``KEEP``, with its reason, its effects and its statement.
+    """One row per ``DROP``, ``CREATE``, ``KEEP`` or ``REPLACE``, with its reason, its effects and its statement.
 
-    ``KEEP`` marks an unread index that stays because the server asks for its keys. The views must hold one capture per
-    server.
+    ``KEEP`` marks an unread index that stays because the server asks for its keys. If such an index is out of order,
+    the one created with its keys is to ``REPLACE`` it. The views must hold one capture per server.
 
     ``read_gain`` is the read cost saved. ``write_cost`` and ``size_bytes`` are what the step adds, so they are
     negative for a drop. ``net_gain`` is the read gain less the write cost.
@@ -65,16 +65,17 @@ def select_indexes(
         [partial(materialize, _with_activity(indexes, read_view("index_usage"))), partial(redundant_indexes, indexes)],
     )
     droppable = materialize(_drops(activity, redundant, model))
-    unserved = _unserved(suggestions(read_view, best=1), activity.join(droppable, INDEX_KEY, "left_anti"), tables)
+    staying = activity.where("is_valid").join(droppable, INDEX_KEY, "left_anti")
+    unserved = _unserved(suggestions(read_view, best=1), staying, tables)
     scans = full_scan_filter_columns(cursors.withColumn("sql_text", code_only("sql_text")), tables)
 
-    unread = droppable.where(F.col("reason") == "unused").withColumn("key_ids", F.explode(key_prefixes("key_ids")))
+    unread = droppable.where("is_valid AND reason = 'unused'").withColumn("key_ids", F.explode(key_prefixes("key_ids")))
     standing = unread.groupBy(*_CANDIDATE).agg(F.min("index_id").alias("index_id"))
     wanted = materialize(_worthwhile(unserved, activity, scans, types, model).join(standing, _CANDIDATE, "left"))
     keeps = _keeps(wanted.where(F.col("index_id").isNotNull()), droppable)
     drops = droppable.join(keeps, INDEX_KEY, "left_anti")
     creates = _creates(wanted.where(F.col("index_id").isNull()), _budgets(drops, tables, model))
-    return union_all([drops, keeps, creates]).select(
+    return union_all([keeps, _with_replacements(drops, creates)]).select(
         *TABLE_KEY,
         "table_name",
         "action",
@@ -100,7 +101,8 @@ def _with_activity(indexes: DataFrame, usage: DataFrame) -> DataFrame:
         "table_name",
         "index_name",
         "size_bytes",
-        F.when(is_valid(), key_list()["column_id"]).alias("key_ids"),
+        key_list()["column_id"].alias("key_ids"),
+        is_valid().alias("is_valid"),
         (enforces_constraint() | F.col("index_type").isin("HEAP", "CLUSTERED")).alias("must_stay"),
         F.greatest("reads", "idx_scan", "index_io.count_read", flagged_as_used).alias("reads"),
         F.greatest("updates", "index_io.count_write").alias("writes"),
@@ -124,6 +126,7 @@ def _drops(activity: DataFrame, redundant: DataFrame, model: CostModel) -> DataF
             *INDEX_KEY,
             "table_name",
             "key_ids",
+            "is_valid",
             F.lit("DROP").alias("action"),
             reason.alias("reason"),
             F.lit(0.0).alias("read_gain"),
@@ -193,6 +196,22 @@ def _keeps(wanted: DataFrame, droppable: DataFrame) -> DataFrame:
     return kept.withColumns({name: F.lit(value) for name, value in effects.items()})
 
 
+def _with_replacements(drops: DataFrame, creates: DataFrame) -> DataFrame:
+    """All of both, with a drop and a create of the same keys made one step."""
+    old = F.min(F.struct("index_id", "write_cost", "size_bytes", "ddl")).alias("old")
+    replacing = creates.join(drops.groupBy(*_CANDIDATE).agg(old), _CANDIDATE).withColumns(
+        {
+            "action": F.lit("REPLACE"),
+            "index_id": F.col("old.index_id"),
+            "write_cost": F.col("write_cost") + F.col("old.write_cost"),
+            "size_bytes": F.col("size_bytes") + F.col("old.size_bytes"),
+            "ddl": F.concat("old.ddl", F.lit("; "), "ddl"),
+        }
+    )
+    unpaired = [drops.join(replacing, INDEX_KEY, "left_anti"), creates.join(replacing, _CANDIDATE, "left_anti")]
+    return union_all([*unpaired, replacing])
+
+
 def _budgets(drops: DataFrame, tables: DataFrame, model: CostModel) -> DataFrame:
     allowances = [
         tables.select("instance_id", F.floor(F.col("data_length") * model.growth_share).alias("room")),

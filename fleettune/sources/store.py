@@ -73,6 +73,13 @@ class Release:
         """The folders that hold a table, besides any files that it carries over."""
         return [path if _is_absolute(path) else f"{self._root}/{path}" for path in self._tables[name].paths]
 
+    def paths_in_use(self, name: str) -> Iterator[str]:
+        """Everything that reading the table needs: its folders, the files that it carries over, and their list."""
+        yield from self.paths(name)
+        if listing := self._tables[name].listing:
+            yield f"{self._root}/{listing}"
+            yield from (path for (path,) in self._carried(name).toLocalIterator())
+
     def read(self, name: str, matching: DataFrame | None = None, lasting: Column | None = None) -> DataFrame:
         """A table's rows, or only those that agree with a row of ``matching`` in all of its columns.
 
@@ -83,9 +90,8 @@ class Release:
         table = self._tables[name]
         rows = self.read_folders(name)
         if table.listing:
-            carried = self.spark.read.schema("path string").parquet(f"{self._root}/{table.listing}")
             folders = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(self.paths(name))))
-            rows = read_listed(carried.union(folders), rows.schema)
+            rows = read_listed(self._carried(name).union(folders), rows.schema)
         if lasting is not None:
             rows = rows.where(lasting)
         if matching is not None:
@@ -100,6 +106,9 @@ class Release:
         """The rows as they lie in a table's folders, without the files that it carries over."""
         return read_files(self.spark, self.paths(name), StructType.fromJson(self._tables[name].schema))
 
+    def _carried(self, name: str) -> DataFrame:
+        return self.spark.read.schema("path string").parquet(f"{self._root}/{self._tables[name].listing}")
+
 
 class Draft(Release):
     """The next release, while it is being written. It reads its own writes; nobody else sees them."""

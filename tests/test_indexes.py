@@ -241,7 +241,8 @@ def test_selection_passes_over_what_does_not_fit_and_folds_what_is_covered(spark
         "size_bytes": 9999,
         "index_columns": keyed_on(2),
     }
-    land(tmp_path, "index_catalog", [unread])
+    broken = unread | {"object_id": 2, "status": "UNUSABLE", "size_bytes": 30, "index_columns": keyed_on(0, 1)}
+    land(tmp_path, "index_catalog", [unread, broken])
     wishes = [
         (1, "[a]", 9000), (1, "[b]", 8000), (2, "[a]", 5), (2, "[a], [b]", 900), (3, "[a]", 1), (3, "[a], [b]", 50)
     ]
@@ -251,9 +252,9 @@ def test_selection_passes_over_what_does_not_fit_and_folds_what_is_covered(spark
     plan = queries.workload_index_selection(spark, str(tmp_path))
     assert bag(plan, "action", "index_handle", "read_gain", "size_bytes") == [
         ("CREATE", 1, 9000, 2800),
-        ("CREATE", 4, 905, 400),
         ("CREATE", 5, 1, 700),
         ("KEEP", 7, 3, 0),
+        ("REPLACE", 4, 905, 370),
     ]
 
 
@@ -263,7 +264,7 @@ def test_the_selection_for_the_sample_fleet_is_consistent_and_leaves_no_room(spa
         selection, "_creates", lambda found, budgets: candidates.extend(found.collect()) or choose(found, budgets)
     )
     plan = queries.workload_index_selection(spark, small_dir).collect()
-    creates, drops = ([row for row in plan if row.action == action] for action in ("CREATE", "DROP"))
+    creates, drops = ([row for row in plan if row.action in actions] for actions in (["CREATE", "REPLACE"], ["DROP"]))
     assert 0 < len(creates) < len(candidates) and drops
     assert not any(covers(one, other) for one, other in itertools.permutations(creates, 2))
     assert not any((*one[:2], one.key_ids) == (*other[:2], other.key_ids) for one in creates for other in drops)

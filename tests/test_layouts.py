@@ -191,6 +191,8 @@ def test_reorganizing_rewrites_only_the_files_at_fault(spark, many_partitions, t
     assert len(file_contents(after)) < len(file_contents(before))
     assert len(set(after.inputFiles()) & set(before.inputFiles())) == len(sound)
     assert bag(after.where(health.in_source_file()).select("file_id").distinct()) == [(file,) for file in sound]
+    in_use = tuple(path.removeprefix("file:") for path in store.current().paths_in_use("t"))
+    assert all(path.startswith(in_use) for path in local_files(after))
     assert all(health.SOURCE_FILE not in release.read_text() for release in tmp_path.glob("*/_releases/*.json"))
 
 
