@@ -59,7 +59,7 @@ def staging(spark: SparkSession, **write_options) -> Iterator[Stage]:
         numbers = itertools.count()
 
         def stage(rows: DataFrame) -> DataFrame:
-            rows.write.parquet(path := f"{folder}/{next(numbers)}", **write_options)
+            rows.write.options(**write_options).parquet(path := f"{folder}/{next(numbers)}")
             return spark.read.schema(rows.schema).parquet(path)
 
         yield stage
