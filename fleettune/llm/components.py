@@ -1,13 +1,13 @@
 """Connected components of a graph of any size, by union-find within tasks and pointer jumping between them."""
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleettune.llm.tasks import Batches, Columns, map_partitions
+from fleettune.llm.tasks import supply_library
 from fleettune.operators.joins import splittable_join
 from fleettune.sources.scratch import Stage
 
@@ -22,17 +22,19 @@ def connected_components(links: DataFrame, save: Stage, links_per_task: int = LI
     a logarithmic number of passes. A node has at most one link from each task and links are never dealt out by their
     root, so a giant component is spread like any other.
     """
+    supply_library(links.sparkSession)
     links = save(links.toDF("node", "root"))
     tasks = max(1, math.ceil(links.count() / links_per_task))
 
-    def as_stars(dealt: DataFrame) -> DataFrame:
-        return save(map_partitions(dealt, _stars, "node bigint, root bigint"))
+    def as_stars(pairs: DataFrame, *dealt_by: str) -> DataFrame:
+        shares = pairs.withColumn("share", F.pmod(F.xxhash64(*dealt_by), F.lit(tasks))).groupBy("share")
+        return save(shares.applyInArrow(_stars, "node bigint, root bigint"))
 
-    stars = as_stars(links.repartition(tasks, "node", "root"))
-    while _overlap(stars):
+    stars = as_stars(links, "node", "root")
+    while tasks > 1 and _overlap(stars):
         above = stars.groupBy("node").agg(F.min("root")).toDF("root", "above")
         jumped = splittable_join(stars, above, ["root"], "left")
-        stars = as_stars(jumped.select("node", F.coalesce("above", "root").alias("root")).repartition(tasks, "node"))
+        stars = as_stars(jumped.select("node", F.coalesce("above", "root").alias("root")), "node")
     return stars
 
 
@@ -50,12 +52,10 @@ def unite(parent: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray
             parent = compressed
 
 
-def _stars(batches: Batches) -> Iterator[Columns]:
-    pairs = [np.column_stack([batch["node"], batch["root"]]) for batch in batches]
-    if pairs:
-        nodes, numbered = np.unique(np.concatenate(pairs), return_inverse=True)
-        roots = nodes[unite(np.arange(len(nodes)), *numbered.reshape(-1, 2).T)]
-        yield nodes[roots != nodes], roots[roots != nodes]
+def _stars(links: pa.Table) -> pa.Table:
+    nodes, numbered = np.unique(np.stack([links["node"], links["root"]]), return_inverse=True)
+    roots = nodes[unite(np.arange(len(nodes)), *numbered.reshape(2, -1))]
+    return pa.table({"node": nodes, "root": roots}).filter(nodes != roots)
 
 
 def _overlap(stars: DataFrame) -> bool:

@@ -3,11 +3,14 @@
 Every vector is a member of one inverted list, as a short code, and visits the lists nearest to it as a query. A pair is
 looked for in the higher-numbered of its two lists only, so that it is counted once. Lists are cut into tiles of a
 bounded size, and a tile returns a count and a group for each of its vectors, never its pairs.
+
+Equal vectors are indexed once. A huge group of almost equal ones gets a list of its own, around a *hub*, whose members
+are known to link with each other and so are not queries.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fleettune.llm.arrays import binary_array, bytes_of, list_array, offsets_of
 from fleettune.llm.components import connected_components, unite
+from fleettune.llm.hubs import around_hubs, find_hubs
 from fleettune.llm.quantiser import SUBSPACE_WIDTH, Quantiser, fit_quantiser, fitted_to
 from fleettune.llm.tasks import Batches, Columns, map_partitions
 from fleettune.llm.tiles import blocks_for, in_tiles
@@ -38,13 +42,14 @@ class Search:
 
     The index is fitted on a sample of at most ``sample_values`` components, and then holds every vector. It probes
     enough lists to find ``recall`` of the pairs that lie right on the threshold; closer pairs are missed more rarely.
-    ``list_size`` (vectors) and ``block_values`` (components per side of a tile) shape the work.
+    ``list_size`` and ``hub_size`` (vectors) and ``block_values`` (components per side of a tile) shape the work.
     """
 
     cosine: float = 0.95
     recall: float = 0.999
     sample_values: int = 2**22
     list_size: int = 1024
+    hub_size: int = 4096
     block_values: int = 2**20
 
     def __post_init__(self):
@@ -64,15 +69,15 @@ def embedding_groups(embeddings: DataFrame, search: Search = Search()) -> DataFr
     rows = embeddings.select(F.col("vec_id").cast("bigint"), "embedding")
     usable = F.coalesce(F.col("vec_id").isNotNull() & _has_direction(F.col("embedding")), F.lit(False))
     with workspace(embeddings.sparkSession) as save:
-        # Equal vectors are indexed once, as a point with a weight.
-        points = rows.where(usable).groupBy("embedding").agg(
+        vectors = rows.where(usable).withColumn("digest", _digest(F.col("embedding")))
+        points = vectors.groupBy("digest", "embedding").agg(
             F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")
         )
         points = save(points.withColumn("point", F.monotonically_increasing_id()))
-        placed = rows.where(usable).join(points.withColumnRenamed("vec_id", "first"), "embedding")
-        placed = save(placed.drop("embedding"))
+        firsts = points.select("digest", "point", "copies", F.col("vec_id").alias("first"))
+        placed = save(vectors.drop("embedding").join(firsts, "digest").drop("digest"))
 
-        tallies = save(_tallies(points, _fitted(points, search), search, save))
+        tallies = save(_tallies(points.drop("digest"), _fitted(points, search), search, save))
         links = tallies.select("vec_id", "root").union(placed.select("vec_id", "first")).where("vec_id <> root")
         groups = connected_components(links, save).toDF("vec_id", "root")
         counts = save(tallies.groupBy("point").agg(F.sum("n_links").alias("others")))
@@ -90,6 +95,10 @@ def _has_direction(vector: Column) -> Column:
     return (largest > 0) & (largest < math.inf) & (F.size(F.array_compact(vector)) == F.size(vector))
 
 
+def _digest(vector: Column) -> Column:
+    return F.concat_ws(" ", F.hex(F.xxhash64(vector)), F.hex(F.xxhash64(F.size(vector), vector)))
+
+
 def _fitted(points: DataFrame, search: Search) -> Quantiser:
     """An index as wide as most vectors, fitted on a sample of those."""
     widths = points.groupBy(F.size("embedding").alias("width")).count()
@@ -98,30 +107,37 @@ def _fitted(points: DataFrame, search: Search) -> Quantiser:
     drawn = points.where((F.size("embedding") == width) & (F.pmod(lot, F.lit(max(count, 1))) < wanted))
     vectors = drawn.orderBy(lot).limit(wanted).select("embedding").toArrow()["embedding"].combine_chunks()
     sample = _unit_vectors(vectors) if len(vectors) else np.eye(1, width)
-    sample = fitted_to(sample, math.ceil(width / SUBSPACE_WIDTH) * SUBSPACE_WIDTH)
-    return fit_quantiser(sample, max(1, math.ceil(count / search.list_size)), search.cosine, search.recall)
+    hubs = find_hubs(sample, search.hub_size / max(count, 1), search.cosine)
+    others = sample[~around_hubs(sample, hubs, search.cosine)[0].any(axis=1)]
+    lists = max(1, math.ceil(count * len(others) / len(sample) / search.list_size))
+    indexed = fitted_to(others if len(others) else sample, math.ceil(width / SUBSPACE_WIDTH) * SUBSPACE_WIDTH)
+    return replace(fit_quantiser(indexed, lists, search.cosine, search.recall), hubs=hubs)
 
 
 def _tallies(points: DataFrame, quantiser: Quantiser, search: Search, save: Stage) -> DataFrame:
     """For each tile and linked point: the rows that it links with there, and a point of its group there."""
     index = points.sparkSession.sparkContext.broadcast(quantiser)
     ddl = f"{points.schema.toDDL()}, home bigint, visits array<bigint>, code binary, error float"
-    coded = save(map_partitions(points, lambda batches: _coded(batches, index.value), ddl))
+    coded = save(map_partitions(points, lambda batches: _coded(batches, index.value, search.cosine), ddl))
     seats = coded.withColumns({"list": F.explode("visits"), "width": F.size("embedding")}).drop("visits")
 
-    at_home = F.col("list") == F.col("home")
+    is_query, is_member = F.col("home") >= 0, F.col("list") == F.col("home")
     lists = seats.groupBy("list", "width").agg(
-        blocks_for(F.sum("width"), search.block_values).alias("left_blocks"),
-        blocks_for(F.sum(F.when(at_home, F.col("width"))), search.block_values).alias("right_blocks"),
-        F.bool_or(at_home).alias("has_members"),
+        blocks_for(F.sum(F.when(is_query, F.col("width"))), search.block_values).alias("left_blocks"),
+        blocks_for(F.sum(F.when(is_member, F.col("width"))), search.block_values).alias("right_blocks"),
+        (F.bool_or(is_query) & F.bool_or(is_member)).alias("has_pairs"),
     )
-    seats = join_summary(seats, lists.where("has_members"), ["list", "width"])
-    tiled = in_tiles(seats, "list", "point", on_left=F.lit(True), on_right=at_home)
-    tiles = tiled.groupBy("list", "width", "left_block", "right_block")
-    return tiles.applyInArrow(
+    seats = join_summary(seats, lists.where("has_pairs"), ["list", "width"])
+    tiles = in_tiles(seats, "list", "point", is_query, is_member).groupBy("list", "width", "left_block", "right_block")
+    compared = tiles.applyInArrow(
         lambda tile: _tally(tile, index.value, search.cosine), ", ".join(f"{name} bigint" for name in _TALLY.names)
     )
 
+    # One row per hub, of which there are few.
+    hubs = coded.where(~is_query).groupBy("home").agg(F.sum("copies").alias("members"), F.min("vec_id").alias("root"))
+    in_hubs = coded.join(F.broadcast(hubs), "home").withColumn("n_links", F.col("members") - F.col("copies"))
+    return compared.union(in_hubs.select(_TALLY.names))
+
 
 def _unit_vectors(vectors: pa.ListArray) -> np.ndarray:
     """Vectors of one length, in double precision. Scaling by a power of two first keeps the squares finite."""
@@ -130,20 +146,29 @@ def _unit_vectors(vectors: pa.ListArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _coded(batches: Batches, quantiser: Quantiser) -> Iterator[Columns]:
+def _coded(batches: Batches, quantiser: Quantiser, cosine: float) -> Iterator[Columns]:
     for mixed in batches:
         widths = pc.list_value_length(mixed["embedding"])
         for width in widths.unique():
             for batch in pa.table(mixed.filter(pc.equal(widths, width))).to_batches(_ROWS_AT_ONCE):
-                vectors = fitted_to(_unit_vectors(batch["embedding"]), quantiser.width)
-                lists = quantiser.nearest_lists(vectors, quantiser.probes)
-                homes, visited = lists[:, 0], lists >= lists[:, :1]
-                codes, errors = quantiser.encode(quantiser.residuals(vectors, homes))
-                visits = list_array(lists[visited], offsets_of(visited.sum(axis=1)))
+                units = _unit_vectors(batch["embedding"])
+                homes, visits = _lists_of(units, quantiser, cosine)
+                codes, errors = quantiser.encode(quantiser.residuals(fitted_to(units, quantiser.width), homes))
                 packed = binary_array(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1])
                 yield *batch.columns, homes, visits, packed, errors
 
 
+def _lists_of(units: np.ndarray, quantiser: Quantiser, cosine: float) -> tuple[np.ndarray, pa.ListArray]:
+    """Each vector's own list, and all lists that it goes to."""
+    probed = quantiser.nearest_lists(fitted_to(units, quantiser.width), quantiser.probes)
+    belongs, may_link = around_hubs(units, quantiser.hubs, cosine)
+    hub_lists = np.broadcast_to(-1 - np.arange(belongs.shape[1]), belongs.shape)
+    homes, in_hub = probed[:, 0].copy(), belongs.any(axis=1)
+    homes[in_hub] = hub_lists[belongs]
+    visited = np.hstack([(probed >= homes[:, None]) & ~in_hub[:, None], may_link])
+    return homes, list_array(np.hstack([probed, hub_lists])[visited], offsets_of(visited.sum(axis=1)))
+
+
 def _tally(tile: pa.Table, quantiser: Quantiser, cosine: float) -> pa.Table:
     points, ids, copies, homes, errors = map(np.asarray, tile.select(["point", "vec_id", "copies", "home", "error"]))
     units, list_no = _unit_vectors(tile["embedding"].combine_chunks()), tile["list"][0].as_py()

@@ -18,9 +18,13 @@ TRIAL_PAIRS = 4096
 
 @dataclass(frozen=True)
 class Quantiser:
-    """Centres for each half of a vector, codewords for each subspace of a residual, and the lists to probe."""
+    """Centres for each half of a vector, codewords for each subspace of a residual, and the lists to probe.
+
+    Each of the ``hubs`` is the centre of one more list. Those are numbered from -1 down, and are never probed.
+    """
 
     centres: np.ndarray
+    hubs: np.ndarray
     codewords: np.ndarray
     probes: int
 
@@ -43,8 +47,11 @@ class Quantiser:
 
     def residuals(self, vectors: np.ndarray, lists: np.ndarray | int) -> np.ndarray:
         """What is left of the vectors without the centres of those lists."""
-        first, second = np.divmod(lists, self.centres.shape[1])
-        return vectors - np.hstack([self.centres[0, first], self.centres[1, second]])
+        lists = np.atleast_1d(lists)
+        first, second = np.divmod(np.maximum(lists, 0), self.centres.shape[1])
+        centres = np.hstack([self.centres[0, first], self.centres[1, second]])
+        centres[lists < 0] = fitted_to(self.hubs, self.width)[-1 - lists[lists < 0]]
+        return vectors - centres
 
     def encode(self, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One byte per subspace for each residual, and its distance from what those bytes stand for."""
@@ -66,7 +73,7 @@ def fit_quantiser(sample: np.ndarray, lists: int, cosine: float, recall: float)
     """Fit about that many lists, with the fewest probes that find ``recall`` of the pairs right at ``cosine``."""
     random = np.random.default_rng(0)
     side = min(math.ceil(math.sqrt(lists)), math.ceil(len(sample) / 8))
-    coarse = Quantiser(_codebooks(sample, 2, side, random), np.empty(0), probes=1)
+    coarse = Quantiser(_codebooks(sample, 2, side, random), hubs=sample[:0], codewords=np.empty(0), probes=1)
     residuals = coarse.residuals(sample, coarse.nearest_lists(sample, 1)[:, 0])
     codewords = _codebooks(residuals[: 32 * CODEWORDS], sample.shape[1] // SUBSPACE_WIDTH, CODEWORDS, random)
     return replace(coarse, codewords=codewords, probes=_sufficient_probes(coarse, sample, cosine, recall, random))

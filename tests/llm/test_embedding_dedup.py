@@ -5,6 +5,7 @@ import pytest
 
 from fleettune.llm import queries
 from fleettune.llm.embedding_dedup import Search, embedding_groups
+from fleettune.llm.hubs import find_hubs
 from fleettune.llm.quantiser import fit_quantiser
 from tests.llm.support import least_reachable, with_clutter
 from tests.support import bag, frame, stored_rows
@@ -61,6 +62,16 @@ def test_groups_equal_brute_force_with_a_crowded_list(spark):
     assert bag(found) == brute_force(vectors)
 
 
+def test_huge_tight_groups_and_their_fringes_equal_brute_force(spark):
+    rng = np.random.default_rng(4)
+    centres = unit(rng.normal(size=(2, 16))).repeat(400, axis=0)
+    cores, fringes = turned(centres, 0.995, rng), turned(centres[::8], rng.uniform(0.85, 0.99, (100, 1)), rng)
+    vectors = rng.permutation(np.vstack([cores, cores[:30], fringes, unit(rng.normal(size=(300, 16)))]))
+    assert len(find_hubs(vectors, 0.1, 0.95)) == 2
+    rows = frame(spark, VECTORS, [*enumerate(vectors.tolist()), (9999, [1.0])])
+    assert bag(embedding_groups(rows, Search(hub_size=100))) == [*brute_force(vectors), (9999, 0, 9999, True)]
+
+
 def test_recall_at_the_threshold_with_an_index_fitted_on_a_sample(spark):
     rng = np.random.default_rng(3)
     originals = unit(rng.normal(size=(1500, 64)) * np.linspace(0.3, 2, 64))
