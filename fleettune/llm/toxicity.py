@@ -19,6 +19,7 @@ from fleettune.llm.arrays import bytes_of, changes, list_array, offsets_of, row_
 from fleettune.llm.logistic import fit_logistic, sigmoid
 from fleettune.llm.tasks import Batches, Columns, map_partitions, map_texts, slices
 from fleettune.llm.workspace import workspace
+from fleettune.sources.scratch import Stage
 
 NGRAM_SIZES = range(3, 7)
 HASH_BITS = 22
@@ -40,7 +41,7 @@ class Training:
     """
 
     max_features: int = 2**15
-    smoothing: float = 1.0
+    smoothing: float = 4.0
     penalty: float = 3.0
     sample_values: int = 5_000_000
 
@@ -87,14 +88,15 @@ class ToxicityModel:
 def train_toxicity(examples: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from rows of ``text`` and ``toxic``, which is 1 or 0. Rows with any other label, or none, are passed over.
 
-    A null text is empty, and a repeated row counts as often as it occurs. Without examples of both kinds no n-gram is
-    telling, and all texts get the same score: about the share of toxic examples, or 0 if there are no examples at all.
+    A null text is empty. A repeated row counts each time for the ratios, and once in the regression. Without examples
+    of both kinds no n-gram is telling, and all texts get the same score: about the share of toxic examples, or 0 if
+    there are no examples at all.
     """
     toxic = F.col("toxic").cast("int")
     labelled = examples.where(toxic.isin(0, 1)).select("text", toxic.alias("toxic"), F.xxhash64("text").alias("lot"))
     with workspace(examples.sparkSession) as save:
         examples = save(labelled)
-        features = _telling_features(examples, training)
+        features = _telling_features(examples, training, save)
         rows = save(
             map_partitions(examples, partial(_listed, features=features), "lot bigint, toxic int, present array<int>")
         )
@@ -117,21 +119,21 @@ def toxicity_score(spark: SparkSession, text: Column, model: ToxicityModel) -> C
     return map_texts(spark, text, model.probabilities, "double")
 
 
-def _telling_features(examples: DataFrame, training: Training) -> Features:
+def _telling_features(examples: DataFrame, training: Training, save: Stage) -> Features:
     counted = map_partitions(examples.select("text", "toxic"), _counted, "bucket int, clean int, toxic int")
-    totals = counted.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow()
-    buckets, clean, toxic = (column.to_numpy() for column in totals.sort_by("bucket").columns)
-    if not (clean.any() and toxic.any()):
-        return Features(buckets[:0], np.empty(0))
+    counts = save(counted.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
+    all_clean, all_toxic = counts.agg(F.sum("clean"), F.sum("toxic")).first()
+    if not (all_clean and all_toxic):
+        return Features(np.empty(0, np.int32), np.empty(0))
 
-    share = toxic.sum() / (toxic.sum() + clean.sum())
+    clean, toxic, share = F.col("clean"), F.col("toxic"), all_toxic / (all_toxic + all_clean)
     chi_squared = (toxic - share * (toxic + clean)) ** 2 / (share * (1 - share) * (toxic + clean))
-    telling = (chi_squared >= SIGNIFICANT).nonzero()[0]
-    telling = telling[np.argsort(-chi_squared[telling], kind="stable")[: training.max_features]]
-    # The smoothing is split like the counts, which draws the ratio of a rare n-gram towards 0.
-    in_toxic = (toxic[telling] + 2 * training.smoothing * share) / share
-    in_clean = (clean[telling] + 2 * training.smoothing * (1 - share)) / (1 - share)
-    return Features(buckets[telling], np.log(in_toxic / in_clean))
+    # The counts are scaled to classes of equal size before the smoothing, which draws a rare n-gram's ratio towards 0.
+    ratio = F.log((toxic / (2 * share) + training.smoothing) / (clean / (2 - 2 * share) + training.smoothing))
+    telling = counts.where(chi_squared >= SIGNIFICANT).orderBy(chi_squared.desc(), "bucket").limit(
+        training.max_features
+    )
+    return Features(*map(np.asarray, telling.select("bucket", ratio).toArrow().sort_by("bucket").columns))
 
 
 def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -70,7 +70,7 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, data_root, tmp_p
     data_dir = str(data_root / "sf0.1")
     labels = stored_rows(data_dir, "labels")
     truth = {row["doc_id"]: row["toxic"] for row in labels if zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2}
-    # Turning the held-out labels round would spoil a model that learned from them.
+    # Inverting the held-out labels would spoil a model that learned from them.
     misleading = [row | {"toxic": 1 - row["toxic"]} if row["doc_id"] in truth else row for row in labels]
     pq.write_table(
         pa.Table.from_pylist(misleading, pq.read_schema(f"{data_dir}/labels.parquet")), tmp_path / "labels.parquet"
