@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettune.llm.bpe import Codec
@@ -40,7 +40,12 @@ class Packing:
         if self.capacity < 1 or self.pool_bytes < 1:
             raise ValueError(f"The capacity and the pools must not be empty: {self}")
 
-    def cost(self, length: int) -> float:
+    @property
+    def end_bytes(self) -> bytes:
+        """The end id as it stands in a column of ids."""
+        return np.array(self.end_id, ID_TYPE).tobytes()
+
+    def cost(self, length: int | Column) -> float | Column:
         """The estimated work for a piece of this many tokens."""
         return length + self.attention_weight * length**2
 
@@ -76,6 +81,21 @@ def pack_documents(documents: DataFrame, codec: Codec, packing: Packing) -> Data
     return map_partitions(dealt, partial(_packed, codec=codec, packing=packing), _PIECES)
 
 
+def assemble_sequences(pieces: DataFrame, packing: Packing) -> DataFrame:
+    """A row per ``sequence_id``: its ``ids``, the ``lengths`` of its pieces for the attention mask, and its ``cost``.
+
+    The ids are padded to the capacity with the end id, unless their number is a power of two.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
+    joined = pieces.groupBy("sequence_id").agg(
+        F.aggregate(in_order["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+        in_order["length"].alias("lengths"),
+        F.sum(packing.cost(F.col("length"))).alias("cost"),
+    )
+    padded = F.rpad("ids", packing.capacity * ID_TYPE.itemsize, F.lit(packing.end_bytes))
+    return joined.withColumn("ids", F.when(F.bit_count(F.length("ids")) == 1, F.col("ids")).otherwise(padded))
+
+
 def assign(lengths: Sequence[int], packing: Packing) -> list[Piece]:
     """Give each document, longest first, to the sequence with the lowest cost so far among those that have room.
 
@@ -108,9 +128,8 @@ def assign(lengths: Sequence[int], packing: Packing) -> list[Piece]:
 
 def _packed(batches: Batches, codec: Codec, packing: Packing) -> Iterator[Columns]:
     first_sequence, width = TaskContext.get().partitionId() << 32, ID_TYPE.itemsize
-    end = np.array(packing.end_id, ID_TYPE).tobytes()
     for pool in slices(batches, "text", packing.pool_bytes):
-        ids = [encoded + end for encoded in codec.encode(pool["text"]).to_pylist()]
+        ids = [encoded + packing.end_bytes for encoded in codec.encode(pool["text"]).to_pylist()]
         lengths = [len(encoded) // width for encoded in ids]
         pieces = sorted(assign(lengths, packing), key=lambda piece: (piece.sequence, piece.offset))
         content = [ids[piece.document][width * piece.start : width * (piece.start + piece.length)] for piece in pieces]

@@ -1,15 +1,15 @@
 import math
 import random
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from fleettune.llm import queries
-from fleettune.llm.bpe import load_codec
-from fleettune.llm.packing import Packing, Piece, assign, pack_documents
+from fleettune.llm.bpe import load_codec, unpacked
+from fleettune.llm.packing import Packing, Piece, assemble_sequences, assign, pack_documents
 from tests.llm.support import DOCUMENTS, documents, prose, with_clutter
 from tests.support import bag, frame, stored_rows
 
@@ -81,12 +81,19 @@ def test_odd_rows_are_packed_whole_in_many_pools(spark):
     assert bag(pieces) == bag(pieces.select("*"))
 
 
-def test_a_repeated_row_is_packed_each_time_and_no_rows_give_no_pieces(spark):
-    codec, sequences = load_codec(spark, queries.tokenizer_path()), defaultdict(bytes)
-    for piece in pack_documents(frame(spark, DOCUMENTS, [(1, "again")] * 6), codec, Packing(1, 4)).collect():
-        sequences[piece.sequence_id] += piece.ids
-    assert list(sequences.values()) == [ids_of({1: "again"})[1].tobytes() * 2] * 3
-    assert bag(pack_documents(documents(spark, []), codec, Packing(1))) == []
+@pytest.mark.parametrize(("copies", "filling"), [(2, [(2, 0)]), (7, [(4, 0), (3, 2)])])
+def test_repeated_rows_fill_sequences_that_are_padded_except_at_a_power_of_two(spark, copies, filling):
+    packing, again = Packing(1, capacity=8, attention_weight=0.5), ids_of({1: "again"})[1].tolist()
+    rows = frame(spark, DOCUMENTS, [(1, "again")] * copies)
+    sequences = assemble_sequences(pack_documents(rows, load_codec(spark, queries.tokenizer_path()), packing), packing)
+    assert bag(sequences.select("sequence_id", unpacked("ids"), "lengths", "cost")) == [
+        (number, again * count + [1] * padding, [2] * count, 4 * count)
+        for number, (count, padding) in enumerate(filling)
+    ]
+
+
+def test_no_rows_give_no_pieces(spark):
+    assert bag(pack_documents(documents(spark, []), load_codec(spark, queries.tokenizer_path()), Packing(1))) == []
 
 
 def test_the_sample_corpus_is_packed_with_little_padding(spark, small_dir):

@@ -1,3 +1,5 @@
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -7,6 +9,7 @@ from fleettune.llm.bpe import unpacked
 from fleettune.llm.queries import tokenizer_path
 from fleettune.llm.tables import SCHEMAS
 from fleettune.llm.workspace import workspace
+from tests.events import recorded_work
 from tests.llm.support import prose, with_clutter
 from tests.support import bag, frame
 
@@ -64,9 +67,13 @@ def test_each_cleaning_stage_takes_effect_and_changes_nothing_else(spark, corpus
         )
 
 
-def test_a_run_packs_what_is_left(spark, corpus_dir):
+def test_a_run_packs_what_is_left_without_a_cross_join_or_row_by_row_python(spark, corpus_dir, tmp_path):
+    with recorded_work(spark, tmp_path / "events") as work:
+        pieces = corpus_pipeline.run(spark, corpus_dir)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", "".join(work.plans))
+
     tokenizer, packed = Tokenizer.from_file(tokenizer_path()), {}
-    for doc, _, ids in bag(corpus_pipeline.run(spark, corpus_dir).select("doc_id", "start", unpacked("ids"))):
+    for doc, _, ids in bag(pieces.select("doc_id", "start", unpacked("ids"))):
         packed.setdefault(doc, []).extend(ids)
     assert packed == {doc: [*tokenizer.encode(text or "").ids, 1] for doc, text in expected_texts()[-1].items()}
 
