@@ -1,6 +1,7 @@
 """Ragged arrays in NumPy: one flat array of values, and offsets that say where each row starts."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 
@@ -48,6 +49,11 @@ def runs(opens_run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, ends - starts
 
 
+def recurs(values: np.ndarray) -> np.ndarray:
+    """Whether each value occurs more than once."""
+    return pd.Series(values).duplicated(keep=False).to_numpy()
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers, one to one, with the finalizer of SplitMix64."""
     mixed = values ^ (values >> 30)

@@ -2,35 +2,39 @@
 
 Documents that agree in a band of their signatures share a *bucket*. The pairs of a bucket are never listed. Buckets
 that are led by the same group form a *cell*, to which each member's text is sent once. There some members, the
-*probes*, are compared with every bucket-mate that is not yet in their group. In most cells all members are probes. A
-huge cell is cut into tiles and probed in sweeps, each with many more probes than the last, until no bucket holds two
-documents that are in different groups and were not compared. So a million copies of one page cost about a million
-comparisons, and yet no candidate is passed over that could change a group.
+*probes*, are compared with every bucket-mate that is not yet in their group. In most cells all members are probes.
+
+A huge cell is cut into tiles, and a few hundred of its members are probes. That unites a million copies of one page in
+about a million comparisons. Its other members are then bucketed anew by their rarest shingles, which parts a million
+pages that only share a template. What remains is probed in sweeps, each with many more probes than the last, until no
+bucket holds two documents that are in different groups and were not compared. No step passes over a candidate that
+could change a group.
 """
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleettune.llm.arrays import changes, list_array, offsets_of, ranges, row_sums, runs
+from fleettune.llm.arrays import changes, list_array, offsets_of, ranges, recurs, row_sums, runs
 from fleettune.llm.components import connected_components, unite
 from fleettune.llm.superminhash import band_keys, shingle_sets, signatures
 from fleettune.llm.tasks import Batches, Columns, map_partitions, slices
 from fleettune.llm.tiles import blocks_for, in_tiles
 from fleettune.llm.workspace import workspace
-from fleettune.operators.joins import splittable_join
+from fleettune.operators.joins import join_summary, splittable_join
 from fleettune.operators.ranking import first_per_group
 from fleettune.sources.scratch import Stage, materialize
 
 PROBE_GROWTH = 16
 
 _SKETCH = "doc_id bigint, n_shingles bigint, digest binary, buckets array<bigint>"
+_SEAT = ["doc_id", "root", "bands", "is_left", "is_right"]
 
 
 @dataclass(frozen=True)
@@ -91,60 +95,111 @@ def _groups(sketches: DataFrame, texts: DataFrame, similarity: Similarity, save:
     copies = sketches.select("digest", "doc_id").join(originals.selectExpr("digest", "doc_id AS root"), "digest")
     groups = copies.where(F.col("doc_id") != F.col("root")).select("doc_id", "root")
 
-    pending = originals.withColumns({"root": F.col("doc_id"), "bands": F.lit(-1).cast("bigint")})
+    all_bands = F.lit(-1).cast("bigint")
+    pending = originals.withColumns({"n_shared": F.col("n_shingles"), "root": F.col("doc_id"), "bands": all_bands})
+    seats = save(_seats(pending, _least_members, similarity.percent))
+    texts = save(join_summary(texts, seats.select("doc_id").distinct(), ["doc_id"], "left_semi").distinct())
     for sweep in itertools.count():
-        seats = save(_with_probes(save(_seats(pending)), similarity, sweep))
-        texts = save(texts.join(seats, "doc_id", "left_semi").distinct())
-        groups = connected_components(groups.union(_verified_links(seats, texts, similarity)), save)
-        groups = groups.toDF("doc_id", "root")
-
-        waiting = seats.where(~F.col("all_probed") & ~F.col("is_probe"))
-        if waiting.isEmpty():
+        cells = save(_cells(seats, similarity.probes * PROBE_GROWTH**sweep, similarity.block_shingles))
+        is_probe = _is_outsider() & (F.pmod(F.xxhash64("doc_id", F.lit(sweep)), "one_in") == 0)
+        seats = seats.join(cells, "cell").withColumn("is_probe", is_probe)
+        links = groups.union(_verified_links(seats, texts, similarity))
+        groups = connected_components(links, save).toDF("doc_id", "root")
+        if cells.where("one_in > 1").isEmpty():
             return groups
-        open_bands = waiting.groupBy("doc_id").agg(F.bit_or("bands").alias("bands"))
-        pending = originals.join(open_bands, "doc_id").join(groups, "doc_id", "left")
-        pending = save(pending.withColumn("root", F.coalesce("root", "doc_id")))
+
+        waiting = seats.where("one_in > 1 AND NOT is_probe")
+        if sweep == 0:
+            texts = save(texts.join(waiting, "doc_id", "left_semi"))
+            pending = _by_rarest_shingles(texts, similarity, save).withColumn("bands", all_bands)
+        else:
+            open_bands = waiting.groupBy("doc_id").agg(F.bit_or("bands").alias("bands"))
+            pending = pending.drop("root", "bands").join(open_bands, "doc_id")
+        pending = save(pending.join(groups, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id")))
+        seats = save(_seats(pending, _largest_groups, similarity.percent))
 
 
-def _seats(pending: DataFrame) -> DataFrame:
+def _seats(pending: DataFrame, leaders_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """A row per document and cell, with the bands that put it there as bits. A cell is named after its leading group.
 
-    A bucket is led by its largest group, and is of no interest if that is its only one.
+    A bucket is led by its largest group, and is of no interest if that is its only one. Nor is it to a document that
+    shares too little to link with even its smallest member.
     """
-    members = pending.select("doc_id", "n_shingles", "root", "bands", F.posexplode("buckets").alias("band", "bucket"))
-    members = members.where(F.bit_get("bands", "band") == 1).drop("bands")
-    mixed = members.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("mixed")).where("mixed")
-    members = materialize(splittable_join(members, mixed, ["bucket"], "left_semi"))
-
-    shares = members.groupBy("bucket", "root").count()
-    leaders = shares.groupBy("bucket").agg(F.min(F.struct(-F.col("count"), "root"))["root"].alias("cell"))
-    seated = splittable_join(members, leaders, ["bucket"]).groupBy("cell", "doc_id", "root")
-    return seated.agg(F.bit_or(F.expr("shiftleft(1L, band)")).alias("bands"), F.max("n_shingles").alias("n_shingles"))
-
-
-def _with_probes(seats: DataFrame, similarity: Similarity, sweep: int) -> DataFrame:
-    """Pick each cell's probes among the documents outside its leading group, and size its tiles."""
-    outsider = F.col("root") != F.col("cell")
-    one_in = F.ceil(F.count_if(outsider) / (similarity.probes * PROBE_GROWTH**sweep))
-    probe_shingles = F.sum(F.when(outsider, F.col("n_shingles"))) / one_in
-    cells = seats.groupBy("cell").agg(
+    band = F.expr("shiftleft(1L, int(pmod(bucket, 64)))")
+    members = pending.withColumn("bucket", F.explode("buckets")).where(band.bitwiseAND(F.col("bands")) != 0)
+    may_link = _reaches(F.col("n_shared"), F.col("n_shingles") + F.col("smallest"), percent)
+    seated = splittable_join(members, leaders_of(members), ["bucket"]).where(may_link).groupBy("cell", "doc_id", "root")
+    return seated.agg(F.bit_or(band).alias("bands"), F.max("n_shingles").alias("n_shingles"))
+
+
+def _largest_groups(members: DataFrame) -> DataFrame:
+    shares = members.groupBy("bucket", "root").agg(F.count("*").alias("count"), F.min("n_shingles").alias("smallest"))
+    leader = F.min(F.struct(-F.col("count"), "root"))["root"].alias("cell")
+    buckets = shares.groupBy("bucket").agg(leader, F.min("smallest").alias("smallest"), F.count("*").alias("groups"))
+    return buckets.where("groups > 1")
+
+
+def _least_members(members: DataFrame) -> DataFrame:
+    """The leaders while every document is its own group. This runs on the whole corpus, in one narrow aggregation."""
+    buckets = members.groupBy("bucket").agg(F.min("root").alias("cell"), F.max("root").alias("last"))
+    return buckets.where("cell < last").withColumn("smallest", F.lit(1))
+
+
+def _reaches(shared, both_sizes, percent: int):
+    """Whether two sets with that many shingles in common are similar enough. Takes columns or NumPy arrays."""
+    return 100 * shared >= percent * (both_sizes - shared)
+
+
+def _is_outsider() -> Column:
+    return F.col("root") != F.col("cell")
+
+
+def _cells(seats: DataFrame, probes: int, block_shingles: int) -> DataFrame:
+    """For each cell, ``one_in`` how many documents outside its leading group is a probe, and its blocks."""
+    one_in = blocks_for(F.count_if(_is_outsider()), probes)
+    probe_shingles = F.sum(F.when(_is_outsider(), F.col("n_shingles"))) / one_in
+    return seats.groupBy("cell").agg(
         one_in.alias("one_in"),
-        blocks_for(probe_shingles, similarity.block_shingles).alias("left_blocks"),
-        blocks_for(F.sum("n_shingles"), similarity.block_shingles).alias("right_blocks"),
+        blocks_for(probe_shingles, block_shingles).alias("left_blocks"),
+        blocks_for(F.sum("n_shingles"), block_shingles).alias("right_blocks"),
     )
-    is_probe = outsider & (F.pmod(F.xxhash64("doc_id", F.lit(sweep)), "one_in") == 0)
-    return splittable_join(seats, cells, ["cell"]).withColumns(
-        {"is_probe": is_probe, "all_probed": F.col("one_in") == 1}
+
+
+def _by_rarest_shingles(texts: DataFrame, similarity: Similarity, save: Stage) -> DataFrame:
+    """The documents that may link with each other, with shingles as ``buckets`` such that every link shares one.
+
+    Take each set in the order of rarity. A link lacks at most a fixed share of either set, so its rarest common shingle
+    is at most one place beyond that share in both. Shingles that occur once come first and make no bucket. The others
+    are counted in ``n_shared``, which bounds any intersection.
+    """
+    ddl = "doc_id bigint, variant bigint, n_shingles bigint, shingles array<bigint>"
+    variants = texts.withColumn("variant", F.xxhash64("text"))
+    sets = save(map_partitions(variants, partial(_whole_sets, words=similarity.words), ddl))
+    shingles = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    counted = splittable_join(shingles, shingles.groupBy("shingle").count().where("count > 1"), ["shingle"])
+
+    size, shared = F.col("n_shingles"), F.count("*")
+    spare = shared - F.ceil(size * similarity.percent / 100)
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
+    listed = counted.groupBy("doc_id", "variant", size).agg(
+        shared.alias("n_shared"), F.when(spare >= 0, F.slice(by_rarity, 1, spare + 1)).alias("buckets")
     )
+    return listed.dropna().drop("variant")
 
 
 def _verified_links(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     tiled = in_tiles(seats.join(texts, "doc_id"), "cell", "doc_id", on_left=F.col("is_probe"), on_right=F.lit(True))
-    tiled = tiled.select("tile", "is_left", "is_right", "doc_id", "root", "bands", "text")
+    tiled = tiled.select("tile", *_SEAT, "text")
     link = partial(_link_tiles, similarity=similarity)
     return map_partitions(tiled.repartition("tile").sortWithinPartitions("tile", "doc_id"), link, "a bigint, b bigint")
 
 
+def _whole_sets(batches: Batches, words: int) -> Iterator[Columns]:
+    for batch in slices(batches, "text"):
+        shingles, offsets = shingle_sets(batch["text"], words)
+        yield batch["doc_id"], batch["variant"], np.diff(offsets), list_array(shingles.view(np.int64), offsets)
+
+
 def _sketches(batches: Batches, similarity: Similarity) -> Iterator[Columns]:
     for batch in slices(batches, "text"):
         shingles, offsets = shingle_sets(batch["text"], similarity.words)
@@ -158,18 +213,20 @@ def _link_tiles(batches: Batches, similarity: Similarity) -> Iterator[Columns]:
     """Compare each tile's probes with their bucket-mates, and return only the links that join two groups."""
     for batch in slices(batches, "text", group="tile"):
         shingles, offsets = shingle_sets(batch["text"], similarity.words)
-        ids, roots, bands, is_probe, is_member = (
-            np.asarray(batch[name]) for name in ("doc_id", "root", "bands", "is_left", "is_right")
-        )
+        ids, roots, bands, is_probe, is_member = map(np.asarray, batch.select(_SEAT).columns)
         sizes, leaders = np.diff(offsets), np.arange(len(batch))
-        for first, count in zip(*runs(changes(batch["tile"].to_numpy()))):
+        tiles = batch["tile"].to_numpy().view(np.uint64)
+        # No intersection is larger than the part of either set that occurs elsewhere in the tile.
+        n_shared = row_sums(recurs(shingles ^ tiles.repeat(sizes)), offsets)
+        for first, count in zip(*runs(changes(tiles))):
             tile = slice(first, first + count)
             _, earliest, group = np.unique(roots[tile], return_index=True, return_inverse=True)
             parent, done = earliest[group], np.zeros(count, bool)
             for probe in is_probe[tile].nonzero()[0]:
                 row = first + probe
-                smaller, larger = np.minimum(sizes[tile], sizes[row]), np.maximum(sizes[tile], sizes[row])
-                possible = (bands[tile] & bands[row] != 0) & (100 * smaller >= similarity.percent * larger)
+                at_most = np.minimum(n_shared[tile], n_shared[row])
+                may_reach = _reaches(at_most, sizes[tile] + sizes[row], similarity.percent)
+                possible = (bands[tile] & bands[row] != 0) & may_reach
                 unsettled = is_member[tile] & (parent != parent[probe]) & ~(done & is_member[row])
                 done[probe] = True
                 if sizes[row] and len(mates := (possible & unsettled).nonzero()[0]):
@@ -185,4 +242,4 @@ def _similar(shingles: np.ndarray, offsets: np.ndarray, row: int, others: np.nda
     own, sizes = shingles[offsets[row] : offsets[row + 1]], offsets[others + 1] - offsets[others]
     theirs = shingles[ranges(offsets[others], sizes)]
     shared = row_sums(own.take(np.searchsorted(own, theirs), mode="clip") == theirs, offsets_of(sizes))
-    return 100 * shared >= percent * (len(own) + sizes - shared)
+    return _reaches(shared, len(own) + sizes, percent)

@@ -70,11 +70,11 @@ def signatures(elements: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarr
 
 
 def band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
-    """One hash per set and band, of the band's number and its share of the signature."""
-    keys = np.tile(mix(np.arange(1, bands + 1, dtype=np.uint64)), (len(signature), 1))
+    """One hash per set and band, of the band's share of the signature. Modulo 64 it is the band's number."""
+    keys = np.zeros((len(signature), bands), np.uint64)
     for start in range(0, signature.shape[1], bands):
         keys = mix(keys + signature[:, start : start + bands])
-    return keys
+    return keys << 6 | np.arange(bands, dtype=np.uint64)
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fleettune.llm import queries
+from fleettune.llm import near_dedup, queries
 from fleettune.llm.arrays import mix, offsets_of
 from fleettune.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
 from fleettune.llm.superminhash import shingle_sets, signatures
@@ -89,6 +89,21 @@ def test_groups_equal_brute_force(spark, similarity):
     assert bag(near_duplicate_groups(documents(spark, texts), similarity)) == brute_force(texts, similarity.words)
 
 
+def test_pages_that_only_share_a_template_are_parted_without_further_sweeps(spark, monkeypatch):
+    seated, seats = [], near_dedup._seats
+
+    def counting(pending, *arguments, **options):
+        seated.append((found := seats(pending, *arguments, **options)).count())
+        return found
+
+    monkeypatch.setattr(near_dedup, "_seats", counting)
+    template = prose(1, 40)
+    texts = [f"{template} {prose(n // 2 if n < 20 else n, 8)} {n}" for n in range(10, 3000)]
+    groups = near_duplicate_groups(documents(spark, texts), Similarity(probes=4))
+    assert bag(groups.where("NOT kept"), "doc_id", "component_id") == [(n + 1, n) for n in range(0, 10, 2)]
+    assert len(seated) == 2 and seated[1] < seated[0] / 100
+
+
 def test_odd_ids_and_clashing_columns(spark):
     first, second = prose(1, 50), prose(2, 50)
     rows = [(1, first), (1, first), (2, first), (2, second), (3, second), (None, first), (4, None), (4, None)]
