@@ -4,19 +4,21 @@ The turns that both begin with are the prompt, which is rendered and tokenized o
 completion, with a mask that is true for the tokens that the assistant wrote.
 """
 
-import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
-from pathlib import Path
+from functools import partial
+from typing import Protocol
 
+import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from fleettune.llm.tasks import Batches, Columns, map_partitions, supply_file
+from fleettune.llm.arrays import bytes_of, list_array, offsets_of
+from fleettune.llm.bpe import SLICE_BYTES
+from fleettune.llm.tasks import Batches, Columns, map_partitions, slices
+from fleettune.llm.vocabulary import ID_TYPE
 from fleettune.operators.joins import join_summary
 from fleettune.sources.scratch import materialize
 
@@ -28,17 +30,25 @@ _EXAMPLE = """
     chosen string, chosen_ids array<int>, chosen_mask array<boolean>,
     rejected string, rejected_ids array<int>, rejected_mask array<boolean>
 """
-_ROWS_AT_ONCE = 128
+
+
+class Encoder(Protocol):
+    """Turns texts into ids, as ``bpe.Codec`` does. It is sent to the executors."""
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids as a binary of little-endian unsigned 32-bit integers."""
 
 
 @dataclass(frozen=True)
 class ChatTemplate:
     """A turn is the start marker, the role, a line feed, the text, the end marker and a line feed, as in ChatML.
 
-    Markers that the vocabulary lacks get the next free ids. Spelled out within a role or a text they are ordinary
-    characters, so that no turn can forge another. The text and the end marker of a trained role are what is learned.
+    The markers are given their ids directly. Choose ids that the encoder never returns, so that no text can forge a
+    turn by spelling a marker out. The text and the end marker of a trained role are what is learned.
     """
 
+    start_id: int
+    end_id: int
     start: str = "<|im_start|>"
     end: str = "<|im_end|>"
     trained_roles: tuple[str, ...] = ("assistant",)
@@ -47,8 +57,8 @@ class ChatTemplate:
 def format_preferences(
     chosen: DataFrame,
     rejected: DataFrame,
-    tokenizer_path: str,
-    template: ChatTemplate = ChatTemplate(),
+    encoder: Encoder,
+    template: ChatTemplate,
     turns_per_row: int = TURNS_PER_ROW,
 ) -> DataFrame:
     """An example for each ``conv_id``, from two tables of ``conv_id``, ``turn``, ``role`` and ``text``.
@@ -84,8 +94,9 @@ def format_preferences(
         F.sort_array(F.collect_set(F.struct("turn", section.alias("section"), "role", "text"))).alias("turns")
     )
 
-    tokenizer_file = supply_file(chosen.sparkSession, "tokenizer.json", Path(tokenizer_path).read_bytes())
-    return map_partitions(listed, partial(_examples, tokenizer_file=tokenizer_file, template=template), _EXAMPLE)
+    size = F.aggregate("turns", F.lit(0), lambda total, turn: total + F.octet_length(turn.text) + len(template.start))
+    render = partial(_examples, encoder=encoder, template=template)
+    return map_partitions(listed.withColumn("size", size), render, _EXAMPLE)
 
 
 def _turns(conversations: DataFrame, side: str) -> DataFrame:
@@ -96,39 +107,32 @@ def _turns(conversations: DataFrame, side: str) -> DataFrame:
     return conversations.select(columns).dropna(subset=["conv_id", "turn"])
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(path: str, template: ChatTemplate) -> Tokenizer:
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.add_special_tokens([template.start, template.end])
-    tokenizer.encode_special_tokens = True
-    return tokenizer
-
-
-def _examples(batches: Batches, tokenizer_file: str, template: ChatTemplate) -> Iterator[Columns]:
-    tokenizer = _tokenizer(SparkFiles.get(tokenizer_file), template)
-    start_id, end_id = tokenizer.token_to_id(template.start), tokenizer.token_to_id(template.end)
-
-    def encoded(text: str) -> list[int]:
-        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    encoded_line = lru_cache(maxsize=64)(lambda text: encoded(f"{text}\n"))
-
-    def rendered(turns: list[dict]) -> tuple[str, list[int], list[bool]]:
-        ids, mask, tail = [], [], encoded_line("")
-        for turn in turns:
-            head, body = [start_id, *encoded_line(turn["role"])], [*encoded(turn["text"]), end_id]
-            ids += head + body + tail
-            mask += [False] * len(head) + [turn["role"] in template.trained_roles] * len(body) + [False] * len(tail)
-        return "".join(f"{template.start}{turn['role']}\n{turn['text']}{template.end}\n" for turn in turns), ids, mask
-
-    def example(row: dict) -> tuple:
-        prompt, chosen, rejected = ([turn for turn in row["turns"] if turn["section"] == name] for name in _SECTIONS)
-        return row["conv_id"], row["part"], len(prompt), *rendered(prompt)[:2], *rendered(chosen), *rendered(rejected)
-
-    for batch in batches:
-        for part in pa.table(batch).to_batches(_ROWS_AT_ONCE):
-            yield zip(*map(example, part.to_pylist()))
+def _examples(batches: Batches, encoder: Encoder, template: ChatTemplate) -> Iterator[Columns]:
+    for batch in slices(batches, "size", SLICE_BYTES):
+        _, sections, roles, texts = batch["turns"].flatten().flatten()
+        rendered = pc.binary_join_element_wise(template.start, roles, "\n", texts, template.end, "\n", "")
+        ids, mask, token_counts = _tokenized(roles, texts, encoder, template)
+
+        columns, turn_offsets = [], offsets_of(batch["turns"].value_lengths().to_numpy())
+        for name in _SECTIONS:
+            is_own = np.asarray(pc.equal(sections, name))
+            own_tokens, offsets = is_own.repeat(token_counts), offsets_of(is_own)[turn_offsets]
+            token_offsets = offsets_of(token_counts[is_own])[offsets]
+            text = pc.binary_join(list_array(rendered.filter(is_own), offsets), "")
+            own_ids, own_mask = (list_array(values[own_tokens], token_offsets) for values in (ids, mask))
+            columns += [np.diff(offsets), text, own_ids] if name == "prompt" else [text, own_ids, own_mask]
+        yield batch["conv_id"], batch["part"], *columns
+
+
+def _tokenized(roles: pa.Array, texts: pa.Array, encoder: Encoder, template: ChatTemplate) -> tuple[np.ndarray, ...]:
+    """The ids and the mask of all turns, one after the other, and how many tokens each turn has."""
+    heads, bodies = encoder.encode(pc.binary_join_element_wise(roles, "\n", "")), encoder.encode(texts)
+    start, end = (np.array(marker, ID_TYPE).tobytes() for marker in (template.start_id, template.end_id))
+    tail = encoder.encode(pa.array(["\n"]))[0].as_py()
+    data, _ = bytes_of(pc.binary_join_element_wise(start, heads, bodies, end, tail, b""))
+
+    marked = [pc.binary_length(part).to_numpy() + ID_TYPE.itemsize for part in (heads, bodies)]
+    counts = np.column_stack([*marked, np.full(len(roles), len(tail))]) // ID_TYPE.itemsize
+    is_trained = np.asarray(pc.is_in(roles, pa.array(template.trained_roles, pa.string())))
+    mask = np.outer(is_trained, [False, True, False]).repeat(counts.ravel())
+    return data.view(ID_TYPE).astype(np.int32), mask, counts.sum(axis=1)

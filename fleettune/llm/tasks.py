@@ -62,12 +62,14 @@ def slices(
 ) -> Iterator[pa.RecordBatch]:
     """The same rows, cut anew so that each slice holds about ``size`` bytes of ``column``.
 
-    A row is never cut, nor is a run of rows that agree in the column ``group``.
+    A column of numbers gives the rows' sizes. A row is never cut, nor is a run of rows that agree in the column
+    ``group``.
     """
     held = None
     for batch in batches:
         held = batch if held is None else pa.concat_batches([held, batch])
-        before = offsets_of(pc.binary_length(held[column]).fill_null(0).to_numpy() + _ROW_BYTES)
+        sizes = held[column] if pa.types.is_integer(held[column].type) else pc.binary_length(held[column])
+        before = offsets_of(sizes.fill_null(0).to_numpy() + _ROW_BYTES)
         cuts = changes(held[group].to_numpy()).nonzero()[0] if group else np.arange(len(held))
         start, before_cuts = 0, before[cuts]
         while (cut := np.searchsorted(before_cuts, before[start] + size)) < len(cuts):
