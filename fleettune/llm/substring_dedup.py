@@ -17,12 +17,12 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleettune.functions import ColumnOrName, as_column
 from fleettune.llm.anchors import stretches
-from fleettune.llm.arrays import binary_array, bytes_of, changes, offsets_of, ranges, runs
+from fleettune.llm.arrays import binary_array, bytes_of, changes, offsets_of, ranges, recurs, runs
 from fleettune.llm.columns import given, utf8
 from fleettune.llm.suffix_array import suffix_arrays
 from fleettune.llm.tasks import Batches, Columns, map_partitions, slices
@@ -140,8 +140,8 @@ def _candidate_passages(texts: DataFrame, window: int, save: Stage) -> DataFrame
 
 def _repeated_windows(passages: DataFrame, window: int, shard_bytes: int, save: Stage) -> DataFrame:
     """Disjoint ranges of all windows in the passages that equal an earlier one."""
-    found, finer_grams = [], [max(1, window * 3 // 4), window]
-    for gram in [*finer_grams, None]:
+    found = []
+    for gram in [_long_gram(window), window, None]:
         digested = passages.withColumn("digest", F.unhex(F.substring(F.sha2("passage", 256), 1, 32)))
         firsts = save(first_per_group(digested, ["shard", "digest"], _PLACE))
         found.append(save(_whole_copies(digested, firsts, window)))
@@ -149,9 +149,10 @@ def _repeated_windows(passages: DataFrame, window: int, shard_bytes: int, save:
         sizes = firsts.groupBy("shard").agg((F.sum(F.length("passage")) > shard_bytes).alias("crowded"))
         marked = join_summary(firsts, sizes.where(F.col("crowded") & F.lit(gram is not None)), ["shard"], "left")
         small = marked.where(F.col("crowded").isNull()).select("shard", *_PLACE, "passage")
-        search = partial(_searched, window=window, lone_passages=gram == finer_grams[0])
-        shards = small.repartition("shard").sortWithinPartitions("shard", *_PLACE)
-        found.append(save(map_partitions(shards, search, _WINDOWS)))
+        # Shards of one size are built together, as the largest in a batch sets the number of steps for all.
+        sized = small.withColumn("size", F.sum(F.length("passage")).over(Window.partitionBy("shard")))
+        shards = sized.sortWithinPartitions("size", "shard", *_PLACE)
+        found.append(save(map_partitions(shards, partial(_searched, window=window), _WINDOWS)))
 
         crowded = marked.where("crowded").select(*_PLACE, "passage")
         if crowded.isEmpty():
@@ -167,9 +168,18 @@ def _whole_copies(passages: DataFrame, firsts: DataFrame, window: int) -> DataFr
     return matched.where(F.struct(*_PLACE) != F.col("original")).select(*_PLACE, "end")
 
 
+def _short_gram(window: int) -> int:
+    """Anchors of this length are few, and yet seldom recur by chance."""
+    return max(1, window * 8 // 25)
+
+
+def _long_gram(window: int) -> int:
+    return max(1, window * 3 // 4)
+
+
 def _anchored(batches: Batches, window: int) -> Iterator[Columns]:
     for batch in batches:
-        for rows, starts, ends, anchors in stretches(batch["text"], window, max(1, window * 8 // 25)):
+        for rows, starts, ends, anchors in stretches(batch["text"], window, _short_gram(window)):
             # Periodic text has a stretch per period. After the first, which shows the repeat, they go in pieces.
             is_new = changes(anchors) | changes(rows)
             firsts, counts = runs(is_new | np.roll(is_new, 1) | changes(starts // HOME_BYTES))
@@ -187,11 +197,10 @@ def _cut_anew(batches: Batches, window: int, gram: int) -> Iterator[Columns]:
             yield anchors, doc, variant, start.to_numpy() + starts, passages
 
 
-def _searched(batches: Batches, window: int, lone_passages: bool) -> Iterator[Columns]:
+def _searched(batches: Batches, window: int) -> Iterator[Columns]:
     """The repeats within each shard. Its passages come in the order of the corpus."""
-    if not lone_passages:
-        batches = map(_in_company, slices(batches, "passage", group="shard"))
-    for batch in slices(batches, "passage", group="shard"):
+    promising = (_in_company(batch, window) for batch in slices(batches, "passage", group="shard"))
+    for batch in slices(promising, "passage", group="shard"):
         data, offsets = bytes_of(batch["passage"])
         suffixes = suffix_arrays(data, offsets[np.append(changes(batch["shard"].to_numpy()), True)])
 
@@ -213,10 +222,10 @@ def _searched(batches: Batches, window: int, lone_passages: bool) -> Iterator[Co
         yield doc, variant, starts, starts + counts
 
 
-def _in_company(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The passages that share their shard. After cutting anew a passage is one stretch, and has no repeat by itself."""
-    _, counts = runs(changes(batch["shard"].to_numpy()))
-    return batch.filter((counts > 1).repeat(counts))
+def _in_company(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """The passages that may still hold a repeat, now that copies are folded: those with a long anchor that recurs."""
+    rows, _, _, anchors = map(np.concatenate, zip(*stretches(batch["passage"], window, _long_gram(window))))
+    return batch.take(np.unique(rows[recurs(anchors)]))
 
 
 def _differs_from_previous(data: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 from fleettune.sources.scratch import Stage, staging
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The tables hold texts and hashes, for which building dictionaries is wasted work.
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.enable.dictionary": False}
 
 
 @contextmanager
@@ -21,7 +23,7 @@ def workspace(spark: SparkSession) -> Iterator[Stage]:
     turns_on = spark.conf.get(_DROP_SHUFFLE_FILES) == "false"
     spark.conf.set(_DROP_SHUFFLE_FILES, "true")
     try:
-        with staging(spark, compression="zstd") as save:
+        with staging(spark, **_PARQUET_OPTIONS) as save:
             yield save
     finally:
         if turns_on:
