@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleettune.llm.tasks import supply_library
+from fleettune.llm.tasks import prepare_workers
 from fleettune.operators.joins import splittable_join
 from fleettune.sources.scratch import Stage
 
@@ -22,7 +22,7 @@ def connected_components(links: DataFrame, save: Stage, links_per_task: int = LI
     a logarithmic number of passes. A node has at most one link from each task and links are never dealt out by their
     root, so a giant component is spread like any other.
     """
-    supply_library(links.sparkSession)
+    prepare_workers(links.sparkSession)
     links = save(links.toDF("node", "root"))
     tasks = max(1, math.ceil(links.count() / links_per_task))
 

@@ -24,6 +24,8 @@ from fleettune.sources.scratch import new_folder
 SLICE_BYTES = 1024 * 1024
 # What a row counts for in a slice besides its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 64
+# Spark and the worker each hold several copies of a batch, so batches are kept about as small as the largest slices.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * SLICE_BYTES
 
 Batches = Iterable[pa.RecordBatch]
 # The columns of one batch of results, in the order of the schema: lists, NumPy arrays or Arrow arrays.
@@ -36,20 +38,22 @@ _supply_lock = threading.Lock()
 
 def map_partitions(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], ddl: str) -> DataFrame:
     """Pass each partition's batches to ``work``, and cast the columns that it yields to the schema ``ddl``."""
-    supply_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(ddl)
     arrow_schema = to_arrow_schema(schema)
 
     def typed(batches):
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker lives on, and Arrow would keep what this task needed.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(typed, schema)
 
 
 def map_texts(spark: SparkSession, texts: Column, work: Callable[[pa.Array], pa.Array], ddl: str) -> Column:
     """A column of type ``ddl`` with what ``work`` returns for each text."""
-    supply_library(spark)
+    prepare_workers(spark)
 
     def sliced(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([work(part["text"]) for part in slices([pa.record_batch({"text": batch})], "text")])
@@ -87,8 +91,13 @@ def supply_file(spark: SparkSession, suffix: str, content: bytes) -> str:
     return name
 
 
-def supply_library(spark: SparkSession) -> None:
-    """Send this library to the Python workers, unless it runs from an archive that was submitted with the job."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library to the Python workers, and keep their batches small unless the session says otherwise.
+
+    An archive that the library runs from was submitted with the job, and is there already.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     if _PACKAGE.is_dir():
         _supply(spark, f"{_PACKAGE.name}-modules.zip", _zipped_modules, spark.sparkContext.addPyFile)
 
