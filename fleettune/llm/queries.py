@@ -9,7 +9,7 @@ from fleettune.llm import bpe, warc
 from fleettune.llm.embedding_dedup import Search, embedding_groups
 from fleettune.llm.near_dedup import Similarity, near_duplicate_groups
 from fleettune.llm.packing import Packing, pack_documents
-from fleettune.llm.secret_scan import SHAPES, with_secrets
+from fleettune.llm.secret_scan import SHAPES, Rules, with_secrets
 from fleettune.llm.substring_dedup import WINDOW_BYTES, remaining_bytes, with_repeats
 from fleettune.llm.tables import read_corpus_table
 from fleettune.llm.toxicity import ToxicityModel, toxicity_score, train_toxicity
@@ -45,7 +45,10 @@ def embedding_duplicates(spark: SparkSession, data_dir: str, cosine: float = 0.9
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that have a known shape."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that have a known shape.
+
+    The span of an assignment runs from its name to the end of its value.
+    """
     kinds = [shape.kind for shape in SHAPES]
 
     def of_kind(*wanted: str) -> Column:
@@ -56,7 +59,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
             F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
         )
 
-    return with_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+    return with_secrets(read_corpus_table(spark, data_dir, "documents"), Rules(whole_matches=True)).select(
         "doc_id",
         *[F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds],
         F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
