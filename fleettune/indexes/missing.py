@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleettune.functions.numeric import whole_quotient, widen
 from fleettune.functions.sql_text import after_first_where, words
 from fleettune.functions.text import ascii_upper, readable_size
-from fleettune.operators.joins import splittable_join
+from fleettune.operators.joins import shuffled, splittable_join
 from fleettune.operators.ranking import RANK, top_per_group
 from fleettune.plans.checklist import is_full_scan, steps_with
 from fleettune.sources.exports import ViewReader
@@ -36,7 +36,8 @@ def suggestions(read_view: ViewReader, best: int | None = None) -> DataFrame:
         groups = top_per_group(groups, [*by_group, "index_handle"], ["export_id"], best).drop(RANK)
         stats = top_per_group(stats, by_group, [F.desc("improvement_measure"), "stats_id"], best).drop(RANK)
         details = top_per_group(details, by_index, ["details_id"], best).drop(RANK)
-    return splittable_join(splittable_join(groups.drop("export_id"), stats, by_group), details, by_index)
+    rated = splittable_join(groups.drop("export_id"), shuffled(stats), by_group)
+    return splittable_join(rated, shuffled(details), by_index)
 
 
 def missing_index_advice(read_view: ViewReader, tables: DataFrame, k: int = 20) -> DataFrame:
@@ -120,7 +121,7 @@ def full_scan_filter_columns(cursors: DataFrame, tables: DataFrame) -> DataFrame
     )
     named = F.filter("table_columns", lambda entry: F.array_contains("filter_words", ascii_upper(entry.column_name)))
     return (
-        scans.join(tables, ["instance_id", "schema_name", "table_name"])
+        scans.join(shuffled(tables), ["instance_id", "schema_name", "table_name"])
         .select("*", F.inline(named))
         .groupBy(*TABLE_KEY, "column_id", "table_name", "column_name")
         .agg(

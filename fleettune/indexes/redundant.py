@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleettune.indexes.catalog import enforces_constraint, is_valid, key_list, key_prefixes
-from fleettune.operators.joins import splittable_join
+from fleettune.operators.joins import shuffled, splittable_join
 from fleettune.sources.schemas import INDEX_KEY, TABLE_KEY
 from fleettune.sources.scratch import materialize
 
@@ -38,8 +38,8 @@ def redundant_indexes(indexes: DataFrame) -> DataFrame:
 
     equal_id = F.when(F.col("shape_id") < F.col("index_id"), F.col("shape_id")).otherwise(F.col("constraint_id"))
     droppable = shaped.where((F.col("index_type") == "NONCLUSTERED") & ~enforces_constraint())
-    covered = shapes.join(least_covers(shapes), [*TABLE_KEY, "shape_id"], "left")
-    report = droppable.join(covered, _SHAPE).select(
+    covered = shapes.join(shuffled(least_covers(shapes)), [*TABLE_KEY, "shape_id"], "left")
+    report = droppable.join(shuffled(covered), _SHAPE).select(
         *INDEX_KEY, "table_name", "index_name", "size_bytes", F.least(equal_id, "cover_id").alias("covered_by_index_id")
     )
     return report.where(F.col("covered_by_index_id").isNotNull())
@@ -53,7 +53,7 @@ def least_covers(shapes: DataFrame) -> DataFrame:
     offers = _offers(shapes).where(F.col("longer_keys"))
     alike = offers.groupBy(*_PREFIX, F.col("offered").alias("columns")).agg(F.min("cover_id").alias("cover_id"))
     wider = candidate_pairs(shapes).where(F.size(F.array_except("columns", "offered")) == 0)
-    covers = splittable_join(shapes, alike, _SHAPE).unionByName(wider, allowMissingColumns=True)
+    covers = splittable_join(shapes, shuffled(alike), _SHAPE).unionByName(wider, allowMissingColumns=True)
     return covers.groupBy(*TABLE_KEY, "shape_id").agg(F.min("cover_id").alias("cover_id"))
 
 
@@ -67,7 +67,8 @@ def candidate_pairs(shapes: DataFrame) -> DataFrame:
     popularity = popularity.groupBy(*_PREFIX, "column_id").agg(
         F.count("*").alias("count"), F.max("width").alias("widest")
     )
-    counted = splittable_join(shapes.withColumn("column_id", F.explode("columns")), popularity, [*_PREFIX, "column_id"])
+    by_column = shapes.withColumn("column_id", F.explode("columns"))
+    counted = splittable_join(by_column, shuffled(popularity), [*_PREFIX, "column_id"])
     # A shape with fewer columns than a trail has repeats them.
     rarest = F.flatten(
         F.array_repeat(F.sort_array(F.collect_list(F.struct("count", "column_id")))["column_id"], NARROWING_COLUMNS)
@@ -85,8 +86,9 @@ def candidate_pairs(shapes: DataFrame) -> DataFrame:
         longer = offers.withColumn(
             "trail", F.explode(F.transform("offered", lambda column: F.array_append("trail", column)))
         )
-        offers = splittable_join(longer, trails, _TRAIL).where(F.size("offered") > F.col("least")).drop("least")
-    return probes.join(offers, _TRAIL).where(F.size("offered") > F.size("columns"))
+        offers = splittable_join(longer, shuffled(trails), _TRAIL)
+        offers = offers.where(F.size("offered") > F.col("least")).drop("least")
+    return probes.join(shuffled(offers), _TRAIL).where(F.size("offered") > F.size("columns"))
 
 
 def _offers(shapes: DataFrame) -> DataFrame:

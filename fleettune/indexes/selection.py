@@ -23,7 +23,7 @@ from fleettune.indexes.missing import create_index_statement, full_scan_filter_c
 from fleettune.indexes.redundant import least_covers, redundant_indexes
 from fleettune.indexes.unused import usage_totals
 from fleettune.operators.bags import union_all
-from fleettune.operators.joins import splittable_join
+from fleettune.operators.joins import shuffled, splittable_join
 from fleettune.operators.ordered import with_earlier
 from fleettune.operators.ranking import first_per_group
 from fleettune.sources.exports import ViewReader
@@ -65,15 +65,16 @@ def select_indexes(
         [partial(materialize, _with_activity(indexes, read_view("index_usage"))), partial(redundant_indexes, indexes)],
     )
     droppable = materialize(_drops(activity, redundant, model))
-    staying = activity.where("is_valid").join(droppable, INDEX_KEY, "left_anti")
+    staying = activity.where("is_valid").join(shuffled(droppable), INDEX_KEY, "left_anti")
     unserved = _unserved(suggestions(read_view, best=1), staying, tables)
     scans = full_scan_filter_columns(cursors.withColumn("sql_text", code_only("sql_text")), tables)
 
     unread = droppable.where("is_valid AND reason = 'unused'").withColumn("key_ids", F.explode(key_prefixes("key_ids")))
     standing = unread.groupBy(*_CANDIDATE).agg(F.min("index_id").alias("index_id"))
-    wanted = materialize(_worthwhile(unserved, activity, scans, types, model).join(standing, _CANDIDATE, "left"))
+    worthwhile = _worthwhile(unserved, activity, scans, types, model)
+    wanted = materialize(worthwhile.join(shuffled(standing), _CANDIDATE, "left"))
     keeps = _keeps(wanted.where(F.col("index_id").isNotNull()), droppable)
-    drops = droppable.join(keeps, INDEX_KEY, "left_anti")
+    drops = droppable.join(shuffled(keeps), INDEX_KEY, "left_anti")
     creates = _creates(wanted.where(F.col("index_id").isNull()), _budgets(drops, tables, model))
     return union_all([keeps, _with_replacements(drops, creates)]).select(
         *TABLE_KEY,
@@ -95,7 +96,7 @@ def select_indexes(
 def _with_activity(indexes: DataFrame, usage: DataFrame) -> DataFrame:
     """The indexes with the most ``reads`` and ``writes`` that any counter shows; null if none is known."""
     flagged_as_used = F.when(F.col("object_usage.used") == "YES", 1)
-    return indexes.join(usage_totals(usage), INDEX_KEY, "left").select(
+    return indexes.join(shuffled(usage_totals(usage)), INDEX_KEY, "left").select(
         *INDEX_KEY,
         "schema_name",
         "table_name",
@@ -120,7 +121,7 @@ def _drops(activity: DataFrame, redundant: DataFrame, model: CostModel) -> DataF
     reason = F.when(covered, "redundant").when(covered.isNull() & (F.col("reads") == 0), "unused")
     return (
         activity.where(~F.col("must_stay") & F.col("index_name").isNotNull())
-        .join(involved.agg(F.bool_or("is_covered").alias("is_covered")), INDEX_KEY, "left")
+        .join(shuffled(involved.agg(F.bool_or("is_covered").alias("is_covered"))), INDEX_KEY, "left")
         .where(reason.isNotNull())
         .select(
             *INDEX_KEY,
@@ -142,11 +143,11 @@ def _drops(activity: DataFrame, redundant: DataFrame, model: CostModel) -> DataF
 def _unserved(suggested: DataFrame, kept: DataFrame, tables: DataFrame) -> DataFrame:
     """The best suggestion for each key list that its table can have and that no kept index begins with."""
     key_ids = _column_ids(F.concat_ws(",", "equality_columns", "inequality_columns"))
-    resolved = suggested.join(tables, TABLE_KEY).withColumn("key_ids", key_ids)
+    resolved = suggested.join(shuffled(tables), TABLE_KEY).withColumn("key_ids", key_ids)
     buildable = resolved.where((F.size("key_ids") > 0) & F.forall("key_ids", F.isnotnull))
     served = kept.select(*TABLE_KEY, F.explode(key_prefixes("key_ids")).alias("key_ids")).distinct()
     best = first_per_group(buildable, served.columns, [F.desc("improvement_measure"), "index_handle", "stats_id"])
-    return best.join(served, served.columns, "left_anti")
+    return best.join(shuffled(served), served.columns, "left_anti")
 
 
 def _worthwhile(
@@ -159,13 +160,13 @@ def _worthwhile(
         unserved.withColumn("column_ids", F.sort_array(F.array_union("key_ids", included))).drop("table_columns")
     )
     columns = unserved.select(*_CANDIDATE, F.explode("column_ids").alias("column_id")).join(
-        types, TABLE_COLUMN_KEY, "left"
+        shuffled(types), TABLE_COLUMN_KEY, "left"
     )
     widths = columns.groupBy(*_CANDIDATE).agg(F.sum(F.coalesce("avg_width", F.lit(model.column_bytes))).alias("width"))
     weighed = (
-        splittable_join(unserved.join(widths, _CANDIDATE), table_writes, TABLE_KEY, "left")
+        splittable_join(unserved.join(shuffled(widths), _CANDIDATE), shuffled(table_writes), TABLE_KEY, "left")
         .withColumn("column_id", F.get("key_ids", 0))
-        .join(scans.select(*TABLE_KEY, "column_id", "disk_reads"), [*TABLE_KEY, "column_id"], "left")
+        .join(shuffled(scans.select(*TABLE_KEY, "column_id", "disk_reads")), [*TABLE_KEY, "column_id"], "left")
     )
 
     # The suggestion and the cached full scans describe the same reads, so the larger estimate counts.
@@ -192,14 +193,14 @@ def _keeps(wanted: DataFrame, droppable: DataFrame) -> DataFrame:
         F.sum("read_gain").alias("read_gain"), F.min("index_handle").alias("index_handle")
     )
     effects = {"action": "KEEP", "reason": "unused, but suggested", "write_cost": 0.0, "size_bytes": 0}
-    kept = droppable.select(*INDEX_KEY, "table_name", "key_ids").join(gains, INDEX_KEY)
+    kept = droppable.select(*INDEX_KEY, "table_name", "key_ids").join(shuffled(gains), INDEX_KEY)
     return kept.withColumns({name: F.lit(value) for name, value in effects.items()})
 
 
 def _with_replacements(drops: DataFrame, creates: DataFrame) -> DataFrame:
     """All of both, with a drop and a create of the same keys made one step."""
     old = F.min(F.struct("index_id", "write_cost", "size_bytes", "ddl")).alias("old")
-    replacing = creates.join(drops.groupBy(*_CANDIDATE).agg(old), _CANDIDATE).withColumns(
+    replacing = creates.join(shuffled(drops.groupBy(*_CANDIDATE).agg(old)), _CANDIDATE).withColumns(
         {
             "action": F.lit("REPLACE"),
             "index_id": F.col("old.index_id"),
@@ -208,7 +209,8 @@ def _with_replacements(drops: DataFrame, creates: DataFrame) -> DataFrame:
             "ddl": F.concat("old.ddl", F.lit("; "), "ddl"),
         }
     )
-    unpaired = [drops.join(replacing, INDEX_KEY, "left_anti"), creates.join(replacing, _CANDIDATE, "left_anti")]
+    paired = shuffled(replacing)
+    unpaired = [drops.join(paired, INDEX_KEY, "left_anti"), creates.join(paired, _CANDIDATE, "left_anti")]
     return union_all([*unpaired, replacing])
 
 
@@ -236,14 +238,15 @@ def _creates(candidates: DataFrame, budgets: DataFrame) -> DataFrame:
             covers = least_covers(shapes).select(
                 *TABLE_KEY, "shape_id.key_ids", F.col("cover_id.key_ids").alias("cover")
             )
-            covered = stage(affordable.drop("room").join(covers, _CANDIDATE))
+            covered = stage(affordable.drop("room").join(shuffled(covers), _CANDIDATE))
             by_cover = covered.withColumnRenamed("key_ids", "own_keys").withColumnRenamed("cover", "key_ids")
 
             gains = by_cover.groupBy(*_CANDIDATE).agg(F.sum("read_gain").alias("folded"))
-            queue = affordable.join(covered, _CANDIDATE, "left_anti").join(gains, _CANDIDATE, "left")
+            queue = affordable.join(shuffled(covered), _CANDIDATE, "left_anti")
+            queue = queue.join(shuffled(gains), _CANDIDATE, "left")
             queue = queue.withColumn("read_gain", F.col("read_gain") + or_zero("folded")).drop("folded")
             created = _filled_up(created, queue, budgets, stage)
-            refused = by_cover.join(created, _CANDIDATE, "left_anti")
+            refused = by_cover.join(shuffled(created), _CANDIDATE, "left_anti")
             candidates = refused.drop("key_ids").withColumnRenamed("own_keys", "key_ids")
         return materialize(created)
 

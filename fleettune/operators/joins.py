@@ -44,6 +44,15 @@ def splittable_join(rows: DataFrame, reduced: DataFrame, on: Sequence[str], how:
     return hashed_rows.join(hashed_reduced, [*on, "_hash"], how).drop("_hash")
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join whose sides both grow with the input, so that neither is collected for a broadcast.
+
+    Spark judges a side by its compressed files and counts an array as one element, so it takes catalogs with column
+    lists for a fraction of their size. A merge join can spill, and adaptive execution still splits its hot keys.
+    """
+    return rows.hint("merge")
+
+
 def rows_at_greatest(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     """The rows that hold their group's greatest value of ``column``, such as a server's newest snapshot."""
     greatest = rows.groupBy(*by).agg(F.max(column).alias(column))

@@ -13,10 +13,12 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """Rows read from and written to files, and the plan of every query, be it part of a job or of a stream."""
+    """Rows read from and written to files, bytes moved, and the plan of every query, be it of a job or of a stream."""
 
     rows_read: int = 0
     rows_written: int = 0
+    bytes_collected: int = 0
+    bytes_shuffled: int = 0
     plans: list[str] = field(default_factory=list)
 
 
@@ -44,5 +46,7 @@ def recorded_work(spark: SparkSession, folder: Path) -> Iterator[Work]:
         if line.startswith(b'{"Event":"SparkListenerTaskEnd"') and (metrics := json.loads(line).get("Task Metrics")):
             work.rows_read += metrics["Input Metrics"]["Records Read"]
             work.rows_written += metrics["Output Metrics"]["Records Written"]
+            work.bytes_collected += metrics["Result Size"]
+            work.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
         elif b"SQLExecutionStart" in line[:100]:
             work.plans.append(json.loads(line)["physicalPlanDescription"].partition("\n\n")[0])

@@ -14,6 +14,7 @@ from fleettune.indexes.redundant import candidate_pairs, least_covers
 from fleettune.indexes.selection import CostModel, select_indexes
 from fleettune.sources.exports import good_lines
 from fleettune.sources.ingest import ingest_exports
+from tests.events import recorded_work
 from tests.support import NOON, assert_matches_sql, bag, export_lines, frame, land, listed, stored_rows, table
 
 
@@ -258,6 +259,22 @@ def test_selection_passes_over_what_does_not_fit_and_folds_what_is_covered(spark
     ]
 
 
+def test_the_table_catalog_is_not_collected_for_a_broadcast(spark, tmp_path):
+    rng = random.Random(1)
+    names = [["a", *(rng.randbytes(50).hex() for _ in range(50))] for _ in range(1000)]
+    columns = [[{"column_id": n, "column_name": name} for n, name in enumerate(own)] for own in names]
+    sizes = {"num_rows": 10, "data_length": 1000}
+    land(tmp_path, "table_catalog", [{"object_id": n, "table_columns": own, **sizes} for n, own in enumerate(columns)])
+    stats = {"avg_total_user_cost": 9, "avg_user_impact": 100, "user_seeks": 1}
+    land(tmp_path, "view_exports", suggestion(1, stats, {"statement": "[T]", "equality_columns": "[a]"}))
+    for name in ("index_catalog", "sql_cursors", "column_types"):
+        land(tmp_path, name, [])
+    with recorded_work(spark, tmp_path / "events") as work:
+        plan = bag(queries.workload_index_selection(spark, str(tmp_path)), "action", "object_id", "size_bytes")
+    assert plan == [("CREATE", 1, 280)]
+    assert work.bytes_collected < sum(len(name) for own in names for name in own) / 2
+
+
 def test_the_selection_for_the_sample_fleet_is_consistent_and_leaves_no_room(spark, small_dir, monkeypatch):
     candidates, choose = [], selection._creates
     monkeypatch.setattr(
