@@ -9,14 +9,16 @@ from fleettune.concurrency import run_together
 from fleettune.functions.times import Moment, moment
 from fleettune.layouts.partitions import add_rows, move_days, read_days
 from fleettune.operators.bags import union_all
+from fleettune.operators.joins import join_summary
 from fleettune.sources.loads import LOADS, apply_in_loads
-from fleettune.sources.scratch import staged
+from fleettune.sources.scratch import Stage, staging
 from fleettune.sources.store import Draft, Store
 from fleettune.sources.tables import read_table
 
 LIVE, ARCHIVE = "statements_live", "statements_archive"
 
 _TIERS = {"LIVE": LIVE, "ARCHIVE": ARCHIVE}
+_ID = "statement_id"
 
 
 def partition_maintenance_run(
@@ -56,12 +58,29 @@ def file_statements(first_live_day: Column, draft: Draft, load: DataFrame) -> No
     A statement of a day past retention goes straight to the archive, and is not written twice.
     """
     arrived = _dated(load)
-    stored = union_all(read_days(draft, name, arrived.select("log_date")) for name in _TIERS.values())
-    with staged(draft.spark, arrived.distinct().join(stored, "statement_id", "left_anti")) as unseen:
+    with staging(draft.spark) as stage:
+        ids = stage(arrived.select(_ID, "log_date"))
+        stored = union_all(read_days(draft, name, ids.select("log_date")) for name in _TIERS.values())
+        unseen = _unseen(arrived, _repeated_ids(ids, stored), stage)
         is_live = F.col("log_date") >= first_live_day
         parts = {LIVE: unseen.where(is_live), ARCHIVE: unseen.where(~is_live)}
         run_together(draft.spark, [partial(add_rows, draft, name, rows, "log_date") for name, rows in parts.items()])
 
 
+def _repeated_ids(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ids that occur more than once in the two together, and whether each ``is_stored``."""
+    ids = arrived.select(_ID, F.lit(False).alias("is_stored")).union(stored.select(_ID, F.lit(True)))
+    counted = ids.groupBy(_ID).agg(F.count("*").alias("copies"), F.bool_or("is_stored").alias("is_stored"))
+    return counted.where(F.col("copies") > 1).drop("copies")
+
+
+def _unseen(arrived: DataFrame, repeated: DataFrame, stage: Stage) -> DataFrame:
+    """The distinct arrivals that are not stored. Only those with a repeated or null id are compared as whole rows."""
+    is_stored = F.col("is_stored")
+    marked = join_summary(arrived, repeated, [_ID], "left").where(~is_stored.eqNullSafe(True))
+    new = stage(marked.select(*arrived.columns, (is_stored.isNotNull() | F.isnull(_ID)).alias("may_repeat")))
+    return new.where("NOT may_repeat").union(stage(new.where("may_repeat").distinct())).drop("may_repeat")
+
+
 def _dated(log: DataFrame) -> DataFrame:
     return log.withColumn("log_date", F.col("started_at").cast("date"))

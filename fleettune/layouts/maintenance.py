@@ -26,7 +26,7 @@ from fleettune.layouts.build import (
     tasks_for,
 )
 from fleettune.layouts.health import FILE_ORDER, SOURCE_FILE, checked_files, measure_fragmentation, stored_file
-from fleettune.operators.bags import rows_changed
+from fleettune.operators.bags import checksums_agree, rows_changed
 from fleettune.operators.joins import join_summary
 from fleettune.operators.ordered import with_earlier
 from fleettune.sources.files import file_listing, listed_path, read_listed
@@ -85,8 +85,11 @@ def maintain(draft: Draft, name: str, key: str) -> Outcome:
 
 
 def verify_rows(source: DataFrame, written: DataFrame, step: str) -> None:
-    """Raise ``RowsChangedError`` unless both hold exactly the same rows."""
-    if changed := rows_changed(source, written):
+    """Raise ``RowsChangedError`` unless both hold the same rows.
+
+    Both are read in full for their checksums. Only if those differ are the rows shuffled, to count the changed ones.
+    """
+    if not checksums_agree(source, written) and (changed := rows_changed(source, written)):
         raise RowsChangedError(f"{step} lost or added {changed} rows")
 
 

@@ -5,8 +5,14 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from fleettune.functions import ColumnOrName
+from fleettune.functions.numeric import wide_sum
+
+_CHECKSUM_SEEDS = (1, 2)
+# By default JSON cuts times to milliseconds.
+_WHOLE_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -19,9 +25,7 @@ def bag_counts(before: DataFrame, after: DataFrame, columns: Sequence[str] | Non
 
     Both sides are read once and meet in one shuffle, after repeats were folded in the map tasks.
     """
-    columns = list(columns or [name for name in before.columns if name in after.columns])
-    if not columns:
-        raise ValueError(f"Nothing to compare: {before.columns} and {after.columns} share no column")
+    columns = list(columns or _shared_columns(before, after))
 
     def counted(rows: DataFrame, is_before: bool) -> DataFrame:
         return rows.select(*columns, F.lit(is_before).alias("_is_before"))
@@ -43,6 +47,26 @@ def rows_changed(before: DataFrame, after: DataFrame) -> int:
     return bag_counts(before, after).agg(F.sum(surplus)).first()[0] or 0
 
 
+def checksums_agree(before: DataFrame, after: DataFrame) -> bool:
+    """Whether both sides have the same number of rows, and the same sums of two 64-bit hashes of each row.
+
+    Every value of the shared columns counts, yet each task passes on only three numbers. Unequal bags agree only if
+    both sums collide.
+    """
+    columns = _shared_columns(before, after)
+
+    def summed(rows: DataFrame) -> DataFrame:
+        # A hash skips nulls and the bounds of nested values, so both are spelled out.
+        parts = []
+        for name in columns:
+            is_nested = isinstance(rows.schema[name].dataType, ArrayType | MapType | StructType)
+            parts += [F.isnull(name), F.to_json(name, _WHOLE_TIMES) if is_nested else F.col(name)]
+        return rows.agg(F.count("*"), *[wide_sum(F.xxhash64(F.lit(seed), *parts)) for seed in _CHECKSUM_SEEDS])
+
+    one, other = summed(before).union(summed(after)).collect()
+    return one == other
+
+
 def differing(counts: DataFrame) -> DataFrame:
     """Keep the counted rows that differ, and name the ``side`` that has more of each."""
     surplus = F.col("before_count") - F.col("after_count")
@@ -56,3 +80,10 @@ def without_copies(rows: DataFrame, key: Sequence[str], *columns: ColumnOrName)
     row per key would have to sort.
     """
     return rows.select(*key, *columns).distinct()
+
+
+def _shared_columns(before: DataFrame, after: DataFrame) -> list[str]:
+    columns = [name for name in before.columns if name in after.columns]
+    if not columns:
+        raise ValueError(f"Nothing to compare: {before.columns} and {after.columns} share no column")
+    return columns

@@ -1,5 +1,6 @@
 """What the jobs store, and how they behave when they are stopped or run again."""
 
+import random
 from datetime import timedelta
 
 import pytest
@@ -17,9 +18,10 @@ from fleettune.jobs.plan_review import plan_review_run
 from fleettune.jobs.statistics_maintenance import statistics_maintenance_run
 from fleettune.jobs.wait_analysis import wait_analysis_run
 from fleettune.layouts import partitions
-from fleettune.layouts.maintenance import RowsChangedError
+from fleettune.layouts.maintenance import RowsChangedError, verify_rows
 from fleettune.sources.store import Draft
 from fleettune.sources.tables import read_table
+from tests.events import recorded_work
 from tests.support import NOON, assert_matches_sql, bag, file_contents, land, listed, stored_rows, table
 
 STORED_REPORTS = {
@@ -188,3 +190,33 @@ def test_partitions_take_late_rows_merge_their_files_and_age_into_the_archive(sp
     assert [day for day, _ in files(LIVE)] == [17, 18]
     assert run_after([(2, 7)], as_of="2025-04-01") == [(16, "ARCHIVE", 2, 2), (17, "ARCHIVE", 2, 2), (18, "LIVE", 1, 0)]
     assert (files(LIVE), [day for day, _ in files(ARCHIVE)]) == ([untouched], [16, 17])
+
+
+def test_filing_statements_shuffles_their_texts_only_once(spark, tmp_path, store):
+    # The statement texts are made up for the test, and random so that they do not compress.
+    rng, times = random.Random(1), {"started_at": NOON, "received_at": NOON}
+    statements = [{"statement_id": n, "digest_text": rng.randbytes(500).hex(), **times} for n in [None, *range(2000)]]
+    land(tmp_path, "statement_log", statements + statements[:20])
+    with recorded_work(spark, tmp_path / "events") as work:
+        partition_maintenance_run(spark, str(tmp_path), store.root, loads=1)
+    expected = [(row["statement_id"], row["digest_text"]) for row in statements]
+    assert bag(store.read(ARCHIVE), "statement_id", "digest_text") == expected
+    assert work.bytes_shuffled < 1.5 * sum(len(text) for _, text in expected)
+
+
+@pytest.mark.parametrize(
+    "source, written",
+    [
+        ("(1, 2), (3, 4)", "(1, 4), (3, 2)"),
+        ("(1, 1), (1, 1), (2, 2)", "(3, 3), (3, 3), (2, 2)"),
+        ("(1, int(null))", "(int(null), 1)"),
+        ("('ab', 'c')", "('a', 'bc')"),
+        ("(1, array(1, null))", "(1, array(null, 1))"),
+        ("(1, array(timestamp_ntz'2025-03-01 00:00:00.000001'))", "(1, array(timestamp_ntz'2025-03-01 00:00:00'))"),
+    ],
+)
+def test_verification_notices_changes_that_keep_the_number_of_rows(spark, source, written):
+    source, written = (spark.sql(f"VALUES {rows}") for rows in (source, written))
+    verify_rows(source, source.repartition(2), "Copying")
+    with pytest.raises(RowsChangedError):
+        verify_rows(source, written, "Copying")
