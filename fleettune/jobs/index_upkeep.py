index_upkeep_run: look each load up once for all layouts

Symptom: Keeping two layouts of 1.0 million orders current read 51.7 million rows.
Evidence: Each layout read the versions itself, kept its own table of order keys and searched it twice per load (13.6 million rows); numbering the files scanned both layouts twice more (4.1 million).
Fix: Layouts of the same rows share one ledger of keys, versions and loads, which is searched once per load. Files are numbered from their recorded first entries.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1796 -> 1562 s, shuffle 2.62 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 3.26 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 151 -> 136 MB; at 6 GB of input CPU 6075 -> 5589 s, shuffle 28.76 -> 23.48 GB, spill 0.00 -> 0.00 GB, read 24.16 -> 16.86 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 705 -> 738 MB; with hot keys, at 1 GB of input CPU 1820 -> 1428 s, shuffle 2.54 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 3.19 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleettune.concurrency import run_together
 from fleettune.layouts.definitions import ORDER_INDEXES, Layout
 from fleettune.layouts.maintenance import with_file_numbers
-from fleettune.layouts.merge import VERSIONS_APPLIED, keep_layout_current
+from fleettune.layouts.merge import VERSIONS_APPLIED, first_entries, keep_layout_current, start_layouts
 from fleettune.operators.bags import union_all
 from fleettune.sources.loads import LOADS
 from fleettune.sources.schemas import ORDER_COLUMNS
@@ -28,11 +28,15 @@ def index_upkeep_run(
     store, versions = Store(spark, output_dir), read_table(spark, data_dir, "order_versions")
     tables = {"customer_orders": read_table(spark, data_dir, "customer_orders").select(*ORDER_COLUMNS)}
 
-    def kept_current(layout: Layout) -> DataFrame:
-        stored = keep_layout_current(store, layout, tables, versions, loads)
-        applied = F.lit(store.current().marks[layout.name][VERSIONS_APPLIED]).cast("long")
-        numbered = with_file_numbers(stored, layout.entry_key, "file_no", layout.order())
+    leading = start_layouts(store, layouts, tables)
+    run_together(spark, [partial(keep_layout_current, store, layout, tables, versions, loads) for layout in leading])
+    release = store.current()
+
+    def read_back(layout: Layout) -> DataFrame:
+        stored, starts = release.read(layout.name), first_entries(release, layout)
+        applied = F.lit(release.marks[layout.name][VERSIONS_APPLIED]).cast("long")
+        numbered = with_file_numbers(stored, layout.entry_key, "file_no", layout.order(), starts)
         return numbered.withColumns({"layout_name": F.lit(layout.name), VERSIONS_APPLIED: applied})
 
-    merged = union_all(run_together(spark, [partial(kept_current, layout) for layout in layouts]))
+    merged = union_all(run_together(spark, [partial(read_back, layout) for layout in layouts]))
     return merged.select("layout_name", *ORDER_COLUMNS, "file_no", VERSIONS_APPLIED)

@@ -148,10 +148,20 @@ def first_rows(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stored.where(F.col("_metadata.row_index") == 0).select(listed_path("_metadata.file_path"), *keys)
 
 
-def with_file_numbers(stored: DataFrame, keys: Sequence[str], column: str, order: Sequence[Column] = ()) -> DataFrame:
-    """Add the number of each row's file, from 1, to a table in the order of a unique key; by default ascending."""
+def with_file_numbers(
+    stored: DataFrame, keys: Sequence[str], column: str, order: Sequence[Column] = (), starts: DataFrame | None = None
+) -> DataFrame:
+    """Add the number of each row's file, from 1, to a table in the order of a unique key; by default ascending.
+
+    If a store wrote the table and its ``first_rows`` are at hand, pass them as ``starts``. It is then read only once.
+    """
     placed = stored.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    starts = placed.where(F.col("_row") == 0).select("_file", *keys)
+    if starts is None:
+        starts = placed.where(F.col("_row") == 0).select("_file", *keys)
+    else:
+        # A store's files differ in their last folder or their name, which a listing and a URI spell alike.
+        starts = starts.select(F.substring_index("path", "/", -2).alias("_file"), *keys)
+        placed = placed.withColumn("_file", F.substring_index("_file", "/", -2))
     counted = with_earlier(starts, [], [*(order or map(F.asc_nulls_last, keys)), "_file"], earlier=(F.sum, F.lit(1)))
     numbers = counted.select("_file", (or_zero("earlier") + 1).alias(column))
     return join_summary(placed, numbers, ["_file"]).select(*stored.columns, column)

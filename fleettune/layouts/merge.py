@@ -7,9 +7,13 @@ entry and enters another. After every load the layout is a plain table in key or
   a late, older version from bringing back a row that has left.
 - the first entry of each file, which tells the file that any entry belongs in.
 - the numbers of the versions received.
+
+The first and the last make up the layout's *ledger*. Layouts of the same rows that are built together share one, so a
+load is read and looked up once for them all, and they take it in the same release.
 """
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -33,6 +37,23 @@ from fleettune.sources.store import Draft, Release, Store
 VERSIONS_APPLIED = "versions_applied"
 
 _ROWS, _FILES, _VERSIONS, _LOADS = "{}_rows", "{}_files", "{}_versions", "{}_loads"
+_LEDGER = "ledger"
+
+
+def start_layouts(store: Store, layouts: Sequence[Layout], tables: Mapping[str, DataFrame]) -> list[Layout]:
+    """Build those layouts anew that the store lacks, or whose definition or table has changed.
+
+    Returns one of the layouts for each ledger. Keeping those current keeps all of them so.
+    """
+    marks = {layout.name: layout_mark(layout, tables) for layout in layouts}
+    with store.publish() as draft:
+        of_same_rows = defaultdict(list)
+        for layout in layouts:
+            if not (reflects(draft, layout, marks[layout.name]) and VERSIONS_APPLIED in draft.marks[layout.name]):
+                of_same_rows[layout.table, layout.where, frozenset(layout.computed.items())].append(layout)
+        for group in of_same_rows.values():
+            _start(draft, group, group[0].source_rows(tables), marks)
+    return list({_ledger(draft, layout.name): layout for layout in layouts}.values())
 
 
 def keep_layout_current(
@@ -41,49 +62,77 @@ def keep_layout_current(
     """Merge the files of ``versions`` that are not applied yet into the layout, and return it as stored.
 
     Besides its own columns it holds the row's key and ``version_no``. If the store lacks it, or its definition or the
-    table itself has changed, it is first built anew, and all versions are applied to that.
+    table itself has changed, it is first built anew, and all versions are applied to that. Layouts that share its
+    ledger take the versions too.
     """
-    mark = layout_mark(layout, tables)
-    with store.publish() as draft:
-        if not (reflects(draft, layout, mark) and VERSIONS_APPLIED in draft.marks[layout.name]):
-            _start(draft, layout, layout.source_rows(tables))
-            draft.marks[layout.name] = mark | {VERSIONS_APPLIED: 0}
-    apply_in_loads(store, _LOADS.format(layout.name), versions, partial(merge_versions, layout), loads)
+    start_layouts(store, [layout], tables)
+    ledger = _ledger(store.current(), layout.name)
+    apply_in_loads(store, _LOADS.format(ledger), versions, partial(merge_versions, layout), loads)
     return store.read(layout.name)
 
 
 def is_current(release: Release, layout: Layout, tables: Mapping[str, DataFrame], versions: DataFrame) -> bool:
     """Whether the stored layout reflects the table as it is now, and every file of the versions."""
-    pending = pending_files(release, _LOADS.format(layout.name), versions)
+    pending = pending_files(release, _LOADS.format(_ledger(release, layout.name)), versions)
     return reflects(release, layout, layout_mark(layout, tables)) and pending.isEmpty()
 
 
+def first_entries(release: Release, layout: Layout) -> DataFrame:
+    """The ``first_rows`` of a layout that is kept current, as recorded. The layout itself is not read."""
+    return release.read(_FILES.format(layout.name))
+
+
 def merge_versions(layout: Layout, draft: Draft, versions: DataFrame) -> None:
-    """Apply one batch of inserts, updates and deletes. Versions that were applied before change nothing."""
-    with unseen_rows(draft, _VERSIONS.format(layout.name), versions, [VERSION]) as arrived:
+    """Apply one batch of inserts, updates and deletes to the layout and to those that share its ledger.
+
+    Versions that were applied before change nothing.
+    """
+    ledger = _ledger(draft, layout.name)
+    layouts = _layouts_of(draft, ledger)
+    with unseen_rows(draft, _VERSIONS.format(ledger), versions, [VERSION]) as arrived:
         if not (count := arrived.count()):
             return
         live = layout.source_rows({layout.table: arrived.where(~F.col(DELETED))})
-        entries = live.select(*_columns(draft, layout), DELETED)
+        entries = live.select(*dict.fromkeys(name for each in layouts for name in _columns(draft, each)), DELETED)
         # To the layout, a version that gives no entry is a delete.
         deletes = arrived.select(*layout.row_key, VERSION, F.lit(True).alias(DELETED))
-        with replaced_rows(draft, _ROWS.format(layout.name), union_all([entries, deletes]), layout.row_key) as moves:
+        with replaced_rows(draft, _ROWS.format(ledger), union_all([entries, deletes]), layout.row_key) as moves:
             if not moves.isEmpty():
-                _rewrite_files(draft, layout, moves)
-    mark = draft.marks[layout.name]
-    draft.marks[layout.name] = mark | {VERSIONS_APPLIED: mark[VERSIONS_APPLIED] + count}
+                run_together(draft.spark, [partial(_rewrite_files, draft, each, moves) for each in layouts])
+    for each in layouts:
+        mark = draft.marks[each.name]
+        draft.marks[each.name] = mark | {VERSIONS_APPLIED: mark[VERSIONS_APPLIED] + count}
+
+
+def _ledger(release: Release, name: str) -> str:
+    return release.marks.get(name, {}).get(_LEDGER, name)
+
+
+def _layouts_of(release: Release, ledger: str) -> list[Layout]:
+    """The stored layouts that are kept current by that ledger."""
+    names = [name for name in release.table_names() if _FILES.format(name) in release]
+    marks = [release.marks.get(name, {}) for name in names if _ledger(release, name) == ledger]
+    return [Layout.from_json(mark["definition"]) for mark in marks if VERSIONS_APPLIED in mark]
+
+
+def _start(draft: Draft, layouts: Sequence[Layout], rows: DataFrame, marks: Mapping[str, dict]) -> None:
+    """Write layouts of the same rows with a new ledger. Their former ledgers stay only if other layouts use them."""
+    ledger = "-".join(layout.name for layout in layouts)
+    former = {_ledger(draft, layout.name) for layout in layouts}
+    draft.marks.update({each.name: marks[each.name] | {_LEDGER: ledger, VERSIONS_APPLIED: 0} for each in layouts})
+    for unused in [ledger, *[name for name in former if not _layouts_of(draft, name)]]:
+        draft.drop(*[name.format(unused) for name in (_ROWS, _VERSIONS, _LOADS)])
 
+    def write(layout: Layout) -> None:
+        columns = dict.fromkeys([*layout.entry_key, *layout.columns(rows)])
+        entries = rows.select(*columns, F.lit(None).cast("long").alias(VERSION))
+        write_layout(draft, layout, in_key_order(entries, layout.order()))
+        files = first_rows(draft.read(layout.name), layout.entry_key)
+        draft.replace(_FILES.format(layout.name), files.hint("rebalance"))
 
-def _start(draft: Draft, layout: Layout, rows: DataFrame) -> None:
-    draft.drop(*[name.format(layout.name) for name in (_ROWS, _VERSIONS, _LOADS)])
-    columns = dict.fromkeys([*layout.entry_key, *layout.columns(rows)])
-    entries = rows.select(*columns, F.lit(None).cast("long").alias(VERSION))
-    steps = [
-        partial(write_layout, draft, layout, in_key_order(entries, layout.order())),
-        partial(start_versioned, draft, _ROWS.format(layout.name), rows.select(*layout.entry_key), layout.row_key),
-    ]
-    run_together(draft.spark, steps)
-    draft.replace(_FILES.format(layout.name), first_rows(draft.read(layout.name), layout.entry_key).hint("rebalance"))
+    keys = rows.select(*dict.fromkeys(name for layout in layouts for name in layout.entry_key))
+    write_ledger = partial(start_versioned, draft, _ROWS.format(ledger), keys, layouts[0].row_key)
+    run_together(draft.spark, [write_ledger, *[partial(write, layout) for layout in layouts]])
 
 
 def _rewrite_files(draft: Draft, layout: Layout, moves: DataFrame) -> None:
@@ -92,7 +141,8 @@ def _rewrite_files(draft: Draft, layout: Layout, moves: DataFrame) -> None:
     Neighbouring files of that kind form a *run* and are sorted together. No new file spans two runs, so none overlaps a
     file that is kept.
     """
-    files, is_file = draft.read(_FILES.format(layout.name)), F.col("path").isNotNull()
+    files, is_file = first_entries(draft, layout), F.col("path").isNotNull()
+    moves = moves.select(*_columns(draft, layout), SIGN)
     swept = with_earlier(
         union_all([files, moves]), [], [*layout.order(), ~is_file], before=(F.sum, is_file.cast("int"))
     )

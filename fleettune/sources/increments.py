@@ -16,7 +16,7 @@ from fleettune.operators.bags import union_all
 from fleettune.operators.ranges import near_values
 from fleettune.operators.ranking import first_per_group
 from fleettune.operators.versions import DELETED, VERSION, superseding
-from fleettune.sources.scratch import staged
+from fleettune.sources.scratch import staged, staging
 from fleettune.sources.store import Draft, Store
 
 # 1 for a row that enters a table, and -1 for one that leaves it.
@@ -80,11 +80,12 @@ def replaced_rows(draft: Draft, name: str, versions: DataFrame, key: Sequence[st
     The table holds each key's newest version, deletes included, so that a late or repeated one changes nothing. It is
     brought up to date when the block ends. Columns that it lacks are null in the rows that leave.
     """
-    with staged(draft.spark, first_per_group(versions, key, [F.desc(VERSION), DELETED])) as arrived:
-        known = draft.read(name, matching=arrived.select(*key), lasting=near_values(arrived, key[0]))
+    with staging(draft.spark) as stage:
+        arrived = stage(first_per_group(versions, key, [F.desc(VERSION), DELETED]))
+        # Both joins below need these rows, and each would search the table for them.
+        known = stage(draft.read(name, matching=arrived.select(*key), lasting=near_values(arrived, key[0])))
         entering = superseding(arrived, known, key)
         leaving = known.join(entering, list(key), "left_semi")
-        signed = [entering.withColumn(SIGN, F.lit(1)), leaving.withColumn(SIGN, F.lit(-1))]
-        with staged(draft.spark, union_all(signed)) as moves:
-            yield moves.where(~F.col(DELETED))
-            draft.upsert(name, moves.where(F.col(SIGN) > 0).select(*known.columns), key)
+        moves = stage(union_all([entering.withColumn(SIGN, F.lit(1)), leaving.withColumn(SIGN, F.lit(-1))]))
+        yield moves.where(~F.col(DELETED))
+        draft.upsert(name, moves.where(F.col(SIGN) > 0).select(*known.columns), key)

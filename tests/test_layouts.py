@@ -19,6 +19,7 @@ from fleettune.layouts.definitions import LayoutError
 from fleettune.sources.schemas import ORDER_COLUMNS
 from fleettune.sources.tables import read_table, read_tables
 from fleettune.sqlfiles import equivalent_sql
+from tests.events import recorded_work
 from tests.support import (
     NOON,
     assert_matches_sql,
@@ -301,6 +302,61 @@ def test_descending_and_full_width_layouts_are_kept_in_order(spark, many_partiti
         assert_in_key_order(file_contents(store.read(layout.name)), layout.entry_key, layout.descending)
 
 
+def test_a_load_is_looked_up_once_for_all_layouts(spark, tmp_path, store):
+    size = 5000
+    land(tmp_path, "customer_orders", [{"order_id": n, "customer_id": n % 9} for n in range(size)])
+    land(tmp_path, "order_versions", [{"version_no": n, "order_id": n} for n in range(0, size, 500)])
+    with recorded_work(spark, tmp_path / "events") as work:
+        assert index_upkeep_run(spark, str(tmp_path), store.root, loads=1).count() == 2 * size
+    assert work.rows_read < 18 * size
+    with recorded_work(spark, tmp_path / "idle_events") as work:
+        assert index_upkeep_run(spark, str(tmp_path), store.root, loads=1).count() == 2 * size
+    assert work.rows_read < 3 * size and not work.rows_written
+
+
+def test_layouts_that_share_a_ledger_miss_no_version_when_the_list_changes(spark, tmp_path, store, monkeypatch):
+    def run_after(number, *layouts):
+        land(tmp_path, "order_versions", [{"version_no": number, "order_id": number, "status": "New"}])
+        index_upkeep_run(spark, str(tmp_path), store.root, layouts, loads=1)
+
+    def fail_on_covering(draft, layout, moves, rewrite=merge._rewrite_files):
+        if layout == covering:
+            raise OSError("made-up failure")
+        rewrite(draft, layout, moves)
+
+    by_date, covering = definitions.ORDER_INDEXES
+    land(tmp_path, "customer_orders", [{"order_id": n, "status": "Old"} for n in range(4)])
+    run_after(1, by_date, covering)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(merge, "_rewrite_files", fail_on_covering)
+        run_after(2, by_date)
+    assert bag(store.read(by_date.name).where("status = 'New'"), "order_id") == [(1,)]
+
+    only_new = replace(by_date, where="status = 'New'")
+    run_after(3, only_new)
+    sources = {"customer_orders": read_table(spark, str(tmp_path), "customer_orders")}
+    log = read_table(spark, str(tmp_path), "order_versions")
+    assert [merge.is_current(store.current(), each, sources, log) for each in (only_new, covering)] == [True, False]
+    assert bag(store.read(only_new.name), "order_id") == [(1,), (2,), (3,)]
+    stored = merge.keep_layout_current(store, covering, sources, log, loads=1)
+    assert bag(stored, "order_id", "version_no") == [(0, None), (1, 1), (2, 2), (3, 3)]
+    assert merge.is_current(store.current(), covering, sources, log)
+
+
+def test_null_keys_and_repeated_orders_are_merged_alike_into_all_layouts(spark, tmp_path, store):
+    land(tmp_path, "customer_orders", [{"order_id": n} for n in (1, 1, 2, 2, 3, 3)])
+    versions = [
+        {"version_no": 1, "order_id": 2, "status": ""},
+        {"version_no": 2, "order_id": 3, "is_deleted": True},
+        {"version_no": 3, "order_id": None, "status": "New"},
+    ]
+    land(tmp_path, "order_versions", versions + versions)
+    merged = index_upkeep_run(spark, str(tmp_path), store.root, loads=1)
+    rows = [(1, None), (1, None), (2, ""), (2, ""), (None, "New")]
+    expected = [(layout.name, *row, 3) for layout in definitions.ORDER_INDEXES for row in rows]
+    assert Counter(listed(merged, "layout_name", "order_id", "status", "versions_applied")) == Counter(expected)
+
+
 def test_a_merge_rewrites_only_the_files_that_it_changes_until_the_table_does(spark, many_partitions, tmp_path, store):
     def pending(order_id, day):
         return {"order_id": order_id, "status": "Pending", "order_date": date(2025, 1, 1) + timedelta(day)}
