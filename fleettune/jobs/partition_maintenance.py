@@ -60,7 +60,7 @@ def file_statements(first_live_day: Column, draft: Draft, load: DataFrame) -> No
     arrived = _dated(load)
     with staging(draft.spark) as stage:
         ids = stage(arrived.select(_ID, "log_date"))
-        stored = union_all(read_days(draft, name, ids.select("log_date")) for name in _TIERS.values())
+        stored = read_days(draft, [LIVE, ARCHIVE], ids.select("log_date"))
         unseen = _unseen(arrived, _repeated_ids(ids, stored), stage)
         is_live = F.col("log_date") >= first_live_day
         parts = {LIVE: unseen.where(is_live), ARCHIVE: unseen.where(~is_live)}

@@ -1,13 +1,15 @@
 """Tables with one partition per day, of which a change rewrites only the small files of its own days."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettune.layouts.build import FILE_BYTES
 from fleettune.layouts.maintenance import verify_rows
+from fleettune.operators.bags import union_all
 from fleettune.sources.files import file_listing, read_listed
+from fleettune.sources.scratch import staged
 from fleettune.sources.store import Draft, Release
 
 SMALL_FILE_BYTES = FILE_BYTES // 4
@@ -18,12 +20,15 @@ _DAY = "day"
 def day_files(release: Release, name: str) -> DataFrame:
     """The table's files, each with the ``day`` of its partition."""
     day = F.regexp_extract("path", f"/{_DAY}=([^/]+)/[^/]+$", 1).cast("date")
-    return file_listing(release.read(name)).withColumn(_DAY, day)
+    files = file_listing(release.read(name)).withColumn(_DAY, day)
+    # If Spark knows that there are none, it does not compute what they are joined to.
+    return files if release.paths(name) else files.limit(0)
 
 
-def read_days(release: Release, name: str, days: DataFrame) -> DataFrame:
-    """The rows of the days in the single column of ``days``. No other day's file is opened."""
-    return _rows_of(release, name, day_files(release, name).join(days.distinct().toDF(_DAY), _DAY, "left_semi"))
+def read_days(release: Release, names: Sequence[str], days: DataFrame) -> DataFrame:
+    """The rows that tables of one schema have for the single column of ``days``. No other day's file is opened."""
+    files = union_all(day_files(release, name) for name in names)
+    return _rows_of(release, names[0], files.join(days.distinct().toDF(_DAY), _DAY, "left_semi"))
 
 
 def add_rows(draft: Draft, name: str, rows: DataFrame, day: str, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
@@ -33,12 +38,13 @@ def add_rows(draft: Draft, name: str, rows: DataFrame, day: str, small_file_byte
     """
     if rows.isEmpty():
         return
-    files, days = day_files(draft, name), rows.select(day).distinct().toDF(_DAY)
-    small = files.where(F.col("length") < small_file_bytes).join(days, _DAY, "left_semi")
-    merged = _rows_of(draft, name, small).unionByName(rows)
-    # Unlike a repartition, a rebalance splits a large day over several tasks.
-    dealt = merged.withColumn(_DAY, F.col(day)).hint("rebalance", _DAY)
-    draft.replace(name, dealt, keep=files.join(small, "path", "left_anti"), folder_by=_DAY)
+    days = rows.select(F.col(day).alias(_DAY)).distinct().withColumn("changed", F.lit(True))
+    is_merged = F.isnotnull("changed") & (F.col("length") < small_file_bytes)
+    with staged(draft.spark, day_files(draft, name).join(days, _DAY, "left")) as files:
+        merged = _rows_of(draft, name, files.where(is_merged)).unionByName(rows)
+        # Unlike a repartition, a rebalance splits a large day over several tasks.
+        dealt = merged.withColumn(_DAY, F.col(day)).hint("rebalance", _DAY)
+        draft.replace(name, dealt, keep=files.where(~is_merged), folder_by=_DAY)
     verify_rows(merged, draft.read_folders(name), f"Merging the partitions of {name}")
 
 

@@ -4,14 +4,16 @@ Progress is recorded by file and not by time, so it does not matter how late a f
 """
 
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettune.functions.numeric import MICROS_PER_SECOND, whole_quotient
 from fleettune.functions.times import moment, seconds_between
-from fleettune.sources.files import file_listing, read_listed
+from fleettune.sources.files import file_listing, listed_path, read_listed
+from fleettune.sources.scratch import Stage, staging
 from fleettune.sources.store import Draft, Release, Store
 
 LOADS = 3
@@ -53,18 +55,37 @@ def _finish_delivery(store: Store, name: str, table: DataFrame, apply_load: Call
     if not progress or progress["finished"] == progress["loads"]:
         return
     rows = read_listed(release.read(name).where(F.col("delivery") == progress["delivery"]), table.schema)
-    load_number = _load_number(rows, progress["loads"])
-    for number in range(progress["finished"], progress["loads"]):
-        with store.publish() as draft:
-            apply_load(draft, rows.where(load_number == number))
-            draft.marks[name] = progress | {"finished": number + 1}
+    with staging(store.spark) as stage:
+        read_load = _load_reader(rows, progress["loads"], stage)
+        for number in range(progress["finished"], progress["loads"]):
+            with store.publish() as draft:
+                apply_load(draft, read_load(number))
+                draft.marks[name] = progress | {"finished": number + 1}
 
 
-def _load_number(rows: DataFrame, loads: int) -> Column:
-    """Counts from 0 and never falls along ``received_at``. A hash settles ties, so rows of one moment are cut too."""
-    first, last = rows.agg(F.min("received_at"), F.max("received_at")).first() if loads > 1 else (None, None)
+def _load_reader(rows: DataFrame, loads: int, stage: Stage) -> Callable[[int], DataFrame]:
+    """A function from a load's number to its rows, which opens only the files whose times reach into that load.
+
+    Spark pushes down no filter on a time without zone, so left alone it would read every file for every load.
+    """
+    if loads == 1:
+        return lambda _: rows
+    by_file = rows.groupBy(F.col("_metadata.file_path").alias("uri"))
+    spans = stage(by_file.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last")))
+    number_at = partial(_load_number, *spans.agg(F.min("first"), F.max("last")).first(), loads)
+    # A hash settles ties, so rows of one moment are cut too.
+    own_number = number_at("received_at", F.pmod(F.hash(rows.columns[0]), F.lit(loads)))
+
+    def read_load(number: int) -> DataFrame:
+        files = spans.where(F.lit(number).between(number_at("first", 0), number_at("last", loads - 1)))
+        return read_listed(files.select(listed_path("uri")), rows.schema).where(own_number == number)
+
+    return read_load
+
+
+def _load_number(first: datetime | None, last: datetime | None, loads: int, time: str, tie: Column | int) -> Column:
+    """Counts from 0, and never falls along ``time`` and then ``tie``, which is a number below ``loads``."""
     if first is None:
         return F.lit(0)
-    elapsed = seconds_between(moment(first), "received_at") * MICROS_PER_SECOND
-    place = elapsed * loads + F.pmod(F.hash(rows.columns[0]), F.lit(loads))
-    return whole_quotient(place, (last - first) // timedelta(microseconds=1) + 1)
+    elapsed = seconds_between(moment(first), time) * MICROS_PER_SECOND
+    return whole_quotient(elapsed * loads + tie, (last - first) // timedelta(microseconds=1) + 1)

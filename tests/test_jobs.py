@@ -204,6 +204,16 @@ def test_filing_statements_shuffles_their_texts_only_once(spark, tmp_path, store
     assert work.bytes_shuffled < 1.5 * sum(len(text) for _, text in expected)
 
 
+def test_filing_statements_does_not_read_the_whole_log_for_every_load(spark, tmp_path, store):
+    for day in range(3):
+        times = dict.fromkeys(["started_at", "received_at"], NOON + timedelta(day))
+        land(tmp_path, "statement_log", [{"statement_id": 3 * n + day, **times} for n in range(10_000)])
+    with recorded_work(spark, tmp_path / "events") as work:
+        report = bag(partition_maintenance_run(spark, str(tmp_path), store.root), "row_count")
+    assert report == [(10_000,)] * 3
+    assert work.rows_read < 13 * 30_000
+
+
 @pytest.mark.parametrize(
     "source, written",
     [

@@ -202,6 +202,27 @@ def test_rows_of_one_moment_are_cut_into_loads_too(spark, tmp_path, store):
     assert (len(sizes), sum(sizes)) == (3, 60) and min(sizes) > 0
 
 
+@pytest.mark.parametrize(
+    "files, expected",
+    [
+        ([[0, 0, 1], [8, 2], [4, None], [None], []], [[0, 0, 1, 2], [4], [8]]),
+        ([[0], [8]], [[0], [], [8]]),
+        ([[None], [None]], [[None, None], [], []]),
+        ([[]], [[], [], []]),
+    ],
+)
+def test_loads_are_cut_by_time_however_the_rows_lie_in_files(spark, tmp_path, store, files, expected):
+    def statement(day):
+        return {"statement_id": day, "received_at": None if day is None else NOON + timedelta(day)}
+
+    data_dir, loads = tmp_path / "in put+", []
+    for days in files:
+        land(data_dir, "statement_log", map(statement, days))
+    log = read_table(spark, str(data_dir), "statement_log")
+    apply_in_loads(store, "progress", log, lambda _, load: loads.append([n for (n,) in bag(load, "statement_id")]))
+    assert loads == expected
+
+
 def test_working_space_lies_in_the_configured_folder_and_staging_leaves_nothing(spark):
     shared = Path(spark.conf.get(scratch.CHECKPOINT_SETTING))
     assert Path(scratch.new_folder(spark, "test")).parent == shared
