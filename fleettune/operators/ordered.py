@@ -16,6 +16,9 @@ from fleettune.sources.scratch import materialize
 
 PREVIOUS = "previous"
 ROWS_PER_SLICE = 2**18
+# Slices that are cut at sampled rows vary in size, so each shuffle partition gets many, unless they would be tiny.
+SLICES_PER_PARTITION = 32
+MIN_ROWS_PER_SLICE = 128
 
 _SLICE = "_slice"
 _PLACE = "_place"
@@ -24,14 +27,47 @@ _PLACE = "_place"
 Measure = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
 
 
-def with_earlier(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], **measures: Measure) -> DataFrame:
+def with_slice_numbers(rows: DataFrame, order: Sequence[ColumnOrName], column: str) -> DataFrame:
+    """Add a ``column`` to pass as ``slice_of``, for rows that seldom tie in ``order``, which ascends with nulls first.
+
+    The rows are not shuffled but read three times, so ``materialize`` them first. A hash picks those at which to cut,
+    whose number follows that of the shuffle partitions and not the size of the data.
+    """
+    slices = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spacing = max(MIN_ROWS_PER_SLICE, rows.count() // slices)
+    placed = rows.withColumn(_PLACE, F.struct(*order))
+    cuts = placed.where(F.pmod(F.xxhash64(_PLACE), F.lit(spacing)) == 0)
+    bounds = materialize(cuts.agg(F.sort_array(F.collect_list(_PLACE))))
+    return with_bounds_below(placed, _PLACE, bounds, 2 * slices, column).drop(_PLACE)
+
+
+def with_bounds_below(rows: DataFrame, value: str, bounds: DataFrame, most: int, column: str) -> DataFrame:
+    """Add how many bounds lie below each ``value``. ``bounds`` holds one sorted array of up to ``most`` of them."""
+    # A binary search, one projection per step.
+    located, below = rows.withColumn(column, F.lit(0)), F.col(column)
+    for step in (2**bit for bit in reversed(range(most.bit_length()))):
+        passes = F.get(bounds.scalar(), below + step - 1) < F.col(value)
+        located = located.withColumn(column, F.when(passes, below + step).otherwise(below))
+    return located
+
+
+def with_earlier(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[ColumnOrName],
+    slice_of: Column | None = None,
+    **measures: Measure,
+) -> DataFrame:
     """Add a column per measure, taken over the rows that come strictly earlier in the row's group.
 
-    It is null for the first row. Rows that tie in ``order`` are taken in any order.
+    It is null for the first row. Rows that tie in ``order`` are taken in any order. As in ``with_previous``,
+    ``slice_of`` saves sorting the rows beforehand.
     """
-    valued = _in_slices(rows, [*by, *order]).withColumns(
-        {name: as_column(value) for name, (_, value) in measures.items()}
-    )
+    if slice_of is None:
+        sliced, order = _in_slices(rows, [*by, *order]), []
+    else:
+        sliced = rows.withColumns({_SLICE: slice_of, _PLACE: F.lit(0)})
+    valued = sliced.withColumns({name: as_column(value) for name, (_, value) in measures.items()})
     aggregates = {name: aggregate(name) for name, (aggregate, _) in measures.items()}
 
     def over_earlier(frame: DataFrame, window: WindowSpec) -> DataFrame:
@@ -42,7 +78,7 @@ def with_earlier(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrNam
     per_slice = valued.groupBy(*by, _SLICE).agg(*[total.alias(name) for name, total in aggregates.items()])
     leaders = over_earlier(per_slice, Window.partitionBy(*by).orderBy(_SLICE))
     led = valued.unionByName(leaders, allowMissingColumns=True)
-    within = Window.partitionBy(_SLICE, *by).orderBy(F.asc_nulls_first(_PLACE))
+    within = Window.partitionBy(_SLICE, *by).orderBy(F.asc_nulls_first(_PLACE), *order)
     return over_earlier(led, within).where(F.col(_PLACE).isNotNull()).drop(_PLACE, _SLICE)
 
 
@@ -63,13 +99,18 @@ def with_previous(
         sliced, order = _in_slices(rows, [*by, *order]), [_PLACE]
     else:
         sliced = rows.withColumn(_SLICE, slice_of)
-    previous = F.lag(F.struct(*columns))
+
+    def previous(window: WindowSpec) -> Column:
+        # The lag of a struct would build it before the shuffle, and so send every column twice.
+        values = [F.lag(name).over(window).alias(name) for name in columns]
+        return F.when(F.lag(F.lit(True)).over(window), F.struct(*values))
+
     within = Window.partitionBy(*by, _SLICE).orderBy(*order)
-    linked = sliced.withColumns({PREVIOUS: previous.over(within), "_next": F.lead(_SLICE).over(within)})
+    linked = sliced.withColumns({PREVIOUS: previous(within), "_next": F.lead(_SLICE).over(within)})
 
     opens_slice = F.col(PREVIOUS).isNull()
     edges = linked.where(opens_slice | F.col("_next").isNull())
-    across = edges.withColumn("_across", previous.over(Window.partitionBy(*by).orderBy(*order)))
+    across = edges.withColumn("_across", previous(Window.partitionBy(*by).orderBy(*order)))
     openers = across.where(opens_slice).select(*rows.columns, F.col("_across").alias(PREVIOUS))
     return linked.where(~opens_slice).select(*rows.columns, PREVIOUS).unionByName(openers)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleettune.functions import ColumnOrName, as_column
 from fleettune.functions.numeric import or_zero, whole_quotient
-from fleettune.operators.ordered import with_earlier
+from fleettune.operators.ordered import with_bounds_below, with_earlier, with_slice_numbers
 from fleettune.profiling.columns import COLUMN_KEY, value_range
 from fleettune.sources.scratch import materialize
 
@@ -23,17 +23,19 @@ def exact_histograms(counts: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """The non-empty buckets of every column of ``value_counts``, without nulls.
 
     In a height-balanced histogram a value goes to the bucket in which its last row falls. Equal values never
-    split, so a frequent one skips bucket numbers.
+    split, so a frequent one skips bucket numbers. The counts are read several times, so ``materialize`` them first.
     """
+    sliced = materialize(with_slice_numbers(counts.where(F.col("value").isNotNull()), ["value"], "slice_no"))
     values = with_earlier(
-        counts.where(F.col("value").isNotNull()),
+        sliced,
         COLUMN_KEY,
         ["value"],
+        F.col("slice_no"),
         rows_below=(F.sum, "row_count"),
         values_below=(F.sum, F.lit(1)),
     )
     # One row per column, so the schemas bound the broadcast.
-    totals = values.groupBy(*COLUMN_KEY).agg(
+    totals = sliced.groupBy(*COLUMN_KEY).agg(
         F.sum("row_count").alias("total_rows"), histogram_kind(F.count("*"), buckets).alias("kind")
     )
     rows_so_far = or_zero("rows_below") + F.col("row_count")
@@ -57,13 +59,8 @@ def approximate_histogram(rows: DataFrame, column: str, buckets: int = BUCKETS,
     # Sketches merge in no fixed order, so the bounds are fixed before they are used twice.
     bounds = materialize(values.agg(F.array_append(F.slice(estimates, 1, buckets - 1), F.max("value")).alias("bounds")))
 
-    # A binary search for the number of bounds below each value, one projection per step.
-    located, below = values.withColumn("below", F.lit(0)), F.col("below")
-    for step in (2**bit for bit in reversed(range(buckets.bit_length()))):
-        passes = F.get(bounds.scalar(), below + step - 1) < F.col("value")
-        located = located.withColumn("below", F.when(passes, below + step).otherwise(below))
-
+    located = with_bounds_below(values, "value", bounds, buckets, "below")
     listed = bounds.select(F.posexplode("bounds").alias("below", "upper_bound"))
     return listed.join(located.groupBy("below").count(), "below", "left").select(
-        (below + 1).alias("bucket_no"), "upper_bound", or_zero("count").alias("row_count")
+        (F.col("below") + 1).alias("bucket_no"), "upper_bound", or_zero("count").alias("row_count")
     )

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from fleettune.concurrency import run_together
 from fleettune.functions.numeric import or_zero
 from fleettune.operators.bags import union_all
-from fleettune.operators.ordered import PREVIOUS, with_previous
+from fleettune.operators.ordered import PREVIOUS, with_previous, with_slice_numbers
+from fleettune.sources.scratch import materialize
 
 # The keys by which orders are commonly looked up.
 ORDER_KEYS = (("order_id",), ("customer_id",), ("order_date", "status"), ("customer_id", "order_date", "status"))
@@ -29,7 +30,9 @@ def key_statistics(rows: DataFrame, keys: Sequence[Sequence[str]], file: str = "
 def _walk(rows: DataFrame, key: list[str], file: str) -> DataFrame:
     key_name = F.lit(",".join(key)).alias("key_name")
     pairs = rows.dropna("all", subset=key).groupBy(*key, file).agg(key_name, F.count("*").alias("_rows"))
-    walk = with_previous(pairs, ["key_name"], [*map(F.asc_nulls_last, key), file], [*key, file])
+    nulls_last = [part for name in key for part in (F.isnull(name), name)]
+    sliced = with_slice_numbers(materialize(pairs), [*nulls_last, file], "_slice_no")
+    walk = with_previous(sliced, ["key_name"], [*map(F.asc_nulls_last, key), file], [*key, file], F.col("_slice_no"))
 
     def changes(names: Sequence[str]) -> Column:
         return F.count_if(~reduce(and_, [F.col(name).eqNullSafe(F.col(PREVIOUS)[name]) for name in names]))

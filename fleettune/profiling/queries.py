@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleettune.functions.times import REPORTING_TIME, Moment
 from fleettune.profiling import columns, histograms, keys, stored, tables
 from fleettune.sources.schemas import COMPANY_TABLES, TABLES
+from fleettune.sources.scratch import materialize
 from fleettune.sources.store import Store
 from fleettune.sources.tables import read_table, read_tables
 
@@ -76,7 +77,7 @@ def profile_histograms(
     spark: SparkSession, data_dir: str, chosen: ColumnsByTable = FILTER_COLUMNS, **options
 ) -> DataFrame:
     """Exact histograms of the columns that queries filter on."""
-    return histograms.exact_histograms(_value_counts(spark, data_dir, chosen), **options)
+    return histograms.exact_histograms(materialize(_value_counts(spark, data_dir, chosen)), **options)
 
 
 def profile_histogram_approx(

@@ -9,8 +9,11 @@ from pathlib import Path
 
 import pytest
 
+from fleettune.operators import ordered
 from fleettune.profiling import columns, histograms, keys, queries, stored
+from fleettune.sources.scratch import materialize
 from fleettune.sources.tables import read_table
+from tests.events import recorded_work
 from tests.support import assert_matches_sql, bag, frame, land, listed, stored_rows
 
 JANUARY, APRIL = datetime(2025, 1, 1), datetime(2025, 4, 1)
@@ -72,6 +75,44 @@ def test_clustering_factor_matches_walking_every_row(spark, many_partitions):
     assert listed(actual) == [("a,b", len(walk), len({row[:2] for row in walk}), 2, runs)]
 
 
+def test_profiles_carry_nulls_and_repeats_across_slices(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(ordered, "MIN_ROWS_PER_SLICE", 3)
+    rng = random.Random(4)
+    choices = ([None, 1, 1, 1, *range(-9, 9)], [None, "", "a", "B", "é"], [None, 1, 1, 2])
+    rows = [tuple(map(rng.choice, choices)) for _ in range(150)] * 2
+    profiled = frame(spark, "a long, b string, file_id long", rows)
+
+    keyed = [row for row in rows if row[:2] != (None, None)]
+    walk = sorted(keyed, key=lambda row: [*[(v is None, v) for v in row[:2]], row[2] or 0])
+    # Starting in an unknown file is no change of file.
+    runs = len(list(groupby([None, *(file for _, _, file in walk)]))) - 1
+    expected = ("a,b", len(walk), len({row[:2] for row in walk}), 3, runs)
+    assert listed(keys.key_statistics(profiled, [("a", "b")])) == [expected]
+
+    values = [a for a, _, _ in rows if a is not None]
+    numbers = sorted(-(-7 * sum(other <= value for other in values) // len(values)) for value in values)
+    buckets = histograms.exact_histograms(columns.value_counts({"t": profiled}), buckets=7)
+    expected = [(number, len(list(own))) for number, own in groupby(numbers)]
+    assert bag(buckets.where("column_name = 'a'"), "bucket_no", "row_count") == expected
+
+
+@pytest.mark.parametrize(
+    "profile",
+    [
+        lambda rows: keys.key_statistics(rows, [("code",)]),
+        lambda rows: histograms.exact_histograms(materialize(columns.value_counts({"t": rows}))),
+    ],
+    ids=["keys", "histograms"],
+)
+def test_values_are_shuffled_once_to_count_them_and_once_to_order_them(spark, tmp_path, profile):
+    # The codes are made up for the test, and random so that they do not compress.
+    rng = random.Random(6)
+    rows = frame(spark, "code string, file_id long", [(rng.randbytes(100).hex(), 1) for _ in range(10_000)])
+    with recorded_work(spark, tmp_path / "events") as work:
+        profile(rows).collect()
+    assert work.bytes_shuffled < 2.8 * 200 * 10_000
+
+
 def test_estimated_distinct_counts_are_close(spark, rough_dir):
     rows = stored_rows(rough_dir, "statement_log")
     profile = listed(queries.profile_columns_approx(spark, rough_dir))
